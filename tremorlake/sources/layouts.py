@@ -1,0 +1,40 @@
+"""The tables that the jobs maintain. Batch and streaming jobs share them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tremorlake.functions.dates import utc_month
+from tremorlake.sources.stored import StoredTable
+from tremorlake.sources.tables import SCHEMAS, SERIES
+
+
+def with_month(events: DataFrame) -> DataFrame:
+    """Add ``event_month``, by which the catalog is split into folders."""
+    return events.drop("event_month").selectExpr("*", f"{utc_month('event_time')} AS event_month")
+
+
+def catalog_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> StoredTable:
+    """The event catalog. An event that came from the feed records the poll and feature that it was taken from."""
+    schema = f"{SCHEMAS['earthquakes']}, poll_id bigint, fetched_at timestamp, feature_no int, event_month string"
+    seed = None if seed is None else with_month(seed)
+    return StoredTable(spark, location, schema, ["event_id"], seed, partition_by=["event_month"])
+
+
+def users_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> StoredTable:
+    """The users. One whose address was edited records that edit, so that an older one cannot undo it."""
+    schema = f"{SCHEMAS['app_users']}, signup_id bigint, change_id bigint, changed_at timestamp"
+    return StoredTable(spark, location, schema, ["user_id"], seed)
+
+
+def published_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> StoredTable:
+    """The published forecasts: delivered ones with their ``file_id``, our own with their ``kind`` of prediction."""
+    schema = (
+        "metric string, region_id bigint, fecha date, val double, "
+        "file_id bigint, kind string, fold int, step int, actual double"
+    )
+    return StoredTable(spark, location, schema, [*SERIES, "fecha"], seed)
+
+
+def panel_table(spark: SparkSession, location: str) -> StoredTable:
+    """Daily activity per region, as totals that can be added up. Events from the feed are totalled apart."""
+    schema = "region_id bigint, fecha date, polled boolean, n_events bigint, n_magnitudes bigint, magnitude_sum double"
+    return StoredTable(spark, location, schema, ["region_id", "fecha", "polled"])
