@@ -1,5 +1,6 @@
 """Helpers that the tests share: comparing with SQL, and building small tables."""
 
+import json
 import math
 import os
 from collections.abc import Iterable
@@ -121,3 +122,25 @@ def distances_km(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
         np.sin(np.radians(targets[:, 1] - lat) / 2) ** 2 + across * np.sin(np.radians(targets[:, 0] - lon) / 2) ** 2
     )
     return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def feature(event_id, days: float, coordinates: tuple = (1, 2), **properties) -> dict:
+    """A GeoJSON feature for an event so many days after the first test day."""
+    time = round(instant(days).timestamp() * 1000)
+    return {"id": event_id, "properties": {"time": time, **properties}, "geometry": {"coordinates": coordinates}}
+
+
+def document(*features) -> str:
+    """A feed response with the given features."""
+    return json.dumps({"type": "FeatureCollection", "features": features})
+
+
+def polls_of(spark: SparkSession, *bodies: str | None) -> DataFrame:
+    """Polls 0, 1 and so on, fetched a day apart."""
+    rows = [(number, instant(100 + number), body) for number, body in enumerate(bodies)]
+    return small_table(spark, rows, SCHEMAS["feed_polls"])
+
+
+def place(city: str | None) -> dict:
+    """A made-up address that differs from others only by its city."""
+    return {"postal_code": "01000", "city": city, "province": "P", "country": "C"}

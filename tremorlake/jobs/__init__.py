@@ -1 +1 @@
-"""Batch jobs: each reads its inputs, writes under the locations it is given, and can be rerun after any stop."""
+"""Batch jobs: each reads its inputs, writes to a store, and can be rerun after a stop at any point."""

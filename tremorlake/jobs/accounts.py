@@ -1,41 +1,37 @@
 """Jobs that maintain and serve the users table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tremorlake.operators.registration import decide_signups
 from tremorlake.operators.users import edited_users, orphan_changes, requested_profiles, unknown_profiles
-from tremorlake.sources.stored import StoredTable, write_report
+from tremorlake.sources.stored import write_report
+from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
 DECISION = ["signup_id", "username", "email", "outcome", "user_id"]
 
 
-def orphan_table(spark: SparkSession, location: str) -> StoredTable:
-    """The address edits that named no known user."""
-    return StoredTable(spark, location, "change_id bigint, changed_at timestamp, user_id bigint", ["change_id"])
-
-
-def register(signups: DataFrame, users: StoredTable) -> DataFrame:
+def register(signups: DataFrame, store: Store) -> DataFrame:
     """Add the acceptable sign-ups to the users and return every sign-up's outcome. A rerun returns the same."""
-    before = users.read()
+    before = store.users.read()
     registered = before.where("signup_id IS NOT NULL").selectExpr("*", "'accepted' AS outcome").select(*DECISION)
     decided = materialize(decide_signups(signups.join(registered, "signup_id", "left_anti"), before))
-    users.append_missing(decided.where("outcome = 'accepted'"))
+    store.users.append_missing(decided.where("outcome = 'accepted'"))
     repeated = registered.join(signups.select("signup_id").distinct(), "signup_id", "left_semi")
     return decided.select(*DECISION).unionByName(repeated)
 
 
-def apply_address_changes(changes: DataFrame, users: StoredTable, orphans: StoredTable) -> None:
+def apply_address_changes(changes: DataFrame, store: Store) -> None:
     """Give every edited user their latest address, and report the edits that name no user."""
-    before = users.read()
+    before = store.users.read()
     concurrently(
-        users.spark,
-        lambda: users.upsert(edited_users(changes, before)),
-        lambda: orphans.append_missing(orphan_changes(changes, before)),
+        store.spark,
+        lambda: store.users.upsert(edited_users(changes, before)),
+        lambda: store.orphan_changes.append_missing(orphan_changes(changes, before)),
     )
 
 
-def fetch_profiles(requests: DataFrame, users: DataFrame, unknown: str) -> DataFrame:
-    """The requested profiles. Requested ids without a user are reported under ``unknown``."""
-    write_report(unknown_profiles(requests, users), unknown)
+def fetch_profiles(requests: DataFrame, users: DataFrame, store: Store) -> DataFrame:
+    """The requested profiles. Requested ids without a user are reported as ``unknown_profiles``."""
+    write_report(unknown_profiles(requests, users), store.path("unknown_profiles"))
     return requested_profiles(requests, users)

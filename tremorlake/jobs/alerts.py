@@ -9,6 +9,7 @@ from tremorlake.operators.nearby import as_queries, distinct_positions
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.users import inhabited_places
 from tremorlake.sources.stored import commit
+from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
 
@@ -19,9 +20,9 @@ def deliver_alerts(
     lines: DataFrame,
     forecasts: DataFrame,
     today: date,
-    outbox: str,
+    store: Store,
 ) -> DataFrame:
-    """Write one JSON line per user under ``outbox`` and return the alerts as a table."""
+    """Write one JSON line per user to ``alerts`` and return the alerts as a table."""
     spark = users.sparkSession
     verdicts, listings = concurrently(
         spark,
@@ -29,5 +30,5 @@ def deliver_alerts(
         lambda: materialize(event_listings(distinct_positions(as_queries(inhabited_places(users, hits))), events)),
     )
     alerts = attach_listings(verdicts, listings)
-    commit(spark, alerts.select("json").write.format("text"), outbox)
+    commit(spark, alerts.select("json").write.format("text"), store.path("alerts"))
     return alerts.drop("json")

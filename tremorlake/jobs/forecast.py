@@ -26,8 +26,9 @@ from tremorlake.forecasting.representatives import choose_representatives
 from tremorlake.forecasting.tuning import N_TRIALS, best_settings, draw_trials, rank_trials
 from tremorlake.jobs.panels import export_panels
 from tremorlake.jobs.publishing import publish
-from tremorlake.sources.stored import StoredTable, write_report
+from tremorlake.sources.stored import write_report
 from tremorlake.sources.wide_csv import write_wide_csv
+from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
 
@@ -79,33 +80,33 @@ def tune(data: ModelData, learner: ModuleType = per_series, n_trials: int = N_TR
     return rank_trials(learner.trial_errors(data.samples, data.folds, trials), trials)
 
 
-def explain(forecaster: PooledForecaster | SeriesForecaster, subjects: Subjects, output: str) -> DataFrame:
-    """Write ``shapley_values``, ``rule_weights`` and ``top_features`` under ``output`` and return the feature list."""
+def explain(forecaster: PooledForecaster | SeriesForecaster, subjects: Subjects, store: Store) -> DataFrame:
+    """Write ``shapley_values``, ``rule_weights`` and ``top_features`` and return the feature list."""
     chosen = subjects.representatives
     trees = forecaster.ensembles(chosen)
     attributions, rules = concurrently(
         chosen.sparkSession,
-        lambda: write_report(explanations.shapley_values(chosen, trees), f"{output}/shapley_values"),
-        lambda: write_report(explanations.local_rules(chosen, trees, subjects.bins), f"{output}/rule_weights"),
+        lambda: write_report(explanations.shapley_values(chosen, trees), store.path("shapley_values")),
+        lambda: write_report(explanations.local_rules(chosen, trees, subjects.bins), store.path("rule_weights")),
     )
-    listed = write_report(explanations.feature_list(attributions, rules), f"{output}/features")
-    write_report(explanations.top_features(listed), f"{output}/top_features")
+    listed = write_report(explanations.feature_list(attributions, rules), store.path("features"))
+    write_report(explanations.top_features(listed), store.path("top_features"))
     return listed
 
 
-def report_errors(backtest: DataFrame, fold_rows: DataFrame, output: str) -> DataFrame:
-    """Write ``fold_errors``, ``mean_errors`` and ``mean_curve`` under ``output`` and return the errors per fold."""
+def report_errors(backtest: DataFrame, fold_rows: DataFrame, store: Store) -> DataFrame:
+    """Write ``fold_errors``, ``mean_errors`` and ``mean_curve`` and return the errors per fold."""
     per_fold, _ = concurrently(
         backtest.sparkSession,
-        lambda: write_report(fold_errors(backtest, fold_rows), f"{output}/fold_errors"),
-        lambda: write_report(mean_curve(backtest), f"{output}/mean_curve"),
+        lambda: write_report(fold_errors(backtest, fold_rows), store.path("fold_errors")),
+        lambda: write_report(mean_curve(backtest), store.path("mean_curve")),
     )
-    write_report(mean_over_folds(per_fold), f"{output}/mean_errors")
+    write_report(mean_over_folds(per_fold), store.path("mean_errors"))
     return per_fold
 
 
 def run_forecast(
-    history: DataFrame, output: str, learner: ModuleType = per_series, n_trials: int = N_TRIALS, refit: bool = False
+    history: DataFrame, store: Store, learner: ModuleType = per_series, n_trials: int = N_TRIALS, refit: bool = False
 ) -> DataFrame:
     """Tune, backtest, forecast a week and explain, for every metric of a panel. Returns the prediction table.
 
@@ -116,7 +117,7 @@ def run_forecast(
     data = ModelData.of(history)
     ranked, subjects = concurrently(
         spark,
-        lambda: write_report(tune(data, learner, n_trials), f"{output}/trials"),
+        lambda: write_report(tune(data, learner, n_trials), store.path("trials")),
         lambda: Subjects.of(data.samples, data.last),
     )
     settings = best_settings(ranked)
@@ -125,31 +126,28 @@ def run_forecast(
         spark,
         lambda: materialize(learner.backtest(data.samples, data.folds, settings)),
         lambda: learner.fit(data.samples, final, settings),
-        lambda: write_report(ranked.where("is_best").drop("is_best"), f"{output}/best_settings"),
+        lambda: write_report(ranked.where("is_best").drop("is_best"), store.path("best_settings")),
     )
 
     def write_predictions() -> DataFrame:
         future = forecaster.forecast(latest_windows(data.series))
-        predictions = write_report(prediction_table(backtest, future), f"{output}/predictions")
-        write_wide_csv(predictions.withColumnRenamed("predicted", "val"), f"{output}/predictions_csv")
+        predictions = write_report(prediction_table(backtest, future), store.path("predictions"))
+        write_wide_csv(predictions.withColumnRenamed("predicted", "val"), store.path("predictions_csv"))
         return predictions
 
     predictions, *_ = concurrently(
         spark,
         write_predictions,
-        lambda: report_errors(backtest, data.fold_rows, output),
-        lambda: explain(forecaster, subjects, output),
+        lambda: report_errors(backtest, data.fold_rows, store),
+        lambda: explain(forecaster, subjects, store),
     )
     return predictions
 
 
-def refresh(
-    events: DataFrame, lines: DataFrame, published: StoredTable, output: str, n_trials: int = N_TRIALS
-) -> DataFrame:
+def refresh(events: DataFrame, lines: DataFrame, store: Store, n_trials: int = N_TRIALS) -> DataFrame:
     """From the catalog to served forecasts: export the panels, run the model on the files, publish and export.
 
     Every stage commits whole, so a run that stopped anywhere is finished by running it again.
     """
-    panel = export_panels(events, lines, f"{output}/panels_csv")
-    predictions = run_forecast(panel, f"{output}/model", n_trials=n_trials)
-    return publish(predictions.withColumnRenamed("predicted", "val"), ["metric"], published, f"{output}/published_csv")
+    predictions = run_forecast(export_panels(events, lines, store), store, n_trials=n_trials)
+    return publish(predictions.withColumnRenamed("predicted", "val"), ["metric"], store)

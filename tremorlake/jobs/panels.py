@@ -6,22 +6,24 @@ from tremorlake.operators.panels import MEAN_MAGNITUDE, REGION_DAY, add_totals,
 from tremorlake.operators.regions import region_grid
 from tremorlake.sources.stored import StoredTable
 from tremorlake.sources.wide_csv import read_wide_csv, write_wide_csv
+from tremorlake.store import Store
 
 
-def export_panels(events: DataFrame, lines: DataFrame, location: str) -> DataFrame:
-    """Write the dense magnitude and count panels as wide CSV files and return them as read back."""
-    return read_wide_csv(events.sparkSession, write_wide_csv(dense_panel(events, lines), location))
+def export_panels(events: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+    """Write the dense magnitude and count panels to ``panels_csv`` as wide files and return them as read back."""
+    return read_wide_csv(store.spark, write_wide_csv(dense_panel(events, lines), store.path("panels_csv")))
 
 
-def fold_in_polled_events(catalog: DataFrame, lines: DataFrame, panel: StoredTable) -> None:
+def fold_in_polled_events(lines: DataFrame, store: Store, rebuild: bool = False) -> None:
     """Bring the stored panel level with a catalog that has grown by polled events.
 
     Imported events are totalled once, when the panel is first written. After that only polled events are read, and
-    only the days on which their number has changed are written, so a second run changes nothing.
+    only the days on which their number has changed are written, so a second run changes nothing. Ask for a ``rebuild``
+    after importing events, merging revisions or changing the regions.
     """
-    grid = region_grid(lines)
-    events = catalog.selectExpr("*", "poll_id IS NOT NULL AS polled")
-    if not panel.exists():
+    grid, panel = region_grid(lines), store.panel
+    events = store.catalog.read().selectExpr("*", "poll_id IS NOT NULL AS polled")
+    if rebuild or not panel.exists():
         panel.replace(daily_totals(events.where("NOT polled"), grid, ["polled"]))
     polled = daily_totals(events.where("polled"), grid, ["polled"])
     panel.upsert(polled.join(panel.read().where("polled"), [*REGION_DAY, "n_events"], "left_anti"))

@@ -6,19 +6,21 @@ from tremorlake.operators.clustering import N_REGIONS, cluster_boxes, cluster_ep
 from tremorlake.operators.regions import parse_lines
 from tremorlake.sources.ordered_csv import write_region_file
 from tremorlake.sources.stored import write_report
+from tremorlake.store import Store
 from tremorlake.workspace import materialize
 
 
-def check_region_file(lines: DataFrame, unusable: str) -> DataFrame:
-    """Every line's status and box. The lines that cannot be used are reported under ``unusable``."""
+def check_region_file(lines: DataFrame, store: Store) -> DataFrame:
+    """Every line's status and box. The lines that cannot be used are reported as ``unusable_lines``."""
     checked = parse_lines(lines).drop("rings")
-    write_report(checked.where("status != 'usable'").selectExpr("line_no", "region_id", "status AS reason"), unusable)
+    unusable = checked.where("status != 'usable'").selectExpr("line_no", "region_id", "status AS reason")
+    write_report(unusable, store.path("unusable_lines"))
     return checked
 
 
-def rebuild_regions(events: DataFrame, output: str, k: int = N_REGIONS) -> DataFrame:
-    """Cluster the epicentres, write ``event_regions`` and ``region_file`` under ``output``, and return the regions."""
-    members = write_report(cluster_epicentres(events.select("event_id", "lon", "lat"), k), f"{output}/event_regions")
+def rebuild_regions(events: DataFrame, store: Store, k: int = N_REGIONS) -> DataFrame:
+    """Cluster the epicentres, write ``event_regions`` and a ``region_file``, and return the regions."""
+    members = write_report(cluster_epicentres(events.select("event_id", "lon", "lat"), k), store.path("event_regions"))
     regions = materialize(cluster_boxes(members))
-    write_region_file(regions, f"{output}/region_file")
+    write_region_file(regions, store.path("region_file"))
     return regions

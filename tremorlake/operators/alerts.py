@@ -62,13 +62,14 @@ def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST)
     The search carries no titles; they are fetched for the chosen events only. The JSON is made once per position.
     """
     found = nearest_events(positions, events.select("event_id", "lon", "lat", "event_time"), k)
-    entry = (
+    shown = (
         f"named_struct('id', event_id, 'title', title, 'time', {iso_time('event_time')}, 'magnitude', magnitude, "
         f"'lat', lat, 'lon', lon, 'distance_km', {fixed('distance_km')})"
     )
+    entry = f"struct(recency_rank, event_id, to_json({shown}, {_KEEP_NULLS}) AS json)"
     return (
         found.join(events.select("event_id", "title", "magnitude"), "event_id")
-        .selectExpr(*QUERY, "distance_km", f"struct(recency_rank, event_id, to_json({entry}, {_KEEP_NULLS}) json) entry")
+        .selectExpr(*QUERY, "distance_km", f"{entry} AS entry")
         .groupBy(*QUERY)
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"), F.expr("min(distance_km) AS nearest_km"))
         .selectExpr(*QUERY, "entries.event_id AS event_ids", "array_join(entries.json, ',') events_json", "nearest_km")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.dates import LOOKBACK_DAYS, in_lookback
+from tremorlake.functions.dates import LOOKBACK_DAYS, in_lookback, utc_month
 from tremorlake.functions.geo import is_located, whole_degree
 
 CELL = ["cell_lon", "cell_lat"]
@@ -16,6 +16,11 @@ def located(events: DataFrame) -> DataFrame:
     return events.where(is_located())
 
 
+def with_month(events: DataFrame) -> DataFrame:
+    """Add ``event_month``, by which the catalog is split into folders."""
+    return events.drop("event_month").selectExpr("*", f"{utc_month('event_time')} AS event_month")
+
+
 def lookback(events: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The events of the whole UTC days before ``as_of``. Of a catalog split by month, only their months are read."""
     if "event_month" in events.columns:

@@ -43,11 +43,13 @@ def nearest_to_position(events: DataFrame, lon: float, lat: float, k: int = N_NE
     """The ``k`` events nearest to one position. Every task keeps its own best, so nothing is shuffled."""
     distance = haversine_km(f"{float(lon)}D", f"{float(lat)}D", "lon", "lat")
     chosen = located(events).selectExpr("*", f"{distance} AS distance_km").orderBy("distance_km", "event_id").limit(k)
-    return _with_recency_rank(chosen.selectExpr("*", "row_number() OVER (ORDER BY distance_km, event_id) nearness_rank"))
+    ranked = chosen.selectExpr("*", "row_number() OVER (ORDER BY distance_km, event_id) AS nearness_rank")
+    return _with_recency_rank(ranked)
 
 
 def _with_recency_rank(chosen: DataFrame, partition: str = "") -> DataFrame:
-    return chosen.selectExpr("*", f"row_number() OVER ({partition} ORDER BY event_time DESC, nearness_rank) recency_rank")
+    rank = f"row_number() OVER ({partition} ORDER BY event_time DESC, nearness_rank)"
+    return chosen.selectExpr("*", f"{rank} AS recency_rank")
 
 
 def activity_within(rows: DataFrame, events: DataFrame, radius_km: float) -> DataFrame:

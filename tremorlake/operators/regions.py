@@ -117,8 +117,8 @@ def shadowing(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         join_lookup(_with_first_copy(lines, grid), counts, ["first_copy"])
-        .selectExpr("line_no", "region_id", "coalesce(n_inside, 0) n_inside", "if(line_no = first_copy, n_won, 0) n_won")
-        .fillna({"n_won": 0})
+        .selectExpr("line_no", "region_id", "n_inside", "if(line_no = first_copy, n_won, 0) AS n_won")
+        .fillna({"n_inside": 0, "n_won": 0})
         .selectExpr("*", "try_divide(n_inside - n_won, n_inside) AS lost_share")
     )
 

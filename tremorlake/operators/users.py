@@ -22,7 +22,8 @@ def check_form(rows: DataFrame) -> DataFrame:
         "*",
         rf"coalesce(email RLIKE r'^{EMAIL_PATTERN}\z', false) AS email_ok",
         rf"coalesce(postal_code RLIKE r'^{POSTAL_CODE_PATTERN}\z', false) AS postal_code_ok",
-    ).selectExpr("*", "CASE WHEN NOT email_ok THEN 'bad_email' WHEN NOT postal_code_ok THEN 'bad_postal_code' END reason")
+        "CASE WHEN NOT email_ok THEN 'bad_email' WHEN NOT postal_code_ok THEN 'bad_postal_code' END AS reason",
+    )
 
 
 def match_logins(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Named queries: functions of ``(spark, data_dir)`` that run an operator or a job on the tables of a data folder.
 
-A query that writes takes an ``output`` folder. Run again with the same one, it continues from what is stored there;
+A query that writes takes the ``output`` folder of a store. Run again with the same one, it continues from there;
 without one it works in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside each module states
 the same results in plain DuckDB SQL, by brute force, and the tests compare the two.
 """

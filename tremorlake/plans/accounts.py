@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.jobs.accounts import apply_address_changes, fetch_profiles, orphan_table, register
+from tremorlake.jobs.accounts import apply_address_changes, fetch_profiles, register
 from tremorlake.operators.users import check_form, geocode, match_logins, region_changes
-from tremorlake.plans.common import output_folder
-from tremorlake.sources.layouts import users_table
 from tremorlake.sources.tables import PLACE, USER_COLUMNS, read_table, read_tables
+from tremorlake.store import Store
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +16,14 @@ def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decide the waiting sign-ups in turn and add the accepted ones to the users table."""
-    users = users_table(spark, f"{output_folder(spark, output)}/users", read_table(spark, data_dir, "app_users"))
-    return register(read_table(spark, data_dir, "signups"), users)
+    return register(read_table(spark, data_dir, "signups"), Store.at(spark, output, data_dir))
 
 
 def update_addresses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the waiting address edits and return the users table."""
-    output = output_folder(spark, output)
-    users = users_table(spark, f"{output}/users", read_table(spark, data_dir, "app_users"))
-    orphans = orphan_table(spark, f"{output}/orphan_changes")
-    apply_address_changes(read_table(spark, data_dir, "address_changes"), users, orphans)
-    return users.read().select(*USER_COLUMNS, "change_id")
+    store = Store.at(spark, output, data_dir)
+    apply_address_changes(read_table(spark, data_dir, "address_changes"), store)
+    return store.users.read().select(*USER_COLUMNS, "change_id")
 
 
 def resolve_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +34,7 @@ def resolve_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The profiles that were requested; requested ids without a user are reported."""
     requests, users = read_tables(spark, data_dir, "app_requests", "app_users")
-    return fetch_profiles(requests, users, f"{output_folder(spark, output)}/unknown_profiles")
+    return fetch_profiles(requests, users, Store.at(spark, output))
 
 
 def geocode_users(spark: SparkSession, data_dir: str) -> DataFrame:

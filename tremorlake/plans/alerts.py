@@ -10,9 +10,10 @@ from tremorlake.operators.alerts import exposure
 from tremorlake.operators.catalog import lookback
 from tremorlake.operators.skew import join_lookup
 from tremorlake.operators.users import geocode, inhabited_places
-from tremorlake.plans.common import TODAY, output_folder
+from tremorlake.plans.common import TODAY
 from tremorlake.sources.tables import PLACE, read_table, read_tables
 from tremorlake.spatial.neighbours import QUERY
+from tremorlake.store import Store
 
 _USERS_AND_EVENTS = ["app_users", "geocoder_hits", "earthquakes"]
 _ALERT_TABLES = [*_USERS_AND_EVENTS, "region_boxes", "published_forecasts"]
@@ -20,8 +21,7 @@ _ALERT_TABLES = [*_USERS_AND_EVENTS, "region_boxes", "published_forecasts"]
 
 def user_alerts(spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY) -> DataFrame:
     """Build and deliver every user's alert: their region's forecast and the 100 nearest earthquakes."""
-    outbox = f"{output_folder(spark, output)}/alerts"
-    return deliver_alerts(*read_tables(spark, data_dir, *_ALERT_TABLES), today, outbox)
+    return deliver_alerts(*read_tables(spark, data_dir, *_ALERT_TABLES), today, Store.at(spark, output))
 
 
 def region_exposure(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.dates import LOOKBACK_DAYS, iso_time, utc_date
-from tremorlake.jobs.catalog import import_events, merge_revisions, quarantine_table
+from tremorlake.jobs.catalog import import_events, merge_revisions
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import lookback
-from tremorlake.plans.common import output_folder, polled_features
-from tremorlake.sources.layouts import catalog_table
+from tremorlake.plans.common import polled_features
 from tremorlake.sources.tables import read_table
+from tremorlake.store import Store
 from tremorlake.workspace import materialize
 
 
@@ -20,7 +20,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the feed documents and features that cannot be stored, each with its reason."""
-    quarantine = quarantine_table(spark, f"{output_folder(spark, output)}/quarantine")
+    quarantine = Store.at(spark, output).quarantine
     quarantine.append_missing(feed.rejects(polled_features(spark, data_dir)))
     return quarantine.read()
 
@@ -38,8 +38,7 @@ def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_revised_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into the catalog, so that every event holds its latest revision."""
-    catalog = catalog_table(spark, f"{output_folder(spark, output)}/revised_catalog", _events(spark, data_dir))
-    return merge_revisions(polled_features(spark, data_dir), catalog)
+    return merge_revisions(polled_features(spark, data_dir), Store.at(spark, output, data_dir))
 
 
 def feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,7 @@ def feed_distinct_events_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def import_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the catalog into a table split by month and account for what reads back."""
-    catalog = catalog_table(spark, f"{output_folder(spark, output)}/imported_catalog")
-    return import_events(_events(spark, data_dir), catalog)
+    return import_events(_events(spark, data_dir), Store.at(spark, output))
 
 
 def recent_events(

@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.operators.skew import spread
 from tremorlake.sources.geojson import parse_polls
 from tremorlake.sources.tables import read_table, read_tables
-from tremorlake.workspace import scratch_path
 
 # Queries never read the clock, so that a rerun gives the same rows. Pass the date to move on.
 TODAY = date(2025, 1, 22)
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder that a query writes under: the given one, or a fresh one in the shared folder."""
-    return output or scratch_path(spark, "output")
-
-
 def events_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The event catalog and the lines of the region file."""
     return read_tables(spark, data_dir, "earthquakes", "region_boxes")

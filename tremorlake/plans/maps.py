@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.forecasting.errors import errors, mean_curve
 from tremorlake.operators import layers, published
 from tremorlake.operators.panels import dense_panel
-from tremorlake.plans.common import TODAY, output_folder
+from tremorlake.plans.common import TODAY
 from tremorlake.sources.tables import SERIES, read_table, read_tables
 from tremorlake.sources.wide_csv import read_wide_files, wide_lines, write_wide_csv
+from tremorlake.store import Store
 
 
 def magnitude_heat(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def forecast_on_day(spark: SparkSession, data_dir: str, day: date = date(2025, 1
 def export_wide_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the published forecasts as wide CSV files and return their lines as read back."""
     panel = published.dated(read_table(spark, data_dir, "published_forecasts"))
-    folder = write_wide_csv(panel, f"{output_folder(spark, output)}/published_csv")
+    folder = write_wide_csv(panel, Store.at(spark, output).path("published_csv"))
     return wide_lines(read_wide_files(spark, folder)).selectExpr(
         "metric",
         "fecha",

@@ -10,9 +10,9 @@ from tremorlake.forecasting.pooled import PooledForecaster
 from tremorlake.forecasting.representatives import cluster_samples, mark_representatives
 from tremorlake.forecasting.tuning import N_TRIALS, default_settings
 from tremorlake.jobs.forecast import ModelData, Subjects, explain, refresh, report_errors, run_forecast, tune
-from tremorlake.plans.common import events_and_lines, output_folder
-from tremorlake.sources.layouts import published_table
+from tremorlake.plans.common import events_and_lines
 from tremorlake.sources.tables import read_table
+from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
 
@@ -31,15 +31,14 @@ def _forecaster_and_subjects(spark: SparkSession, data_dir: str) -> list:
 
 def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
     """The whole model job on the daily history: tune, backtest, forecast a week, explain and write the predictions."""
-    return run_forecast(_history(spark, data_dir), f"{output_folder(spark, output)}/model", n_trials=n_trials)
+    return run_forecast(_history(spark, data_dir), Store.at(spark, output), n_trials=n_trials)
 
 
 def refresh_forecasts(
     spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS
 ) -> DataFrame:
     """Refresh everything from the catalog: export the panels, run the model, publish and export its predictions."""
-    output = output_folder(spark, output)
-    table = refresh(*events_and_lines(spark, data_dir), published_table(spark, f"{output}/published"), output, n_trials)
+    table = refresh(*events_and_lines(spark, data_dir), Store.at(spark, output), n_trials)
     return table.selectExpr(*SAMPLE, "kind", "fold", "step", "actual", "val AS predicted")
 
 
@@ -53,16 +52,16 @@ def train_forecaster(spark: SparkSession, data_dir: str, output: str | None = No
     samples = materialize(model_inputs(training_samples(pack_series(_history(spark, data_dir)))))
     everything = whole_history(samples)
     forecaster = pooled.fit(samples, everything, default_settings(everything))
-    forecaster.save(spark, f"{output_folder(spark, output)}/forecaster")
+    forecaster.save(spark, Store.at(spark, output).path("forecaster"))
     return forecaster.predict(samples).selectExpr(*SAMPLE, "label", "predicted AS fitted")
 
 
 def score_latest_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every series' next day with the forecaster saved under ``output``. Without one, it is trained first."""
+    store = Store.at(spark, output)
     if output is None:
-        output = output_folder(spark, output)
-        train_forecaster(spark, data_dir, output)
-    forecaster = PooledForecaster.load(spark, f"{output}/forecaster")
+        train_forecaster(spark, data_dir, store.folder)
+    forecaster = PooledForecaster.load(spark, store.path("forecaster"))
     return forecaster.forecast(latest_windows(pack_series(_history(spark, data_dir))), steps=1).drop("step")
 
 
@@ -76,7 +75,7 @@ def backtest_metrics(spark: SparkSession, data_dir: str, output: str | None = No
     """The forecaster's five error measures per fold; their means and the mean curve are reported too."""
     data = ModelData.of(_history(spark, data_dir))
     backtest = materialize(pooled.backtest(data.samples, data.folds, default_settings(data.folds)))
-    return report_errors(backtest, data.fold_rows, f"{output_folder(spark, output)}/backtest")
+    return report_errors(backtest, data.fold_rows, Store.at(spark, output))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +130,4 @@ def local_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unite the representatives' Shapley importances and local rule weights in one feature list."""
-    return explain(*_forecaster_and_subjects(spark, data_dir), f"{output_folder(spark, output)}/explanation")
+    return explain(*_forecaster_and_subjects(spark, data_dir), Store.at(spark, output))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.jobs.panels import export_panels, fold_in_polled_events, read_activity
+from tremorlake.operators.catalog import with_month
 from tremorlake.operators.feed import first_sightings
 from tremorlake.operators.panels import cumulative_counts, daily_activity
-from tremorlake.plans.common import events_and_lines, output_folder, polled_features
-from tremorlake.sources.layouts import catalog_table, panel_table, with_month
+from tremorlake.plans.common import events_and_lines, polled_features
+from tremorlake.sources.tables import read_table
+from tremorlake.store import Store
 
 
 def daily_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +23,12 @@ def cumulative_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_daily_panels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export mean magnitude and event count per region and day as the wide files that the model reads."""
-    return export_panels(*events_and_lines(spark, data_dir), f"{output_folder(spark, output)}/panels_csv")
+    return export_panels(*events_and_lines(spark, data_dir), Store.at(spark, output))
 
 
 def update_daily_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the newly polled events and fold them, late ones included, into the stored daily panel."""
-    output = output_folder(spark, output)
-    events, lines = events_and_lines(spark, data_dir)
-    catalog, panel = catalog_table(spark, f"{output}/catalog", events), panel_table(spark, f"{output}/panel")
-    catalog.append_missing(with_month(first_sightings(polled_features(spark, data_dir))))
-    fold_in_polled_events(catalog.read(), lines, panel)
-    return read_activity(panel)
+    store = Store.at(spark, output, data_dir)
+    store.catalog.append_missing(with_month(first_sightings(polled_features(spark, data_dir))))
+    fold_in_polled_events(read_table(spark, data_dir, "region_boxes"), store)
+    return read_activity(store.panel)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.jobs.regions import rebuild_regions
 from tremorlake.operators import regions
 from tremorlake.operators.clustering import N_REGIONS, refine_centres
-from tremorlake.plans.common import events_and_lines, output_folder
+from tremorlake.plans.common import events_and_lines
 from tremorlake.sources.tables import read_table
 from tremorlake.spatial import density
+from tremorlake.store import Store
 
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def region_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_regions(spark: SparkSession, data_dir: str, output: str | None = None, k: int = N_REGIONS) -> DataFrame:
     """Cluster all epicentres into regions and write a new region file."""
-    return rebuild_regions(read_table(spark, data_dir, "earthquakes"), output_folder(spark, output), k)
+    return rebuild_regions(read_table(spark, data_dir, "earthquakes"), Store.at(spark, output), k)
 
 
 def refine_region_centres(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:

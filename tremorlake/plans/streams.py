@@ -7,56 +7,46 @@ it keeps running.
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting.features import SAMPLE
-from tremorlake.jobs.accounts import orphan_table
-from tremorlake.jobs.catalog import quarantine_table
 from tremorlake.jobs.panels import read_activity
 from tremorlake.operators.alerts import user_homes
 from tremorlake.operators.nearby import as_queries, distinct_positions
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import join_lookup
 from tremorlake.operators.users import inhabited_places
-from tremorlake.plans.common import output_folder
-from tremorlake.sources.layouts import catalog_table, panel_table, users_table
 from tremorlake.sources.tables import ADDRESS, EVENT_COLUMNS, PLACE, read_table, read_tables, stream_table
 from tremorlake.spatial.neighbours import QUERY
-from tremorlake.streaming.accounts import answer_alert_requests, answer_table, maintain_addresses
-from tremorlake.streaming.events import ingest_polls, maintain_neighbours, maintain_panel, neighbour_table
-from tremorlake.streaming.runner import Progress
-from tremorlake.streaming.series import maintain_windows, read_full_windows, window_table
+from tremorlake.store import Store
+from tremorlake.streaming.accounts import answer_alert_requests, maintain_addresses
+from tremorlake.streaming.events import ingest_polls, maintain_neighbours, maintain_panel
+from tremorlake.streaming.series import maintain_windows, read_full_windows
 
 
 def ingest_feed_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Ingest overlapping polls continuously, storing each event once. Returns the events that the feed added."""
-    output = output_folder(spark, output)
-    catalog = catalog_table(spark, f"{output}/catalog", read_table(spark, data_dir, "earthquakes"))
-    quarantine = quarantine_table(spark, f"{output}/quarantine")
-    progress = Progress(f"{output}/progress/catalog", interval)
-    ingest_polls(stream_table(spark, data_dir, "feed_polls"), catalog, quarantine, progress)
-    return catalog.read().where("poll_id IS NOT NULL").select(*EVENT_COLUMNS, "poll_id")
+    store = Store.at(spark, output, data_dir)
+    ingest_polls(stream_table(spark, data_dir, "feed_polls"), store, interval)
+    return store.catalog.read().where("poll_id IS NOT NULL").select(*EVENT_COLUMNS, "poll_id")
 
 
 def stream_daily_panel(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep daily counts and mean magnitudes per region current as events stream in."""
-    output = output_folder(spark, output)
-    panel, progress = panel_table(spark, f"{output}/live_panel"), Progress(f"{output}/progress/live_panel", interval)
-    events, lines = stream_table(spark, data_dir, "earthquakes"), read_table(spark, data_dir, "region_boxes")
-    maintain_panel(events, lines, panel, progress)
-    return read_activity(panel).drop("n_added")
+    store, lines = Store.at(spark, output), read_table(spark, data_dir, "region_boxes")
+    maintain_panel(stream_table(spark, data_dir, "earthquakes"), lines, store, interval)
+    return read_activity(store.live_panel).drop("n_added")
 
 
 def stream_nearest_events(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every address's 100 nearest earthquakes current as events stream in."""
-    output = output_folder(spark, output)
-    lists, progress = neighbour_table(spark, f"{output}/nearest"), Progress(f"{output}/progress/nearest", interval)
+    store = Store.at(spark, output)
     places = as_queries(inhabited_places(*read_tables(spark, data_dir, "app_users", "geocoder_hits")))
-    maintain_neighbours(stream_table(spark, data_dir, "earthquakes"), distinct_positions(places), lists, progress)
-    return join_lookup(places, lists.read(), QUERY, "inner").selectExpr(
+    maintain_neighbours(stream_table(spark, data_dir, "earthquakes"), distinct_positions(places), store, interval)
+    return join_lookup(places, store.neighbours.read(), QUERY, "inner").selectExpr(
         *PLACE,
         "nearest.event_id AS event_ids",
         "array_max(nearest.distance_km) AS farthest_km",
@@ -68,30 +58,26 @@ def stream_latest_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every series' latest window and its statistics current as daily values stream in."""
-    output = output_folder(spark, output)
-    windows, progress = window_table(spark, f"{output}/windows"), Progress(f"{output}/progress/windows", interval)
-    maintain_windows(stream_table(spark, data_dir, "daily_history"), windows, progress)
-    return read_full_windows(windows).select(*SAMPLE, "vals", "mean", "median", "std_dev", "slope")
+    store = Store.at(spark, output)
+    maintain_windows(stream_table(spark, data_dir, "daily_history"), store, interval)
+    return read_full_windows(store).select(*SAMPLE, "vals", "mean", "median", "std_dev", "slope")
 
 
 def stream_address_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Apply a stream of address edits, never a late one over a newer one. Returns the edited users."""
-    output = output_folder(spark, output)
-    users = users_table(spark, f"{output}/users", read_table(spark, data_dir, "app_users"))
-    orphans, progress = orphan_table(spark, f"{output}/orphan_changes"), Progress(f"{output}/progress/users", interval)
-    maintain_addresses(stream_table(spark, data_dir, "address_changes"), users, orphans, progress)
-    return users.read().where("change_id IS NOT NULL").select("user_id", "change_id", "changed_at", *ADDRESS)
+    store = Store.at(spark, output, data_dir)
+    maintain_addresses(stream_table(spark, data_dir, "address_changes"), store, interval)
+    return store.users.read().where("change_id IS NOT NULL").select("user_id", "change_id", "changed_at", *ADDRESS)
 
 
 def stream_alert_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Answer a stream of alert requests with the forecast for the user's region on the day of the request."""
-    output = output_folder(spark, output)
-    answers, progress = answer_table(spark, f"{output}/answers"), Progress(f"{output}/progress/answers", interval)
+    store = Store.at(spark, output)
     users, hits, lines = read_tables(spark, data_dir, "app_users", "geocoder_hits", "region_boxes")
     homes, forecasts = user_homes(users, hits, region_grid(lines)), read_table(spark, data_dir, "published_forecasts")
-    answer_alert_requests(stream_table(spark, data_dir, "app_requests"), homes, forecasts, answers, progress)
-    return answers.read()
+    answer_alert_requests(stream_table(spark, data_dir, "app_requests"), homes, forecasts, store, interval)
+    return store.answers.read()

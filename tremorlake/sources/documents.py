@@ -25,7 +25,9 @@ def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def _as_documents(files: DataFrame) -> DataFrame:
-    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time modified_at", "value body")
+    return files.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at", "value AS body"
+    )
 
 
 def write_documents(pieces: DataFrame, folder: str) -> None:

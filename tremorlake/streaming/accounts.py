@@ -1,31 +1,27 @@
 """Streams of address edits and alert requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tremorlake.jobs.accounts import apply_address_changes
 from tremorlake.operators.alerts import answer_requests
-from tremorlake.sources.stored import StoredTable
-from tremorlake.streaming.runner import Progress
+from tremorlake.store import Store
+from tremorlake.streaming.runner import stream_into
 from tremorlake.workspace import materialize
 
 
-def maintain_addresses(changes: DataFrame, users: StoredTable, orphans: StoredTable, progress: Progress) -> None:
+def maintain_addresses(changes: DataFrame, store: Store, interval: str | None = None) -> None:
     """Apply address edits as they come. One that is older than a user's stored edit alters nothing."""
-    progress.run(changes, lambda batch, _: apply_address_changes(batch, users, orphans))
-
-
-def answer_table(spark: SparkSession, location: str) -> StoredTable:
-    """The answers given to alert requests."""
-    schema = "request_id bigint, user_id bigint, status string, region_id bigint, magnitude double, quake_count bigint"
-    return StoredTable(spark, location, schema, ["request_id"])
+    stream_into(store.users, changes, lambda batch, _: apply_address_changes(batch, store), interval)
 
 
 def answer_alert_requests(
-    requests: DataFrame, homes: DataFrame, forecasts: DataFrame, answers: StoredTable, progress: Progress
+    requests: DataFrame, homes: DataFrame, forecasts: DataFrame, store: Store, interval: str | None = None
 ) -> None:
     """Answer every alert request once, with the forecast served for the user's region on the day of the request."""
-    homes = materialize(homes)
-    progress.run(
-        requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id"),
-        lambda batch, _: answers.append_missing(answer_requests(batch, homes, forecasts)),
-    )
+    homes, answers = materialize(homes), store.answers
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        answers.append_missing(answer_requests(batch, homes, forecasts))
+
+    asked = requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id")
+    stream_into(answers, asked, apply_batch, interval)

@@ -1,24 +1,25 @@
 """Streams of polls and events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.operators import feed
+from tremorlake.operators.catalog import with_month
 from tremorlake.operators.nearby import N_NEAREST, nearest_events
 from tremorlake.operators.panels import add_totals, daily_totals
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import spread
 from tremorlake.sources.geojson import parse_polls
-from tremorlake.sources.layouts import with_month
-from tremorlake.sources.stored import StoredTable
 from tremorlake.spatial.neighbours import QUERY
-from tremorlake.streaming.runner import Progress
+from tremorlake.store import Store
+from tremorlake.streaming.runner import stream_into
 from tremorlake.workspace import concurrently, materialize
 
 
-def ingest_polls(polls: DataFrame, catalog: StoredTable, quarantine: StoredTable, progress: Progress) -> None:
+def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) -> None:
     """Store each new event once, as its earliest poll has it, in whatever order the polls arrive."""
+    catalog, quarantine = store.catalog, store.quarantine
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         features = materialize(parse_polls(spread(batch)))
@@ -28,12 +29,12 @@ def ingest_polls(polls: DataFrame, catalog: StoredTable, quarantine: StoredTable
             lambda: catalog.upsert(with_month(feed.earliest_sightings(features, catalog.read()))),
         )
 
-    progress.run(polls, apply_batch)
+    stream_into(catalog, polls, apply_batch, interval)
 
 
-def maintain_panel(events: DataFrame, lines: DataFrame, panel: StoredTable, progress: Progress) -> None:
+def maintain_panel(events: DataFrame, lines: DataFrame, store: Store, interval: str | None = None) -> None:
     """Add every event to the stored totals of its own region and day, however late it comes."""
-    grid = region_grid(lines)
+    grid, panel = region_grid(lines), store.live_panel
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         # Adding is not repeatable, so each commit is labelled with its batch.
@@ -43,23 +44,17 @@ def maintain_panel(events: DataFrame, lines: DataFrame, panel: StoredTable, prog
             touched = panel.read().join(added, list(panel.key), "left_semi")
             panel.upsert(add_totals(touched.unionByName(added), panel.key), label)
 
-    progress.run(events.select("lon", "lat", "magnitude", "event_time"), apply_batch)
-
-
-def neighbour_table(spark: SparkSession, location: str) -> StoredTable:
-    """Per position, its nearest events so far, nearest first."""
-    nearest = "array<struct<distance_km: double, event_id: string, event_time: timestamp>>"
-    return StoredTable(spark, location, f"query_lon double, query_lat double, nearest {nearest}", QUERY)
+    stream_into(panel, events.select("lon", "lat", "magnitude", "event_time"), apply_batch, interval)
 
 
 def maintain_neighbours(
-    events: DataFrame, positions: DataFrame, lists: StoredTable, progress: Progress, k: int = N_NEAREST
+    events: DataFrame, positions: DataFrame, store: Store, interval: str | None = None, k: int = N_NEAREST
 ) -> None:
     """Keep the ``k`` nearest events of every distinct query position.
 
     Only the batch is searched, and a position with a full list looks no farther than that list's last event.
     """
-    positions = materialize(positions)
+    positions, lists = materialize(positions), store.neighbours
     reach = f"2 * sin(get(nearest, {k - 1}).distance_km / {2 * EARTH_RADIUS_KM}D) AS reach"
     merged = f"slice(sort_array(array_union(coalesce(nearest, array()), found)), 1, {k}) AS merged"
 
@@ -75,4 +70,4 @@ def maintain_neighbours(
             .selectExpr(*QUERY, "merged AS nearest")
         )
 
-    progress.run(events.select("event_id", "lon", "lat", "event_time"), apply_batch)
+    stream_into(lists, events.select("event_id", "lon", "lat", "event_time"), apply_batch, interval)

@@ -1,23 +1,20 @@
 """Running a stream through a function of each micro-batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tremorlake.sources.stored import StoredTable
 
-@dataclass(frozen=True)
-class Progress:
-    """Where a stream saves how far it has read. Keep this folder for as long as the tables that the stream writes.
 
+def stream_into(
+    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], interval: str | None
+) -> None:
+    """Resume ``stream`` and pass on each batch with its number. A batch may come again after a stop.
+
+    Progress is saved inside the folder of the table that the stream maintains, so the two are kept and moved together.
     Without an ``interval``, such as ``"1 minute"``, the stream stops once it has caught up with its source.
     """
-
-    location: str
-    interval: str | None = None
-
-    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Resume ``stream`` and pass on each batch with its number. A batch may come again after a stop."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self.location)
-        writer.trigger(**trigger).start().awaitTermination()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{table.location}/_progress")
+    writer.trigger(**trigger).start().awaitTermination()

@@ -1,21 +1,16 @@
 """A stream of daily values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tremorlake.forecasting.features import WINDOW_SIZE, pack_series, with_features
-from tremorlake.sources.stored import StoredTable
 from tremorlake.sources.tables import SERIES
-from tremorlake.streaming.runner import Progress
+from tremorlake.store import Store
+from tremorlake.streaming.runner import stream_into
 
 
-def window_table(spark: SparkSession, location: str) -> StoredTable:
-    """Per series, its latest dates and their values; fewer than a window until enough have come."""
-    schema = "metric string, region_id bigint, dates array<date>, vals array<double>"
-    return StoredTable(spark, location, schema, SERIES)
-
-
-def maintain_windows(history: DataFrame, windows: StoredTable, progress: Progress, size: int = WINDOW_SIZE) -> None:
+def maintain_windows(history: DataFrame, store: Store, interval: str | None = None, size: int = WINDOW_SIZE) -> None:
     """Keep the ``size`` latest dates of every series, whenever and however often they arrive."""
+    windows = store.windows
     tails = [f"slice({name}, -least(size({name}), {size}), {size}) AS {name}" for name in ("dates", "vals")]
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -23,10 +18,10 @@ def maintain_windows(history: DataFrame, windows: StoredTable, progress: Progres
         stored = touched.selectExpr(*SERIES, "inline(arrays_zip(dates, vals)) AS (fecha, val)")
         windows.upsert(pack_series(stored.unionByName(batch)).selectExpr(*SERIES, *tails))
 
-    progress.run(history, apply_batch)
+    stream_into(windows, history, apply_batch, interval)
 
 
-def read_full_windows(windows: StoredTable, size: int = WINDOW_SIZE) -> DataFrame:
+def read_full_windows(store: Store, size: int = WINDOW_SIZE) -> DataFrame:
     """The stored windows that are full, each with its last date and its features."""
-    full = windows.read().where(f"size(vals) = {size}")
+    full = store.windows.read().where(f"size(vals) = {size}")
     return with_features(full.selectExpr(*SERIES, "element_at(dates, -1) AS fecha", "vals"), size)
