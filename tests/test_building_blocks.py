@@ -83,6 +83,10 @@ def test_stored_table_applies_its_commits_in_order(spark, stored):
     assert rows_of(stored.read()) == expected
     assert rows_of(before) == [(1, "seed"), (2, "seed"), (3, "added")]
 
+    stored.merge_small_commits(allowed=2)
+    assert rows_of(stored.read()) == expected
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"commit=00000004-merged"}
+
     stored.compact()
     assert rows_of(stored.read()) == expected
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1

@@ -20,7 +20,7 @@ def samples() -> tuple[np.ndarray, np.ndarray]:
 
 
 def one_series(x: np.ndarray, labels: np.ndarray) -> TrainingSet:
-    return TrainingSet.of(x, labels, np.zeros(len(x), dtype=int), 1, 0.0)
+    return TrainingSet.of(x, labels, np.zeros(len(x), dtype=int), np.zeros(1))
 
 
 def greedy_tree(x: np.ndarray, residuals: np.ndarray, edges: np.ndarray, depth: int, settings: Boosting) -> np.ndarray:
@@ -52,7 +52,7 @@ def test_boosting_equals_exhaustive_greedy_trees(samples, gamma):
 def test_a_series_is_fitted_the_same_alone_and_among_others(samples):
     x, labels = samples
     settings = Boosting(subsample=0.7, colsample=0.7)
-    together = TrainingSet.of(x, labels, np.repeat([0, 2, 3], [185, 100, 15]), 4, fallback=-1.0).fit(settings)
+    together = TrainingSet.of(x, labels, np.repeat([0, 2, 3], [185, 100, 15]), np.full(4, -1.0)).fit(settings)
     assert (together.predict(x, 2) == one_series(x[185:285], labels[185:285]).fit(settings).predict(x)).all()
     assert (together.predict(x, 1) == -1).all()
 

@@ -7,8 +7,8 @@ shuffle, and windows, features and labels are all cut from that row without anot
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.statistics import correlation_p_value, middle, total
-from tremorlake.functions.values import or_zero
+from tremorlake.functions.statistics import correlation_p_value, median, total
+from tremorlake.functions.values import computed_once, or_zero
 from tremorlake.operators.skew import join_lookup, spread
 from tremorlake.sources.tables import SERIES
 
@@ -16,7 +16,8 @@ WINDOW_SIZE = 8
 LEVEL = ["mean", "median", "minimum", "maximum", "variance", "std_dev"]
 TREND = ["slope", "intercept", "r_value", "std_err", "p_value"]
 FEATURES = [*LEVEL, *TREND]
-FEATURE_VECTOR = f"array({', '.join(FEATURES)})"
+# Models get the features in steps of 1e-12, so that no split can fall between two roundings of the same number.
+FEATURE_VECTOR = f"array({', '.join(f'rint({name} * {2**40}) / {2**40}' for name in FEATURES)})"
 SAMPLE = [*SERIES, "fecha"]
 
 SPIKE_DEVIATIONS = 3
@@ -60,30 +61,32 @@ def with_features(windows: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """
     if size < 3:
         raise ValueError("A trend's significance needs windows of at least 3 rows")
-    values = [f"vals[{x}]" for x in range(size)]
+    values, deviations = ([f"_{kind}{x}" for x in range(size)] for kind in ("value", "deviation"))
     centre, x_squares = (size - 1) / 2, size * (size**2 - 1) / 12
     rise = total(f"{centre - x}D * ({values[-1 - x]} - {values[x]})" for x in range(size // 2))
-    residuals = total(f"pow({value} - mean - slope * {x - centre}D, 2)" for x, value in enumerate(values))
+    residuals = total(f"pow({deviation} - slope * {x - centre}D, 2)" for x, deviation in enumerate(deviations))
     correlation = f"slope * sqrt({x_squares / size}D / variance)"
+    # Unpacked by a generator, the values stay plain columns when a later filter inlines a feature's formula.
+    unpacked = f"inline(array(struct({', '.join(f'coalesce(vals[{x}], 0D)' for x in range(size))})))"
     return (
-        windows.selectExpr("*", "sort_array(vals) AS _sorted", f"{total(values)} AS total")
+        windows.selectExpr("*", f"{unpacked} AS ({', '.join(values)})")
         .selectExpr(
             "*",
-            f"if(_sorted[0] = _sorted[{size - 1}], _sorted[0], total / {size}) AS mean",
-            f"{middle('_sorted', size)} AS median",
-            "_sorted[0] AS minimum",
-            f"_sorted[{size - 1}] AS maximum",
+            f"{total(values)} AS total",
+            f"least({', '.join(values)}) AS minimum",
+            f"greatest({', '.join(values)}) AS maximum",
+            f"{median(values)} AS median",
             f"{rise} / {x_squares}D AS slope",
-        )
-        .selectExpr("*", f"{total(f'pow({value} - mean, 2)' for value in values)} / {size} AS variance")
-        .selectExpr(
-            "*",
+            f"if(minimum = maximum, minimum, total / {size}) AS mean",
+            *(f"{value} - mean AS {deviation}" for value, deviation in zip(values, deviations)),
+            f"{total(f'pow({deviation}, 2)' for deviation in deviations)} / {size} AS variance",
             "sqrt(variance) AS std_dev",
             f"mean - slope * {centre}D AS intercept",
             f"if(variance = 0, 0D, least(greatest({correlation}, -1D), 1D)) AS r_value",
             f"sqrt({residuals} / {(size - 2) * x_squares}D) AS std_err",
+            f"{correlation_p_value('r_value', size - 2)} AS p_value",
         )
-        .selectExpr("* EXCEPT (_sorted)", f"{correlation_p_value('r_value', size - 2)} AS p_value")
+        .drop(*values, *deviations)
     )
 
 
@@ -114,12 +117,12 @@ def model_inputs(samples: DataFrame) -> DataFrame:
 
 def spikes(samples: DataFrame, deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
     """The days that exceed the mean of the window before them by so many of its standard deviations."""
-    return samples.where(f"label - (mean + {deviations} * std_dev) > {SPIKE_MARGIN}").selectExpr(
-        *SAMPLE,
-        "label AS val",
-        "mean AS window_mean",
-        "std_dev AS window_std_dev",
-        "try_divide(label - mean, std_dev) AS z_score",
+    level = f"{computed_once('struct(mean, std_dev)')} AS level"
+    return (
+        samples.selectExpr(*SAMPLE, "label AS val", level)
+        .selectExpr(*SAMPLE, "val", "level.mean AS window_mean", "level.std_dev AS window_std_dev")
+        .where(f"val - (window_mean + {deviations} * window_std_dev) > {SPIKE_MARGIN}")
+        .selectExpr("*", "try_divide(val - window_mean, window_std_dev) AS z_score")
     )
 
 

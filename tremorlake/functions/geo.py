@@ -6,6 +6,9 @@ EARTH_RADIUS_KM = 6371.0
 # The mean radius of the WGS 84 ellipsoid, which spatial databases use for distances on a sphere.
 MEAN_RADIUS_M = 6_371_008.7714
 
+# Every byte with a zero bit put between its bits, which is its binary digits read in base 4.
+_SPREAD_BYTE = f"CAST(split('{','.join(str(int(f'{byte:b}', 4)) for byte in range(256))}', ',') AS array<bigint>)"
+
 
 def is_located(lon: str = "lon", lat: str = "lat") -> str:
     """Whether a position is present and on the globe."""
@@ -55,11 +58,10 @@ def z_order(lon: str, lat: str) -> str:
     """A position's place on the Z-order curve; sorting by it keeps nearby positions together."""
 
     def spread_bits(degrees: str) -> str:
-        # Reading binary digits in base 4 puts a zero bit between them.
-        step = f"bigint(least(greatest({degrees} + 180, 0), 360) / 360 * {2**31 - 1})"
-        return f"bigint(conv(bin({step}), 4, 10))"
+        step = f"floor(least(greatest({degrees} + 180, 0), 360) * {(2**31 - 1) / 360}D)"
+        return " | ".join(f"shiftleft({_SPREAD_BYTE}[int({step} >> {bit} & 255)], {2 * bit})" for bit in (0, 8, 16, 24))
 
-    return f"(2 * {spread_bits(lon)} + {spread_bits(lat)})"
+    return f"(shiftleft({spread_bits(lon)}, 1) | {spread_bits(lat)})"
 
 
 def whole_degree(degrees: str) -> str:

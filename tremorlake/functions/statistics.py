@@ -1,6 +1,6 @@
 """Statistics of a few values that stand side by side in one row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def total(terms: Iterable[str]) -> str:
@@ -8,9 +8,10 @@ def total(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms)})"
 
 
-def middle(ascending: str, size: int) -> str:
-    """The exact median of a sorted array of ``size`` values."""
-    return f"(({ascending}[{(size - 1) // 2}] + {ascending}[{size // 2}]) / 2)"
+def median(terms: Sequence[str]) -> str:
+    """The exact median of the terms."""
+    ascending = f"sort_array(array({', '.join(terms)}))"
+    return f"(({ascending}[{(len(terms) - 1) // 2}] + {ascending}[{len(terms) // 2}]) / 2)"
 
 
 def correlation_p_value(r: str, freedom: int) -> str:

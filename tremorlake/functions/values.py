@@ -6,6 +6,15 @@ DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 SERIES_PREFIX = "bbox"
 
 
+def computed_once(expression: str) -> str:
+    """``expression`` as a generator of one row, to be selected under a name.
+
+    The optimizer copies a plain column's expression into every filter on it and every lambda that uses it, which is
+    ruinous for a costly parse. It does not look through a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def blank_to_null(text: str) -> str:
     """Empty text as null."""
     return f"nullif({text}, '')"
@@ -58,5 +67,5 @@ def json_integer(variant: str, sql_type: str = "int") -> str:
 
 
 def json_number(variant: str) -> str:
-    """A JSON number; null for a value of any other type."""
-    return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
+    """A JSON number; null for a value of any other type, whose JSON text is no number."""
+    return f"try_cast(if(is_variant_null({variant}), NULL, to_json({variant})) AS double)"

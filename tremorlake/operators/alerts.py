@@ -14,7 +14,7 @@ from tremorlake.operators.skew import join_lookup
 from tremorlake.operators.users import geocode
 from tremorlake.sources.tables import PLACE
 from tremorlake.spatial.boxes import BoxGrid
-from tremorlake.spatial.neighbours import QUERY
+from tremorlake.spatial.neighbours import QUERY, SEARCH
 
 VERDICT = ["status", "region_id", "magnitude", "quake_count"]
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
@@ -70,7 +70,7 @@ def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST)
     return (
         found.join(events.select("event_id", "title", "magnitude"), "event_id")
         .selectExpr(*QUERY, "distance_km", f"{entry} AS entry")
-        .groupBy(*QUERY)
+        .groupBy(*SEARCH)
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"), F.expr("min(distance_km) AS nearest_km"))
         .selectExpr(*QUERY, "entries.event_id AS event_ids", "array_join(entries.json, ',') events_json", "nearest_km")
     )
@@ -80,7 +80,7 @@ def attach_listings(verdicts: DataFrame, listings: DataFrame) -> DataFrame:
     """Complete the rows of ``forecasts_for_homes`` with their position's events and the whole alert as ``json``."""
     head = f"to_json(struct(user_id, {', '.join(VERDICT)}), {_KEEP_NULLS})"
     events = "if(query_lon IS NULL, 'null', concat('[', coalesce(events_json, ''), ']'))"
-    return join_lookup(as_queries(verdicts), listings, QUERY).selectExpr(
+    return join_lookup(as_queries(verdicts), listings, QUERY, growth=N_NEAREST).selectExpr(
         "user_id",
         *VERDICT,
         "if(query_lon IS NULL, NULL, coalesce(event_ids, array())) AS event_ids",

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import z_order
 from tremorlake.functions.rings import box_ring
 from tremorlake.operators.catalog import located
 from tremorlake.operators.kmeans import cluster_points
 from tremorlake.operators.regions import EXTREMES, usable_lines
 from tremorlake.operators.skew import MAX_BROADCAST_ROWS, join_lookup, spread
-from tremorlake.spatial.closest import closest_site
+from tremorlake.spatial.closest import closest_site, in_curve_order
 from tremorlake.spatial.neighbours import PLANE
 from tremorlake.workspace import materialize, materialize_counted
 
@@ -53,9 +52,7 @@ def refine_centres(events: DataFrame, lines: DataFrame, iterations: int = 5) ->
 
     MLlib's k-means takes no starting centres and holds all of them in one process. Here they are a table.
     """
-    positions = spread(located(events).select("lon", "lat"), "lon", "lat")
-    # Neighbours that share a batch also share their few candidate centres.
-    positions = materialize(positions.selectExpr("*", f"{z_order('lon', 'lat')} z").sortWithinPartitions("z").drop("z"))
+    positions = materialize(in_curve_order(spread(located(events).select("lon", "lat"))))
     centres = usable_lines(lines).selectExpr(
         "line_no", "(min_lon + max_lon) / 2 AS lon", "(min_lat + max_lat) / 2 AS lat", "0L AS n_events"
     )

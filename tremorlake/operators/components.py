@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.operators.skew import join_lookup
 from tremorlake.workspace import materialize, materialize_counted
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -36,17 +37,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_numpy().tolist(), batch["b"].to_numpy().tolist()):
-            parent[root(b)] = root(a)
-    nodes = list(parent)
-    columns = [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())]
-    yield pa.record_batch(columns, names=["node", "component"])
+    ends = [np.array([batch["a"], batch["b"]]) for batch in batches]
+    if not ends:
+        return
+    nodes, roots = np.unique(np.hstack(ends), return_inverse=True)
+    parent = np.arange(len(nodes))
+    while roots.size:
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while ((grandparent := parent[parent]) != parent).any():
+            parent = grandparent
+        roots = parent[roots]
+        roots = roots[:, roots[0] != roots[1]]
+    yield pa.record_batch([nodes, nodes[parent]], names=["node", "component"])

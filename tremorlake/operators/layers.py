@@ -14,7 +14,7 @@ from tremorlake.operators.published import dated, with_real_dates
 from tremorlake.operators.regions import usable_lines
 from tremorlake.operators.skew import join_lookup, spread
 from tremorlake.sources.tables import COUNT, MAGNITUDE
-from tremorlake.spatial.closest import closest_site
+from tremorlake.spatial.closest import closest_site, in_curve_order
 
 # A longer step in longitude crosses the antimeridian.
 MAX_LONGITUDE_STEP = 180
@@ -92,7 +92,8 @@ def split_at_antimeridian(vertices: DataFrame, max_step: float = MAX_LONGITUDE_S
 def nearest_plate_vertex(events: DataFrame, vertices: DataFrame) -> DataFrame:
     """Every located event with the line, plate and distance of the closest boundary vertex."""
     vertices = located(vertices).where("plate IS NOT NULL")
-    tagged = closest_site(spread(located(events).select("event_id", "lon", "lat"), "event_id"), vertices, "line_no")
+    epicentres = in_curve_order(spread(located(events).select("event_id", "lon", "lat"), "event_id"))
+    tagged = closest_site(epicentres, vertices, "line_no")
     named = vertices.selectExpr("line_no", "plate", "lon AS vertex_lon", "lat AS vertex_lat")
     return join_lookup(tagged, named, ["line_no"]).selectExpr(
         "event_id", "line_no", "plate", f"{haversine_km('lon', 'lat', 'vertex_lon', 'vertex_lat')} AS distance_km"

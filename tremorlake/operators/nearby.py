@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame
 from tremorlake.functions.geo import haversine_km
 from tremorlake.operators.catalog import located
 from tremorlake.operators.skew import join_lookup
-from tremorlake.spatial.neighbours import QUERY, nearest_sites, summarise_within
+from tremorlake.spatial.neighbours import PER_SEARCH, QUERY, nearest_sites, summarise_within
 
 N_NEAREST = 100
-# The approximate search may stretch a distance by this factor, after moving it by at most a spot's diagonal, 0.4 km.
 APPROXIMATE_STRETCH = 1.1
-APPROXIMATE_SPOT_DEGREES = 0.0025
+APPROXIMATE_LEEWAY_KM = 0.5
 
 
 def as_queries(rows: DataFrame) -> DataFrame:
@@ -26,16 +25,16 @@ def distinct_positions(queries: DataFrame) -> DataFrame:
 def nearest_events(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
     """Per distinct query position, its ``k`` nearest events with ``distance_km``, ranked by nearness and recency."""
     found = nearest_sites(queries, located(events), "event_id", k).withColumnRenamed("distance", "distance_km")
-    return _with_recency_rank(found, f"PARTITION BY {', '.join(QUERY)}")
+    return _with_recency_rank(found, PER_SEARCH)
 
 
 def nearly_nearest_events(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
     """Like ``nearest_events``, but each rank may be 1.1 times as far as the exact one, plus half a kilometre.
 
-    A swarm is thinned to ``k`` events per small spot before the search, which bounds its size by its area.
+    Inside a swarm the search stops at the first ``k`` events that are close enough instead of looking for better ones.
     """
-    spot = f"floor(lon / {APPROXIMATE_SPOT_DEGREES}D), floor(lat / {APPROXIMATE_SPOT_DEGREES}D)"
-    found = nearest_sites(queries, located(events), "event_id", k, stretch=APPROXIMATE_STRETCH, spot=spot)
+    allowance = {"stretch": APPROXIMATE_STRETCH, "leeway_km": APPROXIMATE_LEEWAY_KM}
+    found = nearest_sites(queries, located(events), "event_id", k, **allowance)
     return found.withColumnRenamed("distance", "distance_km")
 
 

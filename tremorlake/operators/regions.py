@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.rings import box_ring, parse_rings, unquote
+from tremorlake.functions.values import computed_once
 from tremorlake.operators.catalog import CELL, located, with_degree_cell
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.skew import join_lookup
@@ -32,8 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` and, if that is 'usable', its box as written and its ``rings``."""
     return (
         lines.selectExpr("line_no", "region_id", f"{unquote('coordinates')} AS text")
-        # A generator keeps later filters from parsing the text again for every corner that they test.
-        .selectExpr("*", f"explode(array({parse_rings('text')})) AS rings")
+        .selectExpr("*", f"{computed_once(parse_rings('text'))} AS rings")
         .selectExpr("line_no", "region_id", f"{_STATUS} AS status", "rings")
         .selectExpr("*", *(f"if(status = 'usable', rings[0]{at}, NULL) AS {name}" for name, at in _CORNERS.items()))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Rows of a few numbers each: at most some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 10 * 2**20
 ONE_TASK_BYTES = 64 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
@@ -23,6 +22,11 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def n_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asked for outright, it is not lowered for small but costly rows."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), parallelism(rows))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one has enough splits as it is."""
     return rows.repartition(parallelism(rows), *keys) if estimated_bytes(rows) <= ONE_TASK_BYTES else rows
@@ -33,16 +37,18 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", growth: int = 1
+) -> DataFrame:
     """An inner, left, semi or anti join in which any key, null included, may hold a large share of ``facts``.
 
-    A small lookup is broadcast, and facts that would fit one task need no care. Otherwise hot keys are salted.
+    Hot keys are salted unless the lookup is small enough for Spark to broadcast, or all facts together would fit
+    one task. ``growth`` is how many times larger the join makes a fact.
     """
-    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if estimated_bytes(facts) <= ONE_TASK_BYTES:
+    broadcast_limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(facts) * growth <= ONE_TASK_BYTES or estimated_bytes(lookup) <= broadcast_limit:
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, max(ROWS_PER_SALT // growth, 1))
 
 
 def salted_join(

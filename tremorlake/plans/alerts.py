@@ -34,8 +34,9 @@ def nearest_events(spark: SparkSession, data_dir: str, k: int = nearby.N_NEAREST
     users, hits, events = read_tables(spark, data_dir, *_USERS_AND_EVENTS)
     places = nearby.as_queries(inhabited_places(users, hits))
     events = events.select("event_id", "lon", "lat", "event_time", "magnitude")
-    found = join_lookup(places, nearby.nearest_events(nearby.distinct_positions(places), events, k), QUERY, "inner")
-    return found.select(*PLACE, "event_id", "nearness_rank", "recency_rank", "distance_km", "event_time", "magnitude")
+    found = nearby.nearest_events(nearby.distinct_positions(places), events, k)
+    listed = join_lookup(places, found, QUERY, "inner", growth=k)
+    return listed.select(*PLACE, "event_id", "nearness_rank", "recency_rank", "distance_km", "event_time", "magnitude")
 
 
 def nearest_events_approx(spark: SparkSession, data_dir: str, k: int = nearby.N_NEAREST) -> DataFrame:
@@ -43,7 +44,8 @@ def nearest_events_approx(spark: SparkSession, data_dir: str, k: int = nearby.N_
     users, hits, events = read_tables(spark, data_dir, *_USERS_AND_EVENTS)
     places = nearby.as_queries(inhabited_places(users, hits))
     found = nearby.nearly_nearest_events(nearby.distinct_positions(places), events.select("event_id", "lon", "lat"), k)
-    return join_lookup(places, found, QUERY, "inner").select(*PLACE, "nearness_rank", "event_id", "distance_km")
+    listed = join_lookup(places, found, QUERY, "inner", growth=k)
+    return listed.select(*PLACE, "nearness_rank", "event_id", "distance_km")
 
 
 def nearest_to_point(

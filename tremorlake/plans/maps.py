@@ -63,11 +63,7 @@ def export_wide_forecasts(spark: SparkSession, data_dir: str, output: str | None
     panel = published.dated(read_table(spark, data_dir, "published_forecasts"))
     folder = write_wide_csv(panel, Store.at(spark, output).path("published_csv"))
     return wide_lines(read_wide_files(spark, folder)).selectExpr(
-        "metric",
-        "fecha",
-        "bigint(size(cells)) AS n_columns",
-        "bigint(size(array_compact(cells.val))) AS n_filled",
-        "cells.val AS vals",
+        "metric", "fecha", "bigint(size(vals)) AS n_columns", "bigint(size(array_compact(vals))) AS n_filled", "vals"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.forecasting.features import SAMPLE
 from tremorlake.jobs.panels import read_activity
 from tremorlake.operators.alerts import user_homes
-from tremorlake.operators.nearby import as_queries, distinct_positions
+from tremorlake.operators.nearby import N_NEAREST, as_queries, distinct_positions
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import join_lookup
 from tremorlake.operators.users import inhabited_places
@@ -46,7 +46,7 @@ def stream_nearest_events(
     store = Store.at(spark, output)
     places = as_queries(inhabited_places(*read_tables(spark, data_dir, "app_users", "geocoder_hits")))
     maintain_neighbours(stream_table(spark, data_dir, "earthquakes"), distinct_positions(places), store, interval)
-    return join_lookup(places, store.neighbours.read(), QUERY, "inner").selectExpr(
+    return join_lookup(places, store.neighbours.read(), QUERY, "inner", growth=N_NEAREST).selectExpr(
         *PLACE,
         "nearest.event_id AS event_ids",
         "array_max(nearest.distance_km) AS farthest_km",

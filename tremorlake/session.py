@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream that runs for months would otherwise fill the checkpoint folder with its batches' intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A key repeated inside one feed feature keeps its last value instead of spoiling the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

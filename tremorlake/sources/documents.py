@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.skew import ONE_TASK_BYTES, estimated_bytes, parallelism
 
+BYTES_PER_TASK = 16 * 2**20
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``(path, modified_at, body)`` for every file under a folder or glob pattern."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return _as_documents(files)
+    # Spark counts every file as four megabytes, which would make a task of every few dozen small documents.
+    return _as_documents(files).coalesce(max(parallelism(files), estimated_bytes(files) // BYTES_PER_TASK))
 
 
 def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

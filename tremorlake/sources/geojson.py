@@ -22,23 +22,29 @@ FEATURE_SCHEMA = """struct<
 DOCUMENT_SCHEMA = "struct<features: array<variant>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-EVENT_FIELDS = {
-    "event_id": json_text("id"),
-    "title": json_text("properties.title"),
-    "event_time": from_epoch_ms(json_integer("properties.time", "bigint")),
-    "magnitude": json_number("properties.mag"),
-    "magnitude_type": blank_to_null(json_text("properties.magType")),
-    "alert_level": (
-        f"coalesce({blank_to_null(json_text('properties.alerta'))}, {blank_to_null(json_text('properties.alert'))})"
-    ),
-    "tsunami": json_integer("properties.tsunami"),
-    "station_distance": json_number("properties.dmin"),
-    "azimuthal_gap": json_number("properties.gap"),
-    "significance": json_integer("properties.sig"),
-    "lon": json_number("get(geometry.coordinates, 0)"),
-    "lat": json_number("get(geometry.coordinates, 1)"),
-    "depth_km": json_number("get(geometry.coordinates, 2)"),
-    "network": json_text("properties.net"),
+_TYPED_VALUES = {
+    "id": json_text("id"),
+    **{name: json_text(f"properties.{name}") for name in ("title", "magType", "alerta", "alert", "net")},
+    **{name: json_number(f"properties.{name}") for name in ("mag", "dmin", "gap")},
+    **{name: json_integer(f"properties.{name}") for name in ("tsunami", "sig")},
+    "time": json_integer("properties.time", "bigint"),
+    **{name: json_number(f"get(geometry.coordinates, {n})") for n, name in enumerate(("lon", "lat", "depth"))},
+}
+_EVENT_FIELDS = {
+    "event_id": "id",
+    "title": "title",
+    "event_time": from_epoch_ms("time"),
+    "magnitude": "mag",
+    "magnitude_type": blank_to_null("magType"),
+    "alert_level": f"coalesce({blank_to_null('alerta')}, {blank_to_null('alert')})",
+    "tsunami": "tsunami",
+    "station_distance": "dmin",
+    "azimuthal_gap": "gap",
+    "significance": "sig",
+    "lon": "lon",
+    "lat": "lat",
+    "depth_km": "depth",
+    "network": "net",
 }
 
 WHOLE_DOCUMENT = -1
@@ -62,24 +68,17 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value; the marker behind the body is reached only if nothing follows.
     wrapped = F.expr("""concat('{"document":', body, ',"complete":true}')""")
     parsed = F.from_json(wrapped, f"document {DOCUMENT_SCHEMA}, complete boolean", STRICT_JSON)
+    poll = ["poll_id", "fetched_at"]
+    typed = f"struct({', '.join(f'{value} AS {name}' for name, value in _TYPED_VALUES.items())})"
+    # Each conversion is a one-row generator, so that later filters test its result instead of repeating it.
     return (
-        polls.select("poll_id", "fetched_at", F.inline(F.array(parsed)))
-        .selectExpr("poll_id", "fetched_at", "if(complete, document.features, NULL) AS features")
-        .selectExpr(
-            "poll_id",
-            "fetched_at",
-            "features IS NULL AS unreadable",
-            "coalesce(features, array(CAST(NULL AS variant))) AS features",
-        )
-        .selectExpr("poll_id", "fetched_at", "unreadable", "posexplode(features) AS (position, element)")
-        .selectExpr(
-            "poll_id",
-            "fetched_at",
-            f"if(unreadable, {WHOLE_DOCUMENT}, position) AS feature_no",
-            # A generator keeps later filters from repeating the conversion for every field that they test.
-            f"inline(array(try_cast(element AS {FEATURE_SCHEMA})))",
-        )
-        .selectExpr("poll_id", "fetched_at", "feature_no", *(f"{sql} AS {name}" for name, sql in EVENT_FIELDS.items()))
+        polls.select(*poll, F.inline(F.array(parsed)))
+        .selectExpr(*poll, "if(complete, document.features, NULL) AS features")
+        .selectExpr(*poll, "features IS NULL AS unreadable", "posexplode_outer(features) AS (position, element)")
+        .where("unreadable OR position IS NOT NULL")
+        .selectExpr(*poll, "position", f"inline(array(try_cast(element AS {FEATURE_SCHEMA})))")
+        .selectExpr(*poll, f"coalesce(position, {WHOLE_DOCUMENT}) AS feature_no", f"inline(array({typed}))")
+        .selectExpr(*poll, "feature_no", *(f"{value} AS {name}" for name, value in _EVENT_FIELDS.items()))
         .selectExpr("*", f"{_FAULT} AS reason")
     )
 

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.operators.ordering import last_per_key
 from tremorlake.sources.tables import empty_table
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# A full commit stands for all before it, and a merged one for all appends and upserts since the last full one.
+FULL, MERGED, APPEND, UPSERT = "full", "merged", "append", "upsert"
+MAX_SMALL_COMMITS = 32
+
 _COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z]+)(?:-(?P<label>\w+))?)(/_SUCCESS)?")
 
 
@@ -31,9 +34,13 @@ class Commit(NamedTuple):
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    hadoop = spark._jvm.org.apache.hadoop
+    glob = hadoop.fs.Path(pattern)
     matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in matches or [])
+    if not matches:
+        return []
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches))
+    return sorted(hadoop.util.StringUtils.join("\r\n", paths).splitlines())
 
 
 def _commits(spark: SparkSession, pattern: str) -> list[Commit]:
@@ -90,19 +97,13 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the returned rows."""
-        commits = finished_commits(self.spark, self.location)
-        last_full = max((done.number for done in commits if done.kind == FULL), default=0)
-        current = [done for done in commits if done.number >= last_full]
-        rows = self._scan([done for done in current if done.kind != UPSERT]).drop("commit")
-        if self.seed is not None and not last_full:
+        full, later = self._current()
+        rows = self._scan(full + [done for done in later if done.kind == APPEND]).drop("commit")
+        if self.seed is not None and not full:
             rows = self._conform(self.seed).unionByName(rows)
-        upserts = [done for done in current if done.kind == UPSERT]
-        if upserts:
-            changed = self._scan(upserts)
-            kept = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-            if len(upserts) > 1:
-                changed = changed.groupBy(*self.key).agg(F.expr("max_by(struct(*), commit) AS row")).select("row.*")
-            rows = kept.unionByName(changed.drop("commit"))
+        if overwriting := [done for done in later if done.kind != APPEND]:
+            kept = rows.join(self._scan(overwriting).select(*self.key), list(self.key), "left_anti")
+            rows = kept.unionByName(self._newest_rows(overwriting))
         return self._conform(rows)
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -121,6 +122,12 @@ class StoredTable:
         """Rewrite the table as one commit, after which no earlier folder is read again."""
         self.replace(self.read())
 
+    def merge_small_commits(self, allowed: int = MAX_SMALL_COMMITS) -> None:
+        """Fold the appends and upserts into one commit if there are too many. The bulk of the table stays as it is."""
+        _, later = self._current()
+        if len(later) > allowed:
+            self._write(self._newest_rows(later), MERGED)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(finished_commits(self.spark, self.location))
@@ -129,6 +136,20 @@ class StoredTable:
         """Whether a write with this label has finished."""
         return any(done.label == label for done in finished_commits(self.spark, self.location))
 
+    def _current(self) -> tuple[list[Commit], list[Commit]]:
+        """The last full commit, if there is one, and the later commits that still count."""
+        full, later = [], []
+        for done in finished_commits(self.spark, self.location):
+            if done.kind == FULL:
+                full, later = [done], []
+            else:
+                later = [done] if done.kind == MERGED else [*later, done]
+        return full, later
+
+    def _newest_rows(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        return (rows if len(commits) == 1 else last_per_key(rows, self.key, ["commit"])).drop("commit")
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string"
         if not commits:

@@ -1,6 +1,6 @@
 """Joins between longitude-latitude boxes and the points or other boxes that they touch.
 
-Every box is filed in a grid whose cells are about its own size, so it covers at most five by five cells whether
+Every box is filed in a grid whose cells are about its own size, so it covers at most nine by nine cells whether
 it spans a town or the globe. A point is looked up once in each grid that is in use.
 """
 
@@ -15,12 +15,14 @@ from tremorlake.workspace import materialize_measured
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
-# Grid g takes boxes whose longer side is up to 8^g degrees; the finest has cells of some seven metres.
+# Grid g takes boxes whose longer side is up to 8^g degrees; the finest has cells of some three metres.
 GRID_STEP = 8
-CELLS_PER_SIDE = 4
+CELLS_PER_SIDE = 8
 FINEST_GRID = -4
 
 _CELL = ["_grid", "_column", "_row"]
+_CELL_KEY = f"xxhash64({', '.join(_CELL)})"
+_HIT = "if(_hit_line_no IS NULL, NULL, struct(_hit_line_no AS line_no, _hit_region_id AS region_id))"
 
 
 def _cell_index(degrees: str, grid: str = "_grid") -> str:
@@ -105,17 +107,20 @@ class BoxGrid:
         return f"explode(array({', '.join(map(str, self.grids))}))"
 
     def _first_box_in_place(self, points: DataFrame) -> DataFrame:
-        """Broadcast each cell's boxes as one ordered list, so the points are neither shuffled nor repeated."""
-        lists = (
-            _covered_cells(self.boxes)
-            .groupBy(*_CELL)
-            .agg(F.expr(f"sort_array(collect_list(struct(line_no, region_id, {', '.join(BOUNDS)}))) AS _boxes"))
+        """Join each point to the boxes that hold it and drop those behind an earlier one. Nothing is shuffled."""
+        entries = _covered_cells(self.boxes).selectExpr(f"{_CELL_KEY} AS cell", "line_no", "region_id", *BOUNDS)
+        hits, rivals = (
+            F.broadcast(entries.toDF(*(prefix + name for name in entries.columns))) for prefix in ("_hit_", "_rival_")
         )
+        beaten = F.expr(f"_rival_cell = _hit_cell AND _rival_line_no < _hit_line_no AND {_holds('_rival_')}")
         found, first = points, "NULL"
         for grid in self.grids:
-            hit = f"get(filter(_boxes, box -> {_holds('box.')}), 0)"
-            found = _with_cell(found, str(grid)).join(F.broadcast(lists), _CELL, "left")
-            found = found.selectExpr(*points.columns, f"if({is_located()}, least({first}, {hit}), NULL) AS _first")
+            found = (
+                _with_cell(found, str(grid))
+                .join(hits, F.expr(f"_hit_cell = if({is_located()}, {_CELL_KEY}, NULL) AND {_holds('_hit_')}"), "left")
+                .join(rivals, beaten, "left_anti")
+                .selectExpr(*points.columns, f"least({first}, {_HIT}) AS _first")
+            )
             first = "_first"
         return found.selectExpr(*points.columns, "_first.line_no", "_first.region_id")
 

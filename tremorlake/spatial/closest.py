@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.geo import z_order
 from tremorlake.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from tremorlake.spatial.extents import AXES
 from tremorlake.spatial.neighbours import SLACK, SPHERE, Geometry, nearest_sites
@@ -13,6 +14,11 @@ from tremorlake.spatial.neighbours import SLACK, SPHERE, Geometry, nearest_sites
 DISTANCES_PER_BLOCK = 16_384
 
 
+def in_curve_order(points: DataFrame) -> DataFrame:
+    """Sort each partition so that a batch holds neighbours, which ``closest_site`` serves several times faster."""
+    return points.selectExpr("*", f"{z_order('lon', 'lat')} AS _curve").sortWithinPartitions("_curve").drop("_curve")
+
+
 def closest_site(
     points: DataFrame,
     sites: DataFrame,

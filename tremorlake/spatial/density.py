@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import chord_length, is_located
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.skew import join_lookup, spread
-from tremorlake.spatial.extents import AXES, EXTENT, EXTENT_OF_POINTS, box_gap, least_distance, point_distance
+from tremorlake.spatial.extents import AXES, EXTENT, EXTENT_OF_POINTS, box_gap, point_distance
 from tremorlake.spatial.neighbours import SPHERE
 from tremorlake.workspace import concurrently, materialize, materialize_counted
 
-# A cube's three indexes are packed into one number of 21 bits each, which sets the smallest radius.
+# A cube's three indexes are packed into one number with 21 bits each, which sets the smallest radius.
 INDEX_BITS = 21
 MIN_RADIUS_KM = 0.02
-# Cubes find each other within blocks this many radii wide.
-BLOCK_RADII = 6
+# Neighbours find each other within blocks this many radii wide.
+BLOCK_RADII = 5
 SPLIT_FACTOR = 4
 # After this many splits a part of a cube is smaller than a double can resolve.
 MAX_SPLITS = 21
 
 _SHAPE = [*EXTENT_OF_POINTS, *(f"min_by({axis}, xxhash64(x, y, z)) AS {axis}" for axis in AXES)]
 _SHAPE_STRUCT = f"struct({', '.join([*EXTENT, *AXES])})"
+_POINT = ["event_id", "cube", *AXES]
 
 
 def density_clusters(events: DataFrame, radius_km: float = 5.0, min_events: int = 10) -> DataFrame:
@@ -39,92 +40,83 @@ def density_clusters(events: DataFrame, radius_km: float = 5.0, min_events: int
         raise ValueError(f"radius_km must be at least {MIN_RADIUS_KM}")
     radius = chord_length(radius_km)
     side = radius / 3**0.5 * (1 - 1e-9)
-    cube = " + ".join(f"(floor({axis} / {side}D) << {INDEX_BITS * place})" for place, axis in enumerate(AXES))
-    points = spread(events.where(is_located()).select("event_id", "lon", "lat"), "event_id")
-    points = materialize(points.selectExpr("event_id", *SPHERE.coordinates()).selectExpr("*", f"{cube} AS cube"))
+    points = materialize(
+        spread(events.where(is_located()).select("event_id", "lon", "lat"), "event_id")
+        .selectExpr("event_id", *SPHERE.coordinates())
+        .selectExpr("*", f"{_grid_key('', side)} AS cube")
+    )
     cubes = points.groupBy("cube").agg(*map(F.expr, ["count(*) AS size", *_SHAPE]))
-    pairs = materialize(_adjacent_cubes(materialize(cubes), radius, min_events))
+    dense = materialize(cubes.where(f"size >= {min_events}").selectExpr("cube", f"{_SHAPE_STRUCT} AS shape"))
 
-    contacts, dense_links = concurrently(
-        events.sparkSession,
-        lambda: materialize(_sparse_contacts(points, pairs, radius, min_events)),
-        lambda: _dense_links(points, pairs, radius, side),
-    )
-    sparse_cores = contacts.where("is_core")
-    components = connected_components(
-        sparse_cores.selectExpr("cube AS a", "explode(core_cubes) AS b").unionByName(dense_links)
+    def classify_and_attach() -> tuple[DataFrame, DataFrame]:
+        roles = materialize(_classify(points, dense, radius, min_events))
+        return roles, materialize(_core_contacts(roles, radius))
+
+    (classified, contacts), dense_links = concurrently(
+        events.sparkSession, classify_and_attach, lambda: _dense_links(points, dense, radius, side)
     )
-    dense_cubes = pairs.where("a_dense AND a_cube = b_cube").selectExpr("a_cube AS cube", "true AS is_dense")
-    flagged = join_lookup(points.select("event_id", "cube"), dense_cubes, ["cube"])
-    cores = flagged.where("is_dense").select("event_id", "cube").unionByName(sparse_cores.select("event_id", "cube"))
-    names = _cluster_names(cores, components)
-
-    attached = (
-        contacts.selectExpr("event_id", "is_core", "explode(core_cubes) AS cube")
-        .join(names, "cube")
-        .groupBy("event_id", "is_core")
+    links = contacts.where("event_id IS NULL").selectExpr("own_cube AS a", "cube AS b").unionByName(dense_links)
+    cores = classified.where("is_core").select("event_id", "cube")
+    names = _cluster_names(cores, connected_components(links))
+
+    borders = contacts.where("event_id IS NOT NULL").join(names, "cube").select("event_id", "cluster_id")
+    others = (
+        borders.unionByName(classified.where("NOT is_core").select("event_id"), allowMissingColumns=True)
+        .groupBy("event_id")
         .agg(F.expr("min(cluster_id) AS cluster_id"))
+        .selectExpr("event_id", "if(cluster_id IS NULL, 'noise', 'border') AS role", "cluster_id")
     )
-    role = "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role"
-    sparse = flagged.where("is_dense IS NULL").join(attached, "event_id", "left")
-    dense = join_lookup(flagged.where("is_dense"), names, ["cube"])
-    return sparse.selectExpr("event_id", role, "cluster_id").unionByName(
-        dense.selectExpr("event_id", "'core' AS role", "cluster_id")
-    )
+    return others.unionByName(join_lookup(cores, names, ["cube"]).selectExpr("event_id", "'core' role", "cluster_id"))
 
 
-def _adjacent_cubes(cubes: DataFrame, radius: float, min_events: int) -> DataFrame:
-    """Cubes ``a`` with enough events around them to hold a core event, each with every cube ``b`` within reach."""
-    width = BLOCK_RADII * radius
-    blocks = [f"block_{axis}" for axis in AXES]
-    reaching = cubes.selectExpr("cube AS a_cube", f"size >= {min_events} AS a_dense", f"{_SHAPE_STRUCT} AS a")
-    for axis in AXES:
-        span = f"floor((a.min_{axis} - {radius}D) / {width}D), floor((a.max_{axis} + {radius}D) / {width}D)"
-        reaching = reaching.selectExpr("*", f"explode(sequence({span})) AS block_{axis}")
-    touching = cubes.selectExpr("cube AS b_cube", "size", f"size >= {min_events} AS b_dense", f"{_SHAPE_STRUCT} AS b")
+def _packed(indexes: list[str]) -> str:
+    return " + ".join(f"({index} << {INDEX_BITS * place})" for place, index in enumerate(indexes))
+
+
+def _grid_key(point: str, width: float) -> str:
+    return _packed([f"floor({point}{axis} / {width}D)" for axis in AXES])
+
+
+def _in_blocks_around(rows: DataFrame, point: str, reach: float, width: float) -> DataFrame:
+    """A copy of each row for every ``block`` that comes within ``reach`` of its point."""
+    copies = rows
     for axis in AXES:
-        span = f"floor(b.min_{axis} / {width}D), floor(b.max_{axis} / {width}D)"
-        touching = touching.selectExpr("*", f"explode(sequence({span})) AS block_{axis}")
-    # Two cubes can meet in several blocks; the lowest of them reports the pair.
-    lowest = " AND ".join(f"block_{c} = floor(greatest(a.min_{c} - {radius}D, b.min_{c}) / {width}D)" for c in AXES)
-    return (
-        reaching.join(touching, blocks)
-        .where(f"{lowest} AND {box_gap('a.', 'b.')} <= {radius}D")
-        .selectExpr("*", "sum(size) OVER (PARTITION BY a_cube) AS n_around")
-        .where(f"n_around >= {min_events}")
-        .selectExpr("a_cube", "a_dense", "a", "b_cube", "b_dense", "b")
-    )
+        span = ", ".join(f"floor(({point}{axis} {sign} {reach}D) / {width}D)" for sign in "-+")
+        copies = copies.selectExpr("*", f"explode(sequence({span})) AS block_{axis}")
+    return copies.selectExpr(*rows.columns, f"{_packed([f'block_{axis}' for axis in AXES])} AS block")
 
 
-def _sparse_contacts(points: DataFrame, pairs: DataFrame, radius: float, min_events: int) -> DataFrame:
-    """``(event_id, cube, is_core, core_cubes)``: events of sparse cubes and the cubes of their core neighbours."""
-    own = points.selectExpr("cube AS a_cube", "event_id AS a_event", "struct(x, y, z) AS at")
-    probes = (
-        join_lookup(own, pairs.where("NOT a_dense").drop("a"), ["a_cube"], "inner")
-        .where(f"{least_distance('at.', 'b.')} <= {radius}D")
-        .selectExpr("b_cube AS cube", "b_dense", "a_cube", "a_event", "at")
+def _neighbours(sparse: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+    """Each sparse event, with ``own_`` before its column names, beside each of ``others`` within the radius."""
+    width = BLOCK_RADII * radius
+    probes = _in_blocks_around(sparse.toDF(*(f"own_{name}" for name in sparse.columns)), "own_", radius, width)
+    filed = others.selectExpr("*", f"{_grid_key('', width)} AS block")
+    return join_lookup(filed, probes, ["block"], "inner").where(f"{point_distance('own_', '')} <= {radius}D")
+
+
+def _classify(points: DataFrame, dense: DataFrame, radius: float, min_events: int) -> DataFrame:
+    """Every event with whether its cube ``is_dense`` and whether it ``is_core``."""
+    flagged = join_lookup(points, dense.selectExpr("cube", "true AS is_dense"), ["cube"])
+    sparse = (
+        _neighbours(flagged.where("is_dense IS NULL").select(*_POINT), points.drop("cube"), radius)
+        .selectExpr(*(f"own_{name} AS {name}" for name in _POINT))
+        .groupBy(*_POINT)
+        .agg(F.expr("false AS is_dense"), F.expr(f"count(*) >= {min_events} AS is_core"))
     )
+    return sparse.unionByName(flagged.where("is_dense").selectExpr("*", "true AS is_core"))
+
+
+def _core_contacts(classified: DataFrame, radius: float) -> DataFrame:
+    """For sparse events, each ``cube`` with a core neighbour: per ``event_id``, or per ``own_cube`` for core events."""
     return (
-        join_lookup(points, probes, ["cube"], "inner")
-        .where(f"{point_distance('at.', '')} <= {radius}D")
-        .selectExpr("a_event", "a_cube", "cube AS b_cube", "if(b_dense, NULL, event_id) AS b_event")
-        .groupBy("a_event", "a_cube", "b_cube", "b_event")
-        .count()
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY a_event) >= {min_events} AS a_core")
-        # Either a touches a dense cube, or a is core and the sparse event b touches it.
-        .where("b_event IS NULL OR a_core")
-        .selectExpr(
-            "coalesce(b_event, a_event) AS event_id",
-            "if(b_event IS NULL, a_cube, b_cube) AS cube",
-            "if(b_event IS NULL, b_cube, a_cube) AS core_cube",
-            "b_event <=> a_event AS is_core",
-        )
-        .groupBy("event_id", "cube")
-        .agg(F.expr("any(is_core) AS is_core"), F.expr("collect_set(core_cube) AS core_cubes"))
+        _neighbours(classified.where("NOT is_dense"), classified.where("is_core"), radius)
+        .where("NOT own_is_core OR is_dense OR own_cube < cube")
+        .selectExpr("if(own_is_core, NULL, own_event_id) AS event_id", "own_cube", "cube")
+        .distinct()
     )
 
 
-def _dense_links(points: DataFrame, pairs: DataFrame, radius: float, side: float) -> DataFrame:
+def _dense_links(points: DataFrame, dense: DataFrame, radius: float, side: float) -> DataFrame:
     """``(a, b)``: dense cubes that hold two neighbouring events.
 
     One event of each is tried first. If that fails although their bounding boxes are within reach, both are split
@@ -132,13 +124,21 @@ def _dense_links(points: DataFrame, pairs: DataFrame, radius: float, side: float
     """
     both = ["a_cube", "b_cube"]
     witnessed = f"{point_distance('a.', 'b.')} <= {radius}D"
-    parts = pairs.where("a_dense AND b_dense AND a_cube < b_cube").select(*both, "a", "b")
+    possible = f"{box_gap('a.', 'b.')} <= {radius}D"
+    # The sample events of two linked cubes are at most three radii apart.
+    width = BLOCK_RADII * radius
+    parts = materialize(
+        _in_blocks_around(dense.toDF("a_cube", "a"), "a.", 3 * radius, width)
+        .join(dense.selectExpr("cube AS b_cube", "shape AS b", f"{_grid_key('shape.', width)} AS block"), "block")
+        .where(f"a_cube < b_cube AND {possible}")
+        .drop("block")
+    )
     links = parts.where(witnessed).select(*both)
     for depth in range(MAX_SPLITS):
         doubtful, n_doubtful = materialize_counted(parts.join(parts.where(witnessed).select(*both), both, "left_anti"))
         if not n_doubtful:
             break
-        parts = materialize(_split(points, doubtful, side, depth).where(f"{box_gap('a.', 'b.')} <= {radius}D"))
+        parts = materialize(_split(points, doubtful, side, depth).where(possible))
         links = links.unionByName(parts.where(witnessed).select(*both))
     return links.selectExpr("a_cube AS a", "b_cube AS b")
 

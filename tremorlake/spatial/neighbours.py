@@ -1,21 +1,22 @@
 """Exact nearest-neighbour and radius joins between two large tables of positions.
 
-The sites are range-sorted along a space-filling curve and cut into runs of 32. Sixteen runs make a larger run, and
-so on, and every run is summarised by its size and bounding box. Runs are equal in rows, not in area, so a swarm
-that holds a third of all sites is no hotter than open ocean.
+The sites are range-sorted along a space-filling curve and cut into runs of sixteen. Sixteen runs make a larger run,
+and so on, and every run is summarised by its size and bounding box. Runs are equal in rows, not in area, so a
+swarm that holds a third of all sites is no hotter than open ocean.
 
 A search joins its queries to the summaries from the coarsest level down. At each level a query keeps only the runs
 that can still matter to it, so it meets a few hundred rows per level however many sites there are.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import chord_length, haversine_km, unit_vector, z_order
-from tremorlake.operators.skew import broadcast_if_few, spread
+from tremorlake.functions.geo import EARTH_RADIUS_KM, chord_length, haversine_km, unit_vector, z_order
+from tremorlake.operators.skew import broadcast_if_few, n_tasks
 from tremorlake.spatial.extents import (
     AXES,
     EXTENT_OF_BOXES,
@@ -26,7 +27,7 @@ from tremorlake.spatial.extents import (
 )
 from tremorlake.workspace import materialize, materialize_measured
 
-RUN_BITS = 5
+RUN_BITS = 4
 FAN_OUT_BITS = 4
 TOP_BITS = 6
 # Spark numbers rows with the partition in the bits above these.
@@ -35,8 +36,10 @@ ROW_BITS = 33
 SLACK = 1e-12
 
 QUERY = ["query_lon", "query_lat"]
-_QUERY_IN_SPACE = [*QUERY, *(f"query_{axis}" for axis in AXES)]
-_PER_QUERY = f"PARTITION BY {', '.join(QUERY)}"
+# Searches are partitioned by a hash of the position. Grouping their results by these columns needs no shuffle.
+SEARCH = ["query_hash", *QUERY]
+PER_SEARCH = f"PARTITION BY {', '.join(SEARCH)}"
+_QUERY_IN_SPACE = [*SEARCH, *(f"query_{axis}" for axis in AXES)]
 
 
 @dataclass(frozen=True)
@@ -70,11 +73,17 @@ class SiteRuns:
     n_sites: int
 
     @classmethod
-    def build(cls, sites: DataFrame, site_id: str, geometry: Geometry, maxima: Mapping[str, str]) -> "SiteRuns":
-        """Sort and summarise ``sites``. ``maxima`` names further summary columns, each the greatest of a column."""
+    def build(
+        cls, sites: DataFrame, site_id: str, geometry: Geometry, maxima: Mapping[str, str], k: int | None = None
+    ) -> "SiteRuns":
+        """Sort and summarise ``sites``. ``maxima`` names further summary columns, each the greatest of a column.
+
+        Given ``k``, runs that lie wholly on a position which has that many sites of lower id are left out, as none of
+        their sites can be among anyone's nearest ``k``.
+        """
         ordered, measured = materialize_measured(
             sites.selectExpr("*", f"{z_order('lon', 'lat')} AS _curve")
-            .orderBy("_curve", site_id)
+            .orderBy("_curve", "lon", "lat", site_id)
             .selectExpr(*sites.columns, *geometry.coordinates(), "monotonically_increasing_id() AS _slot"),
             n_sites="count(*)",
             last_row=f"coalesce(max(_slot & {2**ROW_BITS - 1}), 0)",
@@ -88,10 +97,13 @@ class SiteRuns:
 
         of_sites = ["count(*) AS size", *EXTENT_OF_POINTS, *(f"max({of}) AS {name}" for name, of in maxima.items())]
         of_runs = ["sum(size) AS size", *EXTENT_OF_BOXES, *(f"max({name}) AS {name}" for name in maxima)]
+        finest = in_runs.groupBy("run").agg(*map(F.expr, of_sites))
+        if k is not None:
+            piled = " AND ".join([f"size = {2**RUN_BITS}", *(f"min_{axis} = max_{axis}" for axis in AXES)])
+            rank = f"row_number() OVER (PARTITION BY min_x, min_y, min_z, if({piled}, -1, run) ORDER BY run)"
+            finest = finest.selectExpr("*", f"{rank} AS in_pile").where(f"in_pile <= {math.ceil(k / 2**RUN_BITS)}")
         summaries = (
-            in_runs.groupBy("run")
-            .agg(*map(F.expr, of_sites))
-            .selectExpr("*", f"explode(sequence(0, {top})) AS level")
+            finest.selectExpr("*", f"explode(sequence(0, {top})) AS level")
             .groupBy("level", F.expr(f"run >> level * {FAN_OUT_BITS}").alias("run"))
             .agg(*map(F.expr, of_runs))
         )
@@ -120,47 +132,47 @@ def nearest_sites(
     k: int,
     geometry: Geometry = SPHERE,
     stretch: float = 1.0,
-    spot: str = "lon, lat",
+    leeway_km: float = 0.0,
 ) -> DataFrame:
     """For each distinct position ``queries(query_lon, query_lat)``, its ``k`` nearest ``sites(lon, lat, ...)``.
 
-    Returns the query position, the site's columns, ``distance`` and ``nearness_rank`` from 1, ties by ``site_id``.
+    Returns the ``SEARCH`` columns, the site's columns, ``distance`` and ``nearness_rank`` from 1, ties by ``site_id``.
     If ``queries`` has a ``reach`` column, a straight distance in the embedding, no site beyond it is looked at.
 
-    Two options trade exactness for work. On the sphere, a ``stretch`` above 1 lets each distance be that many times
-    the exact one. A ``spot`` coarser than the position treats all sites that share it as interchangeable.
+    On the sphere, work can be saved by allowing each distance to be ``stretch`` times the exact one plus ``leeway_km``.
     """
-    runs = SiteRuns.build(_first_per_spot(sites, site_id, k, spot), site_id, geometry, {})
+    runs = SiteRuns.build(sites, site_id, geometry, {}, k)
+    allowed = "near"
+    if stretch > 1 or leeway_km:
+        allowed = f"2 * sin(least({stretch} * asin(least(near / 2, 1)) + {leeway_km / EARTH_RADIUS_KM / 2}D, pi() / 2))"
     reach = "reach" if "reach" in queries.columns else "NULL"
-    frontier = spread(queries, *QUERY).selectExpr(
-        *QUERY,
-        *geometry.coordinates("query_"),
-        f"coalesce({reach} + {SLACK}, double('inf')) AS reach",
-        f"{runs.roots} AS parent",
+    frontier = _searches(queries, geometry).selectExpr(
+        *_QUERY_IN_SPACE, f"coalesce({reach} + {SLACK}, double('inf')) AS reach", f"{runs.roots} AS parent"
     )
     for level in runs.levels:
-        frontier = _narrow(frontier.join(runs.children(level), "parent"), k, stretch)
+        frontier = _narrow(frontier.join(runs.children(level), "parent"), k, allowed)
     return (
         frontier.withColumnRenamed("parent", "run")
         .join(runs.sites, "run")
         .where(f"{point_distance('query_', '')} <= reach")
-        .selectExpr(*QUERY, *sites.columns, f"{geometry.distance(*QUERY, 'lon', 'lat')} AS distance")
-        .selectExpr("*", f"row_number() OVER ({_PER_QUERY} ORDER BY distance, {site_id}) AS nearness_rank")
+        .selectExpr(*SEARCH, *sites.columns, f"{geometry.distance(*QUERY, 'lon', 'lat')} AS distance")
+        .selectExpr("*", f"row_number() OVER ({PER_SEARCH} ORDER BY distance, {site_id}) AS nearness_rank")
         .where(f"nearness_rank <= {k}")
     )
 
 
-def _first_per_spot(sites: DataFrame, site_id: str, k: int, spot: str) -> DataFrame:
-    """The ``k`` lowest ids of every spot. Where more sites share one position, no other can be among a nearest k."""
-    ranked = sites.selectExpr("*", f"row_number() OVER (PARTITION BY {spot} ORDER BY {site_id}) AS _rank")
-    return ranked.where(f"_rank <= {k}").drop("_rank")
+def _searches(queries: DataFrame, geometry: Geometry) -> DataFrame:
+    placed = queries.selectExpr("*", f"xxhash64({', '.join(QUERY)}) AS query_hash", *geometry.coordinates("query_"))
+    return placed.repartition(n_tasks(queries), "query_hash")
 
 
-def _narrow(candidates: DataFrame, k: int, stretch: float) -> DataFrame:
-    """Shrink each query's reach to the distance within which k sites surely lie, and drop the runs beyond it."""
-    stretched = "near" if stretch == 1 else f"2 * sin(least({stretch} * asin(least(near / 2, 1)), pi() / 2))"
-    before = f"sum(size) OVER ({_PER_QUERY} ORDER BY far, run ROWS UNBOUNDED PRECEDING) - size"
-    sure = f"min(if(n_before + size >= {k}, far + {SLACK}, NULL)) OVER ({_PER_QUERY})"
+def _narrow(candidates: DataFrame, k: int, allowed: str) -> DataFrame:
+    """Shrink each query's reach to the distance within which k sites surely lie, and drop the runs it can do without.
+
+    ``allowed`` is the distance that may be reported in place of a site at distance ``near``.
+    """
+    before = f"sum(size) OVER ({PER_SEARCH} ORDER BY far, run ROWS UNBOUNDED PRECEDING) - size"
+    sure = f"min(if(n_before + size >= {k}, far + {SLACK}, NULL)) OVER ({PER_SEARCH})"
     return (
         candidates.selectExpr(
             *_QUERY_IN_SPACE,
@@ -173,7 +185,7 @@ def _narrow(candidates: DataFrame, k: int, stretch: float) -> DataFrame:
         .where("near <= reach")
         .selectExpr("*", f"{before} AS n_before")
         .selectExpr(*_QUERY_IN_SPACE, "run", "near", "n_before", f"least(reach, {sure}) AS reach")
-        .where(f"n_before < {k} OR {stretched} <= reach")
+        .where(f"n_before < {k} OR {allowed} <= reach")
         .selectExpr(*_QUERY_IN_SPACE, "reach", "run AS parent")
     )
 
@@ -188,14 +200,12 @@ def summarise_within(
     """
     runs = SiteRuns.build(sites, site_id, SPHERE, maxima)
     radius = chord_length(radius_km)
-    frontier = spread(queries, *QUERY).selectExpr(
-        *QUERY, *SPHERE.coordinates("query_"), "NULL AS settled", f"{runs.roots} AS parent"
-    )
+    frontier = _searches(queries, SPHERE).selectExpr(*_QUERY_IN_SPACE, "NULL AS settled", f"{runs.roots} AS parent")
     near, far = least_distance("query_", ""), greatest_distance("query_", "")
-    inside = f"far < {radius - SLACK}D AND near > min(far) OVER ({_PER_QUERY}) + {SLACK}"
+    inside = f"far < {radius - SLACK}D AND near > min(far) OVER ({PER_SEARCH}) + {SLACK}"
     summary = f"struct({', '.join(['size', *maxima])})"
     # Settled rows ride along under negative keys, which match no run and spread evenly.
-    key = f"if(settled IS NULL, run, xxhash64({', '.join(QUERY)}) | {-(2**63)}L)"
+    key = f"if(settled IS NULL, run, query_hash | {-(2**63)}L)"
     for level in runs.levels:
         frontier = (
             frontier.join(runs.children(level), "parent", "left")
@@ -209,7 +219,7 @@ def summarise_within(
         .join(runs.sites, "run", "left")
         .selectExpr("*", f"{haversine_km(*QUERY, 'lon', 'lat')} AS distance")
         .where(f"settled IS NOT NULL OR distance <= {radius_km}")
-        .groupBy(*QUERY)
+        .groupBy(*SEARCH)
         .agg(
             F.expr("sum(coalesce(settled.size, 1)) AS n_sites"),
             *(F.expr(f"max(coalesce(settled.{name}, {of})) AS {name}") for name, of in maxima.items()),

@@ -11,7 +11,7 @@ from tremorlake.operators.panels import add_totals, daily_totals
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import spread
 from tremorlake.sources.geojson import parse_polls
-from tremorlake.spatial.neighbours import QUERY
+from tremorlake.spatial.neighbours import QUERY, SEARCH
 from tremorlake.store import Store
 from tremorlake.streaming.runner import stream_into
 from tremorlake.workspace import concurrently, materialize
@@ -62,7 +62,7 @@ def maintain_neighbours(
         stored = lists.read()
         lists.upsert(
             nearest_events(positions.join(stored, QUERY, "left").selectExpr(*QUERY, reach), batch, k)
-            .groupBy(*QUERY)
+            .groupBy(*SEARCH)
             .agg(F.expr("collect_list(struct(distance_km, event_id, event_time)) AS found"))
             .join(stored, QUERY, "left")
             .selectExpr(*QUERY, "nearest", merged)

@@ -15,6 +15,11 @@ def stream_into(
     Progress is saved inside the folder of the table that the stream maintains, so the two are kept and moved together.
     Without an ``interval``, such as ``"1 minute"``, the stream stops once it has caught up with its source.
     """
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        apply_batch(batch, number)
+        table.merge_small_commits()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{table.location}/_progress")
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", f"{table.location}/_progress")
     writer.trigger(**trigger).start().awaitTermination()
