@@ -69,7 +69,7 @@ def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST)
     entry = f"struct(recency_rank, event_id, to_json({shown}, {_KEEP_NULLS}) AS json)"
     return (
         found.join(events.select("event_id", "title", "magnitude"), "event_id")
-        .selectExpr(*QUERY, "distance_km", f"{entry} AS entry")
+        .selectExpr(*SEARCH, "distance_km", f"{entry} AS entry")
         .groupBy(*SEARCH)
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"), F.expr("min(distance_km) AS nearest_km"))
         .selectExpr(*QUERY, "entries.event_id AS event_ids", "array_join(entries.json, ',') events_json", "nearest_km")
