@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tremorlake.operators import skew
 from tremorlake.session import build_session
 from tremorlake.store import Store
 
@@ -40,3 +41,11 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_vast(many_partitions, monkeypatch):
+    """Make every size check take the way meant for large inputs."""
+    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)

@@ -8,7 +8,7 @@ import pytest
 from tests.support import rows_of
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.kmeans import cluster_points, fill_empty_clusters
-from tremorlake.operators.ordering import running_total
+from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import salted_join
 from tremorlake.sources.stored import StoredTable, read_report, write_report
 from tremorlake.sources.tables import small_table
@@ -32,7 +32,8 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
 def test_running_total_equals_one_window_per_group(spark, many_partitions):
     rows = spark.range(500).selectExpr("id % 3 AS g", "id * 37 % 500 AS position", "id % 7 AS w")
     expected = rows.selectExpr("*", "sum(w) OVER (PARTITION BY g ORDER BY position) AS total")
-    assert rows_of(running_total(rows, "total", ["position"], "w", ["g"])) == rows_of(expected)
+    totalled = Ranges.of(rows, ["position"], "w", ["g"]).running_total("total")
+    assert rows_of(totalled, *expected.columns) == rows_of(expected)
 
 
 @pytest.mark.parametrize("links_per_task", [20, 1000])
@@ -78,7 +79,7 @@ def test_stored_table_applies_its_commits_in_order(spark, stored):
     stored.append_missing(small_table(spark, [(2, "ignored"), (3, "added")], stored.schema))
     before = stored.read()
     stored.upsert(small_table(spark, [(1, "first"), (3, "first")], stored.schema))
-    stored.upsert(small_table(spark, [(3, "second"), (4, None)], stored.schema), label="batch7")
+    stored.upsert(small_table(spark, [(3, "second"), (4, None)], stored.schema))
     expected = [(1, "first"), (2, "seed"), (3, "second"), (4, None)]
     assert rows_of(stored.read()) == expected
     assert rows_of(before) == [(1, "seed"), (2, "seed"), (3, "added")]
@@ -90,7 +91,6 @@ def test_stored_table_applies_its_commits_in_order(spark, stored):
     stored.compact()
     assert rows_of(stored.read()) == expected
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
-    assert stored.has_applied("batch7") and not stored.has_applied("batch8")
 
 
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, stored):

@@ -27,7 +27,8 @@ def test_copies_count_once_nulls_are_zero_and_gaps_stay(spark):
 
 def test_features_of_an_uneven_a_flat_and_a_straight_window(spark):
     series = series_of(spark, [1, 3, 2, 5, 4, 6, 8, 7], [0.1] * 8, [7.3 - 0.1 * x for x in range(8)])
-    uneven, flat, straight = rows_of(features.with_features(features.rolling_windows(series)), "region_id", *LEVEL, *TREND)
+    described = features.with_features(features.rolling_windows(series))
+    uneven, flat, straight = rows_of(described, "region_id", *LEVEL, *TREND)
     assert_rows([uneven], [(0, 4.5, 4.5, 1, 8, 5.25, 2.291288, 0.928571, 1.25, 0.928571, 0.151523, 0.000863)])
     assert flat == (1, 0.1, 0.1, 0.1, 0.1, 0, 0, 0, 0.1, 0, 0, 1)
     assert straight[-5:] == pytest.approx((-0.1, 7.3, -1, 0, 0), abs=1e-12)
@@ -48,7 +49,7 @@ def test_labels_lie_a_horizon_after_their_window(spark, horizon, labels):
 
 def test_folds_expand_and_leave_the_asked_gap(spark):
     samples = features.training_samples(series_of(spark, range(8 + 22)))
-    expected = [(fold, day(8 + start - 2), day(8 + start), day(8 + start + 2)) for fold, start in enumerate(range(7, 22, 3))]
+    expected = [(fold, day(start - 2), day(start), day(start + 2)) for fold, start in enumerate(range(15, 30, 3))]
     assert rows_of(fold_table(samples, gap=1), "fold", "train_end", "test_start", "test_end") == expected
     assert fold_table(features.training_samples(series_of(spark, range(8 + 5)))).isEmpty()
 
@@ -57,7 +58,8 @@ def test_error_measures_and_their_undefined_cases(spark):
     scored = [("m", 0, 2.0, 3.0), ("m", 0, 4.0, 7.0), ("m", 1, 0.0, 1.0)]
     scored = small_table(spark, scored, "metric string, fold int, actual double, predicted double")
     folds = [("m", 0, 3.0, 2.0), ("m", 1, 3.0, 0.0)]
-    per_fold = fold_errors(scored, small_table(spark, folds, "metric string, fold int, train_mean double, naive_mae double"))
+    folds = small_table(spark, folds, "metric string, fold int, train_mean double, naive_mae double")
+    per_fold = fold_errors(scored, folds)
     assert_rows(rows_of(per_fold, "fold", *MEASURES), [(0, 2, 5, 2.236068, 1, 0.666667), (1, 1, 1, 1, None, None)])
     assert_rows(rows_of(mean_over_folds(per_fold), *MEASURES), [(1.5, 3, 1.618034, 1, 0.666667)])
 

@@ -51,7 +51,8 @@ def test_bad_features_are_rejected_one_by_one(spark):
 
 def test_only_a_complete_document_with_a_features_array_is_readable(spark):
     whole = document(feature("a", 0))
-    bad = [None, "", "<html>", whole[:-1], whole + " x", whole + whole, f"[{whole}]", '{"features":{}}', "{'features':[]}"]
+    bad = [None, "", "<html>", '{"features":{}}', "{'features':[]}"]
+    bad += [whole[:-1], whole + " x", whole + whole, f"[{whole}]"]
     parsed = parse_polls(polls_of(spark, *bad, document()))
     assert rows_of(feed.rejects(parsed)) == [(number, -1, None, "bad_document") for number in range(len(bad))]
     assert parsed.count() == len(bad)
@@ -68,14 +69,14 @@ def test_ingestion_keeps_the_first_write_and_can_be_rerun(spark, store, tmp_path
     import_events(table(spark, "earthquakes", [{"event_id": "a", "event_time": instant(0), "magnitude": 4.0}]), store)
     polls = polls_of(
         spark,
-        document(feature("a", 0, mag=4.5), feature("b", 40, (999, 0)), feature("b", 40, mag=1), feature("b", 40, mag=2)),
+        document(feature("a", 0, mag=4.5), feature("b", 40, (999, 0)), *(feature("b", 40, mag=n) for n in (1, 2))),
         document(feature("b", 41, mag=3)),
         "not json",
     )
     write_poll_files(polls, str(tmp_path / "landing"))
     for _ in range(2):
         catalog = ingest_files(str(tmp_path / "landing"), store)
-        assert rows_of(catalog, "event_id", "magnitude", "event_month") == [("a", 4.0, "2024-01"), ("b", 1.0, "2024-02")]
+        assert rows_of(catalog, "event_id", "magnitude", "event_month") == [("a", 4, "2024-01"), ("b", 1, "2024-02")]
         assert rows_of(store.quarantine.read()) == [(0, 1, "b", "out_of_range"), (2, -1, None, "bad_document")]
 
 

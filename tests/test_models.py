@@ -92,12 +92,20 @@ def test_a_region_that_echoes_another_is_forecast_from_the_other(spark):
 
 def test_local_rules_recover_a_known_threshold(spark):
     x = np.random.default_rng(4).uniform(0, 1, (401, len(FEATURES)))
-    bins = quartile_bins(small_table(spark, [("m", row) for row in x.tolist()], "metric string, features array<double>"))
+    samples = small_table(spark, [("m", row) for row in x.tolist()], "metric string, features array<double>")
     edge = np.quantile(x[:, 3], 0.75)
-    stump = Ensembles(*map(np.array, ([0.0], [[0]], [3, 0, 0], [edge, np.inf, np.inf], [1, 1, 2], [0, 0, 5.0], [4, 3, 1])))
+    stump = Ensembles(
+        base=np.zeros(1),
+        roots=np.array([[0]]),
+        feature=np.array([3, 0, 0]),
+        threshold=np.array([edge, np.inf, np.inf]),
+        left=np.array([1, 1, 2]),
+        value=np.array([0, 0, 5.0]),
+        cover=np.array([4, 3, 1]),
+    )
     schema = "metric string, cluster_id int, region_id bigint, fecha date, features array<double>"
     chosen = small_table(spark, [("m", 0, 1, day(0), [0.99] * len(FEATURES))], schema)
-    rules = explanations.local_rules(chosen, (["metric"], {("m",): stump}), bins)
+    rules = explanations.local_rules(chosen, (["metric"], {("m",): stump}), quartile_bins(samples))
     first, *others = rows_of(rules, "rule_rank", "feature", "lower_edge", "upper_edge", "weight")
     assert first == (1, "maximum", pytest.approx(edge), None, pytest.approx(5, abs=0.05))
     assert len(others) == 9 and all(abs(rule[-1]) < 0.01 for rule in others)
@@ -128,6 +136,14 @@ def test_the_backtest_beats_a_constant_and_ends_the_learning_curve(spark, data_d
     assert means.rmse.tolist() == pytest.approx(per_fold.groupby("metric").rmse.mean().tolist())
 
 
+def test_the_mean_curve_ends_with_the_means_of_the_last_folds_predictions(spark, data_dir):
+    curve = frame(models.backtest_mean_curve(spark, data_dir)).set_index(["metric", "fecha"])
+    per_day = frame(models.backtest_per_region(spark, data_dir)).groupby(["metric", "fecha"])
+    expected = per_day[["actual", "predicted"]].mean()[per_day.n_train.min() > 0]
+    assert len(expected) and len(curve) == 5 * per_day.ngroups
+    assert curve.loc[expected.index, ["mean_actual", "mean_predicted"]].to_numpy() == pytest.approx(expected.to_numpy())
+
+
 def test_a_saved_forecaster_predicts_as_before_and_scores_without_refitting(spark, data_dir, store):
     fitted = frame(models.train_forecaster(spark, data_dir, store.folder))
     for _, own in fitted.groupby("metric"):
@@ -173,7 +189,8 @@ def test_the_model_job_tunes_forecasts_and_exports_odd_series_too(spark, waves,
     late = history_of(spark, {("count", 13): range(128)}).where(f"fecha > '{day(110)}'")
     table = frame(run_forecast(waves.union(history_of(spark, odd)).union(late), store, n_trials=10))
     future, tested = table.query("kind == 'future'"), table.query("kind == 'backtest'")
-    assert future.groupby(["metric", "region_id"]).size().to_dict() == {("count", n): 7 for n in [*range(6), 10, 12, 13]}
+    long_enough = [*range(6), 10, 12, 13]
+    assert future.groupby(["metric", "region_id"]).size().to_dict() == {("count", n): 7 for n in long_enough}
     assert np.isfinite(table.predicted).all() and not table.duplicated(SAMPLE).any()
 
     trials = frame(read_report(spark, store.path("trials")))

@@ -22,7 +22,8 @@ def forecasts_of(spark, *cells):
 
 
 def test_a_wide_file_has_ordered_columns_ordered_lines_and_empty_gaps(spark, tmp_path):
-    cells = [("count", 10, day(1), 1.5), ("count", 2, day(1), None), ("count", 2, day(0), 3.0), ("count", 5000, day(0), 0.0)]
+    values = [(10, 1, 1.5), (2, 1, None), (2, 0, 3.0), (5000, 0, 0.0)]
+    cells = [("count", region_id, day(n), val) for region_id, n, val in values]
     (file,) = Path(write_wide_csv(small_table(spark, cells, PANEL), str(tmp_path))).rglob("*.csv")
     assert file.read_text() == "fecha,bbox2,bbox10,bbox5000\n2024-01-01,3.0,,0.0\n2024-01-02,,1.5,\n"
 
@@ -42,7 +43,8 @@ def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spar
 
 def test_only_dated_lines_and_region_columns_are_read(spark):
     # A deliberately untidy file, made up for the test.
-    body = "\r\nfecha,id,bbox2,BBOX3,bbox02,bbox_total,bbox1\r\n2024-01-01,9,1e1,9,9,9,NaN\n\nNaT,9,9\n2024-01-01,9, 4\r\n"
+    header = "\r\nfecha,id,bbox2,BBOX3,bbox02,bbox_total,bbox1\r\n"
+    body = header + "2024-01-01,9,1e1,9,9,9,NaN\n\nNaT,9,9\n2024-01-01,9, 4\r\n"
     files = small_table(spark, [(1, body), (2, None), (3, ""), (4, "fecha,bbox1")], "file_id int, body string")
     cells = rows_of(wide_cells(files), "file_id", "row_no", "region_id", "val")
     assert cells == [(1, 1, 1, None), (1, 1, 2, 10.0), (1, 3, 1, None), (1, 3, 2, None)]
@@ -64,9 +66,8 @@ def test_publishing_replaces_whole_series_from_their_newest_file(spark, store, t
 
 
 def test_a_metric_is_served_from_today_or_else_from_its_latest_date(spark):
-    forecasts = forecasts_of(
-        spark, *(("magnitude", 1, day(n), float(n)) for n in (1, 2, 9)), ("magnitude", 2, day(1), 5.0), ("count", 1, "", 1.0)
-    )
+    cells = [("magnitude", 1, day(n), float(n)) for n in (1, 2, 9)]
+    forecasts = forecasts_of(spark, *cells, ("magnitude", 2, day(1), 5.0), ("count", 1, "", 1.0))
     assert rows_of(published.current_forecast(forecasts, day(2))) == [(1, day(2), 2.0, None, None)]
     assert rows_of(published.current_forecast(forecasts, day(3))) == [(1, day(9), 9.0, None, None)]
 
@@ -98,7 +99,8 @@ def test_plate_paths_split_only_at_steps_beyond_half_the_globe(spark, tmp_path):
 
 def test_map_layers_are_exported_per_layer_and_date(spark, store):
     forecasts = forecasts_of(spark, ("count", 1, day(0), 0.2), ("magnitude", 1, day(1), 3.456))
-    index = export_map_layers(box_lines(spark, [(1, 0, 0, 1, 1.0001)]), forecasts, table(spark, "plate_vertices", []), store)
+    lines, vertices = box_lines(spark, [(1, 0, 0, 1, 1.0001)]), table(spark, "plate_vertices", [])
+    index = export_map_layers(lines, forecasts, vertices, store)
     assert rows_of(index, "layer", "fecha", "n_points") == [("count", day(0), 1), ("magnitude", day(1), 1)]
     (file,) = Path(store.path("heat_json")).rglob(f"layer=magnitude/fecha={day(1)}/*.json")
     assert json.loads(file.read_text()) == {"region_id": 1, "lat": 0.4, "lon": 0.4, "weight": 3.456, "magnitude": 3.46}

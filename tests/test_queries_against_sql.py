@@ -41,6 +41,20 @@ CASES = [
     for name, sql in vars(statements).items()
     if name.isupper() and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
 ]
+SIZE_DEPENDENT = {
+    "count_heat",
+    "density_clusters",
+    "ingest_feed_stream",
+    "merge_revised_events",
+    "neighbour_features",
+    "recent_events_near_users",
+    "region_shadowing",
+    "resolve_logins",
+    "stream_alert_requests",
+    "stream_daily_panel",
+    "update_addresses",
+    "user_alerts",
+}
 
 
 @pytest.fixture
@@ -53,6 +67,11 @@ def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SIZE_DEPENDENT])
+def test_the_plan_for_large_inputs_matches_sql_too(spark, data_dir, as_if_vast, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
 def assert_quantile(values: np.ndarray, estimate: float, share: float, error: float) -> None:
     assert (values < estimate - 1e-6).sum() <= (share + error) * len(values) + 1
     assert (values > estimate + 1e-6).sum() <= (1 - share + error) * len(values) + 1

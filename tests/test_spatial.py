@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, box_lines, distances_km, events_at, instant, rows_of
-from tremorlake.operators import nearby
+from tremorlake.operators import nearby, skew
 from tremorlake.operators.regions import usable_lines
 from tremorlake.sources.tables import small_table
 from tremorlake.spatial.boxes import BoxGrid
@@ -138,8 +138,9 @@ def boxes() -> np.ndarray:
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_first_box_equals_a_linear_search(spark, boxes, max_broadcast_rows):
-    grid = BoxGrid.build(usable_lines(box_lines(spark, [(0, *box) for box in boxes.tolist()])), max_broadcast_rows)
+def test_first_box_equals_a_linear_search(spark, boxes, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    grid = BoxGrid.build(usable_lines(box_lines(spark, [(0, *box) for box in boxes.tolist()])))
     assert grid.fits_broadcast == bool(max_broadcast_rows)
     scattered = np.random.default_rng(4).uniform(-60, 60, (500, 2))
     points = np.concatenate([boxes[:-1, :2], boxes[:-1, 2:], scattered])
@@ -156,3 +157,15 @@ def test_touching_pairs_equal_all_pairs(spark, boxes):
     touching = (np.maximum(low[:, None], low) <= np.minimum(high[:, None], high)).all(axis=2)
     expected = (np.argwhere(np.triu(touching, 1)) + 1).tolist()
     assert sorted(sorted(pair) for pair in rows_of(grid.touching_pairs())) == expected
+
+
+def test_box_components_equal_the_closure_of_all_pairs(spark, boxes):
+    stack = np.random.default_rng(5).normal([100, 50, 103, 52], 0.3, (60, 4))
+    distinct = np.unique(np.concatenate([boxes[:150], stack]), axis=0)
+    low, high = distinct[:, :2], distinct[:, 2:]
+    reached = (np.maximum(low[:, None], low) <= np.minimum(high[:, None], high)).all(axis=2)
+    for _ in range(8):
+        reached = reached @ reached
+    grid = BoxGrid.build(usable_lines(box_lines(spark, [(0, *box) for box in distinct.tolist()])))
+    component = np.array(rows_of(grid.components()))[:, 1]
+    assert ((component[:, None] == component) == reached).all()

@@ -10,7 +10,7 @@ from tremorlake.functions.values import fixed, whole_count
 from tremorlake.operators.nearby import N_NEAREST, as_queries, nearest_events
 from tremorlake.operators.published import attach_forecasts, current_forecast
 from tremorlake.operators.regions import events_in_regions, region_grid, region_ids
-from tremorlake.operators.skew import join_lookup
+from tremorlake.operators.skew import join_lookup, probe
 from tremorlake.operators.users import geocode
 from tremorlake.sources.tables import PLACE
 from tremorlake.spatial.boxes import BoxGrid
@@ -68,7 +68,7 @@ def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST)
     )
     entry = f"struct(recency_rank, event_id, to_json({shown}, {_KEEP_NULLS}) AS json)"
     return (
-        found.join(events.select("event_id", "title", "magnitude"), "event_id")
+        probe(found, events.select("event_id", "title", "magnitude"), ["event_id"], "inner")
         .selectExpr(*SEARCH, "distance_km", f"{entry} AS entry")
         .groupBy(*SEARCH)
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"), F.expr("min(distance_km) AS nearest_km"))

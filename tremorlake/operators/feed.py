@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.dates import utc_date
 from tremorlake.functions.geo import haversine_km, is_located
 from tremorlake.operators.ordering import first_per_key, last_per_key
+from tremorlake.operators.skew import probe
 from tremorlake.sources.geojson import WHOLE_DOCUMENT
 from tremorlake.sources.tables import EVENT_COLUMNS
 
@@ -38,7 +39,7 @@ def latest_revisions(features: DataFrame) -> DataFrame:
 
 def new_events(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """The first sightings of ids that the catalog lacks. A revision may move an event in time, so all ids are read."""
-    return first_sightings(features).join(catalog.select("event_id"), "event_id", "left_anti")
+    return probe(first_sightings(features), catalog.select("event_id"), ["event_id"], "left_anti")
 
 
 def earliest_sightings(features: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def earliest_sightings(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
     stored = catalog.selectExpr("event_id", f"{arrival} AS stored")
-    sightings = first_sightings(features).join(stored, "event_id", "left")
+    sightings = probe(first_sightings(features), stored, ["event_id"], "left")
     return sightings.where(f"stored IS NULL OR (stored.poll_id IS NOT NULL AND {arrival} < stored)").drop("stored")
 
 
@@ -56,8 +57,7 @@ def catalog_changes(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """The latest revisions that differ from the catalog, with ``outcome`` 'inserted' or 'updated'."""
     event = f"struct({', '.join(EVENT_COLUMNS)})"
     return (
-        latest_revisions(features)
-        .join(catalog.selectExpr("event_id", f"{event} AS stored"), "event_id", "left")
+        probe(latest_revisions(features), catalog.selectExpr("event_id", f"{event} AS stored"), ["event_id"], "left")
         .where(f"NOT stored <=> {event}")
         .selectExpr("*", "if(stored IS NULL, 'inserted', 'updated') AS outcome")
         .drop("stored")
@@ -71,7 +71,7 @@ def unapplied_revisions(features: DataFrame, catalog: DataFrame) -> DataFrame:
     values = f"struct({', '.join(compared)})"
     moved = haversine_km("stored.lon", "stored.lat", "lon", "lat")
     return (
-        revised.join(catalog.selectExpr("event_id", f"{values} AS stored"), "event_id")
+        probe(revised, catalog.selectExpr("event_id", f"{values} AS stored"), ["event_id"], "inner")
         .where(f"NOT stored <=> {values}")
         .selectExpr(
             "event_id",

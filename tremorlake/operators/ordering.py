@@ -1,8 +1,9 @@
 """Order-dependent results that never bring a whole group into one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.workspace import materialize
@@ -24,23 +25,57 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
     return rows.groupBy(*keys).agg(picked).selectExpr(*keys, "_picked.*")
 
 
-def running_total(
-    rows: DataFrame, name: str, order: Sequence[str], weight: str = "1", by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of its group; by default, the row's number from 1.
+@dataclass(frozen=True)
+class Ranges:
+    """A few large groups of weighted rows, cut into ranges of their order that are spread over the cluster.
 
-    Groups are cut into ranges of ``order``. Each range is summed on its own and shifted by the ranges before it.
+    ``totals`` has a row per group and range: its ``_weight``, the ``_offset`` of the ranges before it, and the group's
+    ``_total``. That is at most one row per partition and one more per group.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.expr(f"sum({weight}) AS _weight"))
-        .select(*by, "_range", F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, [*by, "_range"])
-        .withColumn(name, F.col("_offset") + F.expr(f"sum({weight})").over(within))
-        .select(*rows.columns, name)
-    )
+
+    rows: DataFrame
+    totals: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+    weight: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], weight: str = "1", by: Sequence[str] = ()) -> "Ranges":
+        """Cut the rows. They are materialized, since Spark would not draw the same boundaries twice."""
+        ranged = materialize(rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range"))
+        group = f"PARTITION BY {', '.join(by)}" if by else ""
+        totals = (
+            ranged.groupBy(*by, "_range")
+            .agg(F.expr(f"sum({weight}) AS _weight"))
+            .selectExpr(
+                "*",
+                f"sum(_weight) OVER ({group} ORDER BY _range) - _weight AS _offset",
+                f"sum(_weight) OVER ({group}) AS _total",
+            )
+        )
+        return cls(ranged, totals, by, order, weight)
+
+    def running_total(self, name: str, needed: str = "true") -> DataFrame:
+        """The rows, of the ranges that are ``needed``, with their group's weight up to and including themselves."""
+        keys = [*self.by, "_range"]
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)} ROWS UNBOUNDED PRECEDING"
+        placed = self.rows.join(F.broadcast(self.totals.where(needed)), keys)
+        return placed.selectExpr("*", f"_offset + sum({self.weight}) OVER ({window}) AS {name}")
+
+    def quantiles(self, name: str, shares: Sequence[float]) -> DataFrame:
+        """Per group, an array of the exact, interpolated quantiles. Only the ranges that hold them are sorted."""
+        (value,) = self.order
+        positions = [f"{share}D * (_total - 1)" for share in shares]
+        needed = " OR ".join(f"{position} BETWEEN _offset - 1 AND _offset + _weight" for position in positions)
+
+        def at(position: str) -> str:
+            below, above = (f"min({value}) FILTER (WHERE _through > {to}({position}))" for to in ("floor", "ceil"))
+            return f"{below} + ({position} - floor({position})) * ({above} - {below})"
+
+        found = F.expr(f"array({', '.join(map(at, positions))}) AS {name}")
+        return self.running_total("_through", needed).groupBy(*self.by, "_total").agg(found).drop("_total")
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's number from 1 in ``order``, without the single task that a global window would take."""
+    return Ranges.of(rows, order).running_total(name).select(*rows.columns, name)

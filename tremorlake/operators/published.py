@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.dates import date_literal, strict_date
+from tremorlake.functions.values import computed_once
 from tremorlake.operators.ordering import first_per_key
 from tremorlake.operators.regions import region_ids
 from tremorlake.operators.skew import join_lookup
@@ -19,7 +20,7 @@ _DAY = strict_date("string(fecha)")
 
 def with_real_dates(forecasts: DataFrame) -> DataFrame:
     """The rows whose ``fecha`` is a real date, with it as a date. Repeated rows stay."""
-    return forecasts.selectExpr(*SERIES, f"{_DAY} AS fecha", "val").where("fecha IS NOT NULL")
+    return forecasts.selectExpr(*SERIES, f"{computed_once(_DAY)} AS fecha", "val").where("fecha IS NOT NULL")
 
 
 def dated(forecasts: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tremorlake.functions.rings import box_ring, parse_rings, unquote
 from tremorlake.functions.values import computed_once
 from tremorlake.operators.catalog import CELL, located, with_degree_cell
-from tremorlake.operators.components import connected_components
 from tremorlake.operators.skew import join_lookup
 from tremorlake.spatial.boxes import BOUNDS, BoxGrid
 from tremorlake.workspace import materialize
@@ -162,7 +161,7 @@ def neighbouring_regions(lines: DataFrame) -> DataFrame:
 def overlap_groups(lines: DataFrame) -> DataFrame:
     """Each usable line with the group, named by its lowest line, that chains of overlaps join it to."""
     grid = region_grid(lines)
-    components = connected_components(grid.touching_pairs()).withColumnRenamed("node", "first_copy")
+    components = grid.components().withColumnRenamed("line_no", "first_copy")
     members = materialize(
         join_lookup(_with_first_copy(lines, grid), components, ["first_copy"]).selectExpr(
             "line_no", "region_id", "coalesce(component, first_copy, line_no) AS component"

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.ordering import running_total
+from tremorlake.operators.ordering import number_rows
 from tremorlake.operators.skew import join_lookup
 from tremorlake.operators.users import check_form
 from tremorlake.workspace import materialize, materialize_counted
@@ -27,7 +27,7 @@ def decide_signups(signups: DataFrame, users: DataFrame, signups_per_task: int =
     checked = check_form(signups.dropDuplicates(["signup_id"]))
     candidates = _not_held_by(checked.where("reason IS NULL").select(*TURN, *UNIQUE), users)
     highest_id = users.selectExpr("coalesce(max(user_id), 0)").scalar()
-    numbered = running_total(_accepted(candidates, signups_per_task).select(*TURN), "turn", TURN)
+    numbered = number_rows(_accepted(candidates, signups_per_task).select(*TURN), "turn", TURN)
     ids = numbered.select("signup_id", (highest_id + F.col("turn")).alias("user_id"))
     outcome = "coalesce(reason, if(user_id IS NULL, 'taken', 'accepted')) AS outcome"
     return checked.join(ids, "signup_id", "left").selectExpr(*signups.columns, outcome, "user_id")

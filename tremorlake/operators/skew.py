@@ -1,12 +1,15 @@
-"""Keeping work evenly spread when inputs are lopsided."""
+"""Joins and partitioning for lopsided inputs: hot keys, tiny sides and tiny files."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.workspace import materialize_counted
+
 # Rows of a few numbers each: at most some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_HASHES = 4_000_000
 ONE_TASK_BYTES = 64 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
@@ -32,9 +35,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows), *keys) if estimated_bytes(rows) <= ONE_TASK_BYTES else rows
 
 
+def few_enough(n_rows: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of narrow rows if its counted size allows; otherwise leave it to a shuffled join."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if few_enough(n_rows) else rows
 
 
 def join_lookup(
@@ -75,3 +83,18 @@ def salted_join(
     split = with_salt(facts, "pmod(xxhash64(*), coalesce(_pieces, 1))")
     copied = with_salt(lookup.selectExpr("*", key_hash), "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def probe(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join of a batch, which is usually small, to a table that may be vast.
+
+    Spark would shuffle the whole table, since it cannot broadcast the side whose rows are kept. If the batch's counted
+    size allows, hashes of its keys are broadcast instead and filter the table where it lies.
+    """
+    if estimated_bytes(table) > ONE_TASK_BYTES:
+        batch, n_rows = materialize_counted(batch)
+        if n_rows <= MAX_BROADCAST_HASHES:
+            key_hash = f"xxhash64({', '.join(keys)})"
+            wanted = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted").distinct())
+            table = table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+    return batch.join(table, list(keys), how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import haversine_km
 from tremorlake.operators.ordering import last_per_key
 from tremorlake.operators.regions import region_grid
-from tremorlake.operators.skew import join_lookup
+from tremorlake.operators.skew import join_lookup, probe
 from tremorlake.sources.tables import ADDRESS, PLACE, USER_COLUMNS
 
 # The registration form's rules; each must match the whole text.
@@ -62,13 +62,15 @@ def edited_users(changes: DataFrame, users: DataFrame) -> DataFrame:
     latest = last_per_key(changes.where("user_id IS NOT NULL").select("user_id", *edited), ["user_id"], EDIT_ORDER)
     stamp = f"struct({', '.join(EDIT_ORDER)})"
     before = users.selectExpr(*(name for name in users.columns if name not in edited), f"{stamp} AS applied")
-    return before.join(latest, "user_id").where(f"applied.change_id IS NULL OR applied < {stamp}").drop("applied")
+    matched = probe(latest, before, ["user_id"], "inner")
+    return matched.where(f"applied.change_id IS NULL OR applied < {stamp}").drop("applied")
 
 
 def orphan_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     """The edits for a null or unknown user, each once."""
     edits = changes.select("user_id", *EDIT_ORDER).distinct()
-    return join_lookup(edits, users.select("user_id"), ["user_id"], "left_anti")
+    known = probe(edits.select("user_id").distinct(), users.select("user_id"), ["user_id"], "left_semi")
+    return join_lookup(edits, known, ["user_id"], "left_anti")
 
 
 def best_hits(hits: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting.errors import errors, mean_curve
+from tremorlake.jobs.publishing import export_map_layers
 from tremorlake.operators import layers, published
 from tremorlake.operators.panels import dense_panel
 from tremorlake.plans.common import TODAY
@@ -33,6 +34,12 @@ def plate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.split_at_antimeridian(read_table(spark, data_dir, "plate_vertices"))
 
 
+def export_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write both heat layers, date by date, and the plate boundaries as JSON, and return the index of the layers."""
+    tables = read_tables(spark, data_dir, "region_boxes", "published_forecasts", "plate_vertices")
+    return export_map_layers(*tables, Store.at(spark, output))
+
+
 def event_plate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earthquake with the nearest plate boundary vertex and its distance."""
     return layers.nearest_plate_vertex(*read_tables(spark, data_dir, "earthquakes", "plate_vertices"))

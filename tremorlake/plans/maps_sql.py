@@ -18,6 +18,13 @@ SELECT fecha, line_no, region_id, lat, lon, CASE WHEN v > -1 THEN ln(1 + v) / ln
        CAST(ceil(v) AS BIGINT) AS quake_count
 FROM heat WHERE metric = 'count'"""
 
+EXPORT_MAP = f"""
+SELECT layer, fecha, count(*) AS n_points, min(weight) AS min_weight, max(weight) AS max_weight
+FROM (
+    SELECT 'magnitude' AS layer, fecha, weight FROM ({MAGNITUDE_HEAT})
+    UNION ALL SELECT 'count', fecha, weight FROM ({COUNT_HEAT}))
+GROUP BY ALL"""
+
 OBSERVED_HEAT = f"""
 WITH {LOCATED}
 SELECT *, ln(1 + n_events) / ln(1 + max(n_events) OVER (PARTITION BY fecha)) AS weight

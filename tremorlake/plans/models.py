@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting import explanations, per_series, pooled
 from tremorlake.forecasting.cross_region import N_SLOTS, forecast_with_context
+from tremorlake.forecasting.errors import mean_curve
 from tremorlake.forecasting.features import SAMPLE, latest_windows, model_inputs, pack_series, training_samples
 from tremorlake.forecasting.folds import held_out, whole_history
 from tremorlake.forecasting.pooled import PooledForecaster
@@ -78,6 +79,12 @@ def backtest_metrics(spark: SparkSession, data_dir: str, output: str | None = No
     return report_errors(backtest, data.fold_rows, Store.at(spark, output))
 
 
+def backtest_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual against mean out-of-fold prediction of the per-series ensembles, day by day."""
+    data = ModelData.of(_history(spark, data_dir))
+    return mean_curve(per_series.backtest(data.samples, data.folds, default_settings(data.folds)))
+
+
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error after each tree, in every fold."""
     data = ModelData.of(_history(spark, data_dir))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.operators.ordering import running_total
+from tremorlake.operators.ordering import number_rows
 from tremorlake.sources.stored import commit
 
 # RFC 4180: quotes are doubled, and spaces belong to the field.
@@ -22,7 +22,7 @@ def read_ordered_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     if "line_no" in raw.columns:
         return raw.selectExpr("bigint(line_no) AS line_no", *typed)
     placed = raw.selectExpr("_metadata.file_path AS _file", "monotonically_increasing_id() AS _position", *typed)
-    return running_total(placed, "line_no", ["_file", "_position"]).select("line_no", *columns)
+    return number_rows(placed, "line_no", ["_file", "_position"]).select("line_no", *columns)
 
 
 def write_ordered_csv(rows: DataFrame, order: str, location: str) -> str:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorlake.operators.ordering import last_per_key
+from tremorlake.operators.skew import probe
 from tremorlake.sources.tables import empty_table
 
 # A full commit stands for all before it, and a merged one for all appends and upserts since the last full one.
 FULL, MERGED, APPEND, UPSERT = "full", "merged", "append", "upsert"
 MAX_SMALL_COMMITS = 32
 
-_COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z]+)(?:-(?P<label>\w+))?)(/_SUCCESS)?")
+_COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z]+))(/_SUCCESS)?")
 
 
 class Commit(NamedTuple):
@@ -28,7 +29,6 @@ class Commit(NamedTuple):
 
     number: int
     kind: str
-    label: str | None
     path: str
 
 
@@ -41,7 +41,7 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def _commits(spark: SparkSession, pattern: str) -> list[Commit]:
     found = (_COMMIT_FOLDER.fullmatch(path) for path in list_paths(spark, pattern))
-    return [Commit(int(name["number"]), name["kind"], name["label"], name["path"]) for name in found if name]
+    return [Commit(int(name["number"]), name["kind"], name["path"]) for name in found if name]
 
 
 def finished_commits(spark: SparkSession, location: str) -> list[Commit]:
@@ -49,10 +49,10 @@ def finished_commits(spark: SparkSession, location: str) -> list[Commit]:
     return _commits(spark, f"{location}/commit=*/_SUCCESS")
 
 
-def commit(spark: SparkSession, writer: DataFrameWriter, location: str, kind: str = FULL, label: str = "") -> str:
+def commit(spark: SparkSession, writer: DataFrameWriter, location: str, kind: str = FULL) -> str:
     """Run a prepared write into the next folder of ``location`` and return that folder."""
     number = 1 + max((started.number for started in _commits(spark, f"{location}/commit=*")), default=0)
-    path = f"{location}/commit={number:08d}-{kind}" + (f"-{label}" if label else "")
+    path = f"{location}/commit={number:08d}-{kind}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
     return path
 
@@ -102,13 +102,17 @@ class StoredTable:
             rows = kept.unionByName(self._newest_rows(overwriting))
         return self._conform(rows)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, which have distinct keys, whose keys the table lacks."""
-        self._write(rows.join(self.read().select(*self.key), list(self.key), "left_anti"), APPEND)
+    def append_missing(self, rows: DataFrame, bulk: bool = False) -> None:
+        """Add those of ``rows``, which have distinct keys, whose keys the table lacks.
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, each in place of the stored row with its key. ``label`` names the write for ``has_applied``."""
-        self._write(rows, UPSERT, label)
+        Say ``bulk`` if they may be as many as the table's own, so that no pass is spent on counting them.
+        """
+        keys, held = list(self.key), self.read().select(*self.key)
+        self._write(rows.join(held, keys, "left_anti") if bulk else probe(rows, held, keys, "left_anti"), APPEND)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, each in place of the stored row with its key."""
+        self._write(rows, UPSERT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -128,10 +132,6 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(finished_commits(self.spark, self.location))
 
-    def has_applied(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(done.label == label for done in finished_commits(self.spark, self.location))
-
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         """The last full commit, if there is one, and the later commits that still count."""
         full, later = [], []
@@ -162,6 +162,6 @@ class StoredTable:
             )
         )
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
+    def _write(self, rows: DataFrame, kind: str) -> None:
         writer = self._conform(rows).write.format("parquet").partitionBy(*self.partition_by)
-        commit(self.spark, writer, self.location, kind, label)
+        commit(self.spark, writer, self.location, kind)

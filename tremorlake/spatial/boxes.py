@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import is_located
-from tremorlake.operators.skew import MAX_BROADCAST_ROWS, join_lookup
+from tremorlake.operators.components import connected_components
+from tremorlake.operators.skew import few_enough, join_lookup
 from tremorlake.workspace import materialize_measured
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
@@ -21,12 +22,13 @@ CELLS_PER_SIDE = 8
 FINEST_GRID = -4
 
 _CELL = ["_grid", "_column", "_row"]
+_WIDTH = f"(pow({GRID_STEP}, _grid) / {CELLS_PER_SIDE})"
 _CELL_KEY = f"xxhash64({', '.join(_CELL)})"
 _HIT = "if(_hit_line_no IS NULL, NULL, struct(_hit_line_no AS line_no, _hit_region_id AS region_id))"
 
 
-def _cell_index(degrees: str, grid: str = "_grid") -> str:
-    return f"floor({degrees} / (pow({GRID_STEP}, {grid}) / {CELLS_PER_SIDE}))"
+def _cell_index(degrees: str) -> str:
+    return f"floor({degrees} / {_WIDTH})"
 
 
 def _holds(box: str = "") -> str:
@@ -45,6 +47,18 @@ def _with_cell(points: DataFrame, grid: str) -> DataFrame:
     return in_grid.selectExpr("*", f"{_cell_index('lon')} AS _column", f"{_cell_index('lat')} AS _row")
 
 
+def _touching(meetings: DataFrame, name: str = "line_no") -> DataFrame:
+    """The ``name`` of those boxes ``a`` and ``b`` in a cell that share a point."""
+    west, south = "greatest(a.min_lon, b.min_lon)", "greatest(a.min_lat, b.min_lat)"
+    return (
+        meetings.where("a.home < _grid OR a.line_no < b.line_no")
+        .where(f"{west} <= least(a.max_lon, b.max_lon) AND {south} <= least(a.max_lat, b.max_lat)")
+        # Two boxes meet in every cell they share; only the cell with their overlap's corner reports them.
+        .where(f"_column = {_cell_index(west)} AND _row = {_cell_index(south)}")
+        .selectExpr(f"a.{name} AS a", f"b.{name} AS b")
+    )
+
+
 @dataclass(frozen=True)
 class BoxGrid:
     """The distinct non-empty boxes of a table, each under the lowest ``line_no`` that has it. Edges are inside."""
@@ -54,7 +68,7 @@ class BoxGrid:
     fits_broadcast: bool
 
     @classmethod
-    def build(cls, lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "BoxGrid":
+    def build(cls, lines: DataFrame) -> "BoxGrid":
         """File ``lines(line_no, region_id, min_lon, min_lat, max_lon, max_lat)`` and measure the result."""
         side = f"greatest(max_lon - min_lon, max_lat - min_lat, pow({GRID_STEP}, {FINEST_GRID}))"
         n_cells = " * ".join(
@@ -68,11 +82,13 @@ class BoxGrid:
             grids="collect_set(_grid)",
             n_entries=f"coalesce(sum({n_cells}), 0)",
         )
-        return cls(boxes, sorted(measured["grids"]) or [0], measured["n_entries"] <= max_broadcast_rows)
+        return cls(boxes, sorted(measured["grids"]) or [0], few_enough(measured["n_entries"]))
 
     def first_box(self, points: DataFrame) -> DataFrame:
         """Add ``line_no`` and ``region_id`` of the first box that holds each row's ``lon`` and ``lat``, or nulls."""
-        return self._first_box_in_place(points) if self.fits_broadcast else self._first_box_shuffled(points)
+        if self.fits_broadcast or points.isStreaming:
+            return self._first_box_by_elimination(points)
+        return self._first_box_by_position(points)
 
     def holding_boxes(self, points: DataFrame) -> DataFrame:
         """One row per located point and box that holds it, with the box's ``line_no``."""
@@ -86,32 +102,50 @@ class BoxGrid:
 
     def touching_pairs(self) -> DataFrame:
         """``(a, b)``: the lines of every two different boxes that share a point, each pair once."""
-        filed = _covered_cells(self.boxes).selectExpr(*_CELL, f"struct(line_no, {', '.join(BOUNDS)}) AS b")
-        visiting = _covered_cells(
-            self.boxes.withColumnRenamed("_grid", "home")
-            .selectExpr("*", f"{self._every_grid} AS _grid")
-            .where("_grid >= home")
-        ).selectExpr(*_CELL, f"struct(line_no, home, {', '.join(BOUNDS)}) AS a")
-        west, south = "greatest(a.min_lon, b.min_lon)", "greatest(a.min_lat, b.min_lat)"
+        visiting, filed = self._meetings(self.boxes)
+        return _touching(visiting.join(filed, _CELL))
+
+    def components(self) -> DataFrame:
+        """``(line_no, component)``: boxes that chains of overlaps join have the same component, one of their lines.
+
+        A stack of boxes on one place would make quadratically many pairs. So all boxes that hold the same grid point
+        are linked first, by a star, and only boxes that this leaves in different parts are compared.
+        """
+        holders = _covered_cells(self.boxes).selectExpr("*", f"_column * {_WIDTH} AS lon", f"_row * {_WIDTH} AS lat")
+        holders = holders.where(_holds()).selectExpr("lon", "lat", "line_no AS a")
+        hubs = holders.groupBy("lon", "lat").agg(F.expr("min(a) AS b"))
+        stars = connected_components(join_lookup(holders, hubs, ["lon", "lat"])).toDF("line_no", "part")
+        parts = self.boxes.join(stars, "line_no", "left").withColumn("part", F.coalesce("part", "line_no"))
+
+        visiting, filed = self._meetings(parts)
+        visiting, filed = visiting.selectExpr("*", "a.part AS a_part"), filed.selectExpr("*", "b.part AS b_part")
+        others = visiting.join(filed.drop("b").distinct(), _CELL).where("a_part != b_part")
+        joined = connected_components(_touching(others.join(filed, [*_CELL, "b_part"]), "part"))
+        merged = join_lookup(parts, joined.withColumnRenamed("node", "part"), ["part"])
+        return merged.selectExpr("line_no", "coalesce(component, part) AS component")
+
+    def _meetings(self, boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every box as ``a`` in its cells of its own and all coarser grids, and as ``b`` in those of its own."""
+        box = f"struct({', '.join(boxes.drop('_grid').columns)}, home)"
+        boxes = boxes.selectExpr("*", "_grid AS home")
+        visiting = boxes.drop("_grid").selectExpr("*", f"{self._every_grid} AS _grid").where("_grid >= home")
         return (
-            visiting.join(filed, _CELL)
-            .where("a.home < _grid OR a.line_no < b.line_no")
-            .where(f"{west} <= least(a.max_lon, b.max_lon) AND {south} <= least(a.max_lat, b.max_lat)")
-            # Two boxes meet in every cell they share; only the cell with their overlap's corner reports them.
-            .where(f"_column = {_cell_index(west)} AND _row = {_cell_index(south)}")
-            .selectExpr("a.line_no AS a", "b.line_no AS b")
+            _covered_cells(visiting).selectExpr(*_CELL, f"{box} AS a"),
+            _covered_cells(boxes).selectExpr(*_CELL, f"{box} AS b"),
         )
 
     @property
     def _every_grid(self) -> str:
         return f"explode(array({', '.join(map(str, self.grids))}))"
 
-    def _first_box_in_place(self, points: DataFrame) -> DataFrame:
-        """Join each point to the boxes that hold it and drop those behind an earlier one. Nothing is shuffled."""
+    def _first_box_by_elimination(self, points: DataFrame) -> DataFrame:
+        """Join each point to the boxes that hold it and drop those behind an earlier one.
+
+        This needs no aggregation, so it works on a stream, and with broadcast boxes the points are never shuffled.
+        """
         entries = _covered_cells(self.boxes).selectExpr(f"{_CELL_KEY} AS cell", "line_no", "region_id", *BOUNDS)
-        hits, rivals = (
-            F.broadcast(entries.toDF(*(prefix + name for name in entries.columns))) for prefix in ("_hit_", "_rival_")
-        )
+        entries = F.broadcast(entries) if self.fits_broadcast else entries
+        hits, rivals = (entries.toDF(*(prefix + name for name in entries.columns)) for prefix in ("_hit_", "_rival_"))
         beaten = F.expr(f"_rival_cell = _hit_cell AND _rival_line_no < _hit_line_no AND {_holds('_rival_')}")
         found, first = points, "NULL"
         for grid in self.grids:
@@ -124,7 +158,8 @@ class BoxGrid:
             first = "_first"
         return found.selectExpr(*points.columns, "_first.line_no", "_first.region_id")
 
-    def _first_box_shuffled(self, points: DataFrame) -> DataFrame:
+    def _first_box_by_position(self, points: DataFrame) -> DataFrame:
+        """For more boxes than may be broadcast: find each distinct position's lowest line, with hot cells salted."""
         positions = points.select("lon", "lat").distinct()
         first = self.holding_boxes(positions).groupBy("lon", "lat").agg(F.expr("min(line_no) AS line_no"))
         first = join_lookup(first, self.boxes.select("line_no", "region_id"), ["line_no"])

@@ -1,6 +1,6 @@
 """Continuous versions of the batch jobs.
 
-Events count however late they come and ids are never forgotten, so no watermark could bound a state store. Each
-stream keeps its state in the table that it maintains instead: a micro-batch is reduced, joined to the stored rows
-it touches, and written as one commit. Replaying a batch after a stop changes nothing.
+Events count however late they come and ids are never forgotten, so there are no watermarks. State that would grow
+with every event or request is therefore kept in the stored table instead of Spark's state store: a micro-batch is
+reduced, joined to the stored rows it touches, and written as one commit. Replaying a batch changes nothing.
 """

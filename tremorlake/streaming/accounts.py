@@ -11,7 +11,7 @@ from tremorlake.workspace import materialize
 
 def maintain_addresses(changes: DataFrame, store: Store, interval: str | None = None) -> None:
     """Apply address edits as they come. One that is older than a user's stored edit alters nothing."""
-    stream_into(store.users, changes, lambda batch, _: apply_address_changes(batch, store), interval)
+    stream_into(store.users, changes, lambda batch: apply_address_changes(batch, store), interval)
 
 
 def answer_alert_requests(
@@ -20,7 +20,7 @@ def answer_alert_requests(
     """Answer every alert request once, with the forecast served for the user's region on the day of the request."""
     homes, answers = materialize(homes), store.answers
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         answers.append_missing(answer_requests(batch, homes, forecasts))
 
     asked = requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id")

@@ -7,7 +7,7 @@ from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import with_month
 from tremorlake.operators.nearby import N_NEAREST, nearest_events
-from tremorlake.operators.panels import add_totals, daily_totals
+from tremorlake.operators.panels import daily_totals
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import spread
 from tremorlake.sources.geojson import parse_polls
@@ -21,7 +21,7 @@ def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) ->
     """Store each new event once, as its earliest poll has it, in whatever order the polls arrive."""
     catalog, quarantine = store.catalog, store.quarantine
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         features = materialize(parse_polls(spread(batch)))
         concurrently(
             catalog.spark,
@@ -33,18 +33,13 @@ def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) ->
 
 
 def maintain_panel(events: DataFrame, lines: DataFrame, store: Store, interval: str | None = None) -> None:
-    """Add every event to the stored totals of its own region and day, however late it comes."""
-    grid, panel = region_grid(lines), store.live_panel
+    """Add every event to the totals of its own region and day, however late it comes.
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        # Adding is not repeatable, so each commit is labelled with its batch.
-        label = f"batch{number}"
-        if not panel.has_applied(label):
-            added = materialize(daily_totals(batch.selectExpr("*", "false AS polled"), grid, ["polled"]))
-            touched = panel.read().join(added, list(panel.key), "left_semi")
-            panel.upsert(add_totals(touched.unionByName(added), panel.key), label)
-
-    stream_into(panel, events.select("lon", "lat", "magnitude", "event_time"), apply_batch, interval)
+    The totals are a streaming aggregation, one small state row per region and day, and each batch stores those that
+    it has changed.
+    """
+    totals = daily_totals(events, region_grid(lines)).selectExpr("*", "false AS polled")
+    stream_into(store.live_panel, totals, store.live_panel.upsert, interval)
 
 
 def maintain_neighbours(
@@ -58,7 +53,7 @@ def maintain_neighbours(
     reach = f"2 * sin(get(nearest, {k - 1}).distance_km / {2 * EARTH_RADIUS_KM}D) AS reach"
     merged = f"slice(sort_array(array_union(coalesce(nearest, array()), found)), 1, {k}) AS merged"
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         stored = lists.read()
         lists.upsert(
             nearest_events(positions.join(stored, QUERY, "left").selectExpr(*QUERY, reach), batch, k)

@@ -13,7 +13,7 @@ def maintain_windows(history: DataFrame, store: Store, interval: str | None = No
     windows = store.windows
     tails = [f"slice({name}, -least(size({name}), {size}), {size}) AS {name}" for name in ("dates", "vals")]
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         touched = windows.read().join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
         stored = touched.selectExpr(*SERIES, "inline(arrays_zip(dates, vals)) AS (fecha, val)")
         windows.upsert(pack_series(stored.unionByName(batch)).selectExpr(*SERIES, *tails))
