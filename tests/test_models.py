@@ -144,6 +144,13 @@ def test_the_mean_curve_ends_with_the_means_of_the_last_folds_predictions(spark,
     assert curve.loc[expected.index, ["mean_actual", "mean_predicted"]].to_numpy() == pytest.approx(expected.to_numpy())
 
 
+def test_skill_is_high_on_waves_and_undefined_on_a_constant(spark, waves, tmp_path):
+    waves.union(history_of(spark, {("count", 9): [0.1] * 128})).write.parquet(str(tmp_path / "daily_history.parquet"))
+    *on_waves, constant = rows_of(models.forecast_skill(spark, str(tmp_path)), "region_id", "n_test", "skill")
+    assert all(n_test == 100 and skill > 0.4 for _, n_test, skill in on_waves)
+    assert constant == (9, 100, None)
+
+
 def test_a_saved_forecaster_predicts_as_before_and_scores_without_refitting(spark, data_dir, store):
     fitted = frame(models.train_forecaster(spark, data_dir, store.folder))
     for _, own in fitted.groupby("metric"):

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.forecasting.errors import fold_errors
-from tremorlake.forecasting.features import WINDOW_SIZE
+from tremorlake.forecasting.features import FEATURES, SAMPLE, WINDOW_SIZE
 from tremorlake.forecasting.folds import collect_folds, fold_table, held_out
 from tremorlake.forecasting.recursive import FORECAST_DAYS, roll_forward
+from tremorlake.sources.tables import SERIES
 from tremorlake.workspace import materialize
 
 BASELINES = {"last": "last_val", "mean": "mean", "median": "median", "trend": f"intercept + {WINDOW_SIZE} * slope"}
+# A smaller squared error is rounding noise on a constant series.
+NO_ERROR = 1e-18
 
 
 def baseline_errors(samples: DataFrame, names: Sequence[str] = tuple(BASELINES)) -> DataFrame:
@@ -26,3 +30,21 @@ def baseline_errors(samples: DataFrame, names: Sequence[str] = tuple(BASELINES))
 def mean_forecast(windows: DataFrame, steps: int = FORECAST_DAYS) -> DataFrame:
     """Forecast each coming day as the mean of the window before it, earlier forecasts included."""
     return roll_forward(windows, lambda rows: rows.selectExpr("*", "mean AS predicted"), steps)
+
+
+def skill_over_window_mean(backtest: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per series, a backtest's mean squared error beside the window mean's on the same days.
+
+    ``skill`` is the share of the window mean's error that the model removes; below 0 the model does harm.
+    """
+    plain = samples.selectExpr(*SAMPLE, f"features[{FEATURES.index('mean')}] AS window_mean")
+    return (
+        backtest.join(plain, SAMPLE)
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("count(*) AS n_test"),
+            F.expr("avg(pow(actual - predicted, 2)) AS model_mse"),
+            F.expr("avg(pow(actual - window_mean, 2)) AS baseline_mse"),
+        )
+        .selectExpr("*", f"if(baseline_mse > {NO_ERROR}, 1 - model_mse / baseline_mse, NULL) AS skill")
+    )

@@ -12,27 +12,30 @@ from pyspark.sql import functions as F
 
 from tremorlake.forecasting import per_series
 from tremorlake.forecasting.features import FEATURES
-from tremorlake.forecasting.folds import Fold
+from tremorlake.forecasting.folds import Fold, held_out
 from tremorlake.forecasting.recursive import FORECAST_DAYS, prediction_table, roll_forward
 from tremorlake.forecasting.tuning import default_settings
 from tremorlake.workspace import materialize
 
-N_SLOTS = 16
+N_SLOTS = 8
 
 
-def with_context(rows: DataFrame, moment: Sequence[str], n_slots: int = N_SLOTS) -> DataFrame:
-    """Extend every row's ``features`` by the slot means of the rows of the same ``moment``; an empty slot gives 0."""
+def slot_means(rows: DataFrame, moment: Sequence[str], n_slots: int = N_SLOTS) -> DataFrame:
+    """Per ``moment``, the ``context``: every slot's mean features, one slot after another, 0 for an empty slot."""
     means = f"array({', '.join(f'avg(features[{n}])' for n in range(len(FEATURES)))}) AS means"
     slots = f"transform(sequence(0L, {n_slots - 1}), n -> coalesce(slots[n], array_repeat(0D, {len(FEATURES)})))"
-    context = (
+    return (
         rows.groupBy(*moment, F.expr(f"pmod(region_id, {n_slots})").alias("slot"))
         .agg(F.expr(means))
         .groupBy(*moment)
         .agg(F.expr("map_from_entries(collect_list(struct(slot, means))) AS slots"))
         .selectExpr(*moment, f"flatten({slots}) AS context")
     )
+
+
+def _with_context(rows: DataFrame, context: DataFrame) -> DataFrame:
     # One row of fixed width per metric and day.
-    extended = rows.join(F.broadcast(context), list(moment))
+    extended = rows.join(F.broadcast(context), context.drop("context").columns)
     return extended.withColumn("features", F.expr("concat(features, context)")).drop("context")
 
 
@@ -43,10 +46,12 @@ def forecast_with_context(
 
     All regions advance together, so each step sees the others' predictions of the step before.
     """
-    samples, settings = with_context(samples, ["metric", "fecha"], n_slots), default_settings(folds)
-    forecaster = per_series.fit(samples, folds, settings)
+    daily = materialize(slot_means(samples, ["metric", "fecha"], n_slots))
+    forecaster = per_series.fit(samples, folds, default_settings(folds), lambda rows: _with_context(rows, daily))
+    tested = forecaster.predict(_with_context(held_out(samples, folds), daily)).withColumnRenamed("label", "actual")
 
     def score(rows: DataFrame) -> DataFrame:
-        return forecaster.predict(with_context(materialize(rows), ["metric"], n_slots))
+        rows = materialize(rows)
+        return forecaster.predict(_with_context(rows, slot_means(rows, ["metric"], n_slots)))
 
-    return prediction_table(per_series.backtest(samples, folds, settings), roll_forward(windows, score, steps))
+    return prediction_table(tested, roll_forward(windows, score, steps))

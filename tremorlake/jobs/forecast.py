@@ -81,23 +81,27 @@ def tune(data: ModelData, learner: ModuleType = per_series, n_trials: int = N_TR
 
 
 def explain(forecaster: PooledForecaster | SeriesForecaster, subjects: Subjects, store: Store) -> DataFrame:
-    """Write ``shapley_values``, ``rule_weights`` and ``top_features`` and return the feature list."""
+    """Report the representatives' Shapley values and rules, and which features matter. Returns the feature list."""
     chosen = subjects.representatives
     trees = forecaster.ensembles(chosen)
     attributions, rules = concurrently(
-        chosen.sparkSession,
+        store.spark,
         lambda: write_report(explanations.shapley_values(chosen, trees), store.path("shapley_values")),
         lambda: write_report(explanations.local_rules(chosen, trees, subjects.bins), store.path("rule_weights")),
     )
     listed = write_report(explanations.feature_list(attributions, rules), store.path("features"))
-    write_report(explanations.top_features(listed), store.path("top_features"))
+    concurrently(
+        store.spark,
+        lambda: write_report(explanations.top_features(listed), store.path("top_features")),
+        lambda: write_report(explanations.important_features(listed), store.path("important_features")),
+    )
     return listed
 
 
 def report_errors(backtest: DataFrame, fold_rows: DataFrame, store: Store) -> DataFrame:
     """Write ``fold_errors``, ``mean_errors`` and ``mean_curve`` and return the errors per fold."""
     per_fold, _ = concurrently(
-        backtest.sparkSession,
+        store.spark,
         lambda: write_report(fold_errors(backtest, fold_rows), store.path("fold_errors")),
         lambda: write_report(mean_curve(backtest), store.path("mean_curve")),
     )

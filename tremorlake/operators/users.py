@@ -1,5 +1,7 @@
 """Accounts: validation, logins, profiles, address edits and geocoding. Text always compares exactly."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,22 @@ def inhabited_places(users: DataFrame, hits: DataFrame) -> DataFrame:
     return best_hits(hits).drop("n_hits").join(users.select(*PLACE).distinct(), PLACE, "left_semi")
 
 
+def unanswered_places(users: DataFrame, signups: DataFrame, changes: DataFrame, hits: DataFrame) -> DataFrame:
+    """The complete places that have no saved hit, with how many users, sign-ups and edits are waiting for one."""
+    counts = {"n_users": (users, "user_id"), "n_signups": (signups, "signup_id"), "n_changes": (changes, "change_id")}
+    mentions = reduce(
+        DataFrame.unionByName,
+        (rows.selectExpr(*PLACE, f"'{name}' AS kind", f"{key} AS id") for name, (rows, key) in counts.items()),
+    )
+    return (
+        mentions.dropna()
+        .distinct()
+        .groupBy(*PLACE)
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in counts))
+        .join(hits.select(*PLACE).distinct(), PLACE, "left_anti")
+    )
+
+
 def region_changes(users: DataFrame, changes: DataFrame, hits: DataFrame, lines: DataFrame) -> DataFrame:
     """The users whose latest edit takes them to another region, or into or out of one, and how far they move."""
     place = f"struct({', '.join(PLACE)})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.jobs.accounts import apply_address_changes, fetch_profiles, register
-from tremorlake.operators.users import check_form, geocode, match_logins, region_changes
+from tremorlake.operators.users import check_form, geocode, match_logins, region_changes, unanswered_places
 from tremorlake.sources.tables import PLACE, USER_COLUMNS, read_table, read_tables
 from tremorlake.store import Store
 
@@ -43,6 +43,11 @@ def geocode_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(users.select("user_id", *PLACE), hits).drop(*PLACE)
 
 
+def places_to_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocoder's work list: each place that someone gave and no saved hit answers, once, however many gave it."""
+    return unanswered_places(*read_tables(spark, data_dir, "app_users", "signups", "address_changes", "geocoder_hits"))
+
+
 def region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose alert region changes once their address edits are applied."""
     tables = read_tables(spark, data_dir, "app_users", "address_changes", "geocoder_hits", "region_boxes")

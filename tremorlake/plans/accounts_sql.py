@@ -26,6 +26,13 @@ USER_PROFILES = "SELECT * FROM app_users WHERE user_id IN (SELECT user_id FROM a
 
 GEOCODE_USERS = f"WITH {USER_POINTS} SELECT user_id, lon, lat, coalesce(n_hits, 0) AS n_hits FROM user_points"
 
+PLACES_TO_GEOCODE = f"""
+SELECT {PLACE}, count(DISTINCT user_id) AS n_users, count(DISTINCT signup_id) AS n_signups,
+       count(DISTINCT change_id) AS n_changes
+FROM (FROM app_users UNION ALL BY NAME FROM signups UNION ALL BY NAME SELECT * EXCLUDE (user_id) FROM address_changes)
+ANTI JOIN geocoder_hits USING ({PLACE})
+WHERE postal_code || city || province || country IS NOT NULL GROUP BY ALL"""
+
 REGION_MOVES = f"""
 WITH {BOXES}, {USER_POINTS}, {LATEST_CHANGES},
 new_points AS (SELECT user_id, lon, lat FROM latest_changes LEFT JOIN best_hits USING ({PLACE}))

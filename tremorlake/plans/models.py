@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting import explanations, per_series, pooled
+from tremorlake.forecasting.baselines import skill_over_window_mean
 from tremorlake.forecasting.cross_region import N_SLOTS, forecast_with_context
 from tremorlake.forecasting.errors import mean_curve
 from tremorlake.forecasting.features import SAMPLE, latest_windows, model_inputs, pack_series, training_samples
@@ -85,6 +86,13 @@ def backtest_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_curve(per_series.backtest(data.samples, data.folds, default_settings(data.folds)))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every series, whether its own ensemble beats the plain window mean out of fold, and by how much."""
+    data = ModelData.of(_history(spark, data_dir))
+    backtest = per_series.backtest(data.samples, data.folds, default_settings(data.folds))
+    return skill_over_window_mean(backtest, data.samples)
+
+
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error after each tree, in every fold."""
     data = ModelData.of(_history(spark, data_dir))
