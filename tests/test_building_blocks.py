@@ -93,6 +93,15 @@ def test_stored_table_applies_its_commits_in_order(spark, stored):
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
 
 
+def test_merging_small_commits_leaves_a_bulk_load_where_it_is(spark, stored):
+    stored.upsert(small_table(spark, [(1, "changed")], stored.schema))
+    stored.load_missing(small_table(spark, [(1, "ignored"), (3, "loaded"), (4, "loaded")], stored.schema))
+    stored.upsert(small_table(spark, [(3, "changed")], stored.schema))
+    stored.merge_small_commits(allowed=1)
+    assert rows_of(stored.read()) == [(1, "changed"), (2, "seed"), (3, "changed"), (4, "loaded")]
+    assert rows_of(read_report(spark, stored.location), "k") == [(1,), (3,)]
+
+
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, stored):
     half_written = small_table(spark, [(1, "lost")], stored.schema).write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import data_folder
+from tests.support import box_lines, data_folder, events_at
+from tremorlake.operators.regions import region_grid
 from tremorlake.plans import accounts, alerts, catalog, maps, panels, regions, series
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -58,6 +59,11 @@ def test_placing_events_in_regions_neither_shuffles_them_nor_reads_other_columns
     assert "ReadSchema: struct<event_id:string,lon:double,lat:double>" in text
 
 
+def test_too_many_boxes_to_broadcast_shuffle_the_events_once_per_grid(spark, as_if_vast):
+    grid = region_grid(box_lines(spark, [(1, 0, 0, 5, 5)]))
+    assert plan(grid.first_box(events_at(spark, [(1.0, 1.0)]))).count("Exchange hashpartitioning(_cell#") == 1
+
+
 def test_features_take_a_single_shuffle(spark, data_dir, as_if_vast):
     text = plan(series.training_samples(spark, data_dir))
     assert text.count("Exchange") == 1

@@ -137,13 +137,13 @@ def boxes() -> np.ndarray:
     return np.concatenate([sized, sized[:5], [[5, 5, 1, 1], [170, 80, 180, 90], [-500, -500, 500, 0]]])
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_first_box_equals_a_linear_search(spark, boxes, monkeypatch, max_broadcast_rows):
+@pytest.mark.parametrize(("max_broadcast_rows", "broadcast"), [(0, {False}), (200, {False, True}), (10_000, {True})])
+def test_first_box_equals_a_linear_search(spark, boxes, as_if_vast, monkeypatch, max_broadcast_rows, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     grid = BoxGrid.build(usable_lines(box_lines(spark, [(0, *box) for box in boxes.tolist()])))
-    assert grid.fits_broadcast == bool(max_broadcast_rows)
+    assert set(grid.grids.values()) == broadcast
     scattered = np.random.default_rng(4).uniform(-60, 60, (500, 2))
-    points = np.concatenate([boxes[:-1, :2], boxes[:-1, 2:], scattered])
+    points = np.concatenate([boxes[:-1, :2], boxes[:-1, 2:], scattered, np.tile(boxes[0, :2], (200, 1))])
     inside = ((points[:, None] >= boxes[:, :2]) & (points[:, None] <= boxes[:, 2:])).all(axis=2)
     expected = [int(row.argmax()) + 1 if row.any() else None for row in inside] + [None] * len(NOWHERE)
     found = rows_of(grid.first_box(events_at(spark, [*points.tolist(), *NOWHERE])), "event_id", "line_no")

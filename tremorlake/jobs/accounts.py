@@ -23,7 +23,7 @@ def register(signups: DataFrame, store: Store) -> DataFrame:
 
 def apply_address_changes(changes: DataFrame, store: Store) -> None:
     """Give every edited user their latest address, and report the edits that name no user."""
-    before = store.users.read()
+    before = store.users.read_versions()
     concurrently(
         store.spark,
         lambda: store.users.upsert(edited_users(changes, before)),

@@ -45,12 +45,14 @@ def new_events(features: DataFrame, catalog: DataFrame) -> DataFrame:
 def earliest_sightings(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """New events, and sightings that were fetched before the one from which the catalog took its row.
 
-    Storing these makes the catalog independent of the order in which polls are loaded.
+    Storing these makes the catalog independent of the order in which polls are loaded. ``catalog`` may also hold
+    rows that have since been replaced.
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
     stored = catalog.selectExpr("event_id", f"{arrival} AS stored")
-    sightings = probe(first_sightings(features), stored, ["event_id"], "left")
-    return sightings.where(f"stored IS NULL OR (stored.poll_id IS NOT NULL AND {arrival} < stored)").drop("stored")
+    sightings = first_per_key(probe(first_sightings(features), stored, ["event_id"], "left"), ["event_id"], ["stored"])
+    # A row without a fetch time was imported or revised. Null sorts first, so nothing comes before it.
+    return sightings.where(f"stored IS NULL OR {arrival} < stored").drop("stored")
 
 
 def catalog_changes(features: DataFrame, catalog: DataFrame) -> DataFrame:

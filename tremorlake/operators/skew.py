@@ -59,30 +59,40 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how, max(ROWS_PER_SALT // growth, 1))
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Join after splitting the facts of each hot key into pieces and copying its lookup rows to every piece.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
+    """Join with every hot key split into pieces of about ``rows_per_salt`` facts."""
+    split, copied = salt(facts, lookup, keys, hot_keys(facts, keys, rows_per_salt))
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
 
-    Only the hottest keys are split, which bounds the broadcast; any other key holds under a hundred-thousandth
-    of the rows. A row's salt is a hash of its values, so a retried task sends it to the same place.
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> DataFrame:
+    """The keys with too many facts for one task, and how many pieces each needs.
+
+    Only the hottest are listed, which bounds the broadcast; any other holds under a hundred-thousandth of the rows.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    facts = facts.selectExpr("*", key_hash)
-    pieces = F.broadcast(
-        facts.groupBy("_key_hash")
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _pieces"))
+    return F.broadcast(
+        facts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.expr(f"ceil(count(*) / {rows_per_salt or ROWS_PER_SALT}) AS _pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
 
-    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(pieces, "_key_hash", "left").selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_pieces")
 
-    split = with_salt(facts, "pmod(xxhash64(*), coalesce(_pieces, 1))")
-    copied = with_salt(lookup.selectExpr("*", key_hash), "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+def salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that splits the facts of each ``hot`` key into pieces, and copy its lookup rows to every piece.
+
+    A row's salt is a hash of its values, so a retried task sends it to the same place.
+    """
+
+    def salted(rows: DataFrame, value: str) -> DataFrame:
+        with_pieces = rows.join(hot, F.expr(f"xxhash64({', '.join(keys)}) = _key_hash"), "left")
+        return with_pieces.selectExpr("*", f"{value} AS _salt").drop("_key_hash", "_pieces")
+
+    return (
+        salted(facts, "pmod(xxhash64(*), coalesce(_pieces, 1))"),
+        salted(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
+    )
 
 
 def probe(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

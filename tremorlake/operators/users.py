@@ -59,13 +59,16 @@ def unknown_profiles(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def edited_users(changes: DataFrame, users: DataFrame) -> DataFrame:
-    """The users whose latest edit is newer than the one they record, each with that edit's whole address."""
+    """The users whose latest edit is newer than the one they record, each with that edit's whole address.
+
+    ``users`` may also hold rows that later edits have replaced.
+    """
     edited = [*ADDRESS, *EDIT_ORDER]
     latest = last_per_key(changes.where("user_id IS NOT NULL").select("user_id", *edited), ["user_id"], EDIT_ORDER)
     stamp = f"struct({', '.join(EDIT_ORDER)})"
     before = users.selectExpr(*(name for name in users.columns if name not in edited), f"{stamp} AS applied")
-    matched = probe(latest, before, ["user_id"], "inner")
-    return matched.where(f"applied.change_id IS NULL OR applied < {stamp}").drop("applied")
+    matched = last_per_key(probe(latest, before, ["user_id"], "inner"), ["user_id"], ["applied"])
+    return matched.where(f"applied < {stamp}").drop("applied")
 
 
 def orphan_changes(changes: DataFrame, users: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from tremorlake.operators.skew import probe
 from tremorlake.sources.tables import empty_table
 
 # A full commit stands for all before it, and a merged one for all appends and upserts since the last full one.
-FULL, MERGED, APPEND, UPSERT = "full", "merged", "append", "upsert"
+# A bulk commit is an append that is too large to be worth merging.
+FULL, BULK, MERGED, APPEND, UPSERT = "full", "bulk", "merged", "append", "upsert"
 MAX_SMALL_COMMITS = 32
 
 _COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z]+))(/_SUCCESS)?")
@@ -93,22 +94,25 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the returned rows."""
-        full, later = self._current()
-        rows = self._scan(full + [done for done in later if done.kind == APPEND]).drop("commit")
-        if self.seed is not None and not full:
-            rows = self._conform(self.seed).unionByName(rows)
+        base, later = self._current()
+        rows = self._with_seed(base + [done for done in later if done.kind == APPEND])
         if overwriting := [done for done in later if done.kind != APPEND]:
             kept = rows.join(self._scan(overwriting).select(*self.key), list(self.key), "left_anti")
             rows = kept.unionByName(self._newest_rows(overwriting))
         return self._conform(rows)
 
-    def append_missing(self, rows: DataFrame, bulk: bool = False) -> None:
-        """Add those of ``rows``, which have distinct keys, whose keys the table lacks.
+    def read_versions(self) -> DataFrame:
+        """The table's rows together with some that they have replaced. Unlike ``read``, this is a plain scan."""
+        base, later = self._current()
+        return self._with_seed(base + later)
 
-        Say ``bulk`` if they may be as many as the table's own, so that no pass is spent on counting them.
-        """
-        keys, held = list(self.key), self.read().select(*self.key)
-        self._write(rows.join(held, keys, "left_anti") if bulk else probe(rows, held, keys, "left_anti"), APPEND)
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of a batch of ``rows``, which have distinct keys, whose keys the table lacks."""
+        self._write(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"), APPEND)
+
+    def load_missing(self, rows: DataFrame) -> None:
+        """Like ``append_missing``, for rows that may be as many as the table's own."""
+        self._write(rows.join(self.read_versions().select(*self.key), list(self.key), "left_anti"), BULK)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, each in place of the stored row with its key."""
@@ -133,14 +137,21 @@ class StoredTable:
         return bool(finished_commits(self.spark, self.location))
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
-        """The last full commit, if there is one, and the later commits that still count."""
-        full, later = [], []
+        """The commits that still count: the full and bulk ones, and the small ones."""
+        base, later = [], []
         for done in finished_commits(self.spark, self.location):
             if done.kind == FULL:
-                full, later = [done], []
-            else:
-                later = [done] if done.kind == MERGED else [*later, done]
-        return full, later
+                base = []
+            if done.kind in (FULL, MERGED):
+                later = []
+            (base if done.kind in (FULL, BULK) else later).append(done)
+        return base, later
+
+    def _with_seed(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(commits).drop("commit")
+        if self.seed is None or any(done.kind == FULL for done in commits):
+            return rows
+        return self._conform(self.seed).unionByName(rows)
 
     def _newest_rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._scan(commits)
@@ -154,13 +165,9 @@ class StoredTable:
         return reader.parquet(*(done.path for done in commits))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                field.name if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}"
-                for field in StructType.fromDDL(self.schema)
-            )
-        )
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+        missing = {name: f"CAST(NULL AS {types[name]}) AS {name}" for name in types.keys() - rows.columns}
+        return rows.selectExpr(*(missing.get(name, name) for name in types))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         writer = self._conform(rows).write.format("parquet").partitionBy(*self.partition_by)

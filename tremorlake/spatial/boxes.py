@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import is_located
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.skew import few_enough, join_lookup
+from tremorlake.operators.skew import few_enough, hot_keys, join_lookup, salt
 from tremorlake.workspace import materialize_measured
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
@@ -61,11 +61,13 @@ def _touching(meetings: DataFrame, name: str = "line_no") -> DataFrame:
 
 @dataclass(frozen=True)
 class BoxGrid:
-    """The distinct non-empty boxes of a table, each under the lowest ``line_no`` that has it. Edges are inside."""
+    """The distinct non-empty boxes of a table, each under the lowest ``line_no`` that has it. Edges are inside.
+
+    ``grids`` says of every grid in use whether its entries, one per box and cell, are few enough to broadcast.
+    """
 
     boxes: DataFrame
-    grids: list[int]
-    fits_broadcast: bool
+    grids: dict[int, bool]
 
     @classmethod
     def build(cls, lines: DataFrame) -> "BoxGrid":
@@ -82,19 +84,33 @@ class BoxGrid:
             grids="collect_set(_grid)",
             n_entries=f"coalesce(sum({n_cells}), 0)",
         )
-        return cls(boxes, sorted(measured["grids"]) or [0], few_enough(measured["n_entries"]))
+        if few_enough(measured["n_entries"]):
+            return cls(boxes, dict.fromkeys(sorted(measured["grids"]) or [0], True))
+        sizes = boxes.groupBy("_grid").agg(F.expr(f"sum({n_cells})")).collect()
+        return cls(boxes, {grid: few_enough(n_entries) for grid, n_entries in sorted(sizes)})
 
     def first_box(self, points: DataFrame) -> DataFrame:
-        """Add ``line_no`` and ``region_id`` of the first box that holds each row's ``lon`` and ``lat``, or nulls."""
-        if self.fits_broadcast or points.isStreaming:
-            return self._first_box_by_elimination(points)
-        return self._first_box_by_position(points)
+        """Add ``line_no`` and ``region_id`` of the first box that holds each row's ``lon`` and ``lat``, or nulls.
+
+        Each point is joined to the boxes that hold it, and those behind an earlier one are dropped by an anti join.
+        That needs no aggregation, so it works on a stream. The points are not shuffled for a grid that is broadcast,
+        and once, with hot cells salted, for any other.
+        """
+        holding = F.expr(f"_cell = _hit_cell AND {_holds('_hit_')}")
+        beaten = F.expr(f"_cell = _rival_cell AND _rival_line_no < _hit_line_no AND {_holds('_rival_')}")
+        found = points.selectExpr("*", "NULL AS _first")
+        for grid in self.grids:
+            probes, entries = self._by_cell(found, points, grid)
+            hits, rivals = (entries.toDF(*(f"_{role}_{name}" for name in entries.columns)) for role in ("hit", "rival"))
+            winners = probes.join(hits, holding, "left").join(rivals, beaten, "left_anti")
+            found = winners.selectExpr(*points.columns, f"least(_first, {_HIT}) AS _first")
+        return found.selectExpr(*points.columns, "_first.line_no", "_first.region_id")
 
     def holding_boxes(self, points: DataFrame) -> DataFrame:
         """One row per located point and box that holds it, with the box's ``line_no``."""
         entries = _covered_cells(self.boxes.drop("region_id"))
         probes = _with_cell(points.where(is_located()), self._every_grid)
-        if self.fits_broadcast:
+        if all(self.grids.values()):
             candidates = probes.join(F.broadcast(entries), _CELL)
         else:
             candidates = join_lookup(probes, entries, _CELL, "inner")
@@ -138,29 +154,19 @@ class BoxGrid:
     def _every_grid(self) -> str:
         return f"explode(array({', '.join(map(str, self.grids))}))"
 
-    def _first_box_by_elimination(self, points: DataFrame) -> DataFrame:
-        """Join each point to the boxes that hold it and drop those behind an earlier one.
-
-        This needs no aggregation, so it works on a stream, and with broadcast boxes the points are never shuffled.
-        """
-        entries = _covered_cells(self.boxes).selectExpr(f"{_CELL_KEY} AS cell", "line_no", "region_id", *BOUNDS)
-        entries = F.broadcast(entries) if self.fits_broadcast else entries
-        hits, rivals = (entries.toDF(*(prefix + name for name in entries.columns)) for prefix in ("_hit_", "_rival_"))
-        beaten = F.expr(f"_rival_cell = _hit_cell AND _rival_line_no < _hit_line_no AND {_holds('_rival_')}")
-        found, first = points, "NULL"
-        for grid in self.grids:
-            found = (
-                _with_cell(found, str(grid))
-                .join(hits, F.expr(f"_hit_cell = if({is_located()}, {_CELL_KEY}, NULL) AND {_holds('_hit_')}"), "left")
-                .join(rivals, beaten, "left_anti")
-                .selectExpr(*points.columns, f"least({first}, {_HIT}) AS _first")
+    def _by_cell(self, found: DataFrame, points: DataFrame, grid: int) -> tuple[DataFrame, DataFrame]:
+        """The points ``found`` so far with a ``_cell`` and one grid's entries with a ``cell``, ready to be joined."""
+        cell = f"if({is_located()}, {_CELL_KEY}, NULL) AS _cell"
+        probes = _with_cell(found, str(grid)).selectExpr(*found.columns, cell)
+        entries = _covered_cells(self.boxes.where(f"_grid = {grid}"))
+        entries = entries.selectExpr(f"{_CELL_KEY} AS _cell", "line_no", "region_id", *BOUNDS)
+        if self.grids[grid]:
+            entries = F.broadcast(entries)
+        elif not points.isStreaming:
+            # Counted on the bare points; counting on the joined ones would repeat all earlier grids' joins.
+            hot = hot_keys(_with_cell(points, str(grid)).selectExpr(cell), ["_cell"])
+            probes, entries = (
+                side.withColumn("_cell", F.xxhash64("_cell", "_salt")).drop("_salt")
+                for side in salt(probes, entries, ["_cell"], hot)
             )
-            first = "_first"
-        return found.selectExpr(*points.columns, "_first.line_no", "_first.region_id")
-
-    def _first_box_by_position(self, points: DataFrame) -> DataFrame:
-        """For more boxes than may be broadcast: find each distinct position's lowest line, with hot cells salted."""
-        positions = points.select("lon", "lat").distinct()
-        first = self.holding_boxes(positions).groupBy("lon", "lat").agg(F.expr("min(line_no) AS line_no"))
-        first = join_lookup(first, self.boxes.select("line_no", "region_id"), ["line_no"])
-        return join_lookup(points, first, ["lon", "lat"]).selectExpr(*points.columns, "line_no", "region_id")
+        return probes, entries.withColumnRenamed("_cell", "cell")

@@ -5,7 +5,9 @@ and so on, and every run is summarised by its size and bounding box. Runs are eq
 swarm that holds a third of all sites is no hotter than open ocean.
 
 A search joins its queries to the summaries from the coarsest level down. At each level a query keeps only the runs
-that can still matter to it, so it meets a few hundred rows per level however many sites there are.
+that can still matter to it, so it meets a few hundred rows per level however many sites there are. Levels with
+few runs are broadcast. The others are plain shuffled joins of materialized tables, in which adaptive execution splits a
+run that very many queries want.
 """
 
 import math

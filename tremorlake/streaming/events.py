@@ -26,7 +26,7 @@ def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) ->
         concurrently(
             catalog.spark,
             lambda: quarantine.append_missing(feed.rejects(features).distinct()),
-            lambda: catalog.upsert(with_month(feed.earliest_sightings(features, catalog.read()))),
+            lambda: catalog.upsert(with_month(feed.earliest_sightings(features, catalog.read_versions()))),
         )
 
     stream_into(catalog, polls, apply_batch, interval)
