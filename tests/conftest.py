@@ -7,6 +7,9 @@ from tremorlake.operators import skew
 from tremorlake.session import build_session
 from tremorlake.store import Store
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler and the concurrent collector.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

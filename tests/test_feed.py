@@ -6,13 +6,14 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import day, document, feature, instant, polls_of, rows_of, table
+from tests.support import data_folder, day, document, feature, instant, polls_of, rows_of, table
 from tremorlake.jobs.catalog import fetch_events, import_events, ingest_files, merge_revisions
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import lookback
 from tremorlake.sources.endpoint import FeedRequestError, FeedSource
 from tremorlake.sources.geojson import parse_polls, read_features, read_poll_files, write_poll_files
-from tremorlake.sources.tables import EVENT_COLUMNS
+from tremorlake.sources.tables import EVENT_COLUMNS, read_table
+from tremorlake.store import Store
 
 
 def test_a_feature_is_flattened_with_its_defaults(spark):
@@ -101,6 +102,13 @@ def test_importing_twice_leaves_no_duplicates_and_lookback_reads_only_its_months
     assert "PartitionFilters: [isnotnull(event_month" in recent._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_imported_catalog_is_not_doubled_by_the_folder_it_came_from(spark, store):
+    data_dir = data_folder("sf0.001")
+    events = read_table(spark, data_dir, "earthquakes")
+    import_events(events, store)
+    assert Store.at(spark, store.folder, data_dir).catalog.read().count() == events.count()
+
+
 @pytest.fixture
 def endpoint(tmp_path) -> str:
     """Three days of a feed that, like real ones, reports an event at midnight on both days."""

@@ -28,7 +28,7 @@ def test_a_wide_file_has_ordered_columns_ordered_lines_and_empty_gaps(spark, tmp
     assert file.read_text() == "fecha,bbox2,bbox10,bbox5000\n2024-01-01,3.0,,0.0\n2024-01-02,,1.5,\n"
 
 
-def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spark, tmp_path):
+def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spark, store, tmp_path):
     random = np.random.default_rng(5)
     cells = [
         (metric, region_id, day(n), float(random.normal() * 10.0 ** random.integers(-9, 9)))
@@ -36,9 +36,10 @@ def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spar
         for region_id in range(0, 3000, 100)
         for n in range(7)
     ]
-    folder = write_wide_csv(small_table(spark, cells, PANEL), str(tmp_path), cells_per_file=100)
+    folder = write_wide_csv(small_table(spark, cells, PANEL), str(tmp_path / "export"), cells_per_file=100)
     assert len(list(Path(folder).rglob("*.csv"))) == 6
     assert rows_of(read_wide_csv(spark, folder)) == cells
+    assert rows_of(publish_files(folder, store), "metric", "region_id", "fecha", "val") == cells
 
 
 def test_only_dated_lines_and_region_columns_are_read(spark):

@@ -111,8 +111,12 @@ class StoredTable:
         self._write(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"), APPEND)
 
     def load_missing(self, rows: DataFrame) -> None:
-        """Like ``append_missing``, for rows that may be as many as the table's own."""
-        self._write(rows.join(self.read_versions().select(*self.key), list(self.key), "left_anti"), BULK)
+        """Like ``append_missing``, for rows that may be as many as the table's own.
+
+        The first load of a table without a seed is the whole table, so it also stands for a seed that is given later.
+        """
+        kind = FULL if self.seed is None and not self.exists() else BULK
+        self._write(rows.join(self.read_versions().select(*self.key), list(self.key), "left_anti"), kind)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, each in place of the stored row with its key."""

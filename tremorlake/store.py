@@ -1,5 +1,6 @@
 """The tables that the jobs maintain, laid out under one folder. Batch and streaming jobs share them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.operators.catalog import with_month
 from tremorlake.operators.published import dated
 from tremorlake.sources.stored import StoredTable
-from tremorlake.sources.tables import SCHEMAS, SERIES, empty_table, read_table
+from tremorlake.sources.tables import SCHEMAS, SERIES, read_table
 from tremorlake.spatial.neighbours import QUERY
 from tremorlake.workspace import scratch_path
 
@@ -36,7 +37,7 @@ class Store:
     def catalog(self) -> StoredTable:
         """The events, split by month. One that came from the feed records the poll and feature it was taken from."""
         schema = f"{SCHEMAS['earthquakes']}, poll_id bigint, fetched_at timestamp, feature_no int, event_month string"
-        seed = with_month(self._seed("earthquakes"))
+        seed = self._seed("earthquakes", with_month)
         return StoredTable(self.spark, self.path("catalog"), schema, ["event_id"], seed, partition_by=["event_month"])
 
     @property
@@ -64,7 +65,7 @@ class Store:
             "metric string, region_id bigint, fecha date, val double, "
             "file_id bigint, kind string, fold int, step int, actual double"
         )
-        seed = dated(self._seed("published_forecasts"))
+        seed = self._seed("published_forecasts", dated)
         return StoredTable(self.spark, self.path("published"), schema, [*SERIES, "fecha"], seed)
 
     @property
@@ -104,5 +105,5 @@ class Store:
         )
         return StoredTable(self.spark, self.path(name), schema, ["region_id", "fecha", "polled"])
 
-    def _seed(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name) if self.data_dir else empty_table(self.spark, SCHEMAS[name])
+    def _seed(self, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
+        return prepare(read_table(self.spark, self.data_dir, name)) if self.data_dir else None

@@ -12,8 +12,9 @@ def stream_into(
 ) -> None:
     """Resume ``stream`` and pass on the new or changed rows of each batch. A batch may come again after a stop.
 
-    Progress is saved inside the folder of the table that the stream maintains, so the two are kept and moved together.
-    Without an ``interval``, such as ``"1 minute"``, the stream stops once it has caught up with its source.
+    Progress is saved inside the folder of the table that the stream maintains, so the two are kept and moved together,
+    and a table takes only one stream. Without an ``interval``, such as ``"1 minute"``, the stream stops once it has
+    caught up with its source.
     """
 
     def apply_and_tidy(batch: DataFrame, _number: int) -> None:
