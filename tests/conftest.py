@@ -23,7 +23,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

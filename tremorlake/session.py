@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A stream that runs for months would otherwise fill the checkpoint folder with its batches' intermediate results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs add no jars to their session, and a class loader per session slows down all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A key repeated inside one feed feature keeps its last value instead of spoiling the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
