@@ -31,6 +31,10 @@ CASES = {
     "the month in UTC": (dates.utc_month("TIMESTAMP '2024-01-31 23:00:00Z'"), "2024-01"),
     "ISO text is cut": (dates.iso_time("TIMESTAMP '2024-01-01 00:00:00.123999Z'"), "2024-01-01T00:00:00.123Z"),
     "epoch milliseconds": (dates.iso_time(dates.from_epoch_ms("1704067200000")), "2024-01-01T00:00:00.000Z"),
+    "a time that the session's zone skips": (
+        dates.iso_time(dates.from_utc_clock("TIMESTAMP_NTZ '2024-09-29 02:30:00.5'")),
+        "2024-09-29T02:30:00.500Z",
+    ),
     "a time beyond the calendar": (dates.from_epoch_ms("9000000000000000000"), None),
     "a leap day": (dates.strict_date("'2024-02-29'"), date(2024, 2, 29)),
     "an impossible date": (dates.strict_date("'2025-02-30'"), None),

@@ -21,8 +21,12 @@ def utc_month(timestamp: str) -> str:
 
 def iso_time(timestamp: str) -> str:
     """An instant as ``2025-01-01T00:00:00.123Z``, cut to milliseconds."""
-    wall_clock = f"timestampadd(MILLISECOND, unix_millis({timestamp}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return rf"date_format({wall_clock}, 'yyyy-MM-dd\'T\'HH:mm:ss.SSS\'Z\'')"
+    # Spark's date_format goes through the session's zone, which skips an hour when summer time starts.
+    hour, minute, second, millisecond = (
+        f"lpad(pmod(unix_millis({timestamp}), {unit * count}) DIV {unit}, {digits}, '0')"
+        for unit, count, digits in ((3_600_000, 24, 2), (60_000, 60, 2), (1000, 60, 2), (1, 1000, 3))
+    )
+    return f"concat({utc_date(timestamp)}, 'T', {hour}, ':', {minute}, ':', {second}, '.', {millisecond}, 'Z')"
 
 
 def from_epoch_ms(milliseconds: str) -> str:
@@ -31,6 +35,11 @@ def from_epoch_ms(milliseconds: str) -> str:
     return f"if({in_calendar}, timestamp_millis({milliseconds}), NULL)"
 
 
+def from_utc_clock(zoneless: str) -> str:
+    """The instant at which a UTC clock shows a zoneless timestamp, even one that the session's zone skips."""
+    return f"timestamp(concat(string({zoneless}), 'Z'))"
+
+
 def strict_date(text: str) -> str:
     """The date that ``text`` spells exactly as a real ``YYYY-MM-DD``, else null."""
     return rf"if({text} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z', try_cast({text} AS date), NULL)"
