@@ -36,11 +36,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.array([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, roots = np.unique(np.hstack(ends), return_inverse=True)
+def local_components(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a ``2 x n`` array of links, and for each the least node of its component."""
+    nodes, roots = np.unique(links, return_inverse=True)
     parent = np.arange(len(nodes))
     while roots.size:
         np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
@@ -48,4 +46,10 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent = grandparent
         roots = parent[roots]
         roots = roots[:, roots[0] != roots[1]]
-    yield pa.record_batch([nodes, nodes[parent]], names=["node", "component"])
+    return nodes, nodes[parent]
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.array([batch["a"], batch["b"]]) for batch in batches]
+    if ends:
+        yield pa.record_batch(list(local_components(np.hstack(ends))), names=["node", "component"])

@@ -46,13 +46,21 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", growth: int = 1
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    growth: int = 1,
+    n_lookup_rows: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key, null included, may hold a large share of ``facts``.
 
     Hot keys are salted unless the lookup is small enough for Spark to broadcast, or all facts together would fit
-    one task. ``growth`` is how many times larger the join makes a fact.
+    one task. ``growth`` is how many times larger the join makes a fact. A lookup of narrow rows that was counted as
+    ``n_lookup_rows`` is broadcast if they are few enough.
     """
+    if n_lookup_rows is not None and few_enough(n_lookup_rows):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     broadcast_limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(facts) * growth <= ONE_TASK_BYTES or estimated_bytes(lookup) <= broadcast_limit:
         return facts.join(lookup, list(keys), how)
