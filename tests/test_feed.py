@@ -54,11 +54,21 @@ def test_only_a_complete_document_with_a_features_array_is_readable(spark):
     whole = document(feature("a", 0))
     bad = [None, "", "<html>", '{"features":{}}', "{'features':[]}"]
     bad += [whole[:-1], whole + " x", whole + whole, f"[{whole}]"]
+    bad += [whole + ',"x":1', f"{whole},{whole}", whole + ',{"seal":1}]', whole + "]", '{"features":[{"a":1,"a":2}']
     parsed = parse_polls(polls_of(spark, *bad, document()))
     assert rows_of(feed.rejects(parsed)) == [(number, -1, None, "bad_document") for number in range(len(bad))]
     assert parsed.count() == len(bad)
 
 
+def test_a_repeated_key_costs_no_feature_on_a_plain_session(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    others = [feature("a", 0), None, 5, {"id": "d", "properties": "x"}, feature("e", 0, mag="4", title="t")]
+    body = document(feature("b", 1, url=1, twin=2, mag=1.5, again=2.5), *others)
+    plain = rows_of(parse_polls(polls_of(spark, body.replace('"mag": 1.5', '"mag": 2.5'))))
+    repeated = parse_polls(polls_of(spark, body.replace("twin", "url").replace("again", "mag")))
+    assert len(plain) == 6 and rows_of(repeated) == plain
+
+
 def test_polls_survive_being_kept_as_files(spark, tmp_path):
     polls = polls_of(spark, json.dumps({"features": [feature("a", 0, title="島")]}, indent=2, ensure_ascii=False), None)
     write_poll_files(polls.union(polls), str(tmp_path))

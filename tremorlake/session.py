@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A key repeated inside one feed feature keeps its last value instead of spoiling the whole document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -3,7 +3,7 @@
 A *poll* is one response: ``(poll_id, fetched_at, body)``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.dates import from_epoch_ms
@@ -19,7 +19,6 @@ FEATURE_SCHEMA = """struct<
         title: variant, time: variant, mag: variant, magType: variant, alerta: variant, alert: variant,
         tsunami: variant, dmin: variant, gap: variant, sig: variant, net: variant>,
     geometry: struct<coordinates: array<variant>>>"""
-DOCUMENT_SCHEMA = "struct<features: array<variant>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TYPED_VALUES = {
@@ -63,17 +62,17 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     """One row per feature: ``poll_id``, ``fetched_at``, ``feature_no`` from 0, the event columns and ``reason``.
 
     ``reason`` says why the feature cannot be stored and is null if it can. A body that is not complete JSON with a
-    features array gives a single row with ``feature_no`` -1.
+    features array gives a single row with ``feature_no`` -1. Of a key that is repeated, the last value counts.
     """
-    # Spark stops reading after the first JSON value; the marker behind the body is reached only if nothing follows.
-    wrapped = F.expr("""concat('{"document":', body, ',"complete":true}')""")
-    parsed = F.from_json(wrapped, f"document {DOCUMENT_SCHEMA}, complete boolean", STRICT_JSON)
+    # A variant refuses an object that repeats a key. Such a document is read again, feature by feature, as structs.
+    one_by_one = F.transform(
+        _features_as("string"), lambda text: F.to_variant_object(F.from_json(text, FEATURE_SCHEMA, STRICT_JSON))
+    )
     poll = ["poll_id", "fetched_at"]
     typed = f"struct({', '.join(f'{value} AS {name}' for name, value in _TYPED_VALUES.items())})"
     # Each conversion is a one-row generator, so that later filters test its result instead of repeating it.
     return (
-        polls.select(*poll, F.inline(F.array(parsed)))
-        .selectExpr(*poll, "if(complete, document.features, NULL) AS features")
+        polls.select(*poll, F.explode_outer(F.array(F.coalesce(_features_as("variant"), one_by_one))).alias("features"))
         .selectExpr(*poll, "features IS NULL AS unreadable", "posexplode_outer(features) AS (position, element)")
         .where("unreadable OR position IS NOT NULL")
         .selectExpr(*poll, "position", f"inline(array(try_cast(element AS {FEATURE_SCHEMA})))")
@@ -83,6 +82,21 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def _features_as(element_type: str) -> Column:
+    """The features array of a ``body`` that is exactly one JSON value, else null.
+
+    Spark stops reading after the first value. So the body is put in an array with a seal behind it, which is the second
+    element only if nothing else follows. The seal is the body's hash, so the body cannot hold it too.
+    """
+    sealed = F.expr("""concat('[', body, ',{"seal":', xxhash64(body), '}]')""")
+    parsed = F.from_json(sealed, f"array<struct<features: array<{element_type}>, seal: bigint>>", STRICT_JSON)
+
+    def if_sealed(values: Column) -> Column:
+        return F.when(F.get(values, 1)["seal"] == F.xxhash64("body"), F.get(values, 0)["features"])
+
+    return F.transform(F.array(parsed), if_sealed)[0]
+
+
 def write_poll_files(polls: DataFrame, folder: str) -> None:
     """Keep each poll as a GeoJSON file whose name records its id and time."""
     write_documents(
