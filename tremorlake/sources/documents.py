@@ -1,6 +1,5 @@
 """Text documents that are kept one to a file."""
 
-import os
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -10,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.skew import ONE_TASK_BYTES, estimated_bytes, parallelism
+from tremorlake.workspace import hadoop_path
 
 BYTES_PER_TASK = 16 * 2**20
 
@@ -38,7 +38,7 @@ def write_documents(pieces: DataFrame, folder: str) -> None:
 
     A document is streamed to a hidden file and then renamed, so readers and retried tasks never see half of one.
     """
-    store, root = fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    store, root = fs.FileSystem.from_uri(hadoop_path(pieces.sparkSession, folder)[1].toUri().toASCIIString())
     store.create_dir(root)
     pieces = pieces.select("name", "position", "text")
     n_tasks = [parallelism(pieces)] if estimated_bytes(pieces) <= ONE_TASK_BYTES else []

@@ -33,6 +33,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system on which Spark would look for ``path``, and the path in full."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = named.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(named)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
