@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.workspace import materialize_counted
+from tremorlake.workspace import materialize
 
 # Rows of a few numbers each: at most some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_HASHES = 4_000_000
+FILTER_WORDS = 2_000_000
 ONE_TASK_BYTES = 64 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
@@ -106,13 +106,14 @@ def salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFram
 def probe(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join of a batch, which is usually small, to a table that may be vast.
 
-    Spark would shuffle the whole table, since it cannot broadcast the side whose rows are kept. If the batch's counted
-    size allows, hashes of its keys are broadcast instead and filter the table where it lies.
+    Spark would shuffle the whole table, since it cannot broadcast the side whose rows are kept. Instead a Bloom filter
+    of the batch's keys is broadcast and thins the table out where it lies. It has at most ``FILTER_WORDS`` rows, and
+    lets about one wrong key in a hundred through when it holds ten million different ones.
     """
     if estimated_bytes(table) > ONE_TASK_BYTES:
-        batch, n_rows = materialize_counted(batch)
-        if n_rows <= MAX_BROADCAST_HASHES:
-            key_hash = f"xxhash64({', '.join(keys)})"
-            wanted = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted").distinct())
-            table = table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+        batch, key_hash = materialize(batch), f"xxhash64({', '.join(keys)})"
+        word = f"pmod({key_hash}, {FILTER_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in (40, 46, 52, 58))
+        wanted = F.broadcast(batch.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+        table = table.join(wanted, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
     return batch.join(table, list(keys), how)
