@@ -96,6 +96,15 @@ def test_closest_site_equals_brute_force(spark, epicentres, geometry, max_broadc
     assert rows_of(found, "point", "n") == list(enumerate(distances.argmin(axis=1).tolist()))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_symmetric_sites_tie_to_the_lower_id_on_either_path(spark, max_broadcast_rows):
+    points = np.array([(lon, lat) for lon in range(-170, 170, 17) for lat in range(-50, 50, 10)], float)
+    sites = np.vstack([points + [0.5, 0], points - [0.5, 0]])
+    rows = numbered(spark, points).withColumnRenamed("n", "point")
+    found = closest_site(rows, numbered(spark, sites), "n", SPHERE, max_broadcast_rows)
+    assert rows_of(found, "point", "n") == [(n, n) for n in range(len(points))]
+
+
 def test_closest_site_without_sites_is_null(spark, homes):
     found = closest_site(numbered(spark, homes[:1]).drop("n"), numbered(spark, homes[:0]), "n")
     assert rows_of(found, "n") == [(None,)]

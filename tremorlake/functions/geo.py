@@ -3,8 +3,8 @@
 import math
 
 EARTH_RADIUS_KM = 6371.0
-# The mean radius of the WGS 84 ellipsoid, which spatial databases use for distances on a sphere.
-MEAN_RADIUS_M = 6_371_008.7714
+# The mean radius of the WGS 84 ellipsoid to the metre, which spatial databases use for distances on a sphere.
+MEAN_RADIUS_M = 6_371_009.0
 
 # Every byte with a zero bit put between its bits, which is its binary digits read in base 4.
 _SPREAD_BYTE = f"CAST(split('{','.join(str(int(f'{byte:b}', 4)) for byte in range(256))}', ',') AS array<bigint>)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import z_order
 from tremorlake.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from tremorlake.spatial.extents import AXES
-from tremorlake.spatial.neighbours import SLACK, SPHERE, Geometry, nearest_sites
+from tremorlake.spatial.neighbours import PER_SEARCH, SEARCH, SLACK, SPHERE, Geometry, candidate_sites
 
 # A block of this many point-site distances stays in the processor's cache.
 DISTANCES_PER_BLOCK = 16_384
@@ -28,8 +28,9 @@ def closest_site(
 ) -> DataFrame:
     """Add to ``points(lon, lat, ...)`` the numeric ``site_id`` of the closest site, ties to the lowest id.
 
-    The id is null only if there are no sites. A bounded number of sites is broadcast, and the points stay where
-    they are; more sites are searched by the shuffled nearest-neighbour join.
+    Sites tie if their distances differ by no more than the geometry's rounding, and the id is null only if there are
+    none. A bounded number of sites is broadcast, and the points stay where they are; more sites are searched by the
+    shuffled nearest-neighbour join, with the same result.
     """
     sites = sites.select(site_id, "lon", "lat")
     few = sites.selectExpr(site_id, *geometry.coordinates()).limit(max_broadcast_rows + 1).toArrow().sort_by(site_id)
@@ -37,8 +38,13 @@ def closest_site(
         return points.selectExpr("*", f"CAST(NULL AS bigint) AS {site_id}")
     if few.num_rows > max_broadcast_rows:
         positions = points.selectExpr("lon AS query_lon", "lat AS query_lat").distinct()
-        found = nearest_sites(positions, sites, site_id, 1, geometry)
-        found = found.selectExpr("query_lon AS lon", "query_lat AS lat", site_id)
+        found = (
+            candidate_sites(positions, sites, site_id, 1, geometry)
+            .selectExpr("*", f"min(straight) OVER ({PER_SEARCH}) AS least")
+            .groupBy(*SEARCH)
+            .agg(F.expr(f"min({site_id}) FILTER (WHERE straight <= least + {geometry.rounding}D) AS {site_id}"))
+            .selectExpr("query_lon AS lon", "query_lat AS lat", site_id)
+        )
         return join_lookup(points, found, ["lon", "lat"]).selectExpr(*points.columns, site_id)
 
     shared = points.sparkSession.sparkContext.broadcast(

@@ -134,13 +134,13 @@ def _dense_links(points: DataFrame, dense: DataFrame, radius: float, side: float
         .drop("block")
     )
     links = parts.where(witnessed).select(*both)
-    for depth in range(MAX_SPLITS):
+    for depth in range(MAX_SPLITS + 1):
         doubtful, n_doubtful = materialize_counted(parts.join(parts.where(witnessed).select(*both), both, "left_anti"))
         if not n_doubtful:
-            break
+            return links.selectExpr("a_cube AS a", "b_cube AS b")
         parts = materialize(_split(points, doubtful, side, depth).where(possible))
         links = links.unionByName(parts.where(witnessed).select(*both))
-    return links.selectExpr("a_cube AS a", "b_cube AS b")
+    raise RuntimeError(f"{n_doubtful} pairs of dense cubes are still undecided after {MAX_SPLITS} splits")
 
 
 def _split(points: DataFrame, pairs: DataFrame, side: float, depth: int) -> DataFrame:

@@ -17,7 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import EARTH_RADIUS_KM, chord_length, haversine_km, unit_vector, z_order
+from tremorlake.functions.geo import (
+    EARTH_RADIUS_KM,
+    chord_length,
+    haversine_km,
+    sphere_distance_m,
+    unit_vector,
+    z_order,
+)
 from tremorlake.operators.skew import broadcast_if_few, n_tasks
 from tremorlake.spatial.extents import (
     AXES,
@@ -59,6 +66,7 @@ class Geometry:
 
 
 SPHERE = Geometry(haversine_km, unit_vector, rounding=1e-15)
+SPHERE_IN_METRES = Geometry(sphere_distance_m, unit_vector, SPHERE.rounding)
 PLANE = Geometry(
     lambda lon1, lat1, lon2, lat2: f"sqrt(pow({lon2} - {lon1}, 2) + pow({lat2} - {lat1}, 2))",
     lambda lon, lat: (lon, lat, "0D"),
@@ -143,6 +151,24 @@ def nearest_sites(
 
     On the sphere, work can be saved by allowing each distance to be ``stretch`` times the exact one plus ``leeway_km``.
     """
+    return (
+        candidate_sites(queries, sites, site_id, k, geometry, stretch, leeway_km)
+        .selectExpr(*SEARCH, *sites.columns, f"{geometry.distance(*QUERY, 'lon', 'lat')} AS distance")
+        .selectExpr("*", f"row_number() OVER ({PER_SEARCH} ORDER BY distance, {site_id}) AS nearness_rank")
+        .where(f"nearness_rank <= {k}")
+    )
+
+
+def candidate_sites(
+    queries: DataFrame,
+    sites: DataFrame,
+    site_id: str,
+    k: int,
+    geometry: Geometry,
+    stretch: float = 1.0,
+    leeway_km: float = 0.0,
+) -> DataFrame:
+    """The sites that ``nearest_sites`` chooses from, with their ``straight`` distance in the embedding."""
     runs = SiteRuns.build(sites, site_id, geometry, {}, k)
     allowed = "near"
     if stretch > 1 or leeway_km:
@@ -156,10 +182,8 @@ def nearest_sites(
     return (
         frontier.withColumnRenamed("parent", "run")
         .join(runs.sites, "run")
-        .where(f"{point_distance('query_', '')} <= reach")
-        .selectExpr(*SEARCH, *sites.columns, f"{geometry.distance(*QUERY, 'lon', 'lat')} AS distance")
-        .selectExpr("*", f"row_number() OVER ({PER_SEARCH} ORDER BY distance, {site_id}) AS nearness_rank")
-        .where(f"nearness_rank <= {k}")
+        .selectExpr(*SEARCH, *sites.columns, "reach", f"{point_distance('query_', '')} AS straight")
+        .where("straight <= reach")
     )
 
 
