@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of
+from tremorlake.operators import skew
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.kmeans import cluster_points, fill_empty_clusters
+from tremorlake.operators.kmeans_starts import tightest_centres
 from tremorlake.operators.ordering import Ranges
-from tremorlake.operators.skew import salted_join
+from tremorlake.operators.skew import probe, salted_join
 from tremorlake.sources.stored import StoredTable, read_report, write_report
 from tremorlake.sources.tables import small_table
 from tremorlake.workspace import scratch_path
@@ -29,6 +31,13 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
     assert np.bincount(tasks).max() < len(tasks) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_probing_equals_a_plain_join_even_with_an_overfull_filter(spark, as_if_vast, monkeypatch, how):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 4)
+    batch, table = spark.range(300).selectExpr("id", "nullif(id % 50 * 30, 0) AS k"), spark.range(1000).toDF("k")
+    assert rows_of(probe(batch, table, ["k"], how)) == rows_of(batch.join(table, "k", how))
+
+
 def test_running_total_equals_one_window_per_group(spark, many_partitions):
     rows = spark.range(500).selectExpr("id % 3 AS g", "id * 37 % 500 AS position", "id % 7 AS w")
     expected = rows.selectExpr("*", "sum(w) OVER (PARTITION BY g ORDER BY position) AS total")
@@ -47,10 +56,24 @@ def test_components_follow_long_chains_and_hubs(spark, links_per_task):
     assert all(component in nodes for component, nodes in groups.items())
 
 
-def test_kmeans_finds_separate_heaps_and_numbers_them_in_order(spark):
+@pytest.mark.parametrize("seeds", [[1], range(10)])
+def test_kmeans_finds_separate_heaps_and_numbers_them_in_order(spark, seeds):
     points = [([100.0 * heap + offset, 0.0], 1.0, heap) for heap in range(4) for offset in range(5)]
-    clustered = cluster_points(small_table(spark, points, "vector array<double>, weight double, heap int"), 20, 4, [1])
-    assert set(rows_of(clustered, "heap", "cluster_id")) == {(heap, heap) for heap in range(4)}
+    points = small_table(spark, points, "vector array<double>, weight double, heap int")
+    assert set(rows_of(cluster_points(points, 20, 4, seeds), "heap", "cluster_id")) == {(n, n) for n in range(4)}
+
+
+def test_shared_starts_end_at_the_best_single_starts_centres_however_the_points_lie(spark):
+    x, weights = np.random.default_rng(2).normal(size=(60, 2)), np.arange(1.0, 61)
+    points = small_table(spark, list(zip(x.tolist(), weights)), "vector array<double>, weight double")
+
+    def cost(centres):
+        return weights @ np.square(x[:, None] - centres).sum(axis=2).min(axis=1)
+
+    together = tightest_centres(points.repartition(3), 4, [1, 2])
+    assert together == pytest.approx(min((tightest_centres(points.coalesce(1), 4, [n]) for n in (1, 2)), key=cost))
+    nearest = np.square(x[:, None] - together).sum(axis=2).argmin(axis=1)
+    assert together == pytest.approx(np.array([np.average(x, 0, weights * (nearest == n)) for n in range(4)]))
 
 
 @pytest.mark.parametrize(("n_points", "k", "expected"), [(3, 5, [0, 1, 2]), (3, 1, [0, 0, 0]), (0, 5, [])])

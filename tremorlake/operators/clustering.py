@@ -7,37 +7,26 @@ from tremorlake.functions.rings import box_ring
 from tremorlake.operators.catalog import located
 from tremorlake.operators.kmeans import cluster_points
 from tremorlake.operators.regions import EXTREMES, usable_lines
-from tremorlake.operators.skew import MAX_BROADCAST_ROWS, join_lookup, spread
+from tremorlake.operators.skew import join_lookup, spread
 from tremorlake.spatial.closest import closest_site, in_curve_order
 from tremorlake.spatial.neighbours import PLANE
 from tremorlake.workspace import materialize, materialize_counted
 
 N_REGIONS = 195
-# Epicentres are pooled on the first of these grids (degrees; None is no pooling) that leaves enough cells.
-POOLING_GRIDS = (0.5, 0.005, 0.00005, None)
-CELLS_PER_REGION = 5
 
 
 def cluster_epicentres(events: DataFrame, k: int = N_REGIONS, seed: int = 1) -> DataFrame:
     """The located events with a ``region_id`` from 0 to k - 1, or one per position if there are fewer.
 
-    K-means runs on the weighted centres of the occupied grid cells, whose number the size of the globe bounds,
-    so the catalog is read twice however many iterations the fit takes.
+    K-means runs on the distinct positions, each weighted by its events.
     """
-    for size in POOLING_GRIDS:
-        cell = "array(lon, lat)" if size is None else f"array(floor(lon / {size}D), floor(lat / {size}D))"
-        in_cells = located(events).selectExpr("*", f"{cell} AS _cell")
-        # Rounding must not carry a centre out of its cell, where it could equal another.
-        centre = ", ".join(f"least(greatest(avg({axis}), min({axis})), max({axis}))" for axis in ("lon", "lat"))
-        cells, n_cells = materialize_counted(
-            in_cells.groupBy("_cell").agg(F.expr(f"array({centre}) AS vector"), F.expr("double(count(*)) AS weight"))
-        )
-        if n_cells >= CELLS_PER_REGION * k:
-            break
-    regions = cluster_points(cells, n_cells, k, [seed]).selectExpr("_cell", "bigint(cluster_id) AS region_id")
-    if n_cells <= MAX_BROADCAST_ROWS:
-        return in_cells.join(F.broadcast(regions), "_cell").drop("_cell")
-    return join_lookup(in_cells, regions, ["_cell"]).drop("_cell")
+    positions = located(events).groupBy("lon", "lat").agg(F.expr("double(count(*)) AS weight"))
+    positions, n_positions = materialize_counted(positions.selectExpr("array(lon, lat) AS vector", "weight"))
+    regions = cluster_points(positions, n_positions, k, [seed]).selectExpr(
+        "vector[0] AS lon", "vector[1] AS lat", "bigint(cluster_id) AS region_id"
+    )
+    placed = join_lookup(located(events), regions, ["lon", "lat"], n_lookup_rows=n_positions)
+    return placed.select(*events.columns, "region_id")
 
 
 def cluster_boxes(clustered: DataFrame) -> DataFrame:
