@@ -6,12 +6,12 @@ from pathlib import Path
 import numpy as np
 
 from tests.support import assert_rows, box_lines, day, rows_of, table
-from tremorlake.jobs.publishing import export_map_layers, publish_files
+from tremorlake.jobs.publishing import export_map_layers, publish, publish_files
 from tremorlake.operators import layers, published
 from tremorlake.sources.ordered_csv import read_plate_file
-from tremorlake.sources.stored import latest_folder
+from tremorlake.sources.stored import read_report
 from tremorlake.sources.tables import SCHEMAS, small_table
-from tremorlake.sources.wide_csv import read_wide_csv, wide_cells, write_wide_csv
+from tremorlake.sources.wide_csv import read_wide_csv, read_wide_files, wide_cells, write_wide_csv
 
 PANEL = "metric string, region_id bigint, fecha date, val double"
 
@@ -28,7 +28,7 @@ def test_a_wide_file_has_ordered_columns_ordered_lines_and_empty_gaps(spark, tmp
     assert file.read_text() == "fecha,bbox2,bbox10,bbox5000\n2024-01-01,3.0,,0.0\n2024-01-02,,1.5,\n"
 
 
-def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spark, store, tmp_path):
+def test_a_panel_read_in_many_blocks_comes_back_exactly(spark, store, tmp_path):
     random = np.random.default_rng(5)
     cells = [
         (metric, region_id, day(n), float(random.normal() * 10.0 ** random.integers(-9, 9)))
@@ -36,18 +36,39 @@ def test_a_large_panel_is_continued_in_further_files_and_reads_back_exactly(spar
         for region_id in range(0, 3000, 100)
         for n in range(7)
     ]
-    folder = write_wide_csv(small_table(spark, cells, PANEL), str(tmp_path / "export"), cells_per_file=100)
-    assert len(list(Path(folder).rglob("*.csv"))) == 6
-    assert rows_of(read_wide_csv(spark, folder)) == cells
+    folder = write_wide_csv(small_table(spark, cells, PANEL), str(tmp_path / "export"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        assert rows_of(read_wide_csv(spark, folder)) == cells
+        assert set(rows_of(read_wide_files(spark, folder), "row_no", "fecha")) == {(n + 1, day(n)) for n in range(7)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(publish_files(folder, store), "metric", "region_id", "fecha", "val") == cells
 
 
-def test_only_dated_lines_and_region_columns_are_read(spark):
+def test_millions_of_cells_are_still_one_file(spark, tmp_path):
+    cell = ["'count' metric", "id % 30000 region_id", "DATE '2024-01-01' + int(id DIV 30000) fecha", "double(id) val"]
+    folder = write_wide_csv(spark.range(2_100_000).selectExpr(*cell), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
+    in_place = "val = region_id + 30000 * datediff(fecha, '2024-01-01')"
+    assert read_wide_csv(spark, folder).where(in_place).count() == 2_100_000
+
+
+def test_a_rerun_replaces_the_export_and_touches_nothing_else(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("kept")
+    write_wide_csv(small_table(spark, [("count", 1, day(0), 1.0), ("gone", 1, day(0), 1.0)], PANEL), str(tmp_path))
+    write_wide_csv(small_table(spark, [("count", 2, day(1), 2.0)], PANEL), str(tmp_path))
+    assert rows_of(read_wide_csv(spark, str(tmp_path))) == [("count", 2, day(1), 2.0)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_notes.txt", "metric=count", "metric=gone"]
+
+
+def test_only_dated_lines_and_region_columns_are_read(spark, tmp_path):
     # A deliberately untidy file, made up for the test.
     header = "\r\nfecha,id,bbox2,BBOX3,bbox02,bbox_total,bbox1\r\n"
     body = header + "2024-01-01,9,1e1,9,9,9,NaN\n\nNaT,9,9\n2024-01-01,9, 4\r\n"
-    files = small_table(spark, [(1, body), (2, None), (3, ""), (4, "fecha,bbox1")], "file_id int, body string")
-    cells = rows_of(wide_cells(files), "file_id", "row_no", "region_id", "val")
+    for file_id, text in [(1, body), (3, ""), (4, "fecha,bbox1")]:
+        (tmp_path / f"file-{file_id}-at-0.csv").write_text(text, newline="")
+    cells = rows_of(wide_cells(read_wide_files(spark, str(tmp_path))), "file_id", "row_no", "region_id", "val")
     assert cells == [(1, 1, 1, None), (1, 1, 2, 10.0), (1, 3, 1, None), (1, 3, 2, None)]
 
 
@@ -62,10 +83,22 @@ def test_publishing_replaces_whole_series_from_their_newest_file(spark, store, t
     expected = [("count", 1, day(2), 3.0), ("count", 2, day(1), 2.0), *before[1:]]
     for _ in range(2):
         assert rows_of(publish_files(str(folder.parent), store), "metric", "region_id", "fecha", "val") == expected
-        exported = read_wide_csv(spark, latest_folder(spark, store.path("published_csv")))
+        exported = read_wide_csv(spark, store.path("published_csv"))
         assert rows_of(exported.dropna()) == expected
 
 
+def test_publishing_writes_only_the_series_that_change(spark, store):
+    def published(*cells):
+        table = publish(small_table(spark, cells, PANEL), ["metric"], store)
+        written = read_report(spark, store.published.location)
+        return rows_of(table, "metric", "region_id", "fecha", "val"), rows_of(written, "region_id", "fecha")
+
+    same, other, changed = ("count", 1, day(0), None), ("magnitude", 3, day(0), 1.0), ("count", 2, day(5), 2.0)
+    published(same, ("count", 2, day(0), 1.0), ("count", 2, day(1), 1.0), ("count", 3, day(0), 1.0), other)
+    assert published(same, changed) == ([same, changed, other], [(2, day(5)), (3, None)])
+    assert published(same, changed) == ([same, changed, other], [])
+
+
 def test_a_metric_is_served_from_today_or_else_from_its_latest_date(spark):
     cells = [("magnitude", 1, day(n), float(n)) for n in (1, 2, 9)]
     forecasts = forecasts_of(spark, *cells, ("magnitude", 2, day(1), 5.0), ("count", 1, "", 1.0))

@@ -1,12 +1,22 @@
-"""The job that builds and delivers every user's alert."""
+"""The jobs that build and deliver alerts: to every user, or to those who asked."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tremorlake.operators.alerts import attach_listings, event_listings, forecasts_for_homes, user_homes
-from tremorlake.operators.nearby import as_queries, distinct_positions
+from tremorlake.operators.alerts import (
+    answer_requests,
+    attach_events,
+    attach_listings,
+    event_listings,
+    forecasts_for_homes,
+    shown_events,
+    user_homes,
+)
+from tremorlake.operators.nearby import as_queries, distinct_positions, nearest_events_in_metres
+from tremorlake.operators.published import ServedForecasts
 from tremorlake.operators.regions import region_grid
+from tremorlake.operators.skew import probe
 from tremorlake.operators.users import inhabited_places
 from tremorlake.sources.stored import commit
 from tremorlake.store import Store
@@ -23,12 +33,34 @@ def deliver_alerts(
     store: Store,
 ) -> DataFrame:
     """Write one JSON line per user to ``alerts`` and return the alerts as a table."""
-    spark = users.sparkSession
+    spark, positions = users.sparkSession, distinct_positions(as_queries(inhabited_places(users, hits)))
     verdicts, listings = concurrently(
         spark,
         lambda: materialize(forecasts_for_homes(user_homes(users, hits, region_grid(lines)), forecasts, today)),
-        lambda: materialize(event_listings(distinct_positions(as_queries(inhabited_places(users, hits))), events)),
+        lambda: materialize(event_listings(shown_events(positions, events))),
     )
     alerts = attach_listings(verdicts, listings)
     commit(spark, alerts.select("json").write.format("text"), store.path("alerts"))
     return alerts.drop("json")
+
+
+def deliver_answers(
+    requests: DataFrame,
+    users: DataFrame,
+    hits: DataFrame,
+    events: DataFrame,
+    lines: DataFrame,
+    forecasts: DataFrame,
+    store: Store,
+) -> DataFrame:
+    """Write one JSON line per alert request to ``full_answers`` and return a row per request and event.
+
+    Only the users who asked are located, and each of their positions is searched once however often they asked.
+    """
+    askers = probe(requests.where("route = 'alert'").select("user_id").distinct(), users, ["user_id"], "inner")
+    homes = user_homes(askers, hits, region_grid(lines))
+    answers = materialize(answer_requests(requests, homes, ServedForecasts.of(forecasts)))
+    shown = materialize(shown_events(distinct_positions(as_queries(answers)), events, nearest_events_in_metres))
+    delivered = attach_listings(answers, event_listings(shown)).select("json")
+    commit(store.spark, delivered.write.format("text"), store.path("full_answers"))
+    return attach_events(answers, shown)

@@ -1,12 +1,17 @@
 """Jobs that export and maintain the daily panels."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.operators.panels import MEAN_MAGNITUDE, REGION_DAY, add_totals, daily_totals, dense_panel
 from tremorlake.operators.regions import region_grid
+from tremorlake.operators.skew import probe
 from tremorlake.sources.stored import StoredTable
 from tremorlake.sources.wide_csv import read_wide_csv, write_wide_csv
 from tremorlake.store import Store
+from tremorlake.workspace import materialize
+
+_POLLED = "poll_id IS NOT NULL AS polled"
 
 
 def export_panels(events: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
@@ -15,21 +20,35 @@ def export_panels(events: DataFrame, lines: DataFrame, store: Store) -> DataFram
 
 
 def fold_in_polled_events(lines: DataFrame, store: Store, rebuild: bool = False) -> None:
-    """Bring the stored panel level with a catalog that has grown by polled events.
+    """Bring the stored panel level with the catalog.
 
-    Imported events are totalled once, when the panel is first written. After that only polled events are read, and
-    only the days on which their number has changed are written, so a second run changes nothing. Ask for a ``rebuild``
-    after importing events, merging revisions or changing the regions.
+    The catalog is totalled once, when the panel is first written. After that only its new commits are read, and only
+    the days that they touch are written, so a second run changes nothing. Ask for a ``rebuild`` after changing the
+    regions.
     """
-    grid, panel = region_grid(lines), store.panel
-    events = store.catalog.read().selectExpr("*", "poll_id IS NOT NULL AS polled")
-    if rebuild or not panel.exists():
-        panel.replace(daily_totals(events.where("NOT polled"), grid, ["polled"]))
-    polled = daily_totals(events.where("polled"), grid, ["polled"])
-    panel.upsert(polled.join(panel.read().where("polled"), [*REGION_DAY, "n_events"], "left_anti"))
+    catalog, panel = store.catalog, store.panel
+    version, folded_in = catalog.version(), added_through(panel)
+    if rebuild or folded_in is None:
+        totals = daily_totals(catalog.read(version).selectExpr("*", _POLLED), region_grid(lines), ["polled"])
+        panel.replace(totals.withColumn("through", F.lit(version).cast("bigint")))
+    elif version > folded_in:
+        changes = catalog.read_changes(folded_in, version).selectExpr("*", _POLLED)
+        add_to_panel(panel, daily_totals(changes, region_grid(lines), ["polled"], "change"), version)
+
+
+def added_through(panel: StoredTable) -> int | None:
+    """The last commit or batch whose totals a panel holds. It is stored with them, so neither gets ahead."""
+    return panel.read_versions().agg(F.max("through")).first()[0]
+
+
+def add_to_panel(panel: StoredTable, totals: DataFrame, through: int) -> None:
+    """Add ``totals`` to the stored ones of the same region and day."""
+    totals = materialize(totals)
+    stored = probe(totals.select(*panel.key), panel.read().drop("through"), panel.key, "inner")
+    panel.upsert(add_totals(totals.unionByName(stored), panel.key, f"{through}L AS through"))
 
 
 def read_activity(panel: StoredTable) -> DataFrame:
     """A stored panel as one row per region and day: its events, how many were polled, and their mean magnitude."""
-    totals = add_totals(panel.read(), REGION_DAY, "sum(if(polled, n_events, 0)) AS n_added")
+    totals = add_totals(panel.read(), REGION_DAY, "sum(if(polled, n_events, 0)) AS n_added").where("n_events > 0")
     return totals.selectExpr(*REGION_DAY, "n_events", "n_added", f"{MEAN_MAGNITUDE} AS mean_magnitude")

@@ -1,14 +1,16 @@
 """Alerts: the forecast for a user's region and the earthquakes nearest to their home."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.dates import iso_time, utc_date
+from tremorlake.functions.geo import haversine_km
 from tremorlake.functions.values import fixed, whole_count
 from tremorlake.operators.nearby import N_NEAREST, as_queries, nearest_events
-from tremorlake.operators.published import attach_forecasts, current_forecast
+from tremorlake.operators.published import ServedForecasts, current_forecast
 from tremorlake.operators.regions import events_in_regions, region_grid, region_ids
 from tremorlake.operators.skew import join_lookup, probe
 from tremorlake.operators.users import geocode
@@ -49,26 +51,31 @@ def forecasts_for_homes(homes: DataFrame, forecasts: DataFrame, today: date) ->
     return _with_verdict(with_forecast, "user_id", "lon", "lat")
 
 
-def answer_requests(requests: DataFrame, homes: DataFrame, forecasts: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, homes: DataFrame, forecasts: ServedForecasts) -> DataFrame:
     """One answer per distinct alert request, from the forecasts that are served on the request's UTC day."""
     asked = requests.where("route = 'alert'").selectExpr("request_id", "user_id", f"{utc_date('requested_at')} AS day")
     with_home = join_lookup(asked.distinct(), homes, ["user_id"])
-    return _with_verdict(attach_forecasts(with_home, forecasts, "day"), "request_id", "user_id")
+    return _with_verdict(forecasts.attach(with_home, "day"), "request_id", "user_id", "lon", "lat")
 
 
-def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
-    """Per query position, its nearest events, newest first: ``event_ids``, ``events_json`` and ``nearest_km``.
+def shown_events(
+    positions: DataFrame, events: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame] = nearest_events
+) -> DataFrame:
+    """Per query position, the events that ``search`` finds. Titles are fetched afterwards, for the chosen ones only."""
+    found = search(positions, events.select("event_id", "lon", "lat", "event_time"))
+    return probe(found, events.select("event_id", "title", "magnitude"), ["event_id"], "inner")
+
 
-    The search carries no titles; they are fetched for the chosen events only. The JSON is made once per position.
-    """
-    found = nearest_events(positions, events.select("event_id", "lon", "lat", "event_time"), k)
-    shown = (
+def event_listings(shown: DataFrame) -> DataFrame:
+    """Per query position, its ``shown_events``, newest first: ``event_ids``, ``events_json`` and ``nearest_km``."""
+    distance_km = haversine_km(*QUERY, "lon", "lat")
+    fields = (
         f"named_struct('id', event_id, 'title', title, 'time', {iso_time('event_time')}, 'magnitude', magnitude, "
         f"'lat', lat, 'lon', lon, 'distance_km', {fixed('distance_km')})"
     )
-    entry = f"struct(recency_rank, event_id, to_json({shown}, {_KEEP_NULLS}) AS json)"
+    entry = f"struct(recency_rank, event_id, to_json({fields}, {_KEEP_NULLS}) AS json)"
     return (
-        probe(found, events.select("event_id", "title", "magnitude"), ["event_id"], "inner")
+        shown.withColumn("distance_km", F.expr(distance_km))
         .selectExpr(*SEARCH, "distance_km", f"{entry} AS entry")
         .groupBy(*SEARCH)
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"), F.expr("min(distance_km) AS nearest_km"))
@@ -77,18 +84,30 @@ def event_listings(positions: DataFrame, events: DataFrame, k: int = N_NEAREST)
 
 
 def attach_listings(verdicts: DataFrame, listings: DataFrame) -> DataFrame:
-    """Complete the rows of ``forecasts_for_homes`` with their position's events and the whole alert as ``json``."""
-    head = f"to_json(struct(user_id, {', '.join(VERDICT)}), {_KEEP_NULLS})"
+    """Complete verdicts that have a ``lon`` and ``lat`` with that position's events and the whole alert as ``json``."""
+    kept = verdicts.drop("lon", "lat").columns
+    head = f"to_json(struct({', '.join(kept)}), {_KEEP_NULLS})"
     events = "if(query_lon IS NULL, 'null', concat('[', coalesce(events_json, ''), ']'))"
     return join_lookup(as_queries(verdicts), listings, QUERY, growth=N_NEAREST).selectExpr(
-        "user_id",
-        *VERDICT,
+        *kept,
         "if(query_lon IS NULL, NULL, coalesce(event_ids, array())) AS event_ids",
         "nearest_km",
         f"""concat(trim(TRAILING '}}' FROM {head}), ',"events":', {events}, '}}') AS json""",
     )
 
 
+def attach_events(answers: DataFrame, shown: DataFrame) -> DataFrame:
+    """A row per answer and event shown at its position. An answer without any keeps one, with ``recency_rank`` 0."""
+    events = shown.withColumnRenamed("magnitude", "event_magnitude")
+    return join_lookup(as_queries(answers), events, QUERY, growth=N_NEAREST).selectExpr(
+        "request_id",
+        "coalesce(recency_rank, 0) AS recency_rank",
+        "user_id",
+        *VERDICT,
+        *("nearness_rank", "event_id", "title", "event_time", "event_magnitude", "lat", "lon", "distance_m"),
+    )
+
+
 def exposure(
     users: DataFrame, hits: DataFrame, events: DataFrame, lines: DataFrame, forecasts: DataFrame, today: date
 ) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The earthquakes around given positions. Distances are great-circle kilometres and ignore depth."""
+"""The earthquakes around given positions. Distances follow great circles and ignore depth."""
 
 from pyspark.sql import DataFrame
 
 from tremorlake.functions.geo import haversine_km
 from tremorlake.operators.catalog import located
 from tremorlake.operators.skew import join_lookup
-from tremorlake.spatial.neighbours import PER_SEARCH, QUERY, nearest_sites, summarise_within
+from tremorlake.spatial.neighbours import PER_SEARCH, QUERY, SPHERE_IN_METRES, nearest_sites, summarise_within
 
 N_NEAREST = 100
 APPROXIMATE_STRETCH = 1.1
@@ -28,6 +28,12 @@ def nearest_events(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) ->
     return _with_recency_rank(found, PER_SEARCH)
 
 
+def nearest_events_in_metres(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
+    """Like ``nearest_events``, with the ``distance_m`` that a spatial database would report."""
+    found = nearest_sites(queries, located(events), "event_id", k, SPHERE_IN_METRES)
+    return _with_recency_rank(found.withColumnRenamed("distance", "distance_m"), PER_SEARCH)
+
+
 def nearly_nearest_events(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
     """Like ``nearest_events``, but each rank may be 1.1 times as far as the exact one, plus half a kilometre.
 

@@ -3,6 +3,7 @@
 ``forecasts`` are rows ``(metric, region_id, fecha, val)``. Their ``fecha`` may be text, and rows may be repeated.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tremorlake.operators.ordering import first_per_key
 from tremorlake.operators.regions import region_ids
 from tremorlake.operators.skew import join_lookup
 from tremorlake.sources.tables import COUNT, MAGNITUDE, SERIES
+from tremorlake.workspace import materialize_measured
 
 _DAY = strict_date("string(fecha)")
 
@@ -49,7 +51,7 @@ def date_extent(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _served_dates(forecasts: DataFrame, today: date | None) -> dict[str, date | None]:
+def _served_dates(forecasts: DataFrame, today: date) -> dict[str, date | None]:
     """Per metric, ``today`` if it has a row for it, else its latest date, even a future one."""
     choice = "max_by(fecha, struct(fecha <=> {today}, fecha)) FILTER (WHERE metric = '{metric}') AS {metric}"
     choices = [choice.format(today=date_literal(today), metric=metric) for metric in (MAGNITUDE, COUNT)]
@@ -75,17 +77,27 @@ def current_forecast(forecasts: DataFrame, today: date) -> DataFrame:
     )
 
 
-def attach_forecasts(rows: DataFrame, forecasts: DataFrame, day: str) -> DataFrame:
-    """Add ``forecast_magnitude`` and ``forecast_count`` as they are served on each row's own ``day``."""
-    for metric, latest in _served_dates(forecasts, None).items():
-        dates = F.broadcast(available_dates(forecasts, metric).selectExpr(f"fecha AS {day}", "true AS _available"))
-        values = dated(forecasts).where(f"metric = '{metric}'")
-        served = rows.join(dates, day, "left").selectExpr(
-            *rows.columns, f"if(_available, {day}, {date_literal(latest)}) AS _served"
-        )
-        lookup = values.selectExpr("region_id", "fecha AS _served", f"val AS forecast_{metric}")
-        rows = join_lookup(served, lookup, ["region_id", "_served"]).drop("_served")
-    return rows
+@dataclass(frozen=True)
+class ServedForecasts:
+    """The forecasts, prepared once for any number of lookups: their cells, and the ``dates`` that each metric has."""
+
+    cells: DataFrame
+    dates: dict[str, list[date]]
+
+    @classmethod
+    def of(cls, forecasts: DataFrame) -> "ServedForecasts":
+        """Read the forecasts in one pass. The calendar bounds the number of dates."""
+        dates = {metric: f"collect_set(if(metric = '{metric}', fecha, NULL))" for metric in (MAGNITUDE, COUNT)}
+        return cls(*materialize_measured(dated(forecasts), **dates))
+
+    def attach(self, rows: DataFrame, day: str) -> DataFrame:
+        """Add ``forecast_magnitude`` and ``forecast_count`` as they are served on each row's own ``day``."""
+        for metric, dates in self.dates.items():
+            served = F.when(F.col(day).isin(dates), F.col(day)).otherwise(max(dates, default=None))
+            lookup = self.cells.where(f"metric = '{metric}'")
+            lookup = lookup.selectExpr("region_id", "fecha AS _served", f"val AS forecast_{metric}")
+            rows = join_lookup(rows.withColumn("_served", served), lookup, ["region_id", "_served"]).drop("_served")
+        return rows
 
 
 def values_on_day(forecasts: DataFrame, lines: DataFrame, day: date) -> DataFrame:
@@ -127,6 +139,21 @@ def newest_series(cells: DataFrame) -> DataFrame:
     return first_per_key(chosen, [*SERIES, "fecha"], ["row_no"]).drop("row_no")
 
 
+def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
+    """All rows of the series that differ ``after`` a change. One that is gone becomes a single row without a date."""
+    cell = f"struct({', '.join(name for name in before.columns if name not in SERIES)})"
+    both = before.selectExpr("*", "true AS is_old").unionByName(after, allowMissingColumns=True)
+    return (
+        both.groupBy(*SERIES)
+        .agg(
+            F.expr(f"sort_array(collect_list({cell}) FILTER (WHERE is_old)) AS old"),
+            F.expr(f"sort_array(collect_list({cell}) FILTER (WHERE is_old IS NULL)) AS new"),
+        )
+        .where("old != new")
+        .selectExpr(*SERIES, "inline_outer(new)")
+    )
+
+
 def against_actuals(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     """The forecasts that have a value, as ``predicted``, beside the panel's ``actual`` for the same cell."""
     predicted = dated(forecasts.where("val IS NOT NULL")).withColumnRenamed("val", "predicted")

@@ -5,6 +5,7 @@ Every write goes to a new numbered sub-folder, ``commit=00000007-append``, and c
 nothing is ever deleted. A location has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from tremorlake.operators.ordering import last_per_key
 from tremorlake.operators.skew import probe
 from tremorlake.sources.tables import empty_table
+from tremorlake.workspace import hadoop_path
 
 # A full commit stands for all before it, and a merged one for all appends and upserts since the last full one.
 # A bulk commit is an append that is too large to be worth merging.
@@ -35,9 +37,8 @@ class Commit(NamedTuple):
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in matches or [])
+    files, glob = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or [])
 
 
 def _commits(spark: SparkSession, pattern: str) -> list[Commit]:
@@ -82,7 +83,8 @@ class StoredTable:
     """A keyed Parquet table that is changed by writing only the rows that change.
 
     ``seed`` holds the rows that the table starts from. They are read where they lie and never copied or altered.
-    Columns of ``schema`` that the seed or a write lacks are null.
+    Columns of ``schema`` that the seed or a write lacks are null. If keys are not ``unique``, each has a few rows,
+    which are replaced together.
     """
 
     spark: SparkSession
@@ -91,10 +93,11 @@ class StoredTable:
     key: Sequence[str]
     seed: DataFrame | None = None
     partition_by: Sequence[str] = ()
+    unique: bool = True
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not alter the returned rows."""
-        base, later = self._current()
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The table as it is now, or as it was after commit ``through``. Later writes do not alter the result."""
+        base, later = self._current(through)
         rows = self._with_seed(base + [done for done in later if done.kind == APPEND])
         if overwriting := [done for done in later if done.kind != APPEND]:
             kept = rows.join(self._scan(overwriting).select(*self.key), list(self.key), "left_anti")
@@ -106,6 +109,16 @@ class StoredTable:
         base, later = self._current()
         return self._with_seed(base + later)
 
+    def read_changes(self, after: int, through: int) -> DataFrame:
+        """The rows that came (``change`` 1) and went (-1) between two commits. Mere appends read nothing older."""
+        since = [done for done in finished_commits(self.spark, self.location) if after < done.number <= through]
+        written = self._scan([done for done in since if done.kind != MERGED]).drop("commit")
+        kinds = {done.kind for done in since}
+        if not kinds & {UPSERT, FULL}:
+            return written.selectExpr("*", "1 AS change")
+        both = self.read(through).selectExpr("*", "1 AS change").union(self.read(after).selectExpr("*", "-1"))
+        return both if FULL in kinds else probe(written.select(*self.key).distinct(), both, self.key, "inner")
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of a batch of ``rows``, which have distinct keys, whose keys the table lacks."""
         self._write(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"), APPEND)
@@ -138,12 +151,18 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(finished_commits(self.spark, self.location))
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last finished commit, or 0."""
+        return max((done.number for done in finished_commits(self.spark, self.location)), default=0)
 
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
+    def _current(self, through: float = math.inf) -> tuple[list[Commit], list[Commit]]:
         """The commits that still count: the full and bulk ones, and the small ones."""
         base, later = [], []
         for done in finished_commits(self.spark, self.location):
+            if done.number > through:
+                break
             if done.kind == FULL:
                 base = []
             if done.kind in (FULL, MERGED):
@@ -159,7 +178,12 @@ class StoredTable:
 
     def _newest_rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._scan(commits)
-        return (rows if len(commits) == 1 else last_per_key(rows, self.key, ["commit"])).drop("commit")
+        if len(commits) > 1 and self.unique:
+            rows = last_per_key(rows, self.key, ["commit"])
+        elif len(commits) > 1:
+            newest = f"commit = max(commit) OVER (PARTITION BY {', '.join(self.key)}) AS _newest"
+            rows = rows.selectExpr("*", newest).where("_newest").drop("_newest")
+        return rows.drop("commit")
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string"

@@ -60,13 +60,16 @@ class Store:
 
     @property
     def published(self) -> StoredTable:
-        """The published forecasts: delivered ones with their ``file_id``, our own with their ``kind``."""
+        """The published forecasts: delivered ones with their ``file_id``, our own with their ``kind``.
+
+        A series is written only when it changes. One that has been withdrawn is left as a single row without a date.
+        """
         schema = (
             "metric string, region_id bigint, fecha date, val double, "
             "file_id bigint, kind string, fold int, step int, actual double"
         )
         seed = self._seed("published_forecasts", dated)
-        return StoredTable(self.spark, self.path("published"), schema, [*SERIES, "fecha"], seed)
+        return StoredTable(self.spark, self.path("published"), schema, SERIES, seed, unique=False)
 
     @property
     def panel(self) -> StoredTable:
@@ -100,8 +103,10 @@ class Store:
         return StoredTable(self.spark, self.path("answers"), schema, ["request_id"])
 
     def _panel(self, name: str) -> StoredTable:
+        """A row's ``through`` is the last catalog commit, or batch of the stream, that has been added to it."""
         schema = (
-            "region_id bigint, fecha date, polled boolean, n_events bigint, n_magnitudes bigint, magnitude_sum double"
+            "region_id bigint, fecha date, polled boolean, n_events bigint, n_magnitudes bigint, magnitude_sum double, "
+            "through bigint"
         )
         return StoredTable(self.spark, self.path(name), schema, ["region_id", "fecha", "polled"])
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tremorlake.jobs.accounts import apply_address_changes
 from tremorlake.operators.alerts import answer_requests
+from tremorlake.operators.published import ServedForecasts
 from tremorlake.store import Store
 from tremorlake.streaming.runner import stream_into
 from tremorlake.workspace import materialize
@@ -11,17 +12,17 @@ from tremorlake.workspace import materialize
 
 def maintain_addresses(changes: DataFrame, store: Store, interval: str | None = None) -> None:
     """Apply address edits as they come. One that is older than a user's stored edit alters nothing."""
-    stream_into(store.users, changes, lambda batch: apply_address_changes(batch, store), interval)
+    stream_into(store.users, changes, lambda batch, _number: apply_address_changes(batch, store), interval)
 
 
 def answer_alert_requests(
     requests: DataFrame, homes: DataFrame, forecasts: DataFrame, store: Store, interval: str | None = None
 ) -> None:
     """Answer every alert request once, with the forecast served for the user's region on the day of the request."""
-    homes, answers = materialize(homes), store.answers
+    homes, served, answers = materialize(homes), ServedForecasts.of(forecasts), store.answers
 
-    def apply_batch(batch: DataFrame) -> None:
-        answers.append_missing(answer_requests(batch, homes, forecasts))
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        answers.append_missing(answer_requests(batch, homes, served))
 
     asked = requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id")
     stream_into(answers, asked, apply_batch, interval)

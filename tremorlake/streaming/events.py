@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_RADIUS_KM
+from tremorlake.jobs.panels import add_to_panel, added_through
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import with_month
 from tremorlake.operators.nearby import N_NEAREST, nearest_events
@@ -21,7 +22,7 @@ def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) ->
     """Store each new event once, as its earliest poll has it, in whatever order the polls arrive."""
     catalog, quarantine = store.catalog, store.quarantine
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _number: int) -> None:
         features = materialize(parse_polls(spread(batch)))
         concurrently(
             catalog.spark,
@@ -35,11 +36,16 @@ def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) ->
 def maintain_panel(events: DataFrame, lines: DataFrame, store: Store, interval: str | None = None) -> None:
     """Add every event to the totals of its own region and day, however late it comes.
 
-    The totals are a streaming aggregation, one small state row per region and day, and each batch stores those that
-    it has changed.
+    Regions are assigned batch by batch, so that a swarm's hot cells can be counted and split. The stream keeps no
+    state: the stored totals say which batch they have reached, and one that comes again is passed over.
     """
-    totals = daily_totals(events, region_grid(lines)).selectExpr("*", "false AS polled")
-    stream_into(store.live_panel, totals, store.live_panel.upsert, interval)
+    grid, panel = region_grid(lines), store.live_panel
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        if added_through(panel) != number:
+            add_to_panel(panel, daily_totals(batch, grid).selectExpr("*", "false AS polled"), number)
+
+    stream_into(panel, events.select("lon", "lat", "magnitude", "event_time"), apply_batch, interval)
 
 
 def maintain_neighbours(
@@ -53,7 +59,7 @@ def maintain_neighbours(
     reach = f"2 * sin(get(nearest, {k - 1}).distance_km / {2 * EARTH_RADIUS_KM}D) AS reach"
     merged = f"slice(sort_array(array_union(coalesce(nearest, array()), found)), 1, {k}) AS merged"
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _number: int) -> None:
         stored = lists.read()
         lists.upsert(
             nearest_events(positions.join(stored, QUERY, "left").selectExpr(*QUERY, reach), batch, k)

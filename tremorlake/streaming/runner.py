@@ -8,19 +8,19 @@ from tremorlake.sources.stored import StoredTable
 
 
 def stream_into(
-    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame], None], interval: str | None
+    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> None:
-    """Resume ``stream`` and pass on the new or changed rows of each batch. A batch may come again after a stop.
+    """Resume ``stream`` and pass on each batch with its number. A batch may come again after a stop.
 
     Progress is saved inside the folder of the table that the stream maintains, so the two are kept and moved together,
     and a table takes only one stream. Without an ``interval``, such as ``"1 minute"``, the stream stops once it has
     caught up with its source.
     """
 
-    def apply_and_tidy(batch: DataFrame, _number: int) -> None:
-        apply_batch(batch)
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        apply_batch(batch, number)
         table.merge_small_commits()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     writer.start(checkpointLocation=f"{table.location}/_progress").awaitTermination()
