@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import box_lines, data_folder, day, events_at, instant, place, rows_of, table
 from tremorlake.jobs.accounts import apply_address_changes, fetch_profiles, register
-from tremorlake.jobs.alerts import deliver_alerts
-from tremorlake.operators.registration import decide_signups
+from tremorlake.jobs.alerts import deliver_alerts, deliver_answers
+from tremorlake.operators.registration import decide_signups, rival_groups
 from tremorlake.operators.users import check_form, match_logins
 from tremorlake.sources.stored import latest_folder, read_report
 from tremorlake.sources.tables import read_tables
@@ -59,6 +59,14 @@ def test_signups_are_decided_as_if_one_after_another(spark, signups_per_task):
     assert new_ids == list(range(8, 8 + len(new_ids)))
 
 
+def test_many_chains_are_walked_in_many_tasks(spark):
+    chains = [signup(40 * n + c, f"c{c}-{n // 2}", f"c{c}-{(n + 1) // 2}") for c in range(40) for n in range(20)]
+    signups, users = table(spark, "signups", chains), table(spark, "app_users", [])
+    dealt = rival_groups(signups, 15).selectExpr("spark_partition_id() AS task", "component").toArrow().to_pandas()
+    assert dealt.task.nunique() > 4 and dealt.value_counts().tolist() == [15] * 40
+    assert rows_of(decide_signups(signups, users), "signup_id", "outcome") == one_by_one(signups, users)
+
+
 def test_the_sample_signups_are_decided_as_if_one_after_another(spark):
     signups, users = read_tables(spark, data_folder("sf0.01"), "signups", "app_users")
     assert rows_of(decide_signups(signups, users), "signup_id", "outcome") == one_by_one(signups, users)
@@ -136,3 +144,26 @@ def test_alerts_without_any_event_have_empty_lists(spark, store):
     alerts, delivered = alerts_for(spark, store, events_at(spark, [(None, None)]))
     assert [alert[5:] for alert in alerts] == [([], None)] * 3 + [(None, None)]
     assert delivered[0]["events"] == []
+
+
+def test_a_request_is_answered_in_full_once_and_only_for_the_user_who_asked(spark, store):
+    users = table(spark, "app_users", [{"user_id": n, **place(city)} for n, city in enumerate(["A", "A", "unknown"])])
+    hits = table(spark, "geocoder_hits", [{**place("A"), "hit_rank": 0, "lon": 180.0, "lat": 0.0}])
+    asked = [(10, 0, "alert"), (10, 0, "alert"), (11, 2, "alert"), (12, None, "alert"), (13, 1, "map")]
+    asked = [{"request_id": n, "user_id": by, "route": route, "requested_at": instant(0)} for n, by, route in asked]
+    cell = {"region_id": 7, "metric": "magnitude", "fecha": str(day(3)), "val": 4.125}
+    tables = events_at(spark, [(-179.0, 0.0), (178.0, 0.0)]), box_lines(spark, [(7, 170, -1, 180, 1)])
+    answers = deliver_answers(
+        table(spark, "app_requests", asked), users, hits, *tables, table(spark, "published_forecasts", [cell]), store
+    )
+    assert rows_of(answers, "request_id", "recency_rank", "status", "nearness_rank", "magnitude", "distance_m") == [
+        (10, 1, "ok", 2, 4.13, pytest.approx(6_371_009 * np.pi / 90)),
+        (10, 2, "ok", 1, 4.13, pytest.approx(6_371_009 * np.pi / 180)),
+        (11, 0, "no_address", None, None, None),
+        (12, 0, "no_user", None, None, None),
+    ]
+    lines = rows_of(spark.read.text(latest_folder(spark, store.path("full_answers"))))
+    full, *empty = (json.loads(line) for (line,) in lines)
+    assert [(event["id"], event["distance_km"]) for event in full["events"]] == [("e00001", 222.39), ("e00000", 111.19)]
+    assert (full["request_id"], full["magnitude"]) == (10, 4.13)
+    assert [answer["events"] for answer in empty] == [None, None]

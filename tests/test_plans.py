@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import box_lines, data_folder, events_at
 from tremorlake.operators.regions import region_grid
-from tremorlake.plans import accounts, alerts, catalog, maps, panels, regions, series
+from tremorlake.plans import accounts, alerts, catalog, maps, panels, regions, series, streams
+from tremorlake.sources.tables import stream_table
+from tremorlake.spatial.boxes import BoxGrid
+from tremorlake.streaming.events import maintain_panel
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -35,6 +38,7 @@ def intermediate_plans(spark, monkeypatch) -> list[str]:
     [
         accounts.register_users,
         accounts.resolve_logins,
+        alerts.answer_alert_requests,
         alerts.user_alerts,
         alerts.recent_events_near_users,
         maps.export_map,
@@ -79,3 +83,31 @@ def test_a_poll_is_checked_against_a_vast_catalog_without_shuffling_all_of_it(sp
     lines = plan(catalog.feed_delay(spark, data_dir)).splitlines()
     scan = next(number for number, line in enumerate(lines) if "earthquakes.parquet" in line)
     assert "BroadcastHashJoin" in "".join(lines[scan - 2 : scan])
+
+
+@pytest.mark.parametrize("query", [alerts.user_alerts, alerts.answer_alert_requests])
+def test_titles_are_thinned_out_before_they_are_shuffled(spark, data_dir, as_if_vast, intermediate_plans, query):
+    query(spark, data_dir)
+    lines = "\n".join(intermediate_plans).splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "earthquakes.parquet" in line and "title" in line)
+    assert "BroadcastHashJoin" in "".join(lines[scan - 2 : scan])
+
+
+def test_a_streamed_swarm_is_spread_over_the_tasks(spark, store, tmp_path, as_if_vast, monkeypatch):
+    tasks, first_box = [], BoxGrid.first_box
+
+    def watched(grid: BoxGrid, points: DataFrame) -> DataFrame:
+        placed = first_box(grid, points)
+        tasks.extend(task for task, _ in placed.selectExpr("spark_partition_id()", "region_id").collect())
+        return placed
+
+    monkeypatch.setattr(BoxGrid, "first_box", watched)
+    events_at(spark, [(1 + n / 1e6, 1.0) for n in range(2000)]).write.parquet(str(tmp_path / "earthquakes.parquet"))
+    maintain_panel(stream_table(spark, str(tmp_path), "earthquakes"), box_lines(spark, [(1, 0, 0, 5, 5)]), store)
+    assert len(tasks) == store.live_panel.read().first().n_events == 2000
+    assert max(map(tasks.count, set(tasks))) < 2000 / 3
+
+
+def test_a_stream_of_requests_reads_the_forecasts_once(spark, data_dir, intermediate_plans):
+    streams.stream_alert_requests(spark, data_dir)
+    assert "".join(intermediate_plans).count("published_forecasts.parquet") == 1

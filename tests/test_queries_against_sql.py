@@ -42,8 +42,10 @@ CASES = [
     if name.isupper() and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
 ]
 SIZE_DEPENDENT = {
+    "answer_alert_requests",
     "count_heat",
     "density_clusters",
+    "export_wide_forecasts",
     "ingest_feed_stream",
     "merge_revised_events",
     "neighbour_features",

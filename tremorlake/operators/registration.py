@@ -7,13 +7,15 @@ found in parallel passes (Blelloch, Fineman and Shun, 2012).
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.ordering import number_rows
-from tremorlake.operators.skew import join_lookup
+from tremorlake.operators.components import connected_components
+from tremorlake.operators.ordering import Ranges, number_rows
+from tremorlake.operators.skew import join_lookup, n_tasks
 from tremorlake.operators.users import check_form
 from tremorlake.workspace import materialize, materialize_counted
 
@@ -42,17 +44,14 @@ def _not_held_by(candidates: DataFrame, holders: DataFrame) -> DataFrame:
 def _accepted(candidates: DataFrame, signups_per_task: int) -> DataFrame:
     """Alternate two exact steps, dropping the sign-ups that each step's winners beat, until none is undecided.
 
-    The parallel step settles nearly everything but advances a chain by only one link. The sequential step settles
-    a bounded run of the earliest sign-ups, chains and all, since nothing later can affect them.
+    The first settles nearly everything, however many want one name, but advances a chain by only one link. The second
+    walks all chains at once, each in its own order.
     """
-    steps = (_unopposed, lambda undecided: _earliest_in_turn(undecided, signups_per_task))
+    steps = cycle([_unopposed, lambda undecided: _in_turn_among_rivals(undecided, signups_per_task)])
     undecided, n_undecided = materialize_counted(candidates)
     winners = []
     while n_undecided:
-        sequential = len(winners) % 2
-        winners.append(materialize(steps[sequential](undecided)))
-        if sequential and n_undecided <= signups_per_task:
-            break
+        winners.append(materialize(next(steps)(undecided)))
         undecided, n_undecided = materialize_counted(_not_held_by(undecided, winners[-1]))
     return reduce(DataFrame.unionByName, winners, undecided.limit(0))
 
@@ -72,16 +71,36 @@ def _unopposed(undecided: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_in_turn(undecided: DataFrame, n: int) -> DataFrame:
-    earliest = undecided.orderBy(*TURN).limit(n).coalesce(1).sortWithinPartitions(*TURN)
-    return earliest.mapInArrow(_accept_in_turn, undecided.schema)
+def rival_groups(signups: DataFrame, n: int) -> DataFrame:
+    """Deal out the sign-ups by ``component``: all that shared usernames and emails join, in turn within one task.
+
+    No sign-up can affect another component, or an earlier sign-up. So of a component with more than ``n``, the earliest
+    ``n`` can be decided now, and the others wait for the next pass.
+    """
+    claims = signups.selectExpr("signup_id AS a", f"posexplode(array({', '.join(UNIQUE)})) AS (kind, claim)").dropna()
+    links = join_lookup(claims, claims.groupBy("kind", "claim").agg(F.expr("min(a) AS b")), ["kind", "claim"])
+    grouped = signups.join(connected_components(links).withColumnRenamed("node", "signup_id"), "signup_id", "left")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "signup_id")))
+    large, n_large = materialize_counted(grouped.groupBy("component").count().where(f"count > {n}"))
+    if n_large:
+        ranges = Ranges.of(join_lookup(grouped, large, ["component"], "left_semi"), TURN, by=["component"])
+        earliest = ranges.running_total("_turn", f"_offset < {n}").where(f"_turn <= {n}").select(*grouped.columns)
+        grouped = join_lookup(grouped, large, ["component"], "left_anti").unionByName(earliest)
+    return grouped.repartition(n_tasks(signups), "component").sortWithinPartitions("component", *TURN)
+
+
+def _in_turn_among_rivals(undecided: DataFrame, n: int) -> DataFrame:
+    groups = rival_groups(undecided, n)
+    return groups.mapInArrow(_accept_in_turn, groups.schema).drop("component")
 
 
 def _accept_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    usernames, emails = set(), set()
+    current, usernames, emails = None, set(), set()
     for batch in batches:
         accepted = []
-        for username, email in zip(batch["username"].to_pylist(), batch["email"].to_pylist()):
+        for component, username, email in zip(*(batch[name].to_pylist() for name in ("component", *UNIQUE))):
+            if component != current:
+                current, usernames, emails = component, set(), set()
             accepted.append(email not in emails and (username is None or username not in usernames))
             if accepted[-1]:
                 usernames.add(username)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.jobs.alerts import deliver_alerts
+from tremorlake.jobs.alerts import deliver_alerts, deliver_answers
 from tremorlake.operators import nearby
 from tremorlake.operators.alerts import exposure
 from tremorlake.operators.catalog import lookback
@@ -24,6 +24,11 @@ def user_alerts(spark: SparkSession, data_dir: str, output: str | None = None, t
     return deliver_alerts(*read_tables(spark, data_dir, *_ALERT_TABLES), today, Store.at(spark, output))
 
 
+def answer_alert_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer every alert request in full: that day's forecast for the user's region and the 100 nearest earthquakes."""
+    return deliver_answers(*read_tables(spark, data_dir, "app_requests", *_ALERT_TABLES), Store.at(spark, output))
+
+
 def region_exposure(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Per region, the number of users beside observed activity and the current forecast."""
     return exposure(*read_tables(spark, data_dir, *_ALERT_TABLES), today)

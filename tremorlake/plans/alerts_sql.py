@@ -4,6 +4,8 @@ from tremorlake.plans.common_sql import (
     ASSIGNED,
     BOXES,
     CURRENT,
+    DATED,
+    JUDGED_REQUESTS,
     LOCATED,
     NEAREST,
     PLACE,
@@ -29,6 +31,14 @@ judged AS (
 SELECT user_id, {VERDICT}, CASE WHEN lon IS NOT NULL THEN coalesce(event_ids, []) END AS event_ids, nearest_km
 FROM judged LEFT JOIN listings USING ({PLACE})"""
 
+ANSWER_ALERT_REQUESTS = f"""
+WITH {LOCATED}, {BOXES}, {USER_POINTS}, {NEAREST}, {DATED}, {JUDGED_REQUESTS},
+answers AS (SELECT request_id, user_id, {PLACE}, {VERDICT} FROM judged)
+SELECT request_id, coalesce(recency_rank, 0) AS recency_rank, user_id, status, region_id, a.magnitude, quake_count,
+       nearness_rank, event_id, title, e.event_time, e.magnitude AS event_magnitude, lat, lon,
+       distance_km / 6371 * 6371009 AS distance_m
+FROM answers a LEFT JOIN nearest USING ({PLACE}) LEFT JOIN earthquakes e USING (event_id)"""
+
 REGION_EXPOSURE = f"""
 WITH {ASSIGNED}, {USER_POINTS}, {CURRENT}, homes AS {placed("user_points", "user_id")}
 SELECT region_id, (SELECT count(*) FROM homes WHERE region_id = r.region_id) AS n_users,

@@ -190,3 +190,24 @@ described AS (
     SELECT *, 1 - r_value * r_value AS rest, sqrt(rest * variance / 5.25 / 6) AS std_err,
            greatest(1 - abs(r_value) * (1 + rest / 2 + 3 * rest * rest / 8), 0) AS p_value
     FROM windows JOIN fits USING (metric, region_id, fecha))"""
+
+
+JUDGED_REQUESTS = f"""
+asked AS (
+    SELECT DISTINCT request_id, user_id, {utc_day("requested_at")} AS day FROM app_requests WHERE route = 'alert'),
+served AS (
+    SELECT day, metric, coalesce(max(fecha) FILTER (fecha = day), max(fecha)) AS fecha
+    FROM (SELECT DISTINCT day FROM asked), (SELECT DISTINCT metric, fecha FROM dated) GROUP BY day, metric),
+served_values AS (
+    SELECT day, region_id, max(val) FILTER (metric = 'magnitude') AS forecast_magnitude,
+           max(val) FILTER (metric = 'count') AS forecast_count
+    FROM served JOIN dated USING (metric, fecha) GROUP BY ALL),
+judged AS (
+    SELECT *, CASE
+        WHEN homes.user_id IS NULL THEN 'no_user'
+        WHEN lon IS NULL THEN 'no_address'
+        WHEN region_id IS NULL THEN 'no_region'
+        WHEN forecast_magnitude IS NULL THEN 'no_forecast'
+        ELSE 'ok' END AS status
+    FROM asked LEFT JOIN {placed("user_points", "user_id")} homes USING (user_id)
+    LEFT JOIN served_values USING (day, region_id))"""
