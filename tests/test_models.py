@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, box_lines, data_folder, day, events_at, history_of, rows_of
 from tremorlake.forecasting import explanations, per_series, pooled
-from tremorlake.forecasting.cross_region import forecast_with_context
-from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows
-from tremorlake.forecasting.folds import held_out
+from tremorlake.forecasting.features import FEATURES, SAMPLE
+from tremorlake.forecasting.folds import held_out, trained_on
 from tremorlake.forecasting.quartiles import quartile_bins
 from tremorlake.forecasting.trees import Boosting, Ensembles
+from tremorlake.forecasting.tuning import SEARCH_SPACE
 from tremorlake.jobs.forecast import ModelData, refresh, run_forecast
 from tremorlake.plans import models
-from tremorlake.sources.stored import latest_folder, read_report
+from tremorlake.sources.stored import read_report
 from tremorlake.sources.tables import small_table
 from tremorlake.sources.wide_csv import read_wide_csv
 
@@ -80,14 +80,16 @@ def test_attributions_add_up_to_the_forecasters_own_predictions(data, learner):
     assert per_sample.predicted.first().tolist() == pytest.approx(expected)
 
 
-def test_a_region_that_echoes_another_is_forecast_from_the_other(spark):
-    noise = np.random.default_rng(3).normal(size=400)
-    echo = [0.0] * 8 + [float(noise[n - 8 : n] @ (np.arange(8) - 3.5) > 0) for n in range(8, 400)]
-    data = ModelData.of(history_of(spark, {("count", 0): noise.tolist(), ("count", 1): echo}))
-    table = frame(forecast_with_context(data.samples, latest_windows(data.series), data.last, n_slots=2, steps=2))
-    alone = frame(per_series.backtest(data.samples, data.last, {"count": Boosting()}))
-    assert mse(table.query("region_id == 1 and kind == 'backtest'")) < 0.3 * mse(alone.query("region_id == 1"))
-    assert table.query("kind == 'future'").fecha.tolist() == [day(400), day(401)] * 2
+def test_both_learners_add_the_learning_rates_share_of_a_leafs_mean_residual(data):
+    def fitted(learner, n_trees):
+        forecaster = learner.fit(data.samples, data.last, {"count": Boosting(n_trees, max_depth=1)})
+        return frame(forecaster.predict(trained_on(data.samples, data.last)).select(*SAMPLE, "label", "predicted"))
+
+    for learner in (per_series, pooled):
+        first = fitted(learner, 1)
+        step = (fitted(learner, 2).predicted - first.predicted).round(10)
+        leaf_means = (first.label - first.predicted).groupby(step).transform("mean")
+        assert step.abs().min() > 0 and step.tolist() == pytest.approx((0.05 * leaf_means).tolist())
 
 
 def test_local_rules_recover_a_known_threshold(spark):
@@ -203,10 +205,27 @@ def test_the_model_job_tunes_forecasts_and_exports_odd_series_too(spark, waves,
     trials = frame(read_report(spark, store.path("trials")))
     assert len(trials) == 10 and trials[trials.is_best].mean_mse.tolist() == [trials.mean_mse.min()]
     assert np.mean([mse(fold) for _, fold in tested.groupby("fold")]) == pytest.approx(trials.mean_mse.min())
-    exported = read_wide_csv(spark, latest_folder(spark, store.path("predictions_csv")))
+    exported = read_wide_csv(spark, store.path("predictions_csv"))
     assert frame(exported.dropna()).val.tolist() == table.predicted.tolist()
 
 
+def test_the_model_job_runs_pooled_and_can_refit_on_the_last_block(spark, waves, store, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", (3, 4))
+    risen = waves.selectExpr(*SAMPLE, f"if(fecha >= '{day(108)}', 30 + val, val) AS val")
+    for learner in (pooled, per_series):
+        plain, refitted = (frame(run_forecast(risen, store, learner, 1, refit)) for refit in (False, True))
+        assert len(plain) == 6 * (100 + 7) and mse(plain.query("fold == 3")) < plain.query("fold == 3").actual.var()
+        assert plain.dropna(subset="fold").predicted.tolist() == pytest.approx(refitted.dropna(subset="fold").predicted)
+        assert (refitted.query("step == 1").predicted > plain.query("step == 1").predicted + 3).all()
+
+
+def test_the_model_job_takes_the_horizon(spark, waves, store):
+    own_day, next_day = (frame(run_forecast(waves, store, n_trials=1, horizon=horizon)) for horizon in (0, 1))
+    assert own_day.fecha.tolist() == next_day.fecha.tolist() and mse(own_day) < mse(next_day)
+    with pytest.raises(ValueError, match="horizon"):
+        run_forecast(waves, store, horizon=2)
+
+
 def test_a_history_too_short_for_folds_gives_no_rows(spark, store):
     history = history_of(spark, {("count", 1): range(13)})
     assert run_forecast(history, store).isEmpty()

@@ -8,7 +8,9 @@ import pytest
 
 from tremorlake.forecasting.boosting import TrainingSet
 from tremorlake.forecasting.trees import Boosting, Ensembles
-from tremorlake.forecasting.tuning import SEARCH_SPACE, draw_trials, shared_fits
+from tremorlake.forecasting.tuning import SEARCH_SPACE, draw_trials
+
+one_series = TrainingSet.of_one
 
 
 @pytest.fixture
@@ -19,10 +21,6 @@ def samples() -> tuple[np.ndarray, np.ndarray]:
     return x, x[:, 0] * (x[:, 1] > 0) + x[:, 2] ** 2 + random.normal(0, 0.1, 300)
 
 
-def one_series(x: np.ndarray, labels: np.ndarray) -> TrainingSet:
-    return TrainingSet.of(x, labels, np.zeros(len(x), dtype=int), np.zeros(1))
-
-
 def greedy_tree(x: np.ndarray, residuals: np.ndarray, edges: np.ndarray, depth: int, settings: Boosting) -> np.ndarray:
     """Each row's leaf mean in a tree that tries every split."""
     sides = [x[:, feature] <= edge for feature, own in enumerate(edges.T) for edge in own]
@@ -39,13 +37,16 @@ def greedy_tree(x: np.ndarray, residuals: np.ndarray, edges: np.ndarray, depth:
     return fitted
 
 
+@pytest.mark.parametrize("max_bins", [16, 256, 1000])
 @pytest.mark.parametrize("gamma", [0.0, 15.0])
-def test_boosting_equals_exhaustive_greedy_trees(samples, gamma):
+def test_boosting_equals_exhaustive_greedy_trees(samples, gamma, max_bins):
     x, labels = samples
-    settings, training = Boosting(n_estimators=4, learning_rate=0.3, gamma=gamma), one_series(x, labels)
+    x[:, 0], x[::7, 2] = x[:, 0].round(1), -np.inf
+    settings, training = Boosting(4, learning_rate=0.3, gamma=gamma, max_bins=max_bins), one_series(x, labels)
+    edges = np.sort(x, axis=0)[(np.arange(1, max_bins) * len(x) - 1) // max_bins]
     expected = np.full(len(x), labels.mean())
     for _ in range(settings.n_estimators):
-        expected += 0.3 * greedy_tree(x, labels - expected, training.edges[0], settings.max_depth, settings)
+        expected += 0.3 * greedy_tree(x, labels - expected, edges, settings.max_depth, settings)
     assert training.fit(settings).predict(x) == pytest.approx(expected)
 
 
@@ -101,10 +102,10 @@ def test_an_ensemble_without_splits_attributes_nothing(samples):
     assert base_value == 2 and not attributions.any()
 
 
-def test_trials_differ_stay_in_range_and_share_fits():
+def test_every_trial_draws_all_seven_settings():
     trials = draw_trials()
-    assert len(set(trials)) == 30 and trials == draw_trials()
+    assert len(trials) == 30 and trials == draw_trials()
     for name, (low, high) in SEARCH_SPACE.items():
-        assert all(low <= getattr(trial, name) <= high for trial in trials)
-    assert {trial.max_depth for trial in trials} == {1, 2, 3, 4, 5}
-    assert sorted(number for numbers in shared_fits(trials).values() for number in numbers) == list(range(30))
+        drawn = {getattr(trial, name) for trial in trials}
+        assert low <= min(drawn) and max(drawn) <= high
+        assert len(drawn) >= (min(high + 1 - low, 27) if isinstance(low, int) else 30)

@@ -31,9 +31,11 @@ PASSWORD_VARIABLE = "TREMORLAKE_DATABASE_PASSWORD"
 LEARNERS = {"per_series": per_series, "pooled": pooled}
 
 
-def fetch(spark: SparkSession, endpoint: str, landing: str, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Pull the days before a date from a feed and keep the responses as GeoJSON files in a landing folder."""
-    return catalog.fetch_events(spark, endpoint, as_of - timedelta(days=days), as_of, landing)
+def fetch(
+    spark: SparkSession, endpoint: str, landing: str, as_of: date, days: int = LOOKBACK_DAYS, hours: int = 24
+) -> DataFrame:
+    """Pull the days before a date from a feed, so many hours per request, and keep the responses as GeoJSON files."""
+    return catalog.fetch_events(spark, endpoint, as_of - timedelta(days=days), as_of, landing, hours)
 
 
 def ingest(spark: SparkSession, source: str, store: str, data_dir: str | None = None) -> DataFrame:
@@ -72,10 +74,11 @@ def forecast(
     learner: Literal["per_series", "pooled"] = "per_series",
     n_trials: int = N_TRIALS,
     refit: bool = False,
+    horizon: int = 1,
 ) -> DataFrame:
     """Tune, backtest, forecast and explain from two wide history files."""
     history = read_wide_csv(spark, magnitude_csv, MAGNITUDE).unionByName(read_wide_csv(spark, count_csv, COUNT))
-    return model_jobs.run_forecast(history, Store.at(spark, store), LEARNERS[learner], n_trials, refit)
+    return model_jobs.run_forecast(history, Store.at(spark, store), LEARNERS[learner], n_trials, refit, horizon)
 
 
 def refresh(

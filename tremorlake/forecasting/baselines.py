@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tremorlake.forecasting.errors import fold_errors
 from tremorlake.forecasting.features import FEATURES, SAMPLE, WINDOW_SIZE
-from tremorlake.forecasting.folds import collect_folds, fold_table, held_out
-from tremorlake.forecasting.recursive import FORECAST_DAYS, roll_forward
+from tremorlake.forecasting.folds import Fold, collect_folds, fold_table, held_out
+from tremorlake.forecasting.recursive import FORECAST_DAYS, prediction_table, roll_forward
 from tremorlake.sources.tables import SERIES
 from tremorlake.workspace import materialize
 
 BASELINES = {"last": "last_val", "mean": "mean", "median": "median", "trend": f"intercept + {WINDOW_SIZE} * slope"}
 # A smaller squared error is rounding noise on a constant series.
 NO_ERROR = 1e-18
+# A model is served only if its summed squared error has been lower than the window mean's by more than this.
+MIN_LEAD = 1e-6
 
 
 def baseline_errors(samples: DataFrame, names: Sequence[str] = tuple(BASELINES)) -> DataFrame:
@@ -48,3 +50,30 @@ def skill_over_window_mean(backtest: DataFrame, samples: DataFrame) -> DataFrame
         )
         .selectExpr("*", f"if(baseline_mse > {NO_ERROR}, 1 - model_mse / baseline_mse, NULL) AS skill")
     )
+
+
+def mean_predictions(samples: DataFrame, windows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """The prediction table of the window mean."""
+    mean = f"features[{FEATURES.index('mean')}] AS predicted"
+    return prediction_table(held_out(samples, folds).selectExpr("*", "label AS actual", mean), mean_forecast(windows))
+
+
+def better_so_far(model: DataFrame, mean: DataFrame) -> DataFrame:
+    """On every row of a model's prediction table, serve the model only if it has beaten the window mean.
+
+    The evidence is the series' earlier folds, as far as the model has predictions there, and all folds for the future.
+    So no row's own outcome decides what is served for it.
+    """
+    earlier = f"PARTITION BY metric, region_id ORDER BY coalesce(fold, {2**31 - 1})"
+    earlier += " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    lead = "pow(actual - mean_predicted, 2) - pow(actual - model_predicted, 2)"
+    return (
+        mean.withColumnRenamed("predicted", "mean_predicted")
+        .join(model.selectExpr(*SAMPLE, "predicted AS model_predicted"), SAMPLE)
+        .selectExpr(
+            "*",
+            f"count({lead}) OVER ({earlier}) AS n_evidence",
+            f"if(sum({lead}) OVER ({earlier}) > {MIN_LEAD}, 'model', 'mean') AS chosen",
+        )
+        .selectExpr("*", "if(chosen = 'model', model_predicted, mean_predicted) AS predicted")
+    )

@@ -1,57 +1,246 @@
-"""Per-series ensembles that also see what all other regions are doing.
+"""Per-series ensembles that may split on any window feature of any region of their metric.
 
-Giving each of R regions the 11 R features of all of them is quadratic. Instead the regions are dealt by id into a
-fixed number of slots, and every model sees its own features followed by each slot's mean features. Every region
-still reaches every model, and regions numbered below the slot count have a slot each, in which case nothing is lost.
+An *input* is one feature of one source region. For a sample it has the value of the source's own sample of that date,
+and is missing if there is none; a tree sends missing values left. With R regions there are 11 R inputs for each of R
+ensembles, so the search is quadratic by nature. It is spread over tiles of a group of targets and a block of sources,
+each of bounded size. A fitted ensemble names the few inputs that it uses, and only those are joined to score it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tremorlake.forecasting import per_series
-from tremorlake.forecasting.features import FEATURES
-from tremorlake.forecasting.folds import Fold, held_out
+from tremorlake.forecasting.boosting import TrainingSet
+from tremorlake.forecasting.explanations import N_IMPORTANT
+from tremorlake.forecasting.features import FEATURES, SAMPLE
+from tremorlake.forecasting.folds import Fold, held_out, trained_on
+from tremorlake.forecasting.per_series import ENSEMBLE_COLUMNS, ENSEMBLE_OUTPUT, ensemble_columns, ensemble_of
+from tremorlake.forecasting.quartiles import FEATURE_NAMES
 from tremorlake.forecasting.recursive import FORECAST_DAYS, prediction_table, roll_forward
-from tremorlake.forecasting.tuning import default_settings
+from tremorlake.forecasting.trees import Boosting, Ensembles
+from tremorlake.operators.skew import join_lookup, n_tasks
+from tremorlake.sources.tables import SERIES
 from tremorlake.workspace import materialize
 
-N_SLOTS = 8
+VALUES_PER_BLOCK = 2_000_000
+TARGETS_PER_GROUP = 64
 
+_NAME = "source_region_id: bigint, feature_no: int"
+_TARGET = "metric string, region_id bigint, days array<int>, labels array<double>"
+_OFFERS = f"{_TARGET}, inputs array<struct<{_NAME}, vals: array<double>>>"
+_MODELS = f"metric string, region_id bigint, inputs array<struct<{_NAME}>>, {ENSEMBLE_COLUMNS}"
+_SHAPLEY = "array<struct<base_value: double, predicted: double, of: array<double>>>"
+_MISSING = "double('-inf')"
 
-def slot_means(rows: DataFrame, moment: Sequence[str], n_slots: int = N_SLOTS) -> DataFrame:
-    """Per ``moment``, the ``context``: every slot's mean features, one slot after another, 0 for an empty slot."""
-    means = f"array({', '.join(f'avg(features[{n}])' for n in range(len(FEATURES)))}) AS means"
-    slots = f"transform(sequence(0L, {n_slots - 1}), n -> coalesce(slots[n], array_repeat(0D, {len(FEATURES)})))"
-    return (
-        rows.groupBy(*moment, F.expr(f"pmod(region_id, {n_slots})").alias("slot"))
-        .agg(F.expr(means))
-        .groupBy(*moment)
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, means))) AS slots"))
-        .selectExpr(*moment, f"flatten({slots}) AS context")
-    )
 
+@dataclass(frozen=True)
+class CrossRegionForecaster:
+    """A row per series that has training samples: its ensemble, and the ``inputs`` that its nodes number."""
+
+    models: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        samples: DataFrame,
+        folds: Sequence[Fold],
+        n_trees: int = Boosting.n_estimators,
+        values_per_block: int = VALUES_PER_BLOCK,
+    ) -> "CrossRegionForecaster":
+        """Fit every series on the training samples of its metric's one fold.
+
+        If all sources fit one block, one pass finds each ensemble's inputs. Otherwise there is a pass per tree level,
+        in which every block offers the inputs that beat those found so far. The trees are the same either way.
+        """
+        settings = Boosting(n_trees)
+        rows = F.expr("sort_array(collect_list(struct(unix_date(fecha) AS day, label, features))) AS rows")
+        series = materialize(trained_on(samples, folds).groupBy(*SERIES).agg(rows))
+        sizes = trained_on(samples, folds).groupBy("metric").agg(*map(F.count_distinct, ("region_id", "fecha")))
+        n_regions, n_days = np.max([(1, 1), *(row[1:] for row in sizes.collect())], axis=0).tolist()
+        n_blocks = math.ceil(n_regions * n_days * len(FEATURES) / values_per_block)
+        n_groups = max(math.ceil(n_regions / TARGETS_PER_GROUP), math.ceil(n_tasks(samples) / n_blocks))
+
+        passes = [partial(_used_by_ensemble, settings)]
+        if n_blocks > 1:
+            depths = range(1, settings.max_depth + 1)
+            passes = [partial(_used_by_next_tree, Boosting(done), depth) for done in range(n_trees) for depth in depths]
+        targets = series.selectExpr(*SERIES, "rows.day AS days", "rows.label AS labels").to(StructType.fromDDL(_OFFERS))
+        sources = series.selectExpr("metric", "region_id", "rows.day AS days", "flatten(rows.features) AS vals")
+        for choose in passes:
+            targets = materialize(_gather_offers(targets, sources, n_groups, n_blocks, choose))
+        schema = StructType.fromDDL(_MODELS)
+        return cls(materialize(targets.mapInArrow(partial(_fit_offered, settings, to_arrow_schema(schema)), schema)))
+
+    def predict(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Add ``predicted`` to dated rows from the features ``known`` for those dates; null without an ensemble."""
+        scored = self._inputs(rows, known).join(self.models.hint("merge"), SERIES)
+        return rows.join(scored.selectExpr(*SAMPLE, f"{ENSEMBLE_OUTPUT} AS predicted"), SAMPLE, "left")
+
+    def forecast(self, windows: DataFrame, samples: DataFrame, steps: int = FORECAST_DAYS) -> DataFrame:
+        """Roll all latest ``windows`` forward together. Each day sees the sources' windows for that same day: real ones
+        while a source has ``samples``, and after that the ones made of its predictions."""
+        known = samples.select(*SAMPLE, "features")
+
+        def score(rows: DataFrame) -> DataFrame:
+            nonlocal known
+            rows = materialize(rows.selectExpr("*", "date_add(window_end, size(days) + 1) AS fecha"))
+            known = known.unionByName(rows.select(known.columns))
+            return self.predict(rows, known)
 
-def _with_context(rows: DataFrame, context: DataFrame) -> DataFrame:
-    # One row of fixed width per metric and day.
-    extended = rows.join(F.broadcast(context), context.drop("context").columns)
-    return extended.withColumn("features", F.expr("concat(features, context)")).drop("context")
+        return roll_forward(windows, score, steps)
+
+    def attributions(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Per dated row of a fitted series: ``base_value``, ``predicted``, and each used input's Shapley value."""
+        days = F.expr("sort_array(collect_list(struct(fecha, features))) AS days")
+        explained = self._inputs(rows, known).groupBy(*SERIES).agg(days).join(self.models.hint("merge"), SERIES)
+        explain = F.arrow_udf(_shapley_values, _SHAPLEY)
+        explained = explained.repartition(n_tasks(rows)).withColumn("shapley", explain(F.struct(*explained.columns)))
+        named = (
+            f"struct(input.source_region_id, {FEATURE_NAMES}[input.feature_no] AS feature, "
+            f"nullif(days.features[n], {_MISSING}) AS feature_value, shapley.of[n] AS attribution)"
+        )
+        return explained.selectExpr(*SERIES, "inputs", "inline_outer(arrays_zip(days, shapley))").selectExpr(
+            *SERIES,
+            "days.fecha",
+            "shapley.base_value",
+            "shapley.predicted",
+            f"transform(inputs, (input, n) -> {named}) AS attributions",
+        )
+
+    def _inputs(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """The ``features`` that the ensemble of every row takes."""
+        wanted = rows.select(*SAMPLE).join(self.models.select(*SERIES, "inputs"), SERIES)
+        wanted = wanted.selectExpr(*SAMPLE, "posexplode_outer(inputs) AS (n, input)").select(*SAMPLE, "n", "input.*")
+        value = f"coalesce(features[feature_no], {_MISSING}) AS value"
+        gathered = F.expr(f"sort_array(collect_list(struct(n, {value}))).value AS features")
+        return _with_source_features(wanted, known).groupBy(*SAMPLE).agg(gathered)
 
 
 def forecast_with_context(
-    samples: DataFrame, windows: DataFrame, folds: Sequence[Fold], n_slots: int = N_SLOTS, steps: int = FORECAST_DAYS
+    samples: DataFrame, windows: DataFrame, folds: Sequence[Fold], steps: int = FORECAST_DAYS
 ) -> DataFrame:
-    """The prediction table of one fold per metric: its test block, then the days after the latest ``windows``.
+    """The prediction table of one fold per metric, its test block and the days after the latest ``windows``.
 
-    All regions advance together, so each step sees the others' predictions of the step before.
+    ``source_regions`` are the regions whose features a series' ensemble uses. It is null, like ``predicted``, for a
+    series without training samples.
     """
-    daily = materialize(slot_means(samples, ["metric", "fecha"], n_slots))
-    forecaster = per_series.fit(samples, folds, default_settings(folds), lambda rows: _with_context(rows, daily))
-    tested = forecaster.predict(_with_context(held_out(samples, folds), daily)).withColumnRenamed("label", "actual")
+    forecaster = CrossRegionForecaster.fit(samples, folds)
+    tested = forecaster.predict(held_out(samples, folds), samples).withColumnRenamed("label", "actual")
+    future = forecaster.forecast(windows.where(F.col("metric").isin([fold.metric for fold in folds])), samples, steps)
+    sources = forecaster.models.selectExpr(*SERIES, "array_distinct(inputs.source_region_id) AS source_regions")
+    return prediction_table(tested, future).join(sources, SERIES, "left")
+
+
+def leading_inputs(attributions: DataFrame, samples: DataFrame, n: int = N_IMPORTANT) -> DataFrame:
+    """Every explained series' ``n`` inputs with the largest mean absolute Shapley value, ties by source and feature.
+
+    Inputs without any tie at 0, where the eleven of the metric's first region come first; no others need be ranked.
+    """
+    named = ["source_region_id", "feature"]
+    first_regions = F.broadcast(samples.groupBy("metric").agg(F.expr("min(region_id) AS source_region_id")))
+    spare = _with_source_features(attributions.select(*SAMPLE).join(first_regions, "metric"), samples)
+    spare = spare.selectExpr("*", f"posexplode({FEATURE_NAMES}) AS (feature_no, feature)")
+    spare = spare.selectExpr(*SAMPLE, *named, "features[feature_no] AS feature_value", "0D AS attribution")
+    rank = "row_number() OVER (PARTITION BY metric, region_id ORDER BY importance DESC, source_region_id, feature)"
+    return (
+        attributions.selectExpr(*SAMPLE, "inline(attributions)")
+        .unionByName(spare)
+        .groupBy(*SAMPLE, *named)
+        .agg(F.expr("max(feature_value) AS feature_value"), F.expr("max(abs(attribution)) AS size"))
+        .groupBy(*SERIES, *named)
+        .agg(*map(F.expr, ["avg(size) AS importance", "avg(feature_value) AS input_mean", "count(*) AS n_samples"]))
+        .selectExpr(*SERIES, f"{rank} AS importance_rank", *named, "importance", "input_mean", "n_samples")
+        .where(f"importance_rank <= {n}")
+    )
+
+
+def _with_source_features(rows: DataFrame, known: DataFrame) -> DataFrame:
+    sources = known.selectExpr("metric", "region_id AS source_region_id", "fecha", "features")
+    return join_lookup(rows, sources, ["metric", "source_region_id", "fecha"])
+
+
+def _gather_offers(targets: DataFrame, sources: DataFrame, n_groups: int, n_blocks: int, choose: Callable) -> DataFrame:
+    """Give every target the inputs that ``choose`` picks for it from its present ones and any one block's."""
+    schema = to_arrow_schema(StructType.fromDDL(_OFFERS))
+
+    def offer(group: pa.Table, block: pa.Table) -> pa.Table:
+        days, regions = block["days"].combine_chunks(), block["region_id"].to_numpy()
+        source, day = days.value_parent_indices().to_numpy(), days.flatten().to_numpy()
+        vals = block["vals"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+        block_names = [(region, number) for region in regions for number in range(len(FEATURES))]
+        offers = group.to_pylist()
+        for target in offers:
+            x, wanted = np.full((len(target["days"]), len(block), len(FEATURES)), -np.inf), np.isin(day, target["days"])
+            x[np.searchsorted(target["days"], day[wanted]), source[wanted]] = vals[wanted]
+            names, present = _offered(target)
+            names, columns = np.unique(np.reshape(names + block_names, (-1, 2)), axis=0, return_index=True)
+            x = np.hstack([present, x.reshape(len(x), -1)])[:, columns]
+            chosen = choose(x, np.array(target["labels"]), np.flatnonzero(columns < present.shape[1]))
+            target["inputs"] = [(*names[column], x[:, column]) for column in chosen]
+        return pa.Table.from_pylist(offers, schema)
+
+    def tiled(rows: DataFrame, group: str, block: str):
+        placed = rows.selectExpr("*", f"{group} AS _group", f"{block} AS _block")
+        return placed.repartition(n_tasks(rows), "metric", "_group", "_block").groupBy("metric", "_group", "_block")
+
+    own, every = "pmod(xxhash64(region_id), {})", "explode(sequence(0L, {} - 1))"
+    groups = tiled(targets, own.format(n_groups), every.format(n_blocks))
+    blocks = tiled(sources, every.format(n_groups), own.format(n_blocks))
+    united = F.expr("sort_array(array_distinct(flatten(collect_list(inputs)))) AS inputs")
+    return groups.cogroup(blocks).applyInArrow(offer, _OFFERS).groupBy(*SERIES, "days", "labels").agg(united)
+
+
+def _offered(target: dict) -> tuple[list[tuple], np.ndarray]:
+    """The names of a target's inputs, and their values with a column for each."""
+    inputs = target["inputs"] or []
+    values = np.reshape([given["vals"] for given in inputs], (len(inputs), len(target["days"])))
+    return [(given["source_region_id"], given["feature_no"]) for given in inputs], values.T
+
+
+def _fit(settings: Boosting, x: np.ndarray, labels: np.ndarray) -> tuple[Ensembles, np.ndarray]:
+    """An ensemble that numbers only the columns which it uses, and those columns."""
+    ensemble = TrainingSet.of_one(x if x.size else np.zeros((len(x), 1)), labels).fit(settings)
+    used = np.unique(ensemble.feature[ensemble.threshold < np.inf])
+    return replace(ensemble, feature=np.searchsorted(used, ensemble.feature)), used
+
+
+def _used_by_ensemble(settings: Boosting, x: np.ndarray, labels: np.ndarray, _present: np.ndarray) -> np.ndarray:
+    return _fit(settings, x, labels)[1]
+
+
+def _used_by_next_tree(
+    done: Boosting, depth: int, x: np.ndarray, labels: np.ndarray, present: np.ndarray
+) -> np.ndarray:
+    """The columns of the trees that are ``done``, all of them ``present``, and of the next one down to ``depth``."""
+    settled = present[:0]
+    if done.n_estimators:
+        ensemble, used = _fit(done, x[:, present], labels)
+        settled, labels = present[used], labels - ensemble.predict(x[:, present[used]])
+    return np.union1d(settled, _fit(replace(done, n_estimators=1, max_depth=depth), x, labels)[1])
+
+
+def _fit_offered(settings: Boosting, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for target in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        names, x = _offered(target)
+        ensemble, used = _fit(settings, x, np.array(target["labels"]))
+        inputs = pa.array([[names[column] for column in used]], schema.field("inputs").type)
+        key = {name: [target[name]] for name in SERIES}
+        yield pa.record_batch({**key, "inputs": inputs, **ensemble_columns(ensemble, settings)}).cast(schema)
+
 
-    def score(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows)
-        return forecaster.predict(_with_context(rows, slot_means(rows, ["metric"], n_slots)))
+def _shapley_values(models: pa.Array) -> pa.Array:
+    def explained(model: dict) -> list[dict]:
+        ensemble, x = ensemble_of(model), np.array([day["features"] for day in model["days"]])
+        base_value, attributions = ensemble.shapley(x)
+        pairs = zip(ensemble.predict(x), attributions)
+        return [{"base_value": base_value, "predicted": predicted, "of": list(of)} for predicted, of in pairs]
 
-    return prediction_table(tested, roll_forward(windows, score, steps))
+    return pa.array([explained(model.as_py()) for model in models])

@@ -53,6 +53,17 @@ def latest_windows(series: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     return full.selectExpr(*SERIES, "element_at(dates, -1) AS window_end", f"slice(vals, -{size}, {size}) AS vals")
 
 
+def windows_with_sequels(series: DataFrame, length: int, size: int = WINDOW_SIZE) -> DataFrame:
+    """Every window that is followed by a row: that row's ``fecha``, and up to ``length`` values from it on."""
+    return _window_starts(series, size + 1).selectExpr(
+        *SERIES,
+        f"dates[start + {size}] AS fecha",
+        f"dates[start + {size - 1}] AS window_end",
+        f"slice(vals, start + {size + 1}, {length}) AS sequel",
+        f"slice(vals, start + 1, {size}) AS vals",
+    )
+
+
 def with_features(windows: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Add the eleven features, and the ``total``, of each row's ``vals``.
 

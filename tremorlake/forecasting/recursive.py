@@ -1,6 +1,6 @@
 """Forecasting several days by feeding each prediction back in as the next day."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +10,14 @@ from tremorlake.sources.tables import SERIES
 FORECAST_DAYS = 7
 
 
-def roll_forward(windows: DataFrame, score: Callable[[DataFrame], DataFrame], steps: int = FORECAST_DAYS) -> DataFrame:
+def roll_forward(
+    windows: DataFrame, score: Callable[[DataFrame], DataFrame], steps: int = FORECAST_DAYS, kept: Sequence[str] = ()
+) -> DataFrame:
     """``(metric, region_id, step, fecha, window_mean, predicted)`` for the days after each of the latest ``windows``.
 
     ``score`` adds ``predicted`` to rows with ``features``. A series stays one row that carries its window and its
     predictions so far, so all steps run as one chain of projections, without a shuffle or a growing union.
+    The ``kept`` columns of a window are repeated on each of its days.
     """
     carried = [name for name in windows.columns if name != "vals"]
     rows = windows.selectExpr("*", "array() AS days")
@@ -25,8 +28,8 @@ def roll_forward(windows: DataFrame, score: Callable[[DataFrame], DataFrame], st
             f"concat(slice(vals, 2, {WINDOW_SIZE - 1}), array(predicted)) AS vals",
             "concat(days, array(struct(mean AS window_mean, predicted))) AS days",
         )
-    days = rows.selectExpr(*SERIES, "window_end", "posexplode_outer(days) AS (n, day)")
-    return days.selectExpr(*SERIES, "n + 1 AS step", "date_add(window_end, n + 1) AS fecha", "day.*")
+    days = rows.selectExpr(*SERIES, *kept, "window_end", "posexplode_outer(days) AS (n, day)")
+    return days.selectExpr(*SERIES, *kept, "n + 1 AS step", "date_add(window_end, n + 1) AS fecha", "day.*")
 
 
 def prediction_table(backtest: DataFrame, future: DataFrame) -> DataFrame:

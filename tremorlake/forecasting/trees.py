@@ -20,6 +20,8 @@ class Boosting:
     min_child_weight: int = 8
     gamma: float = 0.0
     seed: int = 42
+    # A feature is split only between so many bins, which hold about equally many training samples.
+    max_bins: int = 256
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Ensembles:
         share of the output is then a product with one factor per feature on its path, and the Shapley value of such
         a product is the integral of a low polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
         """
-        nodes, weights = np.polynomial.legendre.leggauss((x.shape[1] + 1) // 2)
+        nodes, weights = np.polynomial.legendre.leggauss(self._depth // 2 + 1)
         presence, weights = (nodes + 1) / 2, weights / 2
         expected, attributions = float(self.base[0]), np.zeros((x.shape[1], len(x)))
         for root in self.roots[0]:
@@ -74,6 +76,13 @@ class Ensembles:
                     attributions[feature] += worth[pattern]
         return expected, attributions.T
 
+    @property
+    def _depth(self) -> int:
+        depth, nodes = 0, self.roots[0]
+        while len(nodes := nodes[self.left[nodes] != nodes]):
+            depth, nodes = depth + 1, np.append(self.left[nodes], self.left[nodes] + 1)
+        return depth
+
     def _leaves(self, node: int, x: np.ndarray, path: dict) -> Iterator[tuple[int, dict]]:
         """Each leaf below ``node`` with, per feature on its path, the share of the cover and the rows let through."""
         if self.left[node] == node:

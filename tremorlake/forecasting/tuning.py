@@ -1,7 +1,7 @@
 """Searching boosting settings for the lowest mean test error over time-ordered folds."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, fields, replace
+from dataclasses import astuple, fields
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from tremorlake.forecasting.trees import Boosting
 from tremorlake.sources.tables import small_table
 
 N_TRIALS = 30
-SIZES_PER_SHAPE = 5
 
 # The inclusive range of each setting. The learning rate is searched on a log scale.
 SEARCH_SPACE = {
@@ -32,40 +31,18 @@ def default_settings(folds: Sequence[Fold]) -> dict[str, Boosting]:
     return {fold.metric: Boosting() for fold in folds}
 
 
-def draw_trials(n_trials: int = N_TRIALS, sizes_per_shape: int = SIZES_PER_SHAPE, seed: int = 42) -> list[Boosting]:
-    """Different settings that cover the search space evenly.
-
-    Tree shapes form a Latin hypercube over all settings but the number of trees, and each shape is tried at several
-    numbers of trees. Those trials cost a single fit, since a shorter ensemble is the start of a longer one.
-    """
+def draw_trials(n_trials: int = N_TRIALS, seed: int = 42) -> list[Boosting]:
+    """A Latin hypercube over the search space: every trial draws all seven settings, each from its own stratum."""
     random = np.random.default_rng(seed)
 
-    def spread_over(name: str, n: int) -> list:
+    def spread_over(name: str) -> list:
         low, high = SEARCH_SPACE[name]
+        share = (random.permutation(n_trials) + random.random(n_trials)) / n_trials
         if isinstance(low, int):
-            strata = np.array_split(np.resize(np.arange(low, high + 1), max(n, high + 1 - low)), n)
-            return random.permutation([random.choice(stratum) for stratum in strata]).tolist()
-        share = (random.permutation(n) + random.random(n)) / n
+            return (low + (high + 1 - low) * share).astype(int).tolist()
         return (low * (high / low) ** share if name == "learning_rate" else low + (high - low) * share).tolist()
 
-    n_shapes = -(-n_trials // sizes_per_shape)
-    shapes = {name: spread_over(name, n_shapes) for name in SEARCH_SPACE if name != "n_estimators"}
-    return [
-        Boosting(n_estimators=size, **dict(zip(shapes, shape)))
-        for shape in zip(*shapes.values())
-        for size in sorted(spread_over("n_estimators", sizes_per_shape))
-    ][:n_trials]
-
-
-def shared_fits(trials: Sequence[Boosting]) -> dict[Boosting, list[int]]:
-    """The fits that ``trials`` need, each with the numbers of the trials that are its first so many trees."""
-    by_shape: dict[Boosting, list[int]] = {}
-    for number, trial in enumerate(trials):
-        by_shape.setdefault(replace(trial, n_estimators=0), []).append(number)
-    return {
-        replace(shape, n_estimators=max(trials[number].n_estimators for number in numbers)): numbers
-        for shape, numbers in by_shape.items()
-    }
+    return [Boosting(**dict(zip(SEARCH_SPACE, drawn))) for drawn in zip(*map(spread_over, SEARCH_SPACE))]
 
 
 def rank_trials(errors: DataFrame, trials: Sequence[Boosting]) -> DataFrame:

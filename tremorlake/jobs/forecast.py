@@ -5,10 +5,14 @@ from dataclasses import dataclass
 from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.forecasting import explanations, per_series
+from tremorlake.forecasting.audits import next_day_errors
+from tremorlake.forecasting.baselines import better_so_far, mean_predictions
+from tremorlake.forecasting.cross_region import CrossRegionForecaster, leading_inputs
 from tremorlake.forecasting.errors import fold_errors, mean_curve, mean_over_folds
-from tremorlake.forecasting.features import latest_windows, model_inputs, pack_series, training_samples
+from tremorlake.forecasting.features import SAMPLE, latest_windows, model_inputs, pack_series, training_samples
 from tremorlake.forecasting.folds import (
     Fold,
     collect_folds,
@@ -19,18 +23,21 @@ from tremorlake.forecasting.folds import (
     whole_history,
 )
 from tremorlake.forecasting.per_series import SeriesForecaster
-from tremorlake.forecasting.pooled import PooledForecaster
+from tremorlake.forecasting.pooled import FoldModels, PooledForecaster
 from tremorlake.forecasting.quartiles import quartile_bins
 from tremorlake.forecasting.recursive import prediction_table
 from tremorlake.forecasting.representatives import choose_representatives
-from tremorlake.forecasting.tuning import N_TRIALS, best_settings, draw_trials, rank_trials
+from tremorlake.forecasting.tuning import N_TRIALS, best_settings, default_settings, draw_trials, rank_trials
 from tremorlake.jobs.panels import export_panels
 from tremorlake.jobs.publishing import publish
 from tremorlake.sources.stored import write_report
+from tremorlake.sources.tables import SERIES
 from tremorlake.sources.wide_csv import write_wide_csv
 from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
+_TESTED = [*SAMPLE, "fold", "actual", "predicted"]
+
 
 @dataclass(frozen=True)
 class ModelData:
@@ -42,10 +49,15 @@ class ModelData:
     folds: list[Fold]
 
     @classmethod
-    def of(cls, history: DataFrame) -> "ModelData":
-        """Pack a panel, cut it into samples and lay out its folds."""
+    def of(cls, history: DataFrame, horizon: int = 1) -> "ModelData":
+        """Pack a panel, cut it into samples and lay out its folds.
+
+        A window is labelled by the next day, or at ``horizon`` 0 by its own last day, which its features give away.
+        """
+        if horizon not in (0, 1):
+            raise ValueError("A prediction is fed back as the next day, so the horizon must be 0 or 1")
         series = materialize(pack_series(history))
-        samples = materialize(model_inputs(training_samples(series)))
+        samples = materialize(model_inputs(training_samples(series, horizon)))
         fold_rows = materialize(fold_table(samples))
         return cls(series, samples, fold_rows, collect_folds(fold_rows))
 
@@ -110,7 +122,12 @@ def report_errors(backtest: DataFrame, fold_rows: DataFrame, store: Store) -> Da
 
 
 def run_forecast(
-    history: DataFrame, store: Store, learner: ModuleType = per_series, n_trials: int = N_TRIALS, refit: bool = False
+    history: DataFrame,
+    store: Store,
+    learner: ModuleType = per_series,
+    n_trials: int = N_TRIALS,
+    refit: bool = False,
+    horizon: int = 1,
 ) -> DataFrame:
     """Tune, backtest, forecast a week and explain, for every metric of a panel. Returns the prediction table.
 
@@ -118,7 +135,7 @@ def run_forecast(
     Tuning and reporting share their folds, so the reported errors are slightly optimistic.
     """
     spark = history.sparkSession
-    data = ModelData.of(history)
+    data = ModelData.of(history, horizon)
     ranked, subjects = concurrently(
         spark,
         lambda: write_report(tune(data, learner, n_trials), store.path("trials")),
@@ -128,10 +145,13 @@ def run_forecast(
     final = [fold for fold in whole_history(data.samples) if fold.metric in settings] if refit else data.last
     backtest, forecaster, _ = concurrently(
         spark,
-        lambda: materialize(learner.backtest(data.samples, data.folds, settings)),
+        lambda: materialize(learner.backtest(data.samples, [f for f in data.folds if f not in final], settings)),
         lambda: learner.fit(data.samples, final, settings),
         lambda: write_report(ranked.where("is_best").drop("is_best"), store.path("best_settings")),
     )
+    if not refit:
+        latest = forecaster.predict(held_out(data.samples, final)).withColumnRenamed("label", "actual")
+        backtest = backtest.select(_TESTED).union(materialize(latest.select(_TESTED)))
 
     def write_predictions() -> DataFrame:
         future = forecaster.forecast(latest_windows(data.series))
@@ -148,10 +168,47 @@ def run_forecast(
     return predictions
 
 
-def refresh(events: DataFrame, lines: DataFrame, store: Store, n_trials: int = N_TRIALS) -> DataFrame:
+def audit_horizon(history: DataFrame, store: Store, horizon: int) -> DataFrame:
+    """Backtest and forecast with the untuned pooled model at one horizon, into ``horizon_<n>_predictions``.
+
+    Returns each fold's error as the backtest reports it and as it is on the following day.
+    """
+    data = ModelData.of(history, horizon)
+    models = FoldModels.fit(data.samples, data.folds, default_settings(data.folds))
+    table = prediction_table(models.backtest(data.samples), models.latest.forecast(latest_windows(data.series)))
+    table = write_report(table, store.path(f"horizon_{horizon}_predictions"))
+    return next_day_errors(table.where("kind = 'backtest'"), data.samples, data.fold_rows, horizon)
+
+
+def serve_better_forecast(history: DataFrame, store: Store) -> DataFrame:
+    """Write and return ``served_forecasts``: per series, its ensemble or its window mean, whichever has done better."""
+    data = ModelData.of(history)
+    settings, windows = default_settings(data.folds), latest_windows(data.series)
+    forecaster = per_series.fit(data.samples, data.last, settings)
+    earlier = per_series.backtest(data.samples, [fold for fold in data.folds if fold not in data.last], settings)
+    earlier = earlier.withColumn("predicted", F.expr("if(n_train > 0, predicted, NULL)"))
+    latest = forecaster.predict(held_out(data.samples, data.last)).withColumnRenamed("label", "actual")
+    model = prediction_table(earlier.select(_TESTED).union(latest.select(_TESTED)), forecaster.forecast(windows))
+    model = model.join(forecaster.models.selectExpr(*SERIES, "true AS fitted"), SERIES, "left")
+    model = model.withColumn("predicted", F.expr("if(fitted, predicted, NULL)"))
+    served = better_so_far(model, mean_predictions(data.samples, windows, data.folds))
+    return write_report(served, store.path("served_forecasts"))
+
+
+def explain_across_regions(history: DataFrame, store: Store) -> DataFrame:
+    """Write the last fold's ``cross_region_attributions`` and return every series' ten most important inputs."""
+    data = ModelData.of(history)
+    forecaster = CrossRegionForecaster.fit(data.samples, data.last)
+    explained = materialize(forecaster.attributions(held_out(data.samples, data.last), data.samples))
+    non_zero = explained.withColumn("attributions", F.expr("filter(attributions, input -> input.attribution != 0)"))
+    write_report(non_zero, store.path("cross_region_attributions"))
+    return leading_inputs(explained, data.samples)
+
+
+def refresh(events: DataFrame, lines: DataFrame, store: Store, n_trials: int = N_TRIALS, horizon: int = 1) -> DataFrame:
     """From the catalog to served forecasts: export the panels, run the model on the files, publish and export.
 
     Every stage commits whole, so a run that stopped anywhere is finished by running it again.
     """
-    predictions = run_forecast(export_panels(events, lines, store), store, n_trials=n_trials)
+    predictions = run_forecast(export_panels(events, lines, store), store, n_trials=n_trials, horizon=horizon)
     return publish(predictions.withColumnRenamed("predicted", "val"), ["metric"], store)

@@ -1,17 +1,31 @@
 """Queries that fit, test, apply and explain boosted-tree forecasters."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting import explanations, per_series, pooled
+from tremorlake.forecasting.audits import replay_errors
 from tremorlake.forecasting.baselines import skill_over_window_mean
-from tremorlake.forecasting.cross_region import N_SLOTS, forecast_with_context
+from tremorlake.forecasting.cross_region import forecast_with_context
 from tremorlake.forecasting.errors import mean_curve
 from tremorlake.forecasting.features import SAMPLE, latest_windows, model_inputs, pack_series, training_samples
 from tremorlake.forecasting.folds import held_out, whole_history
-from tremorlake.forecasting.pooled import PooledForecaster
+from tremorlake.forecasting.pooled import FoldModels, PooledForecaster
 from tremorlake.forecasting.representatives import cluster_samples, mark_representatives
 from tremorlake.forecasting.tuning import N_TRIALS, default_settings
-from tremorlake.jobs.forecast import ModelData, Subjects, explain, refresh, report_errors, run_forecast, tune
+from tremorlake.jobs.forecast import (
+    ModelData,
+    Subjects,
+    audit_horizon,
+    explain,
+    explain_across_regions,
+    refresh,
+    report_errors,
+    run_forecast,
+    serve_better_forecast,
+    tune,
+)
 from tremorlake.plans.common import events_and_lines
 from tremorlake.sources.tables import read_table
 from tremorlake.store import Store
@@ -31,16 +45,18 @@ def _forecaster_and_subjects(spark: SparkSession, data_dir: str) -> list:
     return concurrently(spark, lambda: _last_fold_forecaster(data), lambda: Subjects.of(data.samples, data.last))
 
 
-def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
+def forecast_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS, horizon: int = 1
+) -> DataFrame:
     """The whole model job on the daily history: tune, backtest, forecast a week, explain and write the predictions."""
-    return run_forecast(_history(spark, data_dir), Store.at(spark, output), n_trials=n_trials)
+    return run_forecast(_history(spark, data_dir), Store.at(spark, output), n_trials=n_trials, horizon=horizon)
 
 
 def refresh_forecasts(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS, horizon: int = 1
 ) -> DataFrame:
     """Refresh everything from the catalog: export the panels, run the model, publish and export its predictions."""
-    table = refresh(*events_and_lines(spark, data_dir), Store.at(spark, output), n_trials)
+    table = refresh(*events_and_lines(spark, data_dir), Store.at(spark, output), n_trials, horizon)
     return table.selectExpr(*SAMPLE, "kind", "fold", "step", "actual", "val AS predicted")
 
 
@@ -112,10 +128,34 @@ def backtest_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.selectExpr(*SAMPLE, "n_train", "actual", "if(n_train > 0, predicted, NULL) AS predicted")
 
 
-def forecast_cross_region(spark: SparkSession, data_dir: str, n_slots: int = N_SLOTS) -> DataFrame:
+def forecast_cross_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on the last fold, and forecast a week with, per-region ensembles that see all regions' features."""
     data = ModelData.of(_history(spark, data_dir))
-    return forecast_with_context(data.samples, latest_windows(data.series), data.last, n_slots)
+    return forecast_with_context(data.samples, latest_windows(data.series), data.last)
+
+
+def explain_cross_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ten inputs that matter most to each region's forecast, with the region that each of them comes from."""
+    return explain_across_regions(_history(spark, data_dir), Store.at(spark, output))
+
+
+def serve_best_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Serve for every series whichever of its own ensemble and its window mean won on the earlier folds."""
+    return serve_better_forecast(_history(spark, data_dir), Store.at(spark, output))
+
+
+def lead_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the week's forecast from every held-out day and measure its error by days ahead."""
+    data = ModelData.of(_history(spark, data_dir))
+    models = FoldModels.fit(data.samples, data.folds, default_settings(data.folds))
+    return replay_errors(data.series, data.folds, data.fold_rows, models.predict)
+
+
+def audit_label_leakage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show how much a backtest is flattered when windows are labelled by their own last day instead of the next."""
+    history, store = _history(spark, data_dir), Store.at(spark, output)
+    own_day, next_day = concurrently(spark, *(partial(audit_horizon, history, store, horizon) for horizon in (0, 1)))
+    return own_day.union(next_day)
 
 
 def representative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
