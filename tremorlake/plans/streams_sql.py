@@ -6,6 +6,7 @@ from tremorlake.plans.common_sql import (
     DATED,
     EVENT_COLUMNS,
     FEATURES,
+    JUDGED_REQUESTS,
     LATEST_CHANGES,
     LOCATED,
     NEAREST,
