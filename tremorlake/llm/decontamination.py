@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import doc_key, merge_spans, stored, stored_measured
+from tremorlake.llm.frames import doc_key, merge_spans, stored, stored_counted
 from tremorlake.llm.positional_index import build_positional_index, search_phrases
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import broadcast_if_few, join_lookup
@@ -58,7 +58,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows, with all of their columns, in which no benchmark window occurs. Null and empty texts stay."""
     matches = benchmark_matches(stored(build_positional_index(docs), "index"), benchmark, window_words, slop)
-    hit, n_hit = stored_measured(matches.select("doc").distinct(), "contaminated")
+    hit, n_hit = stored_counted(matches.select("doc").distinct(), "contaminated")
     return docs.join(broadcast_if_few(hit, n_hit), doc_key(docs) == hit["doc"], "left_anti")
 
 

@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.skew import estimated_bytes
 from tremorlake.sources.tables import table_path
-from tremorlake.workspace import scratch_path
+from tremorlake.workspace import hadoop_path, scratch_path
 
 DOC = "struct<doc_id: bigint, text_hash: bigint>"
+BYTES_PER_FILE = 8 * 2**20
 
 # One row may hold megabytes, so the writer looks at the size of its pages and row groups from the first row on.
 _SCRATCH_FORMAT = {
@@ -48,8 +50,8 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.options(**_SCRATCH_FORMAT).parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files, folder = hadoop_path(spark, path)
+    files.deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -60,6 +62,19 @@ def stored_measured(rows: DataFrame, name: str, aggregate: str = "count(*)") ->
     return table, observation.get["measure"] or 0
 
 
+def stored_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store and count a table that is much smaller than the corpus.
+
+    It is measured before it is written, so that it does not become a nearly empty file for every task.
+    """
+    rows = rows.persist()
+    try:
+        n_rows = rows.count()
+        return stored(rows.coalesce(estimated_bytes(rows.select("*")) // BYTES_PER_FILE + 1), name), n_rows
+    finally:
+        rows.unpersist()
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Unite the ``(doc, start, end)`` spans that overlap or touch. Ends are exclusive."""
     in_order = "PARTITION BY doc ORDER BY start, end"

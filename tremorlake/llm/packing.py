@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import binary_column, bounds_of, flat_bytes, opens_run, row_chunks, unroll
-from tremorlake.llm.frames import stored, stored_measured
+from tremorlake.llm.frames import stored, stored_counted
 from tremorlake.llm.tokenizing import ID_BYTES, Encoder, read_vocabulary
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import broadcast_if_few
@@ -47,14 +47,14 @@ def pack_documents(
     A null text is empty and gives ``end_id`` alone. Null is a source like any other, and ids may be null. A repeated
     row is packed as often as it occurs.
     """
-    tokenized, n_docs = stored_measured(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
+    tokenized = stored(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
     queued, lengths, shares = _queues(tokenized.drop("ids"), mixture or {})
     schedule = RoundRobin.of(lengths, shares, sequence_length)
 
     # Within a queue, documents wait in the order of a hash, which breaks up runs of related ids.
     queued = queued.selectExpr("row", "queue", "doc_tokens", "xxhash64(doc_id, doc_tokens) AS ticket")
     through = Ranges.of(queued, ["ticket", "row"], "doc_tokens", ["queue"]).running_total("through")
-    places = stored(through.selectExpr("row", "queue", "through - doc_tokens AS ahead"), "queues")
+    places, n_docs = stored_counted(through.selectExpr("row", "queue", "through - doc_tokens AS ahead"), "queues")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_pieces(chunk, schedule, sequence_length) for chunk in row_chunks(batches, "ids"))

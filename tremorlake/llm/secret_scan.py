@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import stored_measured
+from tremorlake.llm.frames import stored_counted
 from tremorlake.llm.trigram_index import (
     BIT,
     BLOCK,
@@ -55,6 +55,7 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
+MARK = "[REDACTED]"
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     )
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mark: str = MARK) -> DataFrame:
     """All rows and columns, with ``mark`` for every run of overlapping or touching secrets. A null text stays null."""
 
     def clean_parts(spans: Column, wide: Column) -> Column:
@@ -95,7 +96,7 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     rows = docs.selectExpr("struct(*) AS row", f"{BLOCK} AS block", f"{BIT} AS bit")
     if queries:
         index = build_trigram_index(docs) if index is None else index
-        candidates, n_blocks = stored_measured(search_trigram_index(index, queries), "candidates")
+        candidates, n_blocks = stored_counted(search_trigram_index(index, queries), "candidates")
         rows = join_lookup(rows, candidates, ["block"], n_lookup_rows=n_blocks)
 
     def verified(number: int, rule: SecretRule) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import stored, stored_measured, text_of
+from tremorlake.llm.frames import stored, stored_counted, text_of
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import join_lookup, n_tasks
 
@@ -39,8 +39,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 24, groups_per_task: int = GR
         "unhex(sha2(bytes, 256)) AS digest",
     )
     records = stored(records, "records")
-    groups, n_groups = stored_measured(records.groupBy("digest").agg(F.sum("size").alias("load")), "groups")
-    placed = stored(_place(groups, n_shards, max(groups_per_task, 8 * n_shards)), "placed")
+    groups, n_groups = stored_counted(records.groupBy("digest").agg(F.sum("size").alias("load")), "groups")
+    placed, _ = stored_counted(_place(groups, n_shards, max(groups_per_task, 8 * n_shards)), "placed")
     sharded = stored(join_lookup(records, placed.drop("load"), ["digest"], "inner", n_lookup_rows=n_groups), "sharded")
     numbered = Ranges.of(sharded.drop("digest"), ["doc_id", "size", "text_crc32"], by=["shard"]).running_total("number")
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot")
@@ -76,7 +76,7 @@ def _place(groups: DataFrame, n_shards: int, groups_per_task: int) -> DataFrame:
     n_batches = max(math.ceil(n_groups / groups_per_task), 1)
     filled, heavy = np.zeros(n_shards), None
     if n_batches > 1 and heaviest > (limit := total / n_batches / n_shards / 2):
-        heavy = stored(_place(groups.where(F.col("load") > limit), n_shards, groups_per_task), "heavy")
+        heavy, _ = stored_counted(_place(groups.where(F.col("load") > limit), n_shards, groups_per_task), "heavy")
         for shard, load in heavy.groupBy("shard").sum("load").collect():
             filled[shard] = load / n_batches
         groups = groups.where(F.col("load") <= limit)
