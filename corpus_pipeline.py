@@ -13,7 +13,7 @@ from tremorlake.llm.frames import read_corpus_table, stored
 from tremorlake.llm.near_duplicates import drop_near_duplicates
 from tremorlake.llm.packing import pack_documents
 from tremorlake.llm.queries import GOOD_SCORE, learned_quality, with_checksums
-from tremorlake.llm.secret_scan import redact_secrets
+from tremorlake.llm.secret_scan import MARK, redact_secrets
 from tremorlake.operators.skew import spread
 
 
@@ -34,8 +34,9 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark, and count the characters anew."""
-    return redact_secrets(spread(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace credentials by a mark, and count the characters of the marked texts anew."""
+    n_chars = F.when(F.col("text").contains(MARK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(spread(docs)).withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
