@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -112,6 +113,22 @@ def history_of(spark: SparkSession, series: dict[tuple[str, int], Iterable[float
     return small_table(spark, rows, SCHEMAS["daily_history"])
 
 
+def frame(rows: DataFrame) -> pd.DataFrame:
+    """A table's sorted rows in pandas."""
+    return pd.DataFrame(rows_of(rows), columns=rows.columns)
+
+
+def mse(scored: pd.DataFrame) -> float:
+    """The mean squared error of the rows that have an actual value."""
+    return ((scored.actual - scored.predicted) ** 2).mean()
+
+
+def forecasts_of(spark: SparkSession, *cells: tuple) -> DataFrame:
+    """Published forecasts from ``(metric, region_id, fecha, val)``."""
+    rows = [(region_id, metric, str(fecha), val) for metric, region_id, fecha, val in cells]
+    return small_table(spark, rows, SCHEMAS["published_forecasts"])
+
+
 def distances_km(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The great-circle distance from each ``(lon, lat)`` origin to each target, by brute force."""
     lon, lat = origins[:, :1], origins[:, 1:]

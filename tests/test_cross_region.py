@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, day, history_of, rows_of
-from tests.test_models import frame, mse
+from tests.support import assert_rows, day, frame, history_of, mse, rows_of
 from tremorlake.forecasting import per_series
 from tremorlake.forecasting.cross_region import CrossRegionForecaster, forecast_with_context
 from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows

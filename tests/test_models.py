@@ -1,11 +1,10 @@
 """The learners, the explanations and the model jobs, by held-out accuracy and by their invariants."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, box_lines, data_folder, day, events_at, history_of, rows_of
+from tests.support import assert_rows, box_lines, data_folder, day, events_at, frame, history_of, mse, rows_of
 from tremorlake.forecasting import explanations, per_series, pooled
 from tremorlake.forecasting.features import FEATURES, SAMPLE
 from tremorlake.forecasting.folds import held_out, trained_on
@@ -22,14 +21,6 @@ LEARNERS = pytest.mark.parametrize("learner", [per_series, pooled], ids=["per_se
 SHORT = {"count": Boosting(n_estimators=4, learning_rate=0.3)}
 
 
-def frame(rows: DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(rows_of(rows), columns=rows.columns)
-
-
-def mse(scored: pd.DataFrame) -> float:
-    return ((scored.actual - scored.predicted) ** 2).mean()
-
-
 @pytest.fixture(scope="module")
 def data_dir() -> str:
     return data_folder("sf0.001")

@@ -104,7 +104,7 @@ def test_a_streamed_swarm_is_spread_over_the_tasks(spark, store, tmp_path, as_if
     monkeypatch.setattr(BoxGrid, "first_box", watched)
     events_at(spark, [(1 + n / 1e6, 1.0) for n in range(2000)]).write.parquet(str(tmp_path / "earthquakes.parquet"))
     maintain_panel(stream_table(spark, str(tmp_path), "earthquakes"), box_lines(spark, [(1, 0, 0, 5, 5)]), store)
-    assert len(tasks) == store.live_panel.read().first().n_events == 2000
+    assert len(tasks) == sum(row.n_events for row in store.live_panel.read().collect()) == 2000
     assert max(map(tasks.count, set(tasks))) < 2000 / 3
 
 

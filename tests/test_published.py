@@ -5,22 +5,17 @@ from pathlib import Path
 
 import numpy as np
 
-from tests.support import assert_rows, box_lines, day, rows_of, table
+from tests.support import assert_rows, box_lines, day, forecasts_of, rows_of, table
 from tremorlake.jobs.publishing import export_map_layers, publish, publish_files
 from tremorlake.operators import layers, published
 from tremorlake.sources.ordered_csv import read_plate_file
 from tremorlake.sources.stored import read_report
-from tremorlake.sources.tables import SCHEMAS, small_table
+from tremorlake.sources.tables import small_table
 from tremorlake.sources.wide_csv import read_wide_csv, read_wide_files, wide_cells, write_wide_csv
 
 PANEL = "metric string, region_id bigint, fecha date, val double"
 
 
-def forecasts_of(spark, *cells):
-    rows = [(region_id, metric, str(fecha), val) for metric, region_id, fecha, val in cells]
-    return small_table(spark, rows, SCHEMAS["published_forecasts"])
-
-
 def test_a_wide_file_has_ordered_columns_ordered_lines_and_empty_gaps(spark, tmp_path):
     values = [(10, 1, 1.5), (2, 1, None), (2, 0, 3.0), (5000, 0, 0.0)]
     cells = [("count", region_id, day(n), val) for region_id, n, val in values]

@@ -8,6 +8,7 @@ from tests.support import (
     day,
     document,
     feature,
+    forecasts_of,
     history_of,
     instant,
     place,
@@ -15,7 +16,6 @@ from tests.support import (
     rows_of,
     table,
 )
-from tests.test_published import forecasts_of
 from tremorlake.forecasting import features
 from tremorlake.operators import feed
 from tremorlake.operators.alerts import exposure

@@ -19,6 +19,7 @@ from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import probe
 from tremorlake.operators.users import inhabited_places
 from tremorlake.sources.stored import commit
+from tremorlake.sources.tables import PLACE
 from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
@@ -58,8 +59,12 @@ def deliver_answers(
     Only the users who asked are located, and each of their positions is searched once however often they asked.
     """
     askers = probe(requests.where("route = 'alert'").select("user_id").distinct(), users, ["user_id"], "inner")
-    homes = user_homes(askers, hits, region_grid(lines))
-    answers = materialize(answer_requests(requests, homes, ServedForecasts.of(forecasts)))
+    homes, served = concurrently(
+        store.spark,
+        lambda: materialize(user_homes(materialize(askers.select("user_id", *PLACE)), hits, region_grid(lines))),
+        lambda: ServedForecasts.of(forecasts),
+    )
+    answers = materialize(answer_requests(requests, homes, served))
     shown = materialize(shown_events(distinct_positions(as_queries(answers)), events, nearest_events_in_metres))
     delivered = attach_listings(answers, event_listings(shown)).select("json")
     commit(store.spark, delivered.write.format("text"), store.path("full_answers"))

@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,16 +46,21 @@ def write_documents(pieces: DataFrame, folder: str) -> None:
     n_tasks = [parallelism(pieces)] if estimated_bytes(pieces) <= ONE_TASK_BYTES else []
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, own in groupby(rows, key=lambda row: row["name"]):
+        for name, own in groupby((run for batch in batches for run in _runs_of_text(batch)), key=itemgetter(0)):
             parent = f"{root}/{name}".rpartition("/")[0]
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             store.create_dir(parent)
             with store.open_output_stream(unfinished) as file:
-                for row in own:
-                    file.write(row["text"].encode())
+                file.writelines(text for _, text in own)
             store.move(unfinished, f"{root}/{name}")
         yield from ()
 
     in_order = pieces.repartition(*n_tasks, "name").sortWithinPartitions("name", "position")
     in_order.mapInArrow(write, "name string").collect()
+
+
+def _runs_of_text(pieces: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and the joined text of every run of pieces with one name."""
+    names = pc.run_end_encode(pieces["name"])
+    texts = pc.binary_join(pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], pieces["text"]), "")
+    return zip(names.values.to_pylist(), (text.as_buffer() for text in texts))
