@@ -53,6 +53,13 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return table.withColumns({name: F.lit("extra") for name in CLASHING}).repartition(3)
 
 
+def first_arguments(monkeypatch, module, name: str) -> list:
+    """A list that gains the first argument of every later call of a module's function."""
+    seen, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda first, *rest: seen.append(first) or function(first, *rest))
+    return seen
+
+
 def in_any_order(rows) -> list[str]:
     """Rows in a form that compares equal whatever their order. Spark rows and nested rows become tuples."""
 

@@ -12,7 +12,7 @@ from tremorlake.llm.positional_index import build_positional_index
 from tremorlake.sources.tables import small_table
 
 QUESTION = "one two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(10, QUESTION), (9, "Short, ITEM"), (9, "Short, ITEM"), (2, prose(9004, 30)), (3, None), (4, "?"), (None, "Él")]
+ITEMS = [(10, QUESTION), *[(9, "Short, ITEM")] * 2, (2, prose(9004, 30)), (3, None), (4, "?"), (None, "Él")]
 TEXTS = [
     prose(1, 50),
     f"{prose(2, 20)} {QUESTION.upper().replace(' ', '_')} short item",
@@ -29,13 +29,14 @@ def benchmark(spark, items):
 def matches_in(text, items, window_words, slop):
     words, found = words_of(text), set()
     for item_id, item in items:
-        item = words_of(item)
-        for window in {tuple(item[at : at + window_words]) for at in range(max(len(item) - window_words + 1, 1))} - {()}:
+        name, item = "" if item_id is None else str(item_id), words_of(item)
+        windows = {tuple(item[at : at + window_words]) for at in range(max(len(item) - window_words + 1, 1))}
+        for window in windows - {()}:
             for start in (at for at, word in enumerate(words) if word == window[0]):
                 following = iter(enumerate(words[start : start + len(window) + slop], start + 1))
                 ends = [next((end for end, word in following if word == wanted), None) for wanted in window]
                 if all(ends):
-                    found.add(("" if item_id is None else str(item_id), start, ends[-1], ends[-1] - start == len(window)))
+                    found.add((name, start, ends[-1], ends[-1] - start == len(window)))
     return found
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, edited, in_any_order, prose, with_odd_rows, words_of
+from tests.llm.corpus import documents, edited, first_arguments, in_any_order, prose, with_odd_rows, words_of
 from tremorlake.llm import near_duplicates
 from tremorlake.llm.dart_minhash import WeightedSets, signatures
 from tremorlake.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
@@ -21,7 +21,7 @@ def weighted_sets(*weights):
 def classes_of(rows):
     def shingles(text):
         words = words_of((text or "").lower())
-        return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words) or Counter([text or ""])
+        return Counter(tuple(words[at : at + 5]) or text or "" for at in range(max(len(words) - 4, 1)))
 
     counts, group = [shingles(text) for _, text in rows], list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
@@ -70,10 +70,7 @@ def test_links_that_pass_by_the_leader_are_found_in_tiles(spark, as_if_vast, mon
 
 
 def test_hot_buckets_cost_a_comparison_per_member(spark, monkeypatch):
-    rounds, links_within = [], near_duplicates._links_within
-    monkeypatch.setattr(
-        near_duplicates, "_links_within", lambda groups, *rest: rounds.append(groups) or links_within(groups, *rest)
-    )
+    rounds = first_arguments(monkeypatch, near_duplicates, "_links_within")
     copies = [prose(1, 300)] * 300 + [edited(prose(1, 300), seed, 2) for seed in range(300)]
     with_boilerplate = [prose(2, 100) + prose(1000 + seed, 50) for seed in range(300)]
     result = near_duplicate_classes(documents(spark, list(enumerate(copies + with_boilerplate))))

@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import CHUNK_BYTES, bounds_of, group_chunks, mix, row_chunks, runs, text_chunks
 from tremorlake.llm.dart_minhash import WeightedSets, signatures
-from tremorlake.llm.frames import doc_key, keyed_texts, stored, stored_measured
+from tremorlake.llm.frames import doc_key, keyed_texts, stored, stored_counted
 from tremorlake.operators.components import connected_components, local_components
-from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe
+from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe, spread
 
 TILE_SIDE_TEXTS = 256
 TILE_SIDE_BYTES = 2**20
@@ -50,7 +50,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep one row of every class, its representative, with all of its columns."""
-    verdicts, n_verdicts = stored_measured(
+    verdicts, n_verdicts = stored_counted(
         _classified(docs, likeness)
         .where("class_size > 1")
         .groupBy("doc", F.expr("doc = representative AS stays"))
@@ -67,25 +67,34 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(doc, representative, class_size)`` for every row. A *node* stands for all rows with one text."""
+    """``(doc, representative, class_size)`` for every row.
+
+    A *node* stands for all rows with one text, and its *load* is the share of a tile's side that the text takes.
+    """
     texts = keyed_texts(docs)
-    buckets = F.arrow_udf(lambda column: _band_buckets(column, likeness), "array<bigint>")("text").alias("buckets")
-    digest, node = F.expr("unhex(sha2(text, 256)) AS digest"), F.monotonically_increasing_id().alias("node")
-    rows = stored(texts.select("doc", digest, buckets, node), "signatures")
+    rows = texts.select(
+        "doc",
+        F.expr("unhex(sha2(text, 256)) AS digest"),
+        F.expr(f"greatest(1 / {TILE_SIDE_TEXTS}, least(octet_length(text) / {TILE_SIDE_BYTES}, 1)) AS load"),
+        F.arrow_udf(lambda column: _band_buckets(column, likeness), "array<bigint>")("text").alias("buckets"),
+        F.monotonically_increasing_id().alias("node"),
+    )
+    rows = stored(rows, "signatures")
     nodes = rows.groupBy("digest").agg(
-        F.min("node").alias("node"),
         F.expr("min(struct(doc.doc_id IS NULL AS nameless, doc)) AS first"),
         F.count("*").alias("n_rows"),
-        F.first("buckets").alias("buckets"),
+        *(F.first(name).alias(name) for name in ("node", "load", "buckets")),
     )
-    nodes = stored(nodes, "texts")
-    labels = _label_nodes(nodes, texts, likeness)
-    labelled = _with_component(nodes.drop("buckets"), labels)
-    classes = labelled.groupBy("component").agg(
-        F.min("first")["doc"].alias("representative"), F.sum("n_rows").alias("class_size")
+    nodes, _ = stored_counted(nodes, "texts")
+    labels, n_labels = _label_nodes(nodes, texts, likeness)
+    linked = nodes.drop("load", "buckets").join(broadcast_if_few(labels, n_labels), "node", "left")
+    linked = linked.where("component IS NOT NULL OR n_rows > 1").withColumn("component", _own_if_unlinked())
+    linked, n_linked = stored_counted(linked, "linked")
+    classes = linked.groupBy("component").agg(F.min("first")["doc"].alias("chosen"), F.sum("n_rows").alias("size"))
+    by_digest = join_lookup(linked.select("digest", "component"), classes, ["component"], n_lookup_rows=n_linked)
+    return join_lookup(rows.select("doc", "digest"), by_digest, ["digest"], n_lookup_rows=n_linked).selectExpr(
+        "doc", "coalesce(chosen, doc) AS representative", "coalesce(size, 1) AS class_size"
     )
-    by_digest = join_lookup(labelled.select("digest", "component"), classes, ["component"], "inner")
-    return join_lookup(rows.select("doc", "digest"), by_digest, ["digest"], "inner")
 
 
 def _band_buckets(texts: pa.Array, likeness: Likeness) -> pa.Array:
@@ -98,55 +107,64 @@ def _band_buckets(texts: pa.Array, likeness: Likeness) -> pa.Array:
     return pa.concat_arrays([buckets_of(chunk) for chunk in text_chunks(texts, CHUNK_BYTES // 8)])
 
 
-def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _label_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(node, component)`` for the nodes that share a bucket."""
-    everyone = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    shared, n_shared = stored_measured(everyone.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = join_lookup(everyone, shared, ["bucket"], "inner", n_lookup_rows=n_shared)
-    members = stored(members.selectExpr("bucket", "node", "sum(count) OVER (PARTITION BY node) AS reach"), "members")
-    wanted = nodes.select("node", "first.doc").join(members.select("node").distinct(), "node")
-    texts = stored(probe(wanted, texts, ["doc"], "inner").select("node", "text").dropDuplicates(["node"]), "candidates")
-
-    labels = connected_components(_links_within(_stars(members), texts, likeness))
-    labelled = stored(_with_component(texts, labels), "labelled")
-    undecided = stored(_undecided(members.join(labelled.select("node", "component"), "node")), "undecided")
-    able = _able_to_link(labelled.join(undecided, "node", "left_semi"), likeness)
-    remaining, n_remaining = stored_measured(_undecided(undecided.join(able, "node", "left_semi")), "remaining")
-    labels = labelled.select("node", "component")
-    if not n_remaining:
-        return labels
-    groups = remaining.selectExpr("bucket AS group", "node", "component", "is_loose AS is_left", "true AS is_right")
-    merged = connected_components(_links_within(groups, texts, likeness)).toDF("component", "merged")
-    return join_lookup(labels, merged, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
-
-
-def _stars(members: DataFrame) -> DataFrame:
-    """A group for every node that leads a bucket: the leader on the left, the members of its buckets on the right."""
-    leaders = members.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS group"))
-    pairs = join_lookup(members, leaders, ["bucket"], "inner").select("group", "node").distinct()
-    return stored(pairs.selectExpr("*", "node AS component", "node = group is_left", "node != group is_right"), "stars")
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. Those outside a bucket's largest one are *loose*."""
-    members = members.select("bucket", "node", "component")
-    largest = (
+def _own_if_unlinked() -> Column:
+    return F.coalesce("component", "node")
+
+
+def _label_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, int]:
+    """``(node, component)`` for the nodes that share a bucket, and their number."""
+    everyone = nodes.selectExpr("node", "load", "explode(buckets) AS bucket")
+    shared = everyone.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("bucket_load"))
+    shared, n_buckets = stored_counted(shared.where("size > 1"), "buckets")
+    reach = "struct(sum(size) OVER (PARTITION BY node) AS size, sum(bucket_load) OVER (PARTITION BY node) AS load)"
+    members = join_lookup(everyone, shared, ["bucket"], "inner", n_lookup_rows=n_buckets)
+    members, n_members = stored_counted(members.selectExpr("bucket", "node", "load", f"{reach} AS reach"), "members")
+    wanted = nodes.select("node", "first.doc").join(broadcast_if_few(members, n_members), "node", "left_semi")
+    texts = probe(wanted, texts, ["doc"], "inner").select("node", "text").dropDuplicates(["node"])
+    texts, n_texts = stored_counted(texts, "candidates")
+
+    linked = connected_components(_links_within(_stars(members, n_buckets), texts, likeness))
+    labels = texts.select("node").join(broadcast_if_few(linked, n_texts), "node", "left")
+    labels = labels.withColumn("component", _own_if_unlinked())
+    members = members.join(broadcast_if_few(labels, n_texts), "node")
+    undecided, n_undecided = stored_counted(_undecided(members, n_buckets), "undecided")
+    if n_undecided:
+        doubtful = texts.join(broadcast_if_few(undecided.select("node", "component").distinct(), n_undecided), "node")
+        unable, n_unable = stored_counted(_unable_to_link(spread(doubtful), likeness), "unable")
+        able = undecided.join(broadcast_if_few(unable, n_unable), "node", "left_anti")
+        undecided, n_undecided = stored_counted(_undecided(able, n_buckets), "remaining")
+    if n_undecided:
+        merged = connected_components(_links_within(undecided, texts, likeness)).toDF("component", "merged")
+        labels = join_lookup(labels, merged, ["component"], n_lookup_rows=n_undecided)
+        labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
+    return labels, n_texts
+
+
+def _stars(members: DataFrame, n_buckets: int) -> DataFrame:
+    """One bucket for every node that leads any: the leader on the left, and all whom it leads on the right."""
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(reach.size, node, reach.load)) AS leader"))
+    led = join_lookup(members, leaders, ["bucket"], "inner", n_lookup_rows=n_buckets)
+    led = led.selectExpr("leader.node AS bucket", "node", "1 AS n_left", "ceil(leader.load) AS n_right").distinct()
+    return led.selectExpr("*", "node AS component", "node = bucket AS is_left", "node != bucket AS is_right")
+
+
+def _undecided(members: DataFrame, n_buckets: int) -> DataFrame:
+    """The buckets that span several components: all members on the right, and on the left those outside the largest."""
+    members = members.select("bucket", "node", "component", "load")
+    sides = ["max(struct(load, component)).component AS largest", "ceil(sum(load)) AS n_right"]
+    buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
+        .agg(*map(F.expr, [*sides, "ceil(sum(load) - max(load)) AS n_left"]))
+        .where("n_left > 0")
     )
-    joined = join_lookup(members, largest, ["bucket"], "inner")
-    return joined.selectExpr("bucket", "node", "component", "component != largest AS is_loose")
+    joined = join_lookup(members, buckets, ["bucket"], "inner", n_lookup_rows=n_buckets)
+    return joined.selectExpr("* EXCEPT (largest)", "component != largest AS is_left", "true AS is_right")
 
 
-def _able_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rule out the nodes that have too much weight in shingles which no other component has.
+def _unable_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that have too much weight in shingles which no other component has.
 
     This empties the buckets that a common passage fills with otherwise unrelated texts. A private shingle is charged to
     the first and the last of its nodes only, which needs no list of them and can only err towards keeping a node.
@@ -170,32 +188,28 @@ def _able_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
         .where("private")
         .selectExpr("inline(if(first.node = last.node, array(first), array(first, last)))")
     )
-    unable = charged.groupBy("node", "total").count().where(f"(total - count) / total < {likeness.threshold}D")
-    return stored(texts.select("node").join(unable, "node", "left_anti"), "able")
+    private = charged.groupBy("node", "total").count()
+    return private.where(f"(total - count) / total < {likeness.threshold}D").select("node")
 
 
-def _links_within(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(a, b)`` links between components, from comparing the left nodes of every group with its right nodes."""
+def _links_within(buckets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """``(a, b)`` links between components, from comparing the left nodes of every bucket with its right nodes.
 
-    def n_blocks(side: str) -> str:
-        load = f"greatest(1 / {TILE_SIDE_TEXTS}, least(octet_length(text) / {TILE_SIDE_BYTES}, 1))"
-        return f"ceil(sum({load}) FILTER (WHERE is_{side})) AS n_{side}"
+    The sides are dealt into ``n_left`` and ``n_right`` blocks, and every two opposite blocks are a tile.
+    """
 
     def tiles(side: str, other: str) -> str:
         own = f"pmod(xxhash64(node), n_{side})"
-        tile = f"xxhash64(group, {own}, block)" if side == "left" else f"xxhash64(group, block, {own})"
+        tile = f"xxhash64(bucket, {own}, block)" if side == "left" else f"xxhash64(bucket, block, {own})"
         place = f"struct({tile} AS tile, {side == 'left'} AS on_left)"
-        return f"if(is_{side}, transform(sequence(0, n_{other} - 1), block -> {place}), array())"
+        return f"if(is_{side}, transform(sequence(0L, n_{other} - 1), block -> {place}), array())"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in group_chunks(batches, "tile", "text", CHUNK_BYTES):
             yield pa.record_batch(list(local_components(_chunk_links(chunk, likeness))), names=["a", "b"])
 
-    filled = groups.join(texts, "node")
-    blocks = filled.groupBy("group").agg(F.expr(n_blocks("left")), F.expr(n_blocks("right")))
-    placed = join_lookup(filled, blocks, ["group"], "inner").selectExpr(
-        f"inline(concat({tiles('left', 'right')}, {tiles('right', 'left')}))", "component", "text"
-    )
+    places = f"inline(concat({tiles('left', 'right')}, {tiles('right', 'left')}))"
+    placed = buckets.join(texts, "node").selectExpr(places, "component", "text")
     tiled = placed.repartition(n_tasks(placed), "tile").sortWithinPartitions("tile")
     return tiled.mapInArrow(compare, "a bigint, b bigint")
 
