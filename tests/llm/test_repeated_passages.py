@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, edited, in_any_order, prose, with_odd_rows
+from tests.llm.corpus import documents, edited, first_arguments, in_any_order, prose, with_odd_rows
 from tremorlake.llm import repeated_passages
 from tremorlake.llm.repeated_passages import remove_repeated_passages, repeated_spans
 from tremorlake.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -68,17 +68,15 @@ def test_removal_equals_brute_force(spark):
 
 @pytest.mark.parametrize("length", [3, 50, 400])
 def test_crowded_anchors_are_split_without_loss(spark, as_if_vast, monkeypatch, length):
-    sorted_pieces, sort_blocks = [], repeated_passages._sort_blocks
-    monkeypatch.setattr(
-        repeated_passages, "_sort_blocks", lambda pieces, *rest: sorted_pieces.append(pieces) or sort_blocks(pieces, *rest)
-    )
+    passes = first_arguments(monkeypatch, repeated_passages, "_sort_blocks")
     passage, line = prose(1, 100), prose(2, 45)
     texts = [prose(10 + n, 20) + passage + prose(100 + n, 60) + line + prose(200 + n, 20) for n in range(40)]
     texts += [prose(3, 150)] * 20 + [edited(prose(3, 150), n, 1) for n in range(20)]
     spans = repeated_spans(documents(spark, list(enumerate(texts))), length, max_pieces=4)
     expected = [(doc_id, *run) for doc_id, (_, runs, _) in enumerate(repeated_runs(texts, length)) for run in runs]
     assert in_any_order(spans.select("doc.doc_id", "start", "end")) == in_any_order(expected)
-    assert sorted_pieces[0].groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 4
+    heaps = [size for pieces in passes for _, size in pieces.groupBy("heap").count().collect()]
+    assert len(passes) > 1 and np.mean(heaps) <= 4 and max(heaps) < 20
 
 
 def test_nothing_to_remove(spark):

@@ -10,6 +10,7 @@ Hashes only decide where a window goes. Whether it repeats is decided on its byt
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import GOLDEN, flat_bytes, group_chunks, opens_run, row_chunks, runs, unroll
-from tremorlake.llm.frames import DOC, keyed_texts, merge_spans, stored, stored_measured
+from tremorlake.llm.frames import DOC, keyed_texts, merge_spans, stored, stored_counted
 from tremorlake.llm.suffix_sort import SuffixSorter
 from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe
 
@@ -27,7 +28,6 @@ BLOCK_BYTES = 2**20
 
 _PLACE_BITS = 20
 _WINDOWS_PER_TILE = 2**15
-_PASSAGE = ["doc", "origin", "bytes"]
 
 
 def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -37,13 +37,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFram
     document too; no copy is spared. ``kept`` is binary, since a run may end inside a character. A null text is empty,
     and a text shorter than ``min_length`` stays whole. A repeated row is a copy like any other, and ids may be null.
     """
-    removed, n_spans = stored_measured(
-        repeated_spans(docs, min_length)
-        .groupBy("doc")
-        .agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed")),
-        "removed",
-        "sum(size(removed))",
-    )
+    spans, n_spans = stored_counted(repeated_spans(docs, min_length), "removed")
+    removed = spans.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
     texts = keyed_texts(docs).selectExpr("doc", "cast(text AS binary) AS bytes")
     cut = F.arrow_udf(_without_spans, "binary")(F.expr("if(removed IS NULL, NULL, bytes)"), "removed")
     return texts.join(broadcast_if_few(removed, n_spans), "doc", "left").select(
@@ -57,29 +52,21 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFram
 def repeated_spans(docs: DataFrame, min_length: int, max_pieces: int = MAX_PIECES_PER_ANCHOR) -> DataFrame:
     """The maximal ``(doc, start, end)`` byte runs that repeated strings of ``min_length`` bytes cover.
 
-    An anchor with over ``max_pieces`` pieces is split: equal pieces are folded into one, and what is left is dealt
-    again by longer anchors, at last by the whole window. So no block grows with the number of copies of a passage.
+    An anchor with over ``max_pieces`` pieces is *crowded* and dealt over several blocks, so no block grows with the
+    number of copies of a passage. Each of those passes on one of every different window. These are dealt again, by
+    longer anchors and at last by the whole window, until no anchor is crowded.
     """
-    if not 0 < min_length <= 2**_PLACE_BITS - _WINDOWS_PER_TILE:
-        raise ValueError(f"min_length {min_length} is out of range.")
+    if not 0 < min_length <= 2**_PLACE_BITS - _WINDOWS_PER_TILE or max_pieces < 2:
+        raise ValueError(f"min_length {min_length} or max_pieces {max_pieces} is out of range.")
     passages = keyed_texts(docs).selectExpr("doc", "0L AS origin", "cast(text AS binary) AS bytes")
-    passages = passages.where(F.length("bytes") >= min_length)
-    to_sort, spans = [], []
-    for anchor_length in (-(-min_length // 3), min_length - min_length // 25, min_length):
-        pieces, n_crowded = stored_measured(
-            _shared_pieces(passages.select(_PASSAGE), min_length, anchor_length, max_pieces),
-            "pieces",
-            "sum(int(crowded))",
-        )
-        to_sort.append(pieces.where("NOT crowded").drop("crowded"))
-        if not n_crowded:
-            break
-        passages, copies = _fold_copies(pieces.where("crowded"))
-        spans.append(copies)
-    else:
-        to_sort.append(passages)
-    spans.append(_sort_blocks(reduce(DataFrame.unionByName, to_sort), min_length))
-    return merge_spans(reduce(DataFrame.unionByName, spans))
+    passages, spans = passages.where(F.length("bytes") >= min_length), []
+    for anchor_length in chain([-(-min_length // 3), min_length - min_length // 25], repeat(min_length)):
+        pieces = _shared_pieces(passages, min_length, anchor_length, max_pieces)
+        found, _ = stored_counted(_sort_blocks(pieces, min_length), "sorted")
+        spans.append(found.where("bytes IS NULL"))
+        passages = found.where("bytes IS NOT NULL").selectExpr("doc", "start AS origin", "bytes")
+        if passages.isEmpty():
+            return merge_spans(reduce(DataFrame.union, spans))
 
 
 def _shared_pieces(passages: DataFrame, min_length: int, anchor_length: int, max_pieces: int) -> DataFrame:
@@ -94,16 +81,17 @@ def _shared_pieces(passages: DataFrame, min_length: int, anchor_length: int, max
     located = stored(passages.mapInArrow(locate, schema), "anchors")
     shared = (
         located.groupBy("anchor")
-        .agg(F.expr("sum(n_places) > 1 AS shared"), F.expr(f"count(*) > {max_pieces} AS crowded"))
+        .agg(F.expr("sum(n_places) > 1 AS shared"), F.expr(f"ceil(count(*) / {max_pieces}) AS n_heaps"))
         .where("shared")
     )
-    shared, n_shared = stored_measured(shared, "shared-anchors")
+    shared, n_shared = stored_counted(shared, "shared-anchors")
+    heap = "xxhash64(anchor, pmod(xxhash64(doc, origin, first), n_heaps)) AS heap"
     wanted = (
         join_lookup(located, shared, ["anchor"], "inner", n_lookup_rows=n_shared)
         .groupBy("doc", "origin")
-        .agg(F.expr("collect_set(struct(first, length, anchor, crowded)) AS pieces"))
+        .agg(F.expr(f"collect_set(struct(first, length, {heap}, n_heaps > 1 AS crowded)) AS pieces"))
     )
-    schema = f"doc {DOC}, origin bigint, bytes binary, anchor bigint, crowded boolean"
+    schema = f"doc {DOC}, origin bigint, bytes binary, heap bigint, crowded boolean"
     return probe(wanted, passages, ["doc", "origin"], "inner").mapInArrow(_cut_pieces, schema)
 
 
@@ -159,40 +147,42 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in row_chunks(batches, "bytes"):
         data, bounds = flat_bytes(chunk["bytes"])
         row, _ = unroll(chunk["pieces"].value_lengths().to_numpy())
-        first, length, anchor, crowded = chunk["pieces"].flatten().flatten()
-        starts = bounds[row] + first.to_numpy()
-        cut = [data[start:end] for start, end in zip(starts.tolist(), (starts + length.to_numpy()).tolist())]
-        origin = chunk["origin"].to_numpy()[row] + first.to_numpy()
-        columns = [chunk["doc"].take(row), origin, pa.array(cut, pa.binary()), anchor, crowded]
-        yield pa.record_batch(columns, names=[*_PASSAGE, "anchor", "crowded"])
-
-
-def _fold_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One of every different piece, and the spans of the pieces that have an equal."""
-    folded = pieces.groupBy("anchor", "bytes").agg(F.expr("min(struct(doc, origin)) AS one"), F.count("*").alias("n"))
-    folded = stored(folded.select("one.*", "bytes", "anchor", "n"), "folded")
-    copies = join_lookup(pieces, folded.where("n > 1").select("anchor", "bytes"), ["anchor", "bytes"], "left_semi")
-    return folded.drop("n"), copies.selectExpr("doc", "origin AS start", "origin + length(bytes) AS end")
+        first, length, heap, crowded = chunk["pieces"].flatten().flatten()
+        cut = _slices(data, bounds[row] + first.to_numpy(), length.to_numpy())
+        columns = [chunk["doc"].take(row), chunk["origin"].to_numpy()[row] + first.to_numpy(), cut, heap, crowded]
+        yield pa.record_batch(columns, names=["doc", "origin", "bytes", "heap", "crowded"])
 
 
 def _sort_blocks(pieces: DataFrame, min_length: int) -> DataFrame:
-    """The spans of the windows that equal a neighbour in their block's suffix array."""
+    """The spans of the windows that equal a neighbour in their block's suffix array; and, with their ``bytes``, the
+    spans of the windows that crowded anchors pass on. A block is made of whole heaps."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in group_chunks(batches, "anchor", "bytes", BLOCK_BYTES):
-            data, bounds = flat_bytes(block["bytes"])
-            piece, place = unroll(np.diff(bounds) - min_length + 1)
-            starts, repeated = bounds[piece] + place, np.zeros(len(data), bool)
-            for suffixes, differs in SuffixSorter(data, min_length).buckets(starts):
-                repeated[suffixes] = ~(differs & np.roll(differs, -1))
-            first, n_windows = runs(piece, repeated[starts])
-            first, n_windows = first[repeated[starts[first]]], n_windows[repeated[starts[first]]]
+        return (spans for block in group_chunks(batches, "heap", "bytes", BLOCK_BYTES) for spans in sort_one(block))
+
+    def sort_one(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, bounds = flat_bytes(block["bytes"])
+        piece, place = unroll(np.diff(bounds) - min_length + 1)
+        starts, (repeated, earliest) = bounds[piece] + place, np.zeros((2, len(data)), bool)
+        for suffixes, differs in SuffixSorter(data, min_length).buckets(starts):
+            repeated[suffixes] = ~(differs & np.roll(differs, -1))
+            earliest[np.minimum.reduceat(suffixes, np.flatnonzero(differs))] = True
+
+        passed_on = earliest[starts] & block["crowded"].to_numpy(zero_copy_only=False)[piece]
+        for marked in (repeated[starts], passed_on):
+            first, n_windows = runs(piece, marked)
+            first, length = first[marked[first]], n_windows[marked[first]] + min_length - 1
             start = block["origin"].to_numpy()[piece[first]] + place[first]
-            end = start + n_windows + min_length - 1
-            yield pa.record_batch({"doc": block["doc"].take(piece[first]), "start": start, "end": end})
+            cut = _slices(data, starts[first], length) if marked is passed_on else pa.nulls(len(first), pa.binary())
+            columns = [block["doc"].take(piece[first]), start, start + length, cut]
+            yield pa.record_batch(columns, names=["doc", "start", "end", "bytes"])
+
+    blocks = pieces.repartition(n_tasks(pieces), "heap").sortWithinPartitions("heap")
+    return blocks.mapInArrow(sort, f"doc {DOC}, start bigint, end bigint, bytes binary")
+
 
-    blocks = pieces.repartition(n_tasks(pieces), "anchor").sortWithinPartitions("anchor")
-    return blocks.mapInArrow(sort, f"doc {DOC}, start bigint, end bigint")
+def _slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.array([data[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
 
 
 def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
