@@ -14,7 +14,7 @@ from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import probe, salted_join
 from tremorlake.sources.stored import StoredTable, read_report, write_report
 from tremorlake.sources.tables import small_table
-from tremorlake.workspace import scratch_path
+from tremorlake.workspace import RUNAWAY_ESTIMATE, estimated_bytes, materialize_counted, scratch_path
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -88,6 +88,13 @@ def test_empty_clusters_are_filled_without_emptying_others(spark):
     assert rows_of(fill_empty_clusters(clustered, [1, 3]), "cluster_id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(100)
+    for _ in range(12):
+        rows, n_rows = materialize_counted(rows.join(rows, "id"))
+        assert n_rows == 100 and estimated_bytes(rows) <= RUNAWAY_ESTIMATE
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 

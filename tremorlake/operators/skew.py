@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.workspace import materialize
+from tremorlake.workspace import estimated_bytes, materialize
 
 # Rows of a few numbers each: at most some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -15,11 +15,6 @@ ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a table's size, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def parallelism(rows: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.operators.skew import ONE_TASK_BYTES, estimated_bytes, parallelism
-from tremorlake.workspace import hadoop_path
+from tremorlake.operators.skew import ONE_TASK_BYTES, parallelism
+from tremorlake.workspace import estimated_bytes, hadoop_path
 
 BYTES_PER_TASK = 16 * 2**20
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 20
+RUNAWAY_ESTIMATE = 2**256
 
 _folder_lock = threading.Lock()
 
@@ -40,10 +41,23 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return files, files.makeQualified(named)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which comes from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage.
+
+    A checkpoint keeps the size estimate of its plan, and joins multiply estimates, so in a loop they would grow without
+    bound. Once one has run away, the rows are written as a table instead, whose size is known.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if estimated_bytes(rows) <= RUNAWAY_ESTIMATE:
+        return rows.checkpoint()
+    rows.write.parquet(path := scratch_path(spark, "rows"))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
