@@ -7,9 +7,8 @@ Inside them a document is known by its id *and* a hash of its text. Null and reu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.skew import estimated_bytes
 from tremorlake.sources.tables import table_path
-from tremorlake.workspace import hadoop_path, scratch_path
+from tremorlake.workspace import estimated_bytes, hadoop_path, scratch_path
 
 DOC = "struct<doc_id: bigint, text_hash: bigint>"
 BYTES_PER_FILE = 8 * 2**20
