@@ -17,7 +17,8 @@ from tremorlake.llm import packing
 from tremorlake.llm.packing import RoundRobin, assemble_sequences, pack_documents
 from tremorlake.llm.tokenizing import Encoder, read_vocabulary
 
-FRAGMENTS = [*"a Z 1 . , ! ? ' 's 'll é à 🙂 <|endoftext|> the".split(), *"  \n\n\t\r\0\x1c\x85\xa0\u2003\u2028\u3000"]
+FRAGMENTS = "a Z 1 . , * - ' 's 'll é à í ж 島 🙂 <|endoftext|> the".split()
+FRAGMENTS += "  \n\n\t\r\0\x1c\x85\xa0\u2003\u2028\u3000"
 
 
 @pytest.fixture(scope="module")

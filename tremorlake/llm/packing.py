@@ -26,6 +26,7 @@ MAX_QUEUES = 64
 
 # Credit is counted in whole numbers of this part of a token, so that every task computes the same deficits.
 _TOKEN = 2**24
+_CHUNK_BYTES = 6 * 2**20
 
 
 def pack_documents(
@@ -57,7 +58,7 @@ def pack_documents(
     places, n_docs = stored_counted(through.selectExpr("row", "queue", "through - doc_tokens AS ahead"), "queues")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_pieces(chunk, schedule, sequence_length) for chunk in row_chunks(batches, "ids"))
+        return (_cut_pieces(chunk, schedule, sequence_length) for chunk in row_chunks(batches, "ids", _CHUNK_BYTES))
 
     return tokenized.join(broadcast_if_few(places, n_docs), "row").mapInArrow(
         cut,
@@ -131,12 +132,12 @@ class RoundRobin:
 
 
 def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A worker keeps its copy of a broadcast value between tasks, and with it the words that its encoder remembers.
+    shipped = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in row_chunks(batches, "text", 2 * 2**20):
-            encoder = encoder or Encoder(shipped.value)
+        encoder = shipped.value["encoder"] = shipped.value.get("encoder") or Encoder(shipped.value["vocabulary"])
+        for chunk in row_chunks(batches, "text", _CHUNK_BYTES):
             ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), end_id.to_bytes(ID_BYTES, "little"), b"")
             yield chunk.drop_columns("text").append_column("ids", ids)
 

@@ -1,11 +1,15 @@
 """Token ids of whole texts from a ``tokenizers`` vocabulary file, encoding each different word only once."""
 
+import codecs
 import json
 import os
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tremorlake.llm.arrays import binary_column, bounds_of, flat_bytes, slices_within
@@ -19,7 +23,12 @@ _BYTES_PER_CALL = 2048
 _WHITE_SPACE_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _SOLID = np.array([byte not in _WHITE_SPACE_ENDS for byte in range(256)])
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_GAP, _STOP = np.isin(np.arange(256), list(b" \n")), np.isin(np.arange(256), list(b".,;:!?"))
+_GAP, _STOP = np.isin(np.arange(256), list(b" \n")), np.isin(np.arange(256), list(b".,;:!?#$%&*+-/=@()[]"))
+# Latin, Greek or Cyrillic letters after at most one space, which a byte-level tokenizer never splits before merging.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# A byte-level vocabulary spells a visible byte as that Latin-1 character, and the others as those from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -30,8 +39,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, as little-endian unsigned 32-bit integers.
 
-    No token of a byte-level BPE reaches from a solid character into a gap, or from a letter into a stop. Texts are cut
-    there, and the ids of the resulting words are remembered. Any other kind of tokenizer is given whole texts.
+    No token of a byte-level BPE reaches from a solid character into a gap, from a letter into a stop, or from a lone
+    line break into a letter. Texts are cut there, and the ids of the resulting words are remembered. Any other kind of
+    tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -83,11 +93,14 @@ class Encoder:
         return pa.array(found, pa.binary())
 
     def _encode_words(self, words: pa.Array) -> np.ndarray:
-        """Words that begin with a gap and end solid cannot merge with one another, so many share one call."""
+        """Plain words go straight to the tokenizer's model. Others that begin with a gap and end solid cannot merge
+        with one another, so many share one call."""
         data, bounds = flat_bytes(words)
         codes, encoded = np.frombuffer(data, np.uint8), np.empty(len(words), object)
-        chainable = _GAP[codes[bounds[:-1]]] & _SOLID[codes[bounds[1:] - 1]]
-        for word in np.flatnonzero(~chainable):
+        plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        encoded[plain] = self._merge_words(words.filter(plain))
+        chainable = ~plain & _GAP[codes[bounds[:-1]]] & _SOLID[codes[bounds[1:] - 1]]
+        for word in np.flatnonzero(~plain & ~chainable):
             encoded[word] = self._ids(data[bounds[word] : bounds[word + 1]].decode()).tobytes()
         if chainable.any():
             data, bounds = flat_bytes(words.filter(chainable))
@@ -97,6 +110,15 @@ class Encoder:
             encoded[chainable] = binary_column(ids, id_bounds * ID_BYTES).to_numpy(zero_copy_only=False)
         return encoded
 
+    def _merge_words(self, words: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(words)
+        symbols, merge = codecs.charmap_decode(data, "strict", _BYTE_SYMBOLS)[0], self._tokenizer.model.tokenize
+        ids, id_bounds, id_of = [], [0], attrgetter("id")
+        for start, end in pairwise(bounds.tolist()):
+            ids += map(id_of, merge(symbols[start:end]))
+            id_bounds.append(len(ids))
+        return binary_column(np.array(ids, "<u4"), np.array(id_bounds) * ID_BYTES).to_numpy(zero_copy_only=False)
+
 
 def _safe_cuts(data: bytes) -> np.ndarray:
     """For every place before, between and after the bytes, whether no token can span it."""
@@ -104,4 +126,6 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     before, after = (np.frombuffer(data.translate(kinds.tobytes()), np.uint8) for kinds in (ends, begins))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = before[:-1] & after[1:]
+    line_breaks = np.flatnonzero(np.frombuffer(data, np.uint8)[:-1] == ord("\n"))
+    cuts[line_breaks + 1] = cuts[line_breaks] & (before[line_breaks + 1] >= 2)
     return cuts
