@@ -63,9 +63,9 @@ def test_classes_equal_brute_force(spark):
 
 def test_links_that_pass_by_the_leader_are_found_in_tiles(spark, as_if_vast, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SIDE_TEXTS", 4)
-    monkeypatch.setattr(near_duplicates, "_band_buckets", lambda texts, _: pa.array([[7]] * len(texts)))
+    monkeypatch.setattr(near_duplicates, "signatures", lambda sets, size: np.ones((sets.n_sets, size), np.uint64))
     rows = list(enumerate(edited(prose(number % 6, 150), number, number % 5) for number in range(36)))
-    result = near_duplicate_classes(documents(spark, rows))
+    result = near_duplicate_classes(documents(spark, rows), Likeness(bands=1))
     assert in_any_order(result.drop("is_representative")) == in_any_order(classes_of(rows))
 
 
@@ -73,8 +73,9 @@ def test_hot_buckets_cost_a_comparison_per_member(spark, monkeypatch):
     rounds = first_arguments(monkeypatch, near_duplicates, "_links_within")
     copies = [prose(1, 300)] * 300 + [edited(prose(1, 300), seed, 2) for seed in range(300)]
     with_boilerplate = [prose(2, 100) + prose(1000 + seed, 50) for seed in range(300)]
-    result = near_duplicate_classes(documents(spark, list(enumerate(copies + with_boilerplate))))
-    assert Counter(row.class_size for row in result.collect()) == {600: 600, 1: 300}
+    rewritten = [edited(prose(1, 300), seed, 12) for seed in range(300, 350)]
+    result = near_duplicate_classes(documents(spark, list(enumerate(copies + with_boilerplate + rewritten))))
+    assert Counter(row.class_size for row in result.collect()) == {600: 600, 1: 350}
     assert len(rounds) == 1 and rounds[0].count() < 601 * Likeness().bands / 2
 
 

@@ -60,9 +60,12 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Cut a column into chunks of whole texts, so that working memory does not depend on Spark's batch size."""
-    return (texts[rows] for rows in slices_within(byte_lengths(texts), limit))
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, least: int = 0) -> Iterator[pa.Array]:
+    """Cut a column into chunks of whole texts, so that working memory does not depend on Spark's batch size.
+
+    A text counts as its bytes, or as ``least`` if that is more.
+    """
+    return (texts[rows] for rows in slices_within(np.maximum(byte_lengths(texts), least), limit))
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

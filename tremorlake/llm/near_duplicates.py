@@ -21,8 +21,10 @@ from tremorlake.operators.components import connected_components, local_componen
 from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe, spread
 
 TILE_SIDE_TEXTS = 256
-TILE_SIDE_BYTES = 2**20
+TILE_SIDE_SHINGLES = 2**17
 _UNITS_PER_PRODUCT = 4096
+# The darts of the shortest text take about as much memory as the shingles of a text of this size.
+_BYTES_PER_SIGNATURE = 512
 
 
 @dataclass(frozen=True)
@@ -69,25 +71,25 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``(doc, representative, class_size)`` for every row.
 
-    A *node* stands for all rows with one text, and its *load* is the share of a tile's side that the text takes.
+    A *node* stands for all rows with one text.
     """
     texts = keyed_texts(docs)
+    sketch = F.arrow_udf(lambda column: _sketches(column, likeness), "weight double, buckets array<bigint>")
     rows = texts.select(
         "doc",
         F.expr("unhex(sha2(text, 256)) AS digest"),
-        F.expr(f"greatest(1 / {TILE_SIDE_TEXTS}, least(octet_length(text) / {TILE_SIDE_BYTES}, 1)) AS load"),
-        F.arrow_udf(lambda column: _band_buckets(column, likeness), "array<bigint>")("text").alias("buckets"),
+        sketch("text").alias("sketch"),
         F.monotonically_increasing_id().alias("node"),
     )
     rows = stored(rows, "signatures")
     nodes = rows.groupBy("digest").agg(
         F.expr("min(struct(doc.doc_id IS NULL AS nameless, doc)) AS first"),
         F.count("*").alias("n_rows"),
-        *(F.first(name).alias(name) for name in ("node", "load", "buckets")),
+        *(F.first(name).alias(name) for name in ("node", "sketch")),
     )
     nodes, _ = stored_counted(nodes, "texts")
     labels, n_labels = _label_nodes(nodes, texts, likeness)
-    linked = nodes.drop("load", "buckets").join(broadcast_if_few(labels, n_labels), "node", "left")
+    linked = nodes.drop("sketch").join(broadcast_if_few(labels, n_labels), "node", "left")
     linked = linked.where("component IS NOT NULL OR n_rows > 1").withColumn("component", _own_if_unlinked())
     linked, n_linked = stored_counted(linked, "linked")
     classes = linked.groupBy("component").agg(F.min("first")["doc"].alias("chosen"), F.sum("n_rows").alias("size"))
@@ -97,14 +99,17 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _band_buckets(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    def buckets_of(chunk: pa.Array) -> pa.Array:
+def _sketches(texts: pa.Array, likeness: Likeness) -> pa.Array:
+    """Every text's total shingle ``weight`` and the ``buckets`` of its signature's bands."""
+
+    def sketched(chunk: pa.Array) -> pa.Array:
         sets = WeightedSets.of_shingles(chunk, likeness.shingle_words)
         filled = sets.totals > 0
         bands = signatures(sets, likeness.bands * likeness.rows_per_band)[filled].reshape(-1, likeness.rows_per_band)
-        return pa.ListArray.from_arrays(bounds_of(filled * likeness.bands), mix(bands).sum(axis=1).view(np.int64))
+        buckets = pa.ListArray.from_arrays(bounds_of(filled * likeness.bands), mix(bands).sum(axis=1).view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sets.totals, pa.float64()), buckets], ["weight", "buckets"])
 
-    return pa.concat_arrays([buckets_of(chunk) for chunk in text_chunks(texts, CHUNK_BYTES // 8)])
+    return pa.concat_arrays([sketched(chunk) for chunk in text_chunks(texts, CHUNK_BYTES // 8, _BYTES_PER_SIGNATURE)])
 
 
 def _own_if_unlinked() -> Column:
@@ -113,12 +118,14 @@ def _own_if_unlinked() -> Column:
 
 def _label_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, int]:
     """``(node, component)`` for the nodes that share a bucket, and their number."""
-    everyone = nodes.selectExpr("node", "load", "explode(buckets) AS bucket")
+    # A node's load is the share of a tile's side that its text takes.
+    load = f"greatest(1 / {TILE_SIDE_TEXTS}, least(sketch.weight / {TILE_SIDE_SHINGLES}, 1)) AS load"
+    everyone = nodes.selectExpr("node", "sketch.weight", load, "explode(sketch.buckets) AS bucket")
     shared = everyone.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("bucket_load"))
     shared, n_buckets = stored_counted(shared.where("size > 1"), "buckets")
     reach = "struct(sum(size) OVER (PARTITION BY node) AS size, sum(bucket_load) OVER (PARTITION BY node) AS load)"
     members = join_lookup(everyone, shared, ["bucket"], "inner", n_lookup_rows=n_buckets)
-    members, n_members = stored_counted(members.selectExpr("bucket", "node", "load", f"{reach} AS reach"), "members")
+    members, n_members = stored_counted(members.selectExpr(*everyone.columns, f"{reach} AS reach"), "members")
     wanted = nodes.select("node", "first.doc").join(broadcast_if_few(members, n_members), "node", "left_semi")
     texts = probe(wanted, texts, ["doc"], "inner").select("node", "text").dropDuplicates(["node"])
     texts, n_texts = stored_counted(texts, "candidates")
@@ -130,8 +137,10 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> tupl
     undecided, n_undecided = stored_counted(_undecided(members, n_buckets), "undecided")
     if n_undecided:
         doubtful = texts.join(broadcast_if_few(undecided.select("node", "component").distinct(), n_undecided), "node")
-        unable, n_unable = stored_counted(_unable_to_link(spread(doubtful), likeness), "unable")
-        able = undecided.join(broadcast_if_few(unable, n_unable), "node", "left_anti")
+        private, n_private = stored_counted(_private_weights(spread(doubtful), likeness), "private")
+        able = undecided.join(broadcast_if_few(private, n_private), "node", "left").fillna(0, ["private"])
+        # At best a partner has all the shared weight, and no more besides than the bucket's lightest member must have.
+        able = able.where(f"(weight - private) / greatest(weight, lightest + private) >= {likeness.threshold}D")
         undecided, n_undecided = stored_counted(_undecided(able, n_buckets), "remaining")
     if n_undecided:
         merged = connected_components(_links_within(undecided, texts, likeness)).toDF("component", "merged")
@@ -150,46 +159,40 @@ def _stars(members: DataFrame, n_buckets: int) -> DataFrame:
 
 def _undecided(members: DataFrame, n_buckets: int) -> DataFrame:
     """The buckets that span several components: all members on the right, and on the left those outside the largest."""
-    members = members.select("bucket", "node", "component", "load")
+    members = members.select("bucket", "node", "component", "load", "weight")
     sides = ["max(struct(load, component)).component AS largest", "ceil(sum(load)) AS n_right"]
     buckets = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.min("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(*map(F.expr, [*sides, "ceil(sum(load) - max(load)) AS n_left"]))
+        .agg(*map(F.expr, [*sides, "ceil(sum(load) - max(load)) AS n_left", "min(weight) AS lightest"]))
         .where("n_left > 0")
     )
     joined = join_lookup(members, buckets, ["bucket"], "inner", n_lookup_rows=n_buckets)
     return joined.selectExpr("* EXCEPT (largest)", "component != largest AS is_left", "true AS is_right")
 
 
-def _unable_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that have too much weight in shingles which no other component has.
+def _private_weights(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per node, at least how much of its weight is ``private``: in shingles that no other component has.
 
-    This empties the buckets that a common passage fills with otherwise unrelated texts. A private shingle is charged to
-    the first and the last of its nodes only, which needs no list of them and can only err towards keeping a node.
+    This rules out the unrelated texts that a common passage brings together, and the heavily edited copies at the edge
+    of a large class. A shingle is charged to the first and the last of its nodes only, which needs no list of them.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches, "text"):
-            sets = WeightedSets.of_shingles(chunk["text"], likeness.shingle_words)
-            owner, unit = sets.units()
-            owners = chunk.select(["node", "component"]).append_column("total", pa.array(sets.totals)).take(owner)
-            yield owners.append_column("unit", pa.array(unit))
-
-    units = texts.mapInArrow(explode, "node bigint, component bigint, total double, unit bigint")
-    charged = (
-        units.groupBy("unit")
-        .agg(
-            F.expr("min(component) = max(component) AS private"),
-            F.expr("struct(min(node) AS node, min_by(total, node) AS total) AS first"),
-            F.expr("struct(max(node) AS node, max_by(total, node) AS total) AS last"),
-        )
-        .where("private")
-        .selectExpr("inline(if(first.node = last.node, array(first), array(first, last)))")
+            owner, unit = WeightedSets.of_shingles(chunk["text"], likeness.shingle_words).units()
+            yield chunk.select(["node", "component"]).take(owner).append_column("unit", pa.array(unit))
+
+    return (
+        texts.mapInArrow(explode, "node bigint, component bigint, unit bigint")
+        .groupBy("unit")
+        .agg(*map(F.expr, ["min(component) = max(component) AS in_one", "min(node) AS first", "max(node) AS last"]))
+        .where("in_one")
+        .selectExpr("explode(if(first = last, array(first), array(first, last))) AS node")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
     )
-    private = charged.groupBy("node", "total").count()
-    return private.where(f"(total - count) / total < {likeness.threshold}D").select("node")
 
 
 def _links_within(buckets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
