@@ -189,8 +189,8 @@ def serve_better_forecast(history: DataFrame, store: Store) -> DataFrame:
     earlier = earlier.withColumn("predicted", F.expr("if(n_train > 0, predicted, NULL)"))
     latest = forecaster.predict(held_out(data.samples, data.last)).withColumnRenamed("label", "actual")
     model = prediction_table(earlier.select(_TESTED).union(latest.select(_TESTED)), forecaster.forecast(windows))
-    model = model.join(forecaster.models.selectExpr(*SERIES, "true AS fitted"), SERIES, "left")
-    model = model.withColumn("predicted", F.expr("if(fitted, predicted, NULL)"))
+    fitted = trained_on(data.samples, data.last).selectExpr(*SERIES, "true AS fitted").distinct()
+    model = model.join(fitted, SERIES, "left").withColumn("predicted", F.expr("if(fitted, predicted, NULL)"))
     served = better_so_far(model, mean_predictions(data.samples, windows, data.folds))
     return write_report(served, store.path("served_forecasts"))
 
