@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tremorlake.operators import skew
@@ -11,7 +12,7 @@ from tremorlake.operators.components import connected_components
 from tremorlake.operators.kmeans import cluster_points, fill_empty_clusters
 from tremorlake.operators.kmeans_starts import tightest_centres
 from tremorlake.operators.ordering import Ranges
-from tremorlake.operators.skew import probe, salted_join
+from tremorlake.operators.skew import join_in_tiles, probe, salted_join, sift
 from tremorlake.sources.stored import StoredTable, read_report, write_report
 from tremorlake.sources.tables import small_table
 from tremorlake.workspace import RUNAWAY_ESTIMATE, estimated_bytes, materialize_counted, scratch_path
@@ -38,6 +39,31 @@ def test_probing_equals_a_plain_join_even_with_an_overfull_filter(spark, as_if_v
     assert rows_of(probe(batch, table, ["k"], how)) == rows_of(batch.join(table, "k", how))
 
 
+def test_join_in_tiles_equals_a_plain_join(spark, as_if_vast):
+    left = spark.range(300).selectExpr("id DIV 2 AS x", "if(id < 100, 1, nullif(id % 40, 7)) AS k")
+    right = spark.range(200).selectExpr("if(id < 120, id % 2, nullif(id % 50, 9)) AS k", "id AS y")
+    assert rows_of(join_in_tiles(left, right, ["k"])) == rows_of(left.join(right, "k"))
+    assert join_in_tiles(left, right.where("false"), ["k"]).isEmpty()
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(80, 80), (1, 4000), (4000, 1)])
+def test_join_in_tiles_spreads_a_key_that_is_crowded_on_either_side(spark, as_if_vast, n_left, n_right):
+    left, right = spark.range(n_left).selectExpr("id % 1 AS k", "id AS x"), spark.range(n_right)
+    joined = join_in_tiles(left, right.selectExpr("id % 1 AS k", "id AS y"), ["k"])
+    tasks = [row[0] for row in rows_of(joined.selectExpr("spark_partition_id() AS task", "x", "y"))]
+    assert len(tasks) == n_left * n_right
+    assert np.bincount(tasks).max() < len(tasks) / 3
+
+
+def test_sifting_loses_no_row_and_sets_most_unwanted_ones_aside(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 20)
+    parts = sift(spark.range(2000), F.xxhash64("id"), spark.range(0, 2000, 20).toDF("k"), F.xxhash64("k"))
+    maybe, surely_not = ([number for (number,) in rows_of(part)] for part in parts)
+    assert sorted(maybe + surely_not) == list(range(2000))
+    assert set(range(0, 2000, 20)) <= set(maybe)
+    assert len(maybe) < 200
+
+
 def test_running_total_equals_one_window_per_group(spark, many_partitions):
     rows = spark.range(500).selectExpr("id % 3 AS g", "id * 37 % 500 AS position", "id % 7 AS w")
     expected = rows.selectExpr("*", "sum(w) OVER (PARTITION BY g ORDER BY position) AS total")

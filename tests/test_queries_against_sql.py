@@ -50,6 +50,8 @@ SIZE_DEPENDENT = {
     "merge_revised_events",
     "neighbour_features",
     "recent_events_near_users",
+    "region_overlap_groups",
+    "region_overlaps",
     "region_shadowing",
     "resolve_logins",
     "stream_alert_requests",

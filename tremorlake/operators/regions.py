@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.rings import box_ring, parse_rings, unquote
 from tremorlake.functions.values import computed_once
 from tremorlake.operators.catalog import CELL, located, with_degree_cell
-from tremorlake.operators.skew import join_lookup
+from tremorlake.operators.skew import join_in_tiles, join_lookup
 from tremorlake.spatial.boxes import BOUNDS, BoxGrid
 from tremorlake.workspace import materialize
 
@@ -122,15 +122,20 @@ def shadowing(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _on_touching_boxes(grid: BoxGrid, values: DataFrame) -> DataFrame:
+    """``(a, x, b, y)``: every two ``values(first_copy, value)`` of boxes ``a`` and ``b`` that touch or are the same."""
+    pairs = materialize(grid.touching_pairs().unionByName(grid.boxes.selectExpr("line_no AS a", "line_no AS b")))
+    values = materialize(values)
+    return join_in_tiles(join_in_tiles(pairs, values.toDF("a", "x"), ["a"]), values.toDF("b", "y"), ["b"])
+
+
 def overlaps(lines: DataFrame) -> DataFrame:
     """Every two usable lines whose boxes share a point, with the area that they share."""
     grid = region_grid(lines)
     copies = _with_first_copy(lines, grid).selectExpr("first_copy", f"struct(line_no, region_id, {', '.join(BOUNDS)})")
-    pairs = grid.touching_pairs().unionByName(grid.boxes.selectExpr("line_no AS a", "line_no AS b"))
     shared = [f"(least(x.max_{axis}, y.max_{axis}) - greatest(x.min_{axis}, y.min_{axis}))" for axis in ("lon", "lat")]
     return (
-        pairs.join(copies.toDF("a", "x"), "a")
-        .join(copies.toDF("b", "y"), "b")
+        _on_touching_boxes(grid, copies)
         .where("a != b OR x.line_no < y.line_no")
         .selectExpr(
             "least(x, y).line_no AS line_a",
@@ -147,15 +152,8 @@ def neighbouring_regions(lines: DataFrame) -> DataFrame:
     """``(region_id, neighbour_id)``, in both directions, for different regions that have overlapping boxes."""
     grid = region_grid(lines)
     owners = _with_first_copy(lines, grid).select("first_copy", "region_id").distinct()
-    pairs = grid.touching_pairs().selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    return (
-        pairs.unionByName(grid.boxes.selectExpr("line_no AS a", "line_no AS b"))
-        .join(owners.toDF("a", "region_id"), "a")
-        .join(owners.toDF("b", "neighbour_id"), "b")
-        .where("region_id != neighbour_id")
-        .select("region_id", "neighbour_id")
-        .distinct()
-    )
+    different = _on_touching_boxes(grid, owners).where("x != y")
+    return different.selectExpr("stack(2, x, y, y, x) AS (region_id, neighbour_id)").distinct()
 
 
 def overlap_groups(lines: DataFrame) -> DataFrame:

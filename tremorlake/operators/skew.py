@@ -1,8 +1,10 @@
 """Joins and partitioning for lopsided inputs: hot keys, tiny sides and tiny files."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.workspace import estimated_bytes, materialize
@@ -98,17 +100,64 @@ def salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFram
     )
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be crowded on both sides, so that it makes far more rows than it reads.
+
+    Each side of such a key is dealt into blocks, and every two opposite blocks are a tile of about ``ROWS_PER_SALT``
+    pairs. Both inputs are read twice, first to count them. Only the most crowded keys are listed, as in ``hot_keys``.
+    """
+    key_hash, side = f"xxhash64({', '.join(keys)})", math.isqrt(ROWS_PER_SALT)
+    crowded = F.broadcast(
+        left.selectExpr(f"{key_hash} AS _key_hash", "1 AS on_left", "0 AS on_right")
+        .union(right.selectExpr(key_hash, "0", "1"))
+        .groupBy("_key_hash")
+        .agg(
+            F.expr(f"ceil(sum(on_left) * least(sum(on_right), {side}) / {ROWS_PER_SALT}) AS _n_left"),
+            F.expr(f"ceil(sum(on_right) * least(sum(on_left), {side}) / {ROWS_PER_SALT}) AS _n_right"),
+        )
+        .where("_n_left * _n_right > 1")
+        .orderBy(F.expr("_n_left * _n_right").desc(), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(crowded, F.expr(f"{key_hash} = _key_hash"), "left").selectExpr(
+            "* EXCEPT (_key_hash, _n_left, _n_right)",
+            f"pmod(xxhash64(*), coalesce(_n_{own}, 1)) AS _{own}_block",
+            f"explode(sequence(0L, coalesce(_n_{other}, 1) - 1)) AS _{other}_block",
+        )
+
+    tile = [*keys, "_left_block", "_right_block"]
+    lefts = tiled(left, "left", "right").repartition(n_tasks(left), *tile)
+    return lefts.join(tiled(right, "right", "left"), tile).drop("_left_block", "_right_block")
+
+
 def probe(batch: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join of a batch, which is usually small, to a table that may be vast.
 
-    Spark would shuffle the whole table, since it cannot broadcast the side whose rows are kept. Instead a Bloom filter
-    of the batch's keys is broadcast and thins the table out where it lies. It has at most ``FILTER_WORDS`` rows, and
-    lets about one wrong key in a hundred through when it holds ten million different ones.
+    Spark would shuffle the whole table, since it cannot broadcast the side whose rows are kept. Instead the table is
+    sifted by the batch's keys where it lies.
     """
     if estimated_bytes(table) > ONE_TASK_BYTES:
-        batch, key_hash = materialize(batch), f"xxhash64({', '.join(keys)})"
-        word = f"pmod({key_hash}, {FILTER_WORDS})"
-        bits = " | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in (40, 46, 52, 58))
-        wanted = F.broadcast(batch.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
-        table = table.join(wanted, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+        batch = materialize(batch)
+        table, _ = sift(table, F.xxhash64(*keys), batch, F.xxhash64(*keys))
     return batch.join(table, list(keys), how)
+
+
+def sift(rows: DataFrame, row_hash: Column, wanted: DataFrame, wanted_hash: Column) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose 64-bit hash may be wanted and those whose hash is not.
+
+    A Bloom filter of the wanted hashes is broadcast. It has at most ``FILTER_WORDS`` rows, and lets about one wrong
+    hash in a hundred through when it holds ten million different ones.
+    """
+
+    def bits(key_hash: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+
+    by_word = wanted.groupBy(F.pmod(wanted_hash, FILTER_WORDS).alias("_word"))
+    words = F.broadcast(by_word.agg(F.bit_or(bits(wanted_hash)).alias("_bits")))
+    in_word = F.pmod(row_hash, FILTER_WORDS) == words["_word"]
+    passes = in_word & (bits(row_hash).bitwiseAND(F.bitwise_not(words["_bits"])) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")

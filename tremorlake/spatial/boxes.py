@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import is_located
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.skew import few_enough, hot_keys, join_lookup, salt
-from tremorlake.workspace import materialize_measured
+from tremorlake.operators.skew import few_enough, hot_keys, join_in_tiles, join_lookup, salt
+from tremorlake.workspace import materialize, materialize_measured
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
@@ -119,7 +119,7 @@ class BoxGrid:
     def touching_pairs(self) -> DataFrame:
         """``(a, b)``: the lines of every two different boxes that share a point, each pair once."""
         visiting, filed = self._meetings(self.boxes)
-        return _touching(visiting.join(filed, _CELL))
+        return _touching(join_in_tiles(visiting, filed, _CELL))
 
     def components(self) -> DataFrame:
         """``(line_no, component)``: boxes that chains of overlaps join have the same component, one of their lines.
@@ -132,11 +132,12 @@ class BoxGrid:
         hubs = holders.groupBy("lon", "lat").agg(F.expr("min(a) AS b"))
         stars = connected_components(join_lookup(holders, hubs, ["lon", "lat"])).toDF("line_no", "part")
         parts = self.boxes.join(stars, "line_no", "left").withColumn("part", F.coalesce("part", "line_no"))
+        parts = materialize(parts)
 
         visiting, filed = self._meetings(parts)
         visiting, filed = visiting.selectExpr("*", "a.part AS a_part"), filed.selectExpr("*", "b.part AS b_part")
-        others = visiting.join(filed.drop("b").distinct(), _CELL).where("a_part != b_part")
-        joined = connected_components(_touching(others.join(filed, [*_CELL, "b_part"]), "part"))
+        others = materialize(join_in_tiles(visiting, filed.drop("b").distinct(), _CELL).where("a_part != b_part"))
+        joined = connected_components(_touching(join_in_tiles(others, filed, [*_CELL, "b_part"]), "part"))
         merged = join_lookup(parts, joined.withColumnRenamed("node", "part"), ["part"])
         return merged.selectExpr("line_no", "coalesce(component, part) AS component")
 
