@@ -10,7 +10,7 @@ from tremorlake.sources.tables import small_table
 from tremorlake.spatial.boxes import BoxGrid
 from tremorlake.spatial.closest import closest_site
 from tremorlake.spatial.density import density_clusters
-from tremorlake.spatial.neighbours import PLANE, SPHERE
+from tremorlake.spatial.neighbours import PLANE, SPHERE, candidate_sites
 
 NOWHERE = [(None, None), (10.0, None), (181.0, 0.0), (0.0, -91.0)]
 
@@ -57,6 +57,23 @@ def test_nearest_events_equal_brute_force(spark, many_partitions, epicentres, ho
     assert_rows(rows_of(found.join(queries, ["query_lon", "query_lat"]), *columns), expected)
 
 
+def test_a_run_that_every_query_wants_is_spread_over_the_tasks(spark, as_if_vast):
+    town = np.random.default_rng(6).normal([10, 10], 0.01, (400, 2))
+    sites = numbered(spark, np.array([[10.0, 10.0]]))
+    found = candidate_sites(nearby.as_queries(numbered(spark, town)).drop("n"), sites, "n", 1, SPHERE)
+    tasks = [task for task, _ in rows_of(found.selectExpr("spark_partition_id() AS task", "n"))]
+    assert len(tasks) == len(town)
+    assert np.bincount(tasks).max() < len(tasks) / 3
+
+
+@pytest.mark.parametrize(("title_length", "broadcast"), [(10, True), (10_000, False)])
+def test_only_narrow_sites_are_broadcast(spark, many_partitions, homes, monkeypatch, title_length, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    sites = numbered(spark, homes).selectExpr("*", f"repeat('x', {title_length}) AS title")
+    found = candidate_sites(nearby.as_queries(numbered(spark, homes)).drop("n"), sites, "n", 1, SPHERE)
+    assert ("SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
 def test_approximate_search_keeps_its_bound_in_a_swarm(spark, epicentres, homes):
     queries = nearby.as_queries(numbered(spark, homes))
     found = nearby.nearly_nearest_events(queries, events_at(spark, epicentres.tolist()), 5)
@@ -159,7 +176,9 @@ def test_first_box_equals_a_linear_search(spark, boxes, as_if_vast, monkeypatch,
     assert [line_no for _, line_no in found] == expected
 
 
-def test_touching_pairs_equal_all_pairs(spark, boxes):
+@pytest.mark.parametrize("pairs_per_tile", [4, skew.ROWS_PER_SALT])
+def test_touching_pairs_equal_all_pairs(spark, boxes, monkeypatch, pairs_per_tile):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", pairs_per_tile)
     distinct = np.unique(boxes, axis=0)
     grid = BoxGrid.build(usable_lines(box_lines(spark, [(0, *box) for box in distinct.tolist()])))
     low, high = distinct[:, :2], distinct[:, 2:]

@@ -6,8 +6,7 @@ swarm that holds a third of all sites is no hotter than open ocean.
 
 A search joins its queries to the summaries from the coarsest level down. At each level a query keeps only the runs
 that can still matter to it, so it meets a few hundred rows per level however many sites there are. Levels with
-few runs are broadcast. The others are plain shuffled joins of materialized tables, in which adaptive execution splits a
-run that very many queries want.
+few runs are broadcast. The others are shuffled joins, in which a run that very many queries want is salted.
 """
 
 import math
@@ -16,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from tremorlake.functions.geo import (
     EARTH_RADIUS_KM,
@@ -25,7 +25,7 @@ from tremorlake.functions.geo import (
     unit_vector,
     z_order,
 )
-from tremorlake.operators.skew import broadcast_if_few, n_tasks
+from tremorlake.operators.skew import few_enough, join_lookup, n_tasks
 from tremorlake.spatial.extents import (
     AXES,
     EXTENT_OF_BOXES,
@@ -43,6 +43,8 @@ TOP_BITS = 6
 ROW_BITS = 33
 # Covers the rounding between a bound in space and the distance that finally decides.
 SLACK = 1e-12
+# So much text weighs on a broadcast like one more row of a few numbers.
+TEXT_BYTES_PER_ROW = 100
 
 QUERY = ["query_lon", "query_lat"]
 # Searches are partitioned by a hash of the position. Grouping their results by these columns needs no shuffle.
@@ -81,6 +83,7 @@ class SiteRuns:
     summaries: DataFrame
     top: int
     n_sites: int
+    text_bytes: int
 
     @classmethod
     def build(
@@ -91,11 +94,13 @@ class SiteRuns:
         Given ``k``, runs that lie wholly on a position which has that many sites of lower id are left out, as none of
         their sites can be among anyone's nearest ``k``.
         """
+        texts = (field.name for field in sites.schema if not isinstance(field.dataType, NumericType | TimestampType))
         ordered, measured = materialize_measured(
             sites.selectExpr("*", f"{z_order('lon', 'lat')} AS _curve")
             .orderBy("_curve", "lon", "lat", site_id)
             .selectExpr(*sites.columns, *geometry.coordinates(), "monotonically_increasing_id() AS _slot"),
             n_sites="count(*)",
+            text_bytes=" + ".join(["0", *(f"coalesce(sum(octet_length(string({name}))), 0)" for name in texts)]),
             last_row=f"coalesce(max(_slot & {2**ROW_BITS - 1}), 0)",
             last_partition=f"coalesce(max(_slot >> {ROW_BITS}), 0)",
         )
@@ -117,7 +122,7 @@ class SiteRuns:
             .groupBy("level", F.expr(f"run >> level * {FAN_OUT_BITS}").alias("run"))
             .agg(*map(F.expr, of_runs))
         )
-        return cls(in_runs, materialize(summaries), top, measured["n_sites"])
+        return cls(in_runs, materialize(summaries), top, measured["n_sites"], measured["text_bytes"])
 
     @property
     def levels(self) -> range:
@@ -129,10 +134,22 @@ class SiteRuns:
         """A generator of the few parents of the top level, where every search starts."""
         return f"explode(sequence(0L, {2 ** (TOP_BITS - FAN_OUT_BITS) - 1}L))"
 
-    def children(self, level: int) -> DataFrame:
-        """The summaries of one level, each with the ``parent`` run that it belongs to."""
-        rows = self.summaries.where(f"level = {level}").selectExpr("*", f"run >> {FAN_OUT_BITS} AS parent")
-        return broadcast_if_few(rows, self.n_sites >> (RUN_BITS + level * FAN_OUT_BITS))
+    def with_children(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
+        """Join each row to the summaries of one level that belong to its ``parent`` run."""
+        children = self.summaries.where(f"level = {level}").selectExpr("*", f"run >> {FAN_OUT_BITS} AS parent")
+        return _open_runs(frontier, children, self.n_sites >> (RUN_BITS + level * FAN_OUT_BITS), how)
+
+    def with_sites(self, frontier: DataFrame, how: str = "inner") -> DataFrame:
+        """Join each row to the sites of its ``parent``, a run of the finest level."""
+        as_narrow_rows = self.n_sites + self.text_bytes // TEXT_BYTES_PER_ROW
+        return _open_runs(frontier, self.sites.withColumnRenamed("run", "parent"), as_narrow_rows, how)
+
+
+def _open_runs(frontier: DataFrame, contents: DataFrame, n_contents: int, how: str) -> DataFrame:
+    if not few_enough(n_contents):
+        # Counting the popular runs would otherwise repeat the whole descent so far.
+        frontier = materialize(frontier)
+    return join_lookup(frontier, contents, ["parent"], how, 2**FAN_OUT_BITS, n_contents)
 
 
 def nearest_sites(
@@ -178,10 +195,9 @@ def candidate_sites(
         *_QUERY_IN_SPACE, f"coalesce({reach} + {SLACK}, double('inf')) AS reach", f"{runs.roots} AS parent"
     )
     for level in runs.levels:
-        frontier = _narrow(frontier.join(runs.children(level), "parent"), k, allowed)
+        frontier = _narrow(runs.with_children(frontier, level), k, allowed)
     return (
-        frontier.withColumnRenamed("parent", "run")
-        .join(runs.sites, "run")
+        runs.with_sites(frontier)
         .selectExpr(*SEARCH, *sites.columns, "reach", f"{point_distance('query_', '')} AS straight")
         .where("straight <= reach")
     )
@@ -234,15 +250,14 @@ def summarise_within(
     key = f"if(settled IS NULL, run, query_hash | {-(2**63)}L)"
     for level in runs.levels:
         frontier = (
-            frontier.join(runs.children(level), "parent", "left")
+            runs.with_children(frontier, level, "left")
             .selectExpr("*", f"{near} AS near", f"{far} AS far")
             .where(f"settled IS NOT NULL OR (run IS NOT NULL AND near <= {radius + SLACK}D)")
             .selectExpr(*_QUERY_IN_SPACE, "run", f"coalesce(settled, if({inside}, {summary}, NULL)) AS settled")
             .selectExpr(*_QUERY_IN_SPACE, "settled", f"{key} AS parent")
         )
     return (
-        frontier.withColumnRenamed("parent", "run")
-        .join(runs.sites, "run", "left")
+        runs.with_sites(frontier, "left")
         .selectExpr("*", f"{haversine_km(*QUERY, 'lon', 'lat')} AS distance")
         .where(f"settled IS NOT NULL OR distance <= {radius_km}")
         .groupBy(*SEARCH)
