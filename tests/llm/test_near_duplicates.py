@@ -79,7 +79,9 @@ def test_hot_buckets_cost_a_comparison_per_member(spark, monkeypatch):
     assert len(rounds) == 1 and rounds[0].count() < 601 * Likeness().bands / 2
 
 
-def test_one_row_of_every_class_stays(spark):
+@pytest.mark.parametrize("plan", ["many_partitions", "as_if_vast"])
+def test_one_row_of_every_class_stays(spark, request, plan):
+    request.getfixturevalue(plan)
     rows = with_odd_rows([prose(1, 200), edited(prose(1, 200), 1, 2), prose(1, 200), prose(2, 200)])
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)

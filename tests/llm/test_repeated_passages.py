@@ -42,7 +42,9 @@ def test_suffixes_come_in_order_with_their_ties_marked(depth):
     assert list(differs) == [before != window for before, window in zip([None, *windows], windows)]
 
 
-def test_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("plan", ["many_partitions", "as_if_vast"])
+def test_removal_equals_brute_force(spark, request, plan):
+    request.getfixturevalue(plan)
     passage, article = prose(1, 90), prose(2, 700)
     just_enough, too_short = "".join(f"{number:04}" for number in range(100)), prose(3, 90).encode()[:399].hex()[:399]
     texts = [

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import doc_key, merge_spans, stored, stored_counted
+from tremorlake.llm.frames import doc_key, join_findings, merge_spans, stored, stored_counted
 from tremorlake.llm.positional_index import build_positional_index, search_phrases
 from tremorlake.operators.ordering import Ranges
-from tremorlake.operators.skew import broadcast_if_few, join_lookup
+from tremorlake.operators.skew import join_lookup
 
 # A benchmark is broadcast in blocks of whole items that start within so many bytes. Each is one pass over the index.
 BENCHMARK_BLOCK_BYTES = 2 * 2**20
@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows, with all of their columns, in which no benchmark window occurs. Null and empty texts stay."""
     matches = benchmark_matches(stored(build_positional_index(docs), "index"), benchmark, window_words, slop)
     hit, n_hit = stored_counted(matches.select("doc").distinct(), "contaminated")
-    return docs.join(broadcast_if_few(hit, n_hit), doc_key(docs) == hit["doc"], "left_anti")
+    return join_findings(docs, doc_key(docs), hit, n_hit, "left_anti")
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

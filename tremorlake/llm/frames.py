@@ -7,6 +7,7 @@ Inside them a document is known by its id *and* a hash of its text. Null and reu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.skew import few_enough, sift
 from tremorlake.sources.tables import table_path
 from tremorlake.workspace import estimated_bytes, hadoop_path, scratch_path
 
@@ -65,6 +66,21 @@ def stored_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
         rows.unpersist()
 
 
+def join_findings(rows: DataFrame, doc: Column, findings: DataFrame, n_findings: int, how: str) -> DataFrame:
+    """A left, semi or anti join of rows that hold whole texts to ``findings(doc, ...)`` about some of them.
+
+    If the findings are too many to broadcast, only the rows that they may be about are shuffled. The rest pass where
+    they lie, at the price of reading ``rows`` twice.
+    """
+    about = findings.withColumn("doc", F.struct("doc.*"))
+    if few_enough(n_findings):
+        return rows.join(F.broadcast(about), doc == about["doc"], how).drop(about["doc"])
+    suspects, rest = sift(rows, F.xxhash64(doc), findings, F.xxhash64("doc"))
+    joined = suspects.join(about, doc == about["doc"], how).drop(about["doc"])
+    nothing_found = [F.lit(None)] * (len(joined.columns) - len(rows.columns))
+    return joined if how == "left_semi" else joined.union(rest.select("*", *nothing_found))
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Unite the ``(doc, start, end)`` spans that overlap or touch. Ends are exclusive."""
     in_order = "PARTITION BY doc ORDER BY start, end"

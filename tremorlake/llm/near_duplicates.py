@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import CHUNK_BYTES, bounds_of, group_chunks, mix, row_chunks, runs, text_chunks
 from tremorlake.llm.dart_minhash import WeightedSets, signatures
-from tremorlake.llm.frames import doc_key, keyed_texts, stored, stored_counted
+from tremorlake.llm.frames import doc_key, join_findings, keyed_texts, stored, stored_counted
 from tremorlake.operators.components import connected_components, local_components
 from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe, spread
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     )
 
     def among(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_few(keys, n_verdicts), doc_key(docs) == keys["doc"], how)
+        return join_findings(docs, doc_key(docs), keys, n_verdicts, how)
 
     repeated_representatives = among(verdicts.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
     return among(verdicts, "left_anti").union(repeated_representatives)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import GOLDEN, flat_bytes, group_chunks, opens_run, row_chunks, runs, unroll
-from tremorlake.llm.frames import DOC, keyed_texts, merge_spans, stored, stored_counted
+from tremorlake.llm.frames import DOC, join_findings, keyed_texts, merge_spans, stored, stored_counted
 from tremorlake.llm.suffix_sort import SuffixSorter
-from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe
+from tremorlake.operators.skew import join_lookup, n_tasks, probe
 
 MAX_PIECES_PER_ANCHOR = 256
 WINDOWS_PER_PIECE = 4096
@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFram
     removed = spans.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
     texts = keyed_texts(docs).selectExpr("doc", "cast(text AS binary) AS bytes")
     cut = F.arrow_udf(_without_spans, "binary")(F.expr("if(removed IS NULL, NULL, bytes)"), "removed")
-    return texts.join(broadcast_if_few(removed, n_spans), "doc", "left").select(
+    return join_findings(texts, texts["doc"], removed, n_spans, "left").select(
         "doc.doc_id",
         F.expr("bigint(length(bytes)) AS n_bytes"),
         F.expr("coalesce(removed, array()) AS removed"),
