@@ -25,6 +25,13 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert rows_of(salted_join(facts, lookup, ["k"], how, rows_per_salt=25)) == rows_of(facts.join(lookup, "k", how))
 
 
+def test_salted_join_takes_maps_variants_and_odd_column_names(spark):
+    odd = ["array(map('n', id)) AS `a.b`", "parse_json(string(id)) AS `c``d`"]
+    facts, lookup = spark.range(60).selectExpr("id % 2 AS k", *odd), spark.range(1).selectExpr("id AS k", "7 AS v")
+    joined = salted_join(facts, lookup, ["k"], "inner", rows_per_salt=5)
+    assert rows_of(joined.selectExpr("`a.b`[0].n", "int(`c``d`) AS m", "v")) == [(n, n, 7) for n in range(0, 60, 2)]
+
+
 def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
     facts = spark.range(4000).selectExpr("id", "id % 1 AS k")
     joined = salted_join(facts, spark.range(5).selectExpr("id AS k", "id AS v"), ["k"], "left", rows_per_salt=50)

@@ -90,16 +90,26 @@ def salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFram
     A row's salt is a hash of its values, so a retried task sends it to the same place.
     """
 
-    def salted(rows: DataFrame, value: str) -> DataFrame:
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
         with_pieces = rows.join(hot, F.expr(f"xxhash64({', '.join(keys)}) = _key_hash"), "left")
-        return with_pieces.selectExpr("*", f"{value} AS _salt").drop("_key_hash", "_pieces")
+        return with_pieces.withColumn("_salt", value).drop("_key_hash", "_pieces")
 
     return (
-        salted(facts, "pmod(xxhash64(*), coalesce(_pieces, 1))"),
-        salted(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
+        salted(facts, F.pmod(_row_hash(facts), F.expr("coalesce(_pieces, 1)"))),
+        salted(lookup, F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")),
     )
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values. Spark hashes neither maps nor variants, so these count by their text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        value = F.col(f"`{name.replace('`', '``')}`")
+        return value.cast("string") if "map<" in kind or "variant" in kind else value
+
+    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be crowded on both sides, so that it makes far more rows than it reads.
 
