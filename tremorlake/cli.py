@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -16,11 +17,11 @@ MODULES = [commands, catalog, regions, panels, accounts, alerts, maps, series, m
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 
 
-def runnable() -> dict[str, Callable]:
+def runnable(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable]:
     """The public functions of the command and query modules, by sub-command name."""
     return {
         name.replace("_", "-"): function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -37,11 +38,15 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": _PARSERS.get((get_args(kind) or [kind])[0], str)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all sub-commands."""
-    parser = argparse.ArgumentParser(prog="tremorlake", description="Earthquake forecasts and alerts on Spark.")
+def build_parser(
+    program: str = "tremorlake",
+    description: str = "Earthquake forecasts and alerts on Spark.",
+    modules: Sequence[ModuleType] = MODULES,
+) -> argparse.ArgumentParser:
+    """The parser of all sub-commands that the modules offer."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, function in runnable().items():
+    for name, function in runnable(modules).items():
         command = choices.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -50,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one sub-command."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     result = function(SparkSession.getActiveSession() or build_session(), **options)
     if save:
