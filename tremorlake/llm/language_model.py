@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import mix, pack_integers, runs, unpack_integers, unroll
-from tremorlake.llm.frames import text_of
+from tremorlake.llm.frames import stored, text_of
 from tremorlake.llm.words import Words
 from tremorlake.operators.skew import n_tasks
 
@@ -65,11 +65,18 @@ def stupid_backoff_scores(
 
 
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Deal documents into blocks by their values alone, so that a recomputed block holds the same n-grams."""
+    """Deal documents into blocks by their values alone, so that a recomputed block holds the same n-grams.
+
+    Equal rows share a block that way. If their copies would overfill it, the rows are numbered and stored first.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    sizes = texts.selectExpr("xxhash64(*) AS row", "octet_length(text) + 8 AS size")
+    by_row = sizes.groupBy("row").agg(F.sum("size").alias("total"), F.max("size").alias("size"))
+    n_bytes, most_repeated = by_row.selectExpr("coalesce(sum(total), 0)", "coalesce(max(total - size), 0)").first()
+    if most_repeated > BLOCK_BYTES:
+        texts = stored(texts.withColumn("copy", F.monotonically_increasing_id()), "numbered")
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), n_tasks(docs))
-    dealt = texts.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {n_blocks})"))
+    dealt = texts.selectExpr("doc_id", "text", f"pmod(xxhash64(*), {n_blocks}) AS block")
     return dealt.repartition(n_tasks(docs), "block"), n_bytes
 
 
