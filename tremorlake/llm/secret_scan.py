@@ -20,7 +20,7 @@ from tremorlake.llm.trigram_index import (
     search_trigram_index,
     trigram_query,
 )
-from tremorlake.operators.skew import join_lookup
+from tremorlake.operators.skew import few_enough, join_lookup, sift
 
 
 class SecretRule(NamedTuple):
@@ -96,8 +96,7 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     rows = docs.selectExpr("struct(*) AS row", f"{BLOCK} AS block", f"{BIT} AS bit")
     if queries:
         index = build_trigram_index(docs) if index is None else index
-        candidates, n_blocks = stored_counted(search_trigram_index(index, queries), "candidates")
-        rows = join_lookup(rows, candidates, ["block"], n_lookup_rows=n_blocks)
+        rows = _with_candidates(rows, search_trigram_index(index, queries))
 
     def verified(number: int, rule: SecretRule) -> Column:
         offered = F.expr(f"rule_{number} & bit != 0") if f"rule_{number}" in queries else F.lit(True)
@@ -107,6 +106,21 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     return rows.select("row", spans.alias("spans"))
 
 
+def _with_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add every rule's bitmap of candidates to the rows that may be in one. Other rows may get null instead.
+
+    If the bitmaps are too many to broadcast, only the texts that pass a filter of the candidates' ids are shuffled.
+    """
+    candidates, n_blocks = stored_counted(candidates, "candidates")
+    if few_enough(n_blocks):
+        return rows.join(F.broadcast(candidates), "block", "left")
+    any_rule = " | ".join(candidates.drop("block").columns)
+    members = candidates.selectExpr("*", "explode(transform(sequence(0, 63), place -> shiftleft(1L, place))) AS bit")
+    member = F.xxhash64("block", "bit")
+    suspects, rest = sift(rows, member, members.where(f"({any_rule}) & bit != 0"), member)
+    return join_lookup(suspects, candidates, ["block"]).unionByName(rest, allowMissingColumns=True)
+
+
 def _spans(text: Column, number: int, rule: SecretRule) -> Column:
     """A rule's matches, or null if there are none. Each ends where all matches and gaps up to it add up to."""
 
