@@ -5,10 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, with_odd_rows
-from tremorlake.llm.sharding import assign_shards, largest_differencing
+from tremorlake.llm.sharding import assign_shards, largest_differencing, write_shards
 
 
 def totals_by_differencing(loads, n_parts):
@@ -64,5 +65,28 @@ def test_batches_fill_the_gaps_between_heavy_groups(spark, as_if_vast, n_copies)
     assert loads[-1] - loads[0] < 0.003 * loads[0]
 
 
-def test_no_documents(spark):
+def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(spark, many_partitions):
+    manifest = assign_shards(documents(spark, [(None, "the same")] * 2000), 2)
+    slots, tasks = zip(*manifest.selectExpr("slot", "spark_partition_id()").collect())
+    assert sorted(slots) == list(range(2000)) and max(Counter(tasks).values()) < 1000
+
+
+def test_written_shards_hold_all_rows_in_the_order_of_the_manifest(spark, as_if_vast, tmp_path):
+    docs = documents(spark, with_odd_rows([f"text {number % 70}" for number in range(200)]))
+    totals = write_shards(docs, str(tmp_path / "shards"), 3).collect()
+    manifest, columns = assign_shards(docs, 3).orderBy("slot").collect(), docs.drop("shard").columns
+    for shard, n_docs, size in totals:
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        listed = [row for row in manifest if row.shard == shard]
+        checksums = [(row["doc_id"], zlib.crc32((row["text"] or "").encode())) for row in written]
+        assert checksums == [(row.doc_id, row.text_crc32) for row in listed]
+        assert (n_docs, size) == (len(listed), sum(row.size for row in listed))
+    reread = spark.read.parquet(str(tmp_path / "shards"))
+    assert len(reread.inputFiles()) > len(totals) == 3
+    assert in_any_order(reread.select(columns)) == in_any_order(docs.select(columns))
+
+
+def test_no_documents(spark, tmp_path):
     assert assign_shards(documents(spark, [])).collect() == []
+    assert write_shards(documents(spark, []), str(tmp_path / "shards")).collect() == []

@@ -24,6 +24,9 @@ GROUPS_PER_TASK = 20_000
 # Every text is stored behind a length of this many bytes.
 HEADER_BYTES = 8
 
+# The last key tells equal rows apart, so that any number of them can be cut into ranges.
+_SLOT_ORDER = ["doc_id", "size", "text_crc32", "copy"]
+
 
 def assign_shards(docs: DataFrame, n_shards: int = 24, groups_per_task: int = GROUPS_PER_TASK) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every row: the manifest of the shards.
@@ -32,20 +35,25 @@ def assign_shards(docs: DataFrame, n_shards: int = 24, groups_per_task: int = GR
     repeated rows are equal texts with slots of their own. Ids may be null. Ties between groups go by a digest of their
     text, so the result does not depend on how the input is partitioned.
     """
-    records = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).cast("binary").alias("bytes")).selectExpr(
-        "doc_id",
-        f"length(bytes) + {HEADER_BYTES}L AS size",
-        "crc32(bytes) AS text_crc32",
-        "unhex(sha2(bytes, 256)) AS digest",
-    )
-    records = stored(records, "records")
-    groups, n_groups = stored_counted(records.groupBy("digest").agg(F.sum("size").alias("load")), "groups")
-    placed, _ = stored_counted(_place(groups, n_shards, max(groups_per_task, 8 * n_shards)), "placed")
-    sharded = stored(join_lookup(records, placed.drop("load"), ["digest"], "inner", n_lookup_rows=n_groups), "sharded")
-    numbered = Ranges.of(sharded.drop("digest"), ["doc_id", "size", "text_crc32"], by=["shard"]).running_total("number")
+    sharded = _with_shards(stored(_records(docs).drop("row"), "records"), n_shards, groups_per_task)
+    numbered = Ranges.of(sharded, _SLOT_ORDER, by=["shard"]).running_total("number")
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot")
 
 
+def write_shards(
+    docs: DataFrame, location: str, n_shards: int = 24, groups_per_task: int = GROUPS_PER_TASK
+) -> DataFrame:
+    """Write the rows as Parquet to ``location/shard=<n>``, and return ``(shard, n_docs, size)`` of the filled shards.
+
+    Rows go where ``assign_shards`` puts them. Many tasks write one shard, whose files, taken by name, hold its rows in
+    the order of their slots. All columns are kept, but one called ``shard`` is replaced. ``location`` must be new.
+    """
+    sharded = _with_shards(_records(docs.drop("shard")), n_shards, groups_per_task)
+    in_order = sharded.repartitionByRange("shard", *_SLOT_ORDER).sortWithinPartitions("shard", *_SLOT_ORDER)
+    in_order.select("row.*", "shard").write.partitionBy("shard").parquet(location)
+    return sharded.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("size").alias("size"))
+
+
 def largest_differencing(loads: np.ndarray, filled: np.ndarray) -> np.ndarray:
     """The part that each load goes to, among parts that already hold ``filled``."""
     n_parts, n_loads = len(filled), len(loads)
@@ -70,6 +78,26 @@ def largest_differencing(loads: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return joined_to[:n_loads] - n_loads
 
 
+def _records(docs: DataFrame) -> DataFrame:
+    """Every ``row`` as a struct, with its id and the size, checksum and digest of its text."""
+    text = text_of(docs).cast("binary")
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("bigint"),
+        (F.length(text).cast("bigint") + HEADER_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+
+
+def _with_shards(records: DataFrame, n_shards: int, groups_per_task: int) -> DataFrame:
+    """The records, stored with their ``shard`` and a ``copy`` number that no other has."""
+    groups, n_groups = stored_counted(records.groupBy("digest").agg(F.sum("size").alias("load")), "groups")
+    placed, _ = stored_counted(_place(groups, n_shards, max(groups_per_task, 8 * n_shards)), "placed")
+    sharded = join_lookup(records, placed.drop("load"), ["digest"], "inner", n_lookup_rows=n_groups)
+    return stored(sharded.drop("digest").withColumn("copy", F.monotonically_increasing_id()), "sharded")
+
+
 def _place(groups: DataFrame, n_shards: int, groups_per_task: int) -> DataFrame:
     """Give every ``(digest, load)`` its ``shard``."""
     n_groups, total, heaviest = groups.agg(F.count("*"), F.sum("load"), F.max("load")).first()
