@@ -6,7 +6,14 @@ import pytest
 
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tremorlake.llm.additive_model import AdditiveModel, Cycling
-from tremorlake.llm.quality import FEATURES, fit_quality_model, quality_score, text_features
+from tremorlake.llm.quality import (
+    FEATURES,
+    fit_quality_model,
+    model_as_table,
+    model_from_table,
+    quality_score,
+    text_features,
+)
 from tremorlake.sources.tables import small_table
 
 
@@ -71,6 +78,20 @@ def test_unlabelled_documents_are_judged_rightly(spark, max_rows):
     assert scores[9000] == scores[9001]
 
 
+@pytest.mark.parametrize("n_labelled", [0, 60])
+def test_a_model_scores_the_same_after_a_round_trip_through_its_table(spark, n_labelled):
+    features = text_features(pa.array([prose(number, 40) if number % 4 else junk(number) for number in range(100)]))
+    model = AdditiveModel.fit(features[:n_labelled], np.arange(n_labelled) % 4 > 0)
+    restored = model_from_table(model_as_table(spark, model).repartition(3))
+    assert restored.tables.keys() == model.tables.keys()
+    assert restored.probabilities(features) == pytest.approx(model.probabilities(features))
+
+
+def test_a_model_of_other_features_is_refused(spark):
+    with pytest.raises(ValueError, match="colour"):
+        model_from_table(spark.sql("SELECT array('colour') features, array(array(0D)) edges, array(0D, 1D) log_odds"))
+
+
 def test_without_labels_or_documents(spark):
     docs, nothing = documents(spark, [(1, "a"), (2, None)]), documents(spark, [])
     model = fit_quality_model(docs, labels_of(spark, []))

@@ -4,13 +4,14 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.additive_model import AdditiveModel, Cycling
 from tremorlake.llm.arrays import byte_lengths, flat_bytes, runs, text_chunks, unroll
 from tremorlake.llm.words import Words
 from tremorlake.operators.skew import broadcast_if_few
+from tremorlake.sources.tables import small_table
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -76,6 +77,33 @@ def quality_score(text: Column, model: AdditiveModel) -> Column:
     return F.arrow_udf(score, "double")(text)
 
 
+def model_as_table(spark: SparkSession, model: AdditiveModel) -> DataFrame:
+    """A model in a form to read and to keep: ``(features, edges, log_odds)`` for each of its lookup tables.
+
+    A bin ends at its edge, which belongs to it. The cells of a pair are listed row by row, and the intercept is the
+    table without features.
+    """
+    rows = [
+        ([FEATURES[at] for at in term], [model.edges[at].tolist() for at in term], table.ravel().tolist())
+        for term, table in model.tables.items()
+    ]
+    schema = "features array<string>, edges array<array<double>>, log_odds array<double>"
+    return small_table(spark, [([], [], [model.intercept]), *rows], schema)
+
+
+def model_from_table(table: DataFrame) -> AdditiveModel:
+    """The reverse of ``model_as_table``. The table has at most a row per feature and per pair of them."""
+    edges, tables = [np.empty(0)] * len(FEATURES), {}
+    for features, term_edges, log_odds in sorted(table.select("features", "edges", "log_odds").collect()):
+        if unknown := set(features) - set(FEATURES):
+            raise ValueError(f"The model was fitted on other features: {sorted(unknown)}.")
+        term = tuple(map(FEATURES.index, features))
+        for at, feature_edges in zip(term, term_edges):
+            edges[at] = np.array(feature_edges)
+        tables[term] = np.reshape(log_odds, [len(feature_edges) + 1 for feature_edges in term_edges])
+    return AdditiveModel(edges, float(tables.pop(())), tables)
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for every text."""
     n_texts, n_kinds = len(texts), len(CHARACTER_KINDS) + 1
