@@ -90,24 +90,20 @@ def salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFram
     A row's salt is a hash of its values, so a retried task sends it to the same place.
     """
 
-    def salted(rows: DataFrame, value: Column) -> DataFrame:
+    def salted(rows: DataFrame, value: str) -> DataFrame:
         with_pieces = rows.join(hot, F.expr(f"xxhash64({', '.join(keys)}) = _key_hash"), "left")
-        return with_pieces.withColumn("_salt", value).drop("_key_hash", "_pieces")
+        return with_pieces.selectExpr("*", f"{value} AS _salt").drop("_key_hash", "_pieces")
 
     return (
-        salted(facts, F.pmod(_row_hash(facts), F.expr("coalesce(_pieces, 1)"))),
-        salted(lookup, F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")),
+        salted(facts, f"pmod({_row_hash(facts)}, coalesce(_pieces, 1))"),
+        salted(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
     )
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A hash of all of a row's values. Spark hashes neither maps nor variants, so these count by their text."""
-
-    def hashable(name: str, kind: str) -> Column:
-        value = F.col(f"`{name.replace('`', '``')}`")
-        return value.cast("string") if "map<" in kind or "variant" in kind else value
-
-    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of a row. Spark hashes neither maps nor variants, so a row that has one counts by its text."""
+    unhashable = any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    return "xxhash64(string(struct(*)))" if unhashable else "xxhash64(*)"
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,7 +129,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(crowded, F.expr(f"{key_hash} = _key_hash"), "left").selectExpr(
             "* EXCEPT (_key_hash, _n_left, _n_right)",
-            f"pmod(xxhash64(*), coalesce(_n_{own}, 1)) AS _{own}_block",
+            f"pmod({_row_hash(rows)}, coalesce(_n_{own}, 1)) AS _{own}_block",
             f"explode(sequence(0L, coalesce(_n_{other}, 1) - 1)) AS _{other}_block",
         )
 
