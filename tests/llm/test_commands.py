@@ -66,3 +66,10 @@ def test_queries_and_items_come_from_two_tables(spark, run):
     table = small_table(spark, vectors, "vec_id bigint, embedding array<double>")
     best = run("search", "--k", 1, "--scale", 2, queries=table.where("vec_id = 1"), items=table.where("vec_id > 1"))
     assert in_any_order(best) == in_any_order([(1, 1, 3, 8)])
+
+
+def test_embeddings_are_compressed_with_the_codebooks_that_decode_them(spark, run, tmp_path):
+    embeddings = small_table(spark, [(1, [0.5, 0.25]), (2, [-1.0, 0.0])], "vec_id bigint, embedding array<float>")
+    codes = run("compress", "--codebooks", tmp_path / "books", "--n-parts", 1, "--scale", 4, embeddings=embeddings)
+    assert in_any_order(codes) == in_any_order([(1, b"\0", 0), (2, b"\1", 0)])
+    assert in_any_order(spark.read.parquet(str(tmp_path / "books"))) == in_any_order([(0, 0, [2, 1]), (0, 1, [-4, 0])])

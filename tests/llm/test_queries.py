@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import in_any_order, words_of
+from tests.llm.test_graph_search import checked_recall
 from tests.llm.test_near_duplicates import classes_of
 from tests.llm.test_repeated_passages import repeated_runs
 from tests.llm.test_sharding import shard_bytes
@@ -45,13 +46,15 @@ def digest(parts) -> str:
     return sha256(",".join(parts).encode()).hexdigest()
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [(queries.url_verdicts, queries_sql.URL_VERDICTS), (queries.best_inner_products, queries_sql.BEST_INNER_PRODUCTS)],
-    ids=["url_verdicts", "best_inner_products"],
-)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", ["url_verdicts", "best_inner_products", "embedding_codes"])
+def test_query_matches_sql(spark, data_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(queries_sql, name.upper()), data_dir)
+
+
+def test_graph_neighbours_reach_their_recall(spark):
+    items = list(by_id(data_folder("sf0.1"), "embeddings").items())
+    found = queries.graph_neighbours(spark, data_folder("sf0.1"))
+    assert checked_recall(found, [item for item in items if item[0] % 20 == 0], items, 20) >= 0.9
 
 
 def test_secret_spans(spark, data_dir, texts):

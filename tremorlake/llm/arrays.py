@@ -86,6 +86,26 @@ def group_chunks(batches: Iterable[pa.RecordBatch], key: str, column: str, limit
         yield held
 
 
+def tables_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of ``n_rows`` rows, and a shorter last one."""
+    held = []
+    for batch in batches:
+        rest = pa.Table.from_batches([*held, batch])
+        while len(rest) >= n_rows:
+            yield rest[:n_rows]
+            rest = rest[n_rows:]
+        held = rest.to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def padded_matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
+    """A column of lists without nulls as the rows of a matrix, filled up with zeros."""
+    matrix = np.zeros((len(vectors), width), dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All bytes of a text or binary column, and the bounds of its values in them. A null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.decontamination import drop_contaminated
+from tremorlake.llm.graph_search import TARGET_RECALL, search_graph
 from tremorlake.llm.inner_product_search import quantize, top_inner_products
 from tremorlake.llm.language_model import stupid_backoff_scores
 from tremorlake.llm.near_duplicates import drop_near_duplicates
+from tremorlake.llm.neighbour_graph import build_graph
 from tremorlake.llm.packing import assemble_sequences, pack_documents
+from tremorlake.llm.prefix_trie import gather_turns, prefix_trie
 from tremorlake.llm.quality import MAX_TRAINING_ROWS, fit_quality_model, model_as_table, model_from_table, quality_score
 from tremorlake.llm.queries import GOOD_SCORE
 from tremorlake.llm.repeated_passages import remove_repeated_passages
 from tremorlake.llm.secret_scan import MARK, redact_secrets
 from tremorlake.llm.sharding import write_shards
 from tremorlake.llm.url_filter import ALLOW, MAX_RULES, UrlRule, judge_urls
+from tremorlake.llm.vector_codes import compress_vectors
 from tremorlake.operators.skew import spread
+from tremorlake.sources.tables import small_table
 
 
 def judge_pages(spark: SparkSession, pages: str, rules: str, default: Literal["allow", "block"] = ALLOW) -> DataFrame:
@@ -74,6 +79,30 @@ def search(spark: SparkSession, queries: str, items: str, k: int = 10, scale: in
     return top_inner_products(*(spark.read.parquet(path).select("vec_id", vector) for path in (queries, items)), k)
 
 
+def search_nearby(
+    spark: SparkSession, queries: str, items: str, k: int = 20, target_recall: float = TARGET_RECALL
+) -> DataFrame:
+    """Find most of every query's items of largest inner product, on a neighbour graph of the items' embeddings."""
+    asked, indexed = (spark.read.parquet(path).selectExpr("vec_id", "embedding AS vector") for path in (queries, items))
+    return search_graph(build_graph(indexed), asked, k, target_recall=target_recall).neighbours
+
+
+def compress(
+    spark: SparkSession, embeddings: str, codebooks: str, n_parts: int = 8, n_entries: int = 16, scale: int = 4096
+) -> DataFrame:
+    """Encode every embedding in a byte per part, and write the codebooks that decode it to a new folder."""
+    vectors = spark.read.parquet(embeddings).select("vec_id", quantize(F.col("embedding"), scale).alias("vector"))
+    compressed = compress_vectors(vectors, n_parts, n_entries)
+    entries = [(part, *entry) for part, book in enumerate(compressed.codebooks) for entry in enumerate(book)]
+    small_table(spark, entries, "part int, entry int, components array<bigint>").write.parquet(codebooks)
+    return compressed.codes
+
+
+def shared_prefixes(spark: SparkSession, conversations: str) -> DataFrame:
+    """List the trie of the conversations' opening turns, with the words saved by processing each opening once."""
+    return prefix_trie(gather_turns(spark.read.parquet(conversations))).nodes
+
+
 def shard(spark: SparkSession, documents: str, output: str, n_shards: int = 24) -> DataFrame:
     """Write the documents to a new folder as shards of nearly equal bytes, and list the shards' sizes."""
     return write_shards(spark.read.parquet(documents), output, n_shards)

@@ -1,20 +1,25 @@
 """The corpus operators with production settings, each applied to the whole tables of a data folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.decontamination import contamination_report
 from tremorlake.llm.frames import read_corpus_table
+from tremorlake.llm.graph_search import search_graph
 from tremorlake.llm.inner_product_search import quantize, top_inner_products
 from tremorlake.llm.language_model import stupid_backoff_scores
 from tremorlake.llm.near_duplicates import near_duplicate_classes
+from tremorlake.llm.neighbour_graph import build_graph
 from tremorlake.llm.packing import pack_documents
 from tremorlake.llm.quality import fit_quality_model, quality_score
 from tremorlake.llm.repeated_passages import remove_repeated_passages
 from tremorlake.llm.secret_scan import BASE_RULES, find_secrets
 from tremorlake.llm.sharding import assign_shards
 from tremorlake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from tremorlake.operators.skew import spread
+from tremorlake.llm.vector_codes import compress_vectors
+from tremorlake.operators.skew import join_lookup, spread
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -125,5 +130,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pack_documents(_documents(spark, data_dir), 2048)).drop("ids")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/4096, as 8 entries of codebooks of 16; its error, and that of its whole label."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vector = F.explode(F.array(quantize(F.col("embedding"), 4096))).alias("vector")
+    compressed = compress_vectors(embeddings.select("vec_id", "label", vector), 8, 16, 6, keep=["vec_id", "label"])
+    components = ",".join(str(x) for book in compressed.codebooks for entry in book for x in entry)
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    label_errors = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_lookup(codes, label_errors, ["label"], "inner").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty other embeddings of largest inner product that a walk of their graph finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    return search_graph(build_graph(vectors), vectors.where("vec_id % 20 = 0"), 20).neighbours
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))

@@ -28,3 +28,33 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 10
 """
+
+
+def _assigned(number: int) -> str:
+    """Every part with its nearest entry in the codebooks of one round, and the codebooks of the next."""
+    return f"""
+assigned{number} AS MATERIALIZED (
+  SELECT vec_id, label, part, entry, sum((x - centre) * (x - centre)) AS distance
+  FROM components JOIN books{number} USING (part, position) GROUP BY vec_id, label, part, entry
+  QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1),
+books{number + 1} AS MATERIALIZED (
+  SELECT part, entry, position, coalesce(floor(sum(x) / count(x))::BIGINT, any_value(centre)) AS centre
+  FROM books{number} LEFT JOIN (assigned{number} JOIN components USING (vec_id, part)) USING (part, entry, position)
+  GROUP BY part, entry, position)"""
+
+
+EMBEDDING_CODES = f"""
+WITH kept AS (SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+components AS MATERIALIZED (
+  SELECT vec_id, label, position * 8 // len(embedding) AS part, position,
+         floor(4096 * embedding[position + 1]::DOUBLE)::BIGINT AS x
+  FROM (SELECT *, unnest(range(len(embedding))) AS position FROM kept)),
+books0 AS MATERIALIZED (
+  SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, position, x AS centre
+  FROM components QUALIFY entry < 16),
+{",".join(map(_assigned, range(7)))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, position)) FROM books6) AS codebooks_sha256
+FROM assigned6 GROUP BY vec_id, label
+"""
