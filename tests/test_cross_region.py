@@ -1,16 +1,22 @@
 """Ensembles that see all regions: what they can learn, what they may see, and how they are explained."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.support import assert_rows, day, frame, history_of, mse, rows_of
-from tremorlake.forecasting import per_series
-from tremorlake.forecasting.cross_region import CrossRegionForecaster, forecast_with_context
+from tremorlake.forecasting import cross_region, per_series
+from tremorlake.forecasting.cross_region import forecast_with_context
 from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows
 from tremorlake.forecasting.folds import held_out
+from tremorlake.forecasting.level_search import Block, Growth, Splits
 from tremorlake.forecasting.trees import Boosting
+from tremorlake.forecasting.tuning import draw_trials
+from tremorlake.jobs import forecast as jobs
 from tremorlake.jobs.forecast import ModelData, explain_across_regions
 from tremorlake.sources.stored import read_report
+from tremorlake.sources.wide_csv import read_wide_csv
 
 
 def noise(seed: int, n_days: int) -> list[float]:
@@ -50,13 +56,90 @@ def test_a_series_that_stops_early_sees_no_later_window(spark):
     assert from_its_first_day[0] == untouched[0] and from_its_first_day[1] > untouched[1]
 
 
-def test_blocks_of_sources_give_the_trees_of_a_single_block(spark):
-    history = history_of(spark, {(metric, n): noise(n, 80) for metric in ("count", "magnitude") for n in range(8)})
-    data = ModelData.of(history.where("pmod(hash(metric, region_id, fecha), 10) > 0"))
-    whole, in_blocks = (CrossRegionForecaster.fit(data.samples, data.last, 3, size) for size in (10**6, 2000))
-    assert rows_of(in_blocks.models.drop("value")) == rows_of(whole.models.drop("value"))
-    tested = held_out(data.samples, data.last)
-    assert_rows(*(rows_of(own.predict(tested, data.samples), *SAMPLE, "predicted") for own in (in_blocks, whole)))
+def plain_boosting(x: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
+    """Every day's prediction by trees that try each threshold of each input on the days that have a label."""
+    predicted = np.full(len(labels), np.nanmean(labels))
+
+    def grow(reach: np.ndarray, residuals: np.ndarray, depth: int) -> None:
+        own, best = reach & ~np.isnan(labels), (max(settings.gamma, 1e-12), None)
+        for values in x.T if depth < settings.max_depth else []:
+            for left in (values <= threshold for threshold in np.unique(values[own])):
+                sides = residuals[own & left], residuals[own & ~left]
+                if min(map(len, sides)) >= settings.min_child_weight:
+                    gain = residuals[own].var() * own.sum() - sum(side.var() * len(side) for side in sides)
+                    best = (gain, left) if gain > best[0] + 1e-9 else best
+        if best[1] is None:
+            predicted[reach] += settings.learning_rate * residuals[own].mean()
+        else:
+            grow(reach & best[1], residuals, depth + 1)
+            grow(reach & ~best[1], residuals, depth + 1)
+
+    for _ in range(settings.n_estimators):
+        grow(np.ones(len(labels), bool), labels - predicted, 0)
+    return predicted
+
+
+@pytest.fixture(scope="module")
+def untidy() -> tuple[np.ndarray, np.ndarray]:
+    """Six sources with ties and gaps, and three targets with gaps, over 70 training days and 20 more."""
+    random = np.random.default_rng(11)
+    values = random.normal(size=(6, 90, 3)) * [1, 1, 100] // [0.001, 1, 0.001]
+    labels = random.normal(size=(3, 90)) + (values[:3, :, 1] > 0)
+    values[random.random((6, 90)) < 0.15], labels[random.random((3, 90)) < 0.1] = -np.inf, np.nan
+    return values, labels
+
+
+def grown(values: np.ndarray, labels: np.ndarray, trials: list[Boosting], n_blocks: int) -> np.ndarray:
+    blocks = [Block.of(some, values[some], 70, 256) for some in np.array_split(np.arange(len(values)), n_blocks)]
+    growth = Growth.start(labels, 70, trials, keep_nodes=False)
+    while growth.growing:
+        growth.advance(Splits.best_of([growth.search(block) for block in blocks]))
+    return -growth.residuals[:, 70:]
+
+
+def test_the_level_search_equals_trying_every_split(untidy):
+    (values, labels), trials = untidy, [Boosting(4, 0.3), Boosting(3, 0.5, 2, min_child_weight=12, gamma=3.0)]
+    x, known = values.transpose(1, 0, 2).reshape(90, -1), np.where(np.arange(90) < 70, labels, np.nan)
+    expected = [plain_boosting(x, own, trial)[70:] for own in known for trial in trials]
+    assert grown(values, labels, trials, 1) == pytest.approx(np.array(expected))
+
+
+def test_an_ensemble_depends_neither_on_the_blocks_nor_on_its_group(untidy):
+    (values, labels), trials = untidy, [replace(trial, n_estimators=5) for trial in draw_trials(6)]
+    together = grown(values, labels, trials, 1)
+    assert np.array_equal(grown(values, labels, trials, 7), together)
+    assert np.array_equal(grown(values, labels[2:], trials[4:5], 2)[0], together[2 * 6 + 4])
+
+
+def test_blocks_of_sources_give_the_trees_of_a_single_block(spark, monkeypatch):
+    series = {(metric, n): noise(n, 80) for metric, n_regions in (("count", 8), ("magnitude", 3)) for n in range(n_regions)}
+    data = ModelData.of(history_of(spark, series).where("pmod(hash(metric, region_id, fecha), 10) > 0"))
+    settings = {"count": Boosting(5), "magnitude": Boosting(2, subsample=0.8, colsample=0.7)}
+    whole = cross_region.fit(data.samples, data.last, settings)
+    monkeypatch.setattr(cross_region, "VALUES_PER_BLOCK", 2000)
+    assert rows_of(cross_region.fit(data.samples, data.last, settings).models) == rows_of(whole.models)
+    tested = cross_region.backtest(data.samples, data.last, settings), whole.predict(held_out(data.samples, data.last))
+    assert_rows(*(rows_of(own, *SAMPLE, "predicted") for own in tested))
+
+
+def test_the_tuned_model_is_published_and_a_rerun_after_a_stop_fits_nothing(spark, store, monkeypatch):
+    series = {("count", 1): noise(1, 80), ("count", 2): trailing_means(noise(1, 80)), ("too short", 1): noise(2, 12)}
+    late = history_of(spark, {("count", 3): noise(3, 80)}).where(f"fecha > '{day(62)}'")
+    history = history_of(spark, series).union(late)
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(jobs, "publish")
+        jobs.publish_across_regions(history, store, n_trials=3)
+    monkeypatch.delattr(cross_region, "_grow")
+    table = frame(jobs.publish_across_regions(history, store, n_trials=3))
+
+    assert table.groupby("region_id").size().to_dict() == {1: 60 + 7, 2: 60 + 7, 3: 9 + 7}
+    assert table.query("region_id == 1").n_train.unique().tolist() == [12, 24, 36, 48, 60]
+    assert table.predicted.isna().equals(table.n_train == 0) and table.query("region_id == 3").predicted.isna().all()
+    best = frame(read_report(spark, store.path("trials"))).sort_values(["mean_mse", "trial"]).iloc[0]
+    assert set(zip(table.best_trial, table.mean_mse)) == {(best.trial, best.mean_mse)}
+    assert np.mean([mse(fold) for _, fold in table.groupby("fold")]) == pytest.approx(best.mean_mse)
+    exported = rows_of(read_wide_csv(spark, store.path("published_csv")).dropna(), *SAMPLE, "val")
+    assert [val for *_, val in exported] == table.predicted.dropna().tolist()
 
 
 def test_explanations_name_the_source_and_add_up(spark, store):

@@ -11,7 +11,9 @@ from tremorlake.forecasting.folds import held_out, trained_on
 from tremorlake.forecasting.quartiles import quartile_bins
 from tremorlake.forecasting.trees import Boosting, Ensembles
 from tremorlake.forecasting.tuning import SEARCH_SPACE
+from tremorlake.jobs import forecast as jobs
 from tremorlake.jobs.forecast import ModelData, refresh, run_forecast
+from tremorlake.jobs.stages import staged
 from tremorlake.plans import models
 from tremorlake.sources.stored import read_report
 from tremorlake.sources.tables import small_table
@@ -229,3 +231,24 @@ def test_refreshing_twice_publishes_each_day_once(spark, store):
         counts = refresh(events, lines, store, n_trials=2).where("metric = 'count'")
         expected = [(region_id, day(n), count) for region_id, count in ((1, 24), (2, 0)) for n in range(11, 28)]
         assert_rows(rows_of(counts, "region_id", "fecha", "val"), expected)
+
+
+def test_a_refresh_that_stopped_in_publishing_repeats_no_fit(spark, store, monkeypatch):
+    events, lines = events_at(spark, [(1.0, 1.0)] * 24 * 21), box_lines(spark, [(1, 0, 0, 2, 2)])
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(jobs, "publish")
+        refresh(events, lines, store, n_trials=1)
+    monkeypatch.delattr(per_series, "_for_each_group")
+    for costly in ("dense_panel", "choose_representatives"):
+        monkeypatch.delattr(jobs, costly)
+    assert refresh(events.repartition(3), lines, store, n_trials=1).count() == 2 * 17
+
+
+def test_a_stage_is_redone_whenever_its_rows_or_options_differ_from_the_last(spark, store):
+    def computes(values: str, option: int = 0) -> bool:
+        rows, ran = spark.sql(f"SELECT int(a), int(b) FROM VALUES {values} AS given(a, b)"), []
+        assert rows_of(staged(store, "copy", [rows, option], lambda: ran.append(1) or rows)) == rows_of(rows)
+        return bool(ran)
+
+    assert computes("(1, NULL), (2, 2)") and not computes("(2, 2), (1, NULL)")
+    assert computes("(NULL, 1), (2, 2)") and computes("(1, NULL), (2, 2)") and computes("(1, NULL), (2, 2)", 1)

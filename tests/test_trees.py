@@ -10,7 +10,9 @@ from tremorlake.forecasting.boosting import TrainingSet
 from tremorlake.forecasting.trees import Boosting, Ensembles
 from tremorlake.forecasting.tuning import SEARCH_SPACE, draw_trials
 
-one_series = TrainingSet.of_one
+
+def one_series(x: np.ndarray, labels: np.ndarray) -> TrainingSet:
+    return TrainingSet.of(x, labels, np.zeros(len(labels), np.intp), np.zeros(1))
 
 
 @pytest.fixture

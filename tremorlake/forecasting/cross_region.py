@@ -1,15 +1,20 @@
-"""Per-series ensembles that may split on any window feature of any region of their metric.
+"""The cross-region learner: per-series ensembles that may split on any window feature of any region of their metric.
 
 An *input* is one feature of one source region. For a sample it has the value of the source's own sample of that date,
 and is missing if there is none; a tree sends missing values left. With R regions there are 11 R inputs for each of R
 ensembles, so the search is quadratic by nature. It is spread over tiles of a group of targets and a block of sources,
-each of bounded size. A fitted ensemble names the few inputs that it uses, and only those are joined to score it.
+each of bounded size.
+
+Trees grow level by level. Every tile offers its block's best split for each open node of its group, the offers are
+reduced to each node's best, and the tile stores its residuals and open nodes for the next level. Nothing is fitted
+twice, so more blocks add one shuffle per level and no search; with a single block a tile goes through all levels at
+once. A fitted ensemble names the few inputs that it uses, and only those are joined to score it.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,89 +23,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorlake.forecasting.boosting import TrainingSet
 from tremorlake.forecasting.explanations import N_IMPORTANT
 from tremorlake.forecasting.features import FEATURES, SAMPLE
-from tremorlake.forecasting.folds import Fold, held_out, trained_on
-from tremorlake.forecasting.per_series import ENSEMBLE_COLUMNS, ENSEMBLE_OUTPUT, ensemble_columns, ensemble_of
+from tremorlake.forecasting.folds import Fold, held_out
+from tremorlake.forecasting.level_search import Block, Growth, Splits
+from tremorlake.forecasting.per_series import ENSEMBLE_OUTPUT, ensemble_of
 from tremorlake.forecasting.quartiles import FEATURE_NAMES
 from tremorlake.forecasting.recursive import FORECAST_DAYS, prediction_table, roll_forward
-from tremorlake.forecasting.trees import Boosting, Ensembles
-from tremorlake.operators.skew import join_lookup, n_tasks
+from tremorlake.forecasting.trees import Boosting
+from tremorlake.forecasting.tuning import default_settings
+from tremorlake.operators.ordering import Ranges
+from tremorlake.operators.skew import join_lookup, n_tasks, parallelism
 from tremorlake.sources.tables import SERIES
-from tremorlake.workspace import materialize
-
-VALUES_PER_BLOCK = 2_000_000
-TARGETS_PER_GROUP = 64
-
-_NAME = "source_region_id: bigint, feature_no: int"
-_TARGET = "metric string, region_id bigint, days array<int>, labels array<double>"
-_OFFERS = f"{_TARGET}, inputs array<struct<{_NAME}, vals: array<double>>>"
-_MODELS = f"metric string, region_id bigint, inputs array<struct<{_NAME}>>, {ENSEMBLE_COLUMNS}"
+from tremorlake.workspace import FIXED_PLANS, materialize, materialize_measured, session_settings
+
+VALUES_PER_BLOCK = 2**22
+RESIDUALS_PER_GROUP = 2**17
+LEVELS_PER_CHECKPOINT = 10
+MAX_TASKS_PER_CORE = 16
+
+_TILE = ["metric", "fold", "tile"]
+_GROWN = "metric string, fold int, tile int, growing boolean, state binary, offer binary"
+_NODES = (
+    "region_id bigint, base double, number int, depth int, source_region_id bigint, feature_no int, threshold double, "
+    "left int, value double, cover int"
+)
 _SHAPLEY = "array<struct<base_value: double, predicted: double, of: array<double>>>"
 _MISSING = "double('-inf')"
 
 
 @dataclass(frozen=True)
 class CrossRegionForecaster:
-    """A row per series that has training samples: its ensemble, and the ``inputs`` that its nodes number."""
+    """``models`` has a row per series with training samples: its ensemble, and the ``inputs`` that its nodes number.
+
+    The inputs' values are taken from ``samples``.
+    """
 
     models: DataFrame
+    samples: DataFrame
 
-    @classmethod
-    def fit(
-        cls,
-        samples: DataFrame,
-        folds: Sequence[Fold],
-        n_trees: int = Boosting.n_estimators,
-        values_per_block: int = VALUES_PER_BLOCK,
-    ) -> "CrossRegionForecaster":
-        """Fit every series on the training samples of its metric's one fold.
-
-        If all sources fit one block, one pass finds each ensemble's inputs. Otherwise there is a pass per tree level,
-        in which every block offers the inputs that beat those found so far. The trees are the same either way.
-        """
-        settings = Boosting(n_trees)
-        rows = F.expr("sort_array(collect_list(struct(unix_date(fecha) AS day, label, features))) AS rows")
-        series = materialize(trained_on(samples, folds).groupBy(*SERIES).agg(rows))
-        sizes = trained_on(samples, folds).groupBy("metric").agg(*map(F.count_distinct, ("region_id", "fecha")))
-        n_regions, n_days = np.max([(1, 1), *(row[1:] for row in sizes.collect())], axis=0).tolist()
-        n_blocks = math.ceil(n_regions * n_days * len(FEATURES) / values_per_block)
-        n_groups = max(math.ceil(n_regions / TARGETS_PER_GROUP), math.ceil(n_tasks(samples) / n_blocks))
-
-        passes = [partial(_used_by_ensemble, settings)]
-        if n_blocks > 1:
-            depths = range(1, settings.max_depth + 1)
-            passes = [partial(_used_by_next_tree, Boosting(done), depth) for done in range(n_trees) for depth in depths]
-        targets = series.selectExpr(*SERIES, "rows.day AS days", "rows.label AS labels").to(StructType.fromDDL(_OFFERS))
-        sources = series.selectExpr("metric", "region_id", "rows.day AS days", "flatten(rows.features) AS vals")
-        for choose in passes:
-            targets = materialize(_gather_offers(targets, sources, n_groups, n_blocks, choose))
-        schema = StructType.fromDDL(_MODELS)
-        return cls(materialize(targets.mapInArrow(partial(_fit_offered, settings, to_arrow_schema(schema)), schema)))
-
-    def predict(self, rows: DataFrame, known: DataFrame) -> DataFrame:
-        """Add ``predicted`` to dated rows from the features ``known`` for those dates; null without an ensemble."""
-        scored = self._inputs(rows, known).join(self.models.hint("merge"), SERIES)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` to dated rows from all regions' features for those dates; null without an ensemble."""
+        scored = self._inputs(rows).join(self.models.hint("merge"), SERIES)
         return rows.join(scored.selectExpr(*SAMPLE, f"{ENSEMBLE_OUTPUT} AS predicted"), SAMPLE, "left")
 
-    def forecast(self, windows: DataFrame, samples: DataFrame, steps: int = FORECAST_DAYS) -> DataFrame:
+    def forecast(self, windows: DataFrame, steps: int = FORECAST_DAYS) -> DataFrame:
         """Roll all latest ``windows`` forward together. Each day sees the sources' windows for that same day: real ones
-        while a source has ``samples``, and after that the ones made of its predictions."""
-        known = samples.select(*SAMPLE, "features")
+        while a source has samples, and after that the ones made of its predictions."""
+        known = self.samples.select(*SAMPLE, "features")
 
         def score(rows: DataFrame) -> DataFrame:
             nonlocal known
             rows = materialize(rows.selectExpr("*", "date_add(window_end, size(days) + 1) AS fecha"))
             known = known.unionByName(rows.select(known.columns))
-            return self.predict(rows, known)
+            return CrossRegionForecaster(self.models, known).predict(rows)
 
-        return roll_forward(windows, score, steps)
+        fitted = [row.metric for row in self.models.select("metric").distinct().collect()]
+        return roll_forward(windows.where(F.col("metric").isin(fitted)), score, steps)
 
-    def attributions(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+    def attributions(self, rows: DataFrame) -> DataFrame:
         """Per dated row of a fitted series: ``base_value``, ``predicted``, and each used input's Shapley value."""
         days = F.expr("sort_array(collect_list(struct(fecha, features))) AS days")
-        explained = self._inputs(rows, known).groupBy(*SERIES).agg(days).join(self.models.hint("merge"), SERIES)
+        explained = self._inputs(rows).groupBy(*SERIES).agg(days).join(self.models.hint("merge"), SERIES)
         explain = F.arrow_udf(_shapley_values, _SHAPLEY)
         explained = explained.repartition(n_tasks(rows)).withColumn("shapley", explain(F.struct(*explained.columns)))
         named = (
@@ -115,13 +99,70 @@ class CrossRegionForecaster:
             f"transform(inputs, (input, n) -> {named}) AS attributions",
         )
 
-    def _inputs(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+    def _inputs(self, rows: DataFrame) -> DataFrame:
         """The ``features`` that the ensemble of every row takes."""
         wanted = rows.select(*SAMPLE).join(self.models.select(*SERIES, "inputs"), SERIES)
         wanted = wanted.selectExpr(*SAMPLE, "posexplode_outer(inputs) AS (n, input)").select(*SAMPLE, "n", "input.*")
         value = f"coalesce(features[feature_no], {_MISSING}) AS value"
         gathered = F.expr(f"sort_array(collect_list(struct(n, {value}))).value AS features")
-        return _with_source_features(wanted, known).groupBy(*SAMPLE).agg(gathered)
+        return _with_source_features(wanted, self.samples).groupBy(*SAMPLE).agg(gathered)
+
+
+def fit(samples: DataFrame, folds: Sequence[Fold], settings: Mapping[str, Boosting]) -> CrossRegionForecaster:
+    """Fit every series on the training samples of its metric's one fold, with that metric's ``settings``."""
+
+    def nodes(group: _Group) -> dict:
+        levels = group.growth.nodes
+        columns = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]} if levels else {}
+        owner = columns.pop("owner", [])
+        return {"region_id": group.regions[owner], "base": group.growth.base[owner], **columns}
+
+    node = "struct(number, depth, struct(source_region_id, feature_no) AS input, threshold, left, value, cover)"
+    models = (
+        _grow(samples, folds, {metric: [own] for metric, own in settings.items()}, nodes, _NODES, keep_nodes=True)
+        .groupBy(*SERIES, "base")
+        .agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
+        .selectExpr("*", "sort_array(array_distinct(filter(nodes, node -> node.left != node.number).input)) AS inputs")
+        .selectExpr(
+            *SERIES,
+            "inputs",
+            "base",
+            "greatest(array_max(nodes.depth), 1) AS depth",
+            "filter(nodes, node -> node.depth = 0).number AS roots",
+            "transform(nodes, node -> int(greatest(array_position(inputs, node.input) - 1, 0))) AS feature",
+            *(f"nodes.{name}" for name in ("threshold", "left", "value", "cover")),
+        )
+    )
+    return CrossRegionForecaster(materialize(models), samples)
+
+
+def backtest(samples: DataFrame, folds: Sequence[Fold], settings: Mapping[str, Boosting]) -> DataFrame:
+    """Every test sample's ``actual`` and ``predicted`` value. That is null if its series has no training sample."""
+
+    def tested(group: _Group) -> dict:
+        target, day, predicted = group.predictions()
+        return {
+            "region_id": group.regions[target],
+            "fecha": group.days[day],
+            "actual": group.labels[target, day],
+            "predicted": pa.array(predicted[:, 0], from_pandas=True),
+        }
+
+    columns = "region_id bigint, fecha date, actual double, predicted double"
+    return _grow(samples, folds, {metric: [own] for metric, own in settings.items()}, tested, columns)
+
+
+def trial_errors(samples: DataFrame, folds: Sequence[Fold], trials: Sequence[Boosting]) -> DataFrame:
+    """``(metric, fold, trial, mse)``: every trial's error over the test samples that have a prediction, else null."""
+
+    def squared_errors(group: _Group) -> dict:
+        target, day, predicted = group.predictions()
+        squares = np.square(predicted - group.labels[target, day, None])
+        return {"trial": np.arange(len(trials)), "total": np.nansum(squares, 0), "n": np.isfinite(squares).sum(0)}
+
+    by_metric = {fold.metric: trials for fold in folds}
+    shares = _grow(samples, folds, by_metric, squared_errors, "trial int, total double, n bigint")
+    return shares.groupBy("metric", "fold", "trial").agg(F.expr("try_divide(sum(total), sum(n)) AS mse"))
 
 
 def forecast_with_context(
@@ -132,9 +173,9 @@ def forecast_with_context(
     ``source_regions`` are the regions whose features a series' ensemble uses. It is null, like ``predicted``, for a
     series without training samples.
     """
-    forecaster = CrossRegionForecaster.fit(samples, folds)
-    tested = forecaster.predict(held_out(samples, folds), samples).withColumnRenamed("label", "actual")
-    future = forecaster.forecast(windows.where(F.col("metric").isin([fold.metric for fold in folds])), samples, steps)
+    forecaster = fit(samples, folds, default_settings(folds))
+    tested = forecaster.predict(held_out(samples, folds)).withColumnRenamed("label", "actual")
+    future = forecaster.forecast(windows, steps)
     sources = forecaster.models.selectExpr(*SERIES, "array_distinct(inputs.source_region_id) AS source_regions")
     return prediction_table(tested, future).join(sources, SERIES, "left")
 
@@ -167,73 +208,135 @@ def _with_source_features(rows: DataFrame, known: DataFrame) -> DataFrame:
     return join_lookup(rows, sources, ["metric", "source_region_id", "fecha"])
 
 
-def _gather_offers(targets: DataFrame, sources: DataFrame, n_groups: int, n_blocks: int, choose: Callable) -> DataFrame:
-    """Give every target the inputs that ``choose`` picks for it from its present ones and any one block's."""
-    schema = to_arrow_schema(StructType.fromDDL(_OFFERS))
-
-    def offer(group: pa.Table, block: pa.Table) -> pa.Table:
-        days, regions = block["days"].combine_chunks(), block["region_id"].to_numpy()
-        source, day = days.value_parent_indices().to_numpy(), days.flatten().to_numpy()
-        vals = block["vals"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-        block_names = [(region, number) for region in regions for number in range(len(FEATURES))]
-        offers = group.to_pylist()
-        for target in offers:
-            x, wanted = np.full((len(target["days"]), len(block), len(FEATURES)), -np.inf), np.isin(day, target["days"])
-            x[np.searchsorted(target["days"], day[wanted]), source[wanted]] = vals[wanted]
-            names, present = _offered(target)
-            names, columns = np.unique(np.reshape(names + block_names, (-1, 2)), axis=0, return_index=True)
-            x = np.hstack([present, x.reshape(len(x), -1)])[:, columns]
-            chosen = choose(x, np.array(target["labels"]), np.flatnonzero(columns < present.shape[1]))
-            target["inputs"] = [(*names[column], x[:, column]) for column in chosen]
-        return pa.Table.from_pylist(offers, schema)
-
-    def tiled(rows: DataFrame, group: str, block: str):
-        placed = rows.selectExpr("*", f"{group} AS _group", f"{block} AS _block")
-        return placed.repartition(n_tasks(rows), "metric", "_group", "_block").groupBy("metric", "_group", "_block")
-
-    own, every = "pmod(xxhash64(region_id), {})", "explode(sequence(0L, {} - 1))"
-    groups = tiled(targets, own.format(n_groups), every.format(n_blocks))
-    blocks = tiled(sources, every.format(n_groups), own.format(n_blocks))
-    united = F.expr("sort_array(array_distinct(flatten(collect_list(inputs)))) AS inputs")
-    return groups.cogroup(blocks).applyInArrow(offer, _OFFERS).groupBy(*SERIES, "days", "labels").agg(united)
-
-
-def _offered(target: dict) -> tuple[list[tuple], np.ndarray]:
-    """The names of a target's inputs, and their values with a column for each."""
-    inputs = target["inputs"] or []
-    values = np.reshape([given["vals"] for given in inputs], (len(inputs), len(target["days"])))
-    return [(given["source_region_id"], given["feature_no"]) for given in inputs], values.T
-
-
-def _fit(settings: Boosting, x: np.ndarray, labels: np.ndarray) -> tuple[Ensembles, np.ndarray]:
-    """An ensemble that numbers only the columns which it uses, and those columns."""
-    ensemble = TrainingSet.of_one(x if x.size else np.zeros((len(x), 1)), labels).fit(settings)
-    used = np.unique(ensemble.feature[ensemble.threshold < np.inf])
-    return replace(ensemble, feature=np.searchsorted(used, ensemble.feature)), used
-
-
-def _used_by_ensemble(settings: Boosting, x: np.ndarray, labels: np.ndarray, _present: np.ndarray) -> np.ndarray:
-    return _fit(settings, x, labels)[1]
-
-
-def _used_by_next_tree(
-    done: Boosting, depth: int, x: np.ndarray, labels: np.ndarray, present: np.ndarray
-) -> np.ndarray:
-    """The columns of the trees that are ``done``, all of them ``present``, and of the next one down to ``depth``."""
-    settled = present[:0]
-    if done.n_estimators:
-        ensemble, used = _fit(done, x[:, present], labels)
-        settled, labels = present[used], labels - ensemble.predict(x[:, present[used]])
-    return np.union1d(settled, _fit(replace(done, n_estimators=1, max_depth=depth), x, labels)[1])
-
-
-def _fit_offered(settings: Boosting, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for target in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        names, x = _offered(target)
-        ensemble, used = _fit(settings, x, np.array(target["labels"]))
-        inputs = pa.array([[names[column] for column in used]], schema.field("inputs").type)
-        key = {name: [target[name]] for name in SERIES}
-        yield pa.record_batch({**key, "inputs": inputs, **ensemble_columns(ensemble, settings)}).cast(schema)
+@dataclass(frozen=True)
+class _Group:
+    """The targets of a tile, their ``labels`` on the days of one fold, and their ensembles."""
+
+    regions: np.ndarray
+    days: np.ndarray
+    labels: np.ndarray
+    growth: Growth
+
+    def predictions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every test sample's target and day, and each trial's prediction for it; NaN without training samples."""
+        trains = self.growth.trains
+        target, day = np.nonzero(~np.isnan(self.labels) & (np.arange(len(self.days)) >= trains.shape[1]))
+        predicted = np.where(trains.any(axis=1, keepdims=True), 0 - self.growth.residuals, np.nan)
+        return target, day, predicted.reshape(len(self.regions), -1, len(self.days))[target, :, day]
+
+    def to_bytes(self) -> bytes:
+        return pickle.dumps((self.regions, self.days, self.labels, vars(self.growth)), protocol=4)
+
+    @classmethod
+    def from_bytes(cls, state: bytes) -> "_Group":
+        *arrays, growth = pickle.loads(state)
+        return cls(*arrays, Growth(**growth))
+
+
+def _grow(
+    samples: DataFrame,
+    folds: Sequence[Fold],
+    trials: Mapping[str, Sequence[Boosting]],
+    report: Callable[[_Group], dict],
+    columns: str,
+    keep_nodes: bool = False,
+) -> DataFrame:
+    """Fit every series in each of its metric's folds and trials. ``report`` gives a fitted group's ``columns``."""
+    rows = F.expr("sort_array(collect_list(struct(fecha, label, features))) AS rows")
+    series = Ranges.of(samples.groupBy(*SERIES).agg(rows), ["region_id"], by=["metric"]).running_total("number")
+    series, measured = materialize_measured(series.select(*SERIES, "rows", "number"), n_regions="max(number)")
+    days = samples.groupBy("metric").agg(F.sort_array(F.collect_set("fecha"))).collect()
+    calendars = {metric: np.array(dates, "datetime64[D]") for metric, dates in days}
+
+    n_regions, n_cores = measured["n_regions"] or 1, parallelism(samples)
+    n_cells = n_regions * max(map(len, calendars.values()), default=1)
+    n_blocks = min(math.ceil(n_cells * len(FEATURES) / VALUES_PER_BLOCK), n_regions)
+    at_once = math.ceil(n_cores / n_blocks)
+    n_waves = math.ceil(n_cells * max(map(len, trials.values()), default=1) / RESIDUALS_PER_GROUP / at_once)
+    n_groups = min(n_waves * at_once, n_regions)
+
+    def tiled(rows: DataFrame, group: str, block: str, *kept: str) -> DataFrame:
+        placed = rows.selectExpr("*", f"{group} AS group", f"{block} AS block")
+        return placed.selectExpr("metric", "fold", *kept, f"int(group * {n_blocks} + block) AS tile")
+
+    own_folds = F.array(*(F.when(F.col("metric") == fold.metric, fold.fold) for fold in folds), F.expr("int(NULL)"))
+    series = series.withColumn("fold", F.explode(F.array_compact(own_folds)))
+    all_groups, all_blocks = (f"explode(sequence(0, {n - 1}))" for n in (n_groups, n_blocks))
+    named, own_block = ("region_id", "rows.fecha AS days"), f"(number - 1) * {n_blocks} DIV {n_regions}"
+    sources = tiled(series, all_groups, own_block, *named, "flatten(rows.features) AS vals")
+    step = _tile_step({(fold.metric, fold.fold): fold for fold in folds}, calendars, trials, n_blocks, keep_nodes)
+
+    def next_level(groups: DataFrame) -> DataFrame:
+        tiles = groups.unionByName(sources, allowMissingColumns=True)
+        tiles = tiles.repartitionById(min(n_groups * n_blocks, MAX_TASKS_PER_CORE * n_cores), "tile")
+        return tiles.groupBy(*_TILE).applyInArrow(step, _GROWN)
+
+    grown = next_level(tiled(series, f"number % {n_groups}", all_blocks, *named, "rows.label AS labels"))
+    passed_on = ("tile AS sender", f"if(block = tile % {n_blocks}, state, NULL) AS state", "offer")
+    growing = n_blocks > 1
+    while growing:
+        for _ in range(LEVELS_PER_CHECKPOINT):
+            grown = next_level(tiled(grown, f"tile DIV {n_blocks}", all_blocks, *passed_on))
+        with session_settings(samples.sparkSession, FIXED_PLANS):
+            grown, measured = materialize_measured(grown, growing="bool_or(growing)")
+        growing = measured["growing"]
+
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (row for batch in batches for row in batch.to_struct_array()):
+            made = report(_Group.from_bytes(tile["state"].as_py()))
+            made = pa.record_batch({name: made.get(name, []) for name in schema.names}).cast(schema)
+            key = {name: pa.repeat(tile[name], len(made)) for name in ("metric", "fold")}
+            yield pa.record_batch(key | dict(zip(schema.names, made.columns)))
+
+    return grown.where(f"tile % {n_blocks} = 0").mapInArrow(reports, f"metric string, fold int, {columns}")
+
+
+def _tile_step(
+    folds: Mapping[tuple[str, int], Fold],
+    calendars: Mapping[str, np.ndarray],
+    trials: Mapping[str, Sequence[Boosting]],
+    n_blocks: int,
+    keep_nodes: bool,
+) -> Callable[[pa.Table], pa.Table]:
+    """A tile's work: start its group or apply the best of the last level's offers, and search its own block."""
+    schema = to_arrow_schema(StructType.fromDDL(_GROWN))
+
+    def step(tile: pa.Table) -> pa.Table:
+        key = {name: tile[name][0].as_py() for name in _TILE}
+        fold, own_trials, days = folds[key["metric"], key["fold"]], trials[key["metric"]], calendars[key["metric"]]
+        days, n_train_days = days[days <= (fold.test_end or fold.train_end)], int((days <= fold.train_end).sum())
+        sources, rest = tile.filter(tile["vals"].is_valid()), tile.filter(tile["vals"].is_null())
+        if not len(rest):
+            return schema.empty_table()
+        if "labels" in rest.column_names:
+            regions, labels = _by_day(rest, "labels", days, 1, np.nan)
+            labels = labels[..., 0]
+            group = _Group(regions, days, labels, Growth.start(labels, n_train_days, own_trials, keep_nodes))
+        else:
+            group = _Group.from_bytes(rest["state"].drop_null()[0].as_py())
+            if group.growth.growing:
+                offers = rest.sort_by("sender")["offer"].to_pylist()
+                group.growth.advance(Splits.best_of([pickle.loads(offer) for offer in offers]))
+
+        block = Block.of(*_by_day(sources, "vals", days, len(FEATURES), -np.inf), n_train_days, own_trials[0].max_bins)
+        while n_blocks == 1 and group.growth.growing:
+            group.growth.advance(group.growth.search(block))
+        offer = pickle.dumps(tuple(group.growth.search(block))) if group.growth.growing else None
+        return pa.Table.from_pylist([key | {"growing": bool(offer), "state": group.to_bytes(), "offer": offer}], schema)
+
+    return step
+
+
+def _by_day(series: pa.Table, column: str, days: np.ndarray, width: int, fill: float) -> tuple[np.ndarray, np.ndarray]:
+    """The regions of some series in order, and their ``width`` values in ``column`` on each of ``days``."""
+    series = series.sort_by("region_id")
+    dates, values = series["days"].combine_chunks(), np.full((len(series), len(days), width), fill)
+    row, dates = dates.value_parent_indices().to_numpy(), dates.flatten().to_numpy(zero_copy_only=False)
+    known, wanted = series[column].combine_chunks().flatten().to_numpy().reshape(-1, width), dates <= days[-1]
+    values[row[wanted], np.searchsorted(days, dates[wanted])] = known[wanted]
+    return series["region_id"].to_numpy(), values
 
 
 def _shapley_values(models: pa.Array) -> pa.Array:

@@ -74,6 +74,13 @@ def fold_table(samples: DataFrame, n_folds: int = N_FOLDS, gap: int = 0) -> Data
     )
 
 
+def training_sizes(samples: DataFrame) -> DataFrame:
+    """``(metric, region_id, fold, n_train)`` for every series that has training samples in a fold."""
+    ends = F.broadcast(fold_table(samples).select("metric", "fold", "train_end"))
+    trained = samples.select("metric", "region_id", "fecha").join(ends, "metric").where("fecha <= train_end")
+    return trained.groupBy("metric", "region_id", "fold").agg(F.expr("count(*) AS n_train"))
+
+
 def collect_folds(table: DataFrame) -> list[Fold]:
     """The rows of a fold table, a handful per metric, in order."""
     rows = table.selectExpr(*(field.name for field in fields(Fold))).collect()

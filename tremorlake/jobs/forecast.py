@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.forecasting import explanations, per_series
+from tremorlake.forecasting import cross_region, explanations, per_series
 from tremorlake.forecasting.audits import next_day_errors
 from tremorlake.forecasting.baselines import better_so_far, mean_predictions
 from tremorlake.forecasting.cross_region import CrossRegionForecaster, leading_inputs
 from tremorlake.forecasting.errors import fold_errors, mean_curve, mean_over_folds
 from tremorlake.forecasting.features import SAMPLE, latest_windows, model_inputs, pack_series, training_samples
 from tremorlake.forecasting.folds import (
+    N_FOLDS,
     Fold,
     collect_folds,
     fold_table,
     held_out,
     last_folds,
     trained_on,
+    training_sizes,
     whole_history,
 )
 from tremorlake.forecasting.per_series import SeriesForecaster
@@ -28,11 +31,12 @@ from tremorlake.forecasting.quartiles import quartile_bins
 from tremorlake.forecasting.recursive import prediction_table
 from tremorlake.forecasting.representatives import choose_representatives
 from tremorlake.forecasting.tuning import N_TRIALS, best_settings, default_settings, draw_trials, rank_trials
-from tremorlake.jobs.panels import export_panels
 from tremorlake.jobs.publishing import publish
-from tremorlake.sources.stored import write_report
+from tremorlake.jobs.stages import staged
+from tremorlake.operators.panels import dense_panel
+from tremorlake.sources.stored import latest_folder, read_report, write_report
 from tremorlake.sources.tables import SERIES
-from tremorlake.sources.wide_csv import write_wide_csv
+from tremorlake.sources.wide_csv import read_wide_csv, write_wide_csv
 from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
@@ -110,6 +114,14 @@ def explain(forecaster: PooledForecaster | SeriesForecaster, subjects: Subjects,
     return listed
 
 
+def explain_inputs(forecaster: CrossRegionForecaster, data: ModelData, store: Store) -> DataFrame:
+    """Report the last fold's ``cross_region_attributions``, and report and return each series' ``leading_inputs``."""
+    explained = materialize(forecaster.attributions(held_out(data.samples, data.last)))
+    non_zero = explained.withColumn("attributions", F.expr("filter(attributions, input -> input.attribution != 0)"))
+    write_report(non_zero, store.path("cross_region_attributions"))
+    return write_report(leading_inputs(explained, data.samples), store.path("leading_inputs"))
+
+
 def report_errors(backtest: DataFrame, fold_rows: DataFrame, store: Store) -> DataFrame:
     """Write ``fold_errors``, ``mean_errors`` and ``mean_curve`` and return the errors per fold."""
     per_fold, _ = concurrently(
@@ -132,40 +144,61 @@ def run_forecast(
     """Tune, backtest, forecast a week and explain, for every metric of a panel. Returns the prediction table.
 
     The week is forecast by the last fold's model, or with ``refit`` by one that has also seen the last test block.
-    Tuning and reporting share their folds, so the reported errors are slightly optimistic.
+    Tuning and reporting share their folds, so the reported errors are slightly optimistic. The trials and the
+    predictions are stages: a store that already holds them for this history and these options fits nothing again.
     """
-    spark = history.sparkSession
-    data = ModelData.of(history, horizon)
-    ranked, subjects = concurrently(
-        spark,
-        lambda: write_report(tune(data, learner, n_trials), store.path("trials")),
-        lambda: Subjects.of(data.samples, data.last),
-    )
-    settings = best_settings(ranked)
-    final = [fold for fold in whole_history(data.samples) if fold.metric in settings] if refit else data.last
-    backtest, forecaster, _ = concurrently(
-        spark,
-        lambda: materialize(learner.backtest(data.samples, [f for f in data.folds if f not in final], settings)),
-        lambda: learner.fit(data.samples, final, settings),
-        lambda: write_report(ranked.where("is_best").drop("is_best"), store.path("best_settings")),
-    )
-    if not refit:
-        latest = forecaster.predict(held_out(data.samples, final)).withColumnRenamed("label", "actual")
-        backtest = backtest.select(_TESTED).union(materialize(latest.select(_TESTED)))
+    spark, data = history.sparkSession, ModelData.of(history, horizon)
+    subjects = cache(lambda: None if learner is cross_region else Subjects.of(data.samples, data.last))
+
+    def try_settings() -> DataFrame:
+        return concurrently(spark, lambda: materialize(tune(data, learner, n_trials)), subjects)[0]
+
+    def predict() -> DataFrame:
+        settings = best_settings(ranked)
+        final = [fold for fold in whole_history(data.samples) if fold.metric in settings] if refit else data.last
+        backtest, forecaster, _ = concurrently(
+            spark,
+            lambda: materialize(learner.backtest(data.samples, [f for f in data.folds if f not in final], settings)),
+            lambda: learner.fit(data.samples, final, settings),
+            lambda: write_report(ranked.where("is_best").drop("is_best"), store.path("best_settings")),
+        )
+        if not refit:
+            latest = forecaster.predict(held_out(data.samples, final)).withColumnRenamed("label", "actual")
+            backtest = backtest.select(_TESTED).union(materialize(latest.select(_TESTED)))
+        predictions, *_ = concurrently(
+            spark,
+            lambda: export(prediction_table(backtest, forecaster.forecast(latest_windows(data.series)))),
+            lambda: report_errors(backtest.where("predicted IS NOT NULL"), data.fold_rows, store),
+            lambda: explain(forecaster, subjects(), store) if subjects() else explain_inputs(forecaster, data, store),
+        )
+        return predictions
 
-    def write_predictions() -> DataFrame:
-        future = forecaster.forecast(latest_windows(data.series))
-        predictions = write_report(prediction_table(backtest, future), store.path("predictions"))
+    def export(predictions: DataFrame) -> DataFrame:
+        predictions = materialize(predictions)
         write_wide_csv(predictions.withColumnRenamed("predicted", "val"), store.path("predictions_csv"))
         return predictions
 
-    predictions, *_ = concurrently(
-        spark,
-        write_predictions,
-        lambda: report_errors(backtest, data.fold_rows, store),
-        lambda: explain(forecaster, subjects, store),
+    options = learner.__name__, draw_trials(n_trials), refit, horizon
+    ranked = staged(store, "trials", [data.series, options], try_settings)
+    return staged(store, "predictions", [latest_folder(spark, store.path("trials"))], predict)
+
+
+def publish_across_regions(history: DataFrame, store: Store, n_trials: int = N_TRIALS) -> DataFrame:
+    """Run the whole model job with ensembles that see all regions, and put its predictions in place of each metric's.
+
+    Returns them as published, each with its ensemble's ``n_train`` and its metric's ``best_trial`` and ``mean_mse``.
+    """
+    predictions = run_forecast(history, store, cross_region, n_trials)
+    published = publish(predictions.withColumnRenamed("predicted", "val"), ["metric"], store)
+    best = read_report(store.spark, store.path("best_settings")).selectExpr("metric", "trial AS best_trial", "mean_mse")
+    sizes = training_sizes(training_samples(pack_series(history))).withColumnRenamed("fold", "fitted_in")
+    return (
+        published.selectExpr("*", f"coalesce(fold, {N_FOLDS - 1}) AS fitted_in")
+        .join(F.broadcast(best), "metric")
+        .join(sizes, [*SERIES, "fitted_in"], "left")
+        .withColumns({"n_train": F.expr("coalesce(n_train, 0)"), "predicted": F.col("val")})
+        .select(*SAMPLE, "kind", "fold", "step", "n_train", "actual", "predicted", "best_trial", "mean_mse")
     )
-    return predictions
 
 
 def audit_horizon(history: DataFrame, store: Store, horizon: int) -> DataFrame:
@@ -196,19 +229,25 @@ def serve_better_forecast(history: DataFrame, store: Store) -> DataFrame:
 
 
 def explain_across_regions(history: DataFrame, store: Store) -> DataFrame:
-    """Write the last fold's ``cross_region_attributions`` and return every series' ten most important inputs."""
+    """Explain the untuned ensembles that see all regions, as ``explain_inputs`` does."""
     data = ModelData.of(history)
-    forecaster = CrossRegionForecaster.fit(data.samples, data.last)
-    explained = materialize(forecaster.attributions(held_out(data.samples, data.last), data.samples))
-    non_zero = explained.withColumn("attributions", F.expr("filter(attributions, input -> input.attribution != 0)"))
-    write_report(non_zero, store.path("cross_region_attributions"))
-    return leading_inputs(explained, data.samples)
+    return explain_inputs(cross_region.fit(data.samples, data.last, default_settings(data.last)), data, store)
 
 
-def refresh(events: DataFrame, lines: DataFrame, store: Store, n_trials: int = N_TRIALS, horizon: int = 1) -> DataFrame:
+def refresh(
+    events: DataFrame,
+    lines: DataFrame,
+    store: Store,
+    n_trials: int = N_TRIALS,
+    horizon: int = 1,
+    learner: ModuleType = per_series,
+) -> DataFrame:
     """From the catalog to served forecasts: export the panels, run the model on the files, publish and export.
 
-    Every stage commits whole, so a run that stopped anywhere is finished by running it again.
+    A run that stopped anywhere is finished by running it again, which passes over the stages that it had completed.
     """
-    predictions = run_forecast(export_panels(events, lines, store), store, n_trials=n_trials, horizon=horizon)
+    counted = events.select("event_time", "lon", "lat", "magnitude")
+    panel = staged(store, "daily_panels", [counted, lines], lambda: dense_panel(counted, lines))
+    history = read_wide_csv(store.spark, write_wide_csv(panel, store.path("panels_csv")))
+    predictions = run_forecast(history, store, learner, n_trials, horizon=horizon)
     return publish(predictions.withColumnRenamed("predicted", "val"), ["metric"], store)

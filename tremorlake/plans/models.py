@@ -20,6 +20,7 @@ from tremorlake.jobs.forecast import (
     audit_horizon,
     explain,
     explain_across_regions,
+    publish_across_regions,
     refresh,
     report_errors,
     run_forecast,
@@ -134,6 +135,13 @@ def forecast_cross_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_with_context(data.samples, latest_windows(data.series), data.last)
 
 
+def publish_cross_region(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = N_TRIALS
+) -> DataFrame:
+    """Tune the ensembles that see all regions, backtest every fold, forecast a week and publish the predictions."""
+    return publish_across_regions(_history(spark, data_dir), Store.at(spark, output), n_trials)
+
+
 def explain_cross_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten inputs that matter most to each region's forecast, with the region that each of them comes from."""
     return explain_across_regions(_history(spark, data_dir), Store.at(spark, output))

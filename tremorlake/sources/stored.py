@@ -24,7 +24,7 @@ from tremorlake.workspace import hadoop_path
 FULL, BULK, MERGED, APPEND, UPSERT = "full", "bulk", "merged", "append", "upsert"
 MAX_SMALL_COMMITS = 32
 
-_COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z]+))(/_SUCCESS)?")
+_COMMIT_FOLDER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)-(?P<kind>[a-z0-9]+))(/_SUCCESS)?")
 
 
 class Commit(NamedTuple):
@@ -67,10 +67,10 @@ def latest_folder(spark: SparkSession, location: str) -> str:
     return finished[-1].path
 
 
-def write_report(rows: DataFrame, location: str) -> DataFrame:
+def write_report(rows: DataFrame, location: str, kind: str = FULL) -> DataFrame:
     """Make ``rows`` the current Parquet table of ``location`` and return them as stored."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(commit(spark, rows.write.format("parquet"), location))
+    return spark.read.schema(rows.schema).parquet(commit(spark, rows.write.format("parquet"), location, kind))
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
@@ -109,19 +109,26 @@ class StoredTable:
         base, later = self._current()
         return self._with_seed(base + later)
 
+    def read_written(self, commits: list[Commit]) -> DataFrame:
+        """The rows that some of the table's commits brought. A merged one brings none."""
+        return self._scan([done for done in commits if done.kind != MERGED]).drop("commit")
+
     def read_changes(self, after: int, through: int) -> DataFrame:
         """The rows that came (``change`` 1) and went (-1) between two commits. Mere appends read nothing older."""
         since = [done for done in finished_commits(self.spark, self.location) if after < done.number <= through]
-        written = self._scan([done for done in since if done.kind != MERGED]).drop("commit")
-        kinds = {done.kind for done in since}
+        written, kinds = self.read_written(since), {done.kind for done in since}
         if not kinds & {UPSERT, FULL}:
             return written.selectExpr("*", "1 AS change")
         both = self.read(through).selectExpr("*", "1 AS change").union(self.read(after).selectExpr("*", "-1"))
         return both if FULL in kinds else probe(written.select(*self.key).distinct(), both, self.key, "inner")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._write(rows, APPEND)
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of a batch of ``rows``, which have distinct keys, whose keys the table lacks."""
-        self._write(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"), APPEND)
+        self.append(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"))
 
     def load_missing(self, rows: DataFrame) -> None:
         """Like ``append_missing``, for rows that may be as many as the table's own.

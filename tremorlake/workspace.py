@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 20
 RUNAWAY_ESTIMATE = 2**256
+# For loops that choose their own partitions: their many like stages are then neither planned nor compiled anew.
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 _folder_lock = threading.Lock()
 
@@ -73,6 +76,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the queries that run within a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if settings[name] != before[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
