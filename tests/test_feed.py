@@ -10,7 +10,7 @@ from tests.support import data_folder, day, document, feature, instant, polls_of
 from tremorlake.jobs.catalog import fetch_events, import_events, ingest_files, merge_revisions
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import lookback
-from tremorlake.sources.endpoint import FeedRequestError, FeedSource
+from tremorlake.sources.endpoint import FeedRequestError, FeedSource, fetch_polls
 from tremorlake.sources.geojson import parse_polls, read_features, read_poll_files, write_poll_files
 from tremorlake.sources.tables import EVENT_COLUMNS, read_table
 from tremorlake.store import Store
@@ -69,6 +69,13 @@ def test_a_repeated_key_costs_no_feature_on_a_plain_session(spark):
     assert len(plain) == 6 and rows_of(repeated) == plain
 
 
+def test_a_string_that_holds_a_feature_is_no_feature_beside_a_repeated_key(spark):
+    body = document(json.dumps(feature("in a string", 0)), feature("a", 0, title='\\"\\', mag=1, again=2))
+    for text in (body, body.replace("again", "mag")):
+        parsed = rows_of(parse_polls(polls_of(spark, text)), "feature_no", "event_id", "title", "reason")
+        assert parsed == [(0, None, None, "no_id"), (1, "a", '\\"\\', None)]
+
+
 def test_polls_survive_being_kept_as_files(spark, tmp_path):
     polls = polls_of(spark, json.dumps({"features": [feature("a", 0, title="島")]}, indent=2, ensure_ascii=False), None)
     write_poll_files(polls.union(polls), str(tmp_path))
@@ -135,6 +142,11 @@ def test_fetching_gives_each_event_of_the_range_once_and_keeps_the_responses(spa
     assert read_poll_files(spark, store.path("landing")).count() == 3
 
 
+def test_a_filter_on_the_day_spares_the_other_requests(spark, endpoint):
+    polls = fetch_polls(spark, endpoint, day(-50), day(50))
+    assert rows_of(polls.where(f"day > '{day(0)}' AND day <= '{day(2)}' AND body != ''"), "day") == [(day(1),), (day(2),)]
+
+
 def test_a_failed_or_unreadable_response_is_an_error_and_not_a_quiet_day(spark, endpoint, tmp_path):
     with pytest.raises(PythonException, match=f"{day(3)}.geojson failed"):
         fetch_events(spark, endpoint, day(2), day(4))
@@ -146,7 +158,7 @@ def test_a_failed_or_unreadable_response_is_an_error_and_not_a_quiet_day(spark,
 def test_requests_cover_exactly_the_range():
     options = {"endpoint": "https://feed.example/query?format=geojson", "start": "2024-01-01", "end": "2024-01-02"}
     reader = FeedSource(options | {"hours_per_request": "18"}).reader(None)
-    assert [reader.address(period).partition("&")[2] for period in reader.partitions()] == [
+    assert [request.address.partition("&")[2] for request in reader.partitions()] == [
         "starttime=2024-01-01T00:00:00&endtime=2024-01-01T18:00:00",
         "starttime=2024-01-01T18:00:00&endtime=2024-01-02T00:00:00",
     ]

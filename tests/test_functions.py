@@ -10,7 +10,8 @@ import pytest
 from tests.support import same
 from tremorlake.functions import dates, geo, rings, values
 from tremorlake.functions.statistics import correlation_p_value
-from tremorlake.functions.wkb import point_coordinate
+from tremorlake.functions.wkb import geometry_point, point_coordinate, point_geometry
+from tremorlake.sources.tables import small_table
 
 SQUARE = "array(array(array(0D, 0D), array(0D, 10D), array(10D, 10D), array(10D, 0D), array(0D, 0D)))"
 
@@ -89,3 +90,19 @@ def test_p_value_equals_the_integrated_t_density(spark, freedom):
 def test_points_are_read_exactly_from_well_known_binary(spark, geometry, expected):
     coordinates = ", ".join(point_coordinate(f"'{geometry}'", axis) for axis in range(3))
     assert tuple(spark.sql(f"SELECT {coordinates}").first()) == expected
+
+
+def test_points_are_written_bit_for_bit_and_read_back(spark):
+    drawn = np.random.default_rng(1).integers(2**64, size=300, dtype=np.uint64).view(float)
+    edges = [math.nextafter(2.0**power, towards) for power in (-1074, -1022, -1, 0, 29, 1023) for towards in (0, math.inf)]
+    numbers = [0.0, -0.0, 1.0, -180.0, 2.0**29, 5e-324, 1.7976931348623157e308, *edges, *drawn[np.isfinite(drawn)].tolist()]
+    rows = small_table(spark, [(x,) for x in [*numbers, -math.inf, None]], "x double")
+    written = rows.selectExpr("x", f"{geo.point('x', '-7.25', 'x')} AS place").selectExpr(
+        "x", f"{point_geometry('place')} AS flat", f"{point_geometry('place', with_depth=True)} AS deep"
+    )
+    *found, infinite, missing = written.selectExpr("*", f"{geometry_point('deep')} AS back").collect()
+    for x, flat, deep, back in found:
+        assert flat == struct.pack("<BIIdd", 1, 0x20000001, 4326, x, -7.25).hex().upper()
+        assert deep == struct.pack("<BIIddd", 1, 0xA0000001, 4326, x, -7.25, x).hex().upper()
+        assert repr(tuple(back)) == repr((x, -7.25, x))
+    assert infinite.deep.endswith("000000000000F0FF") and missing.flat is missing.deep is None

@@ -49,6 +49,7 @@ SIZE_DEPENDENT = {
     "ingest_feed_stream",
     "merge_revised_events",
     "neighbour_features",
+    "point_in_time_alerts",
     "recent_events_near_users",
     "region_overlap_groups",
     "region_overlaps",

@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.forecasting import per_series, pooled
+from tremorlake.forecasting import cross_region, per_series, pooled
 from tremorlake.forecasting.tuning import N_TRIALS
 from tremorlake.functions.dates import LOOKBACK_DAYS
 from tremorlake.jobs import catalog
@@ -25,10 +25,11 @@ from tremorlake.sources.ordered_csv import read_plate_file, read_region_file
 from tremorlake.sources.tables import COUNT, MAGNITUDE, SCHEMAS
 from tremorlake.sources.wide_csv import read_wide_csv
 from tremorlake.store import Store
-from tremorlake.streaming.events import ingest_polls
+from tremorlake.streaming.polls import ingest_polls, poll_endpoint
 
 PASSWORD_VARIABLE = "TREMORLAKE_DATABASE_PASSWORD"
-LEARNERS = {"per_series": per_series, "pooled": pooled}
+LEARNERS = {"per_series": per_series, "pooled": pooled, "cross_region": cross_region}
+Learner = Literal["per_series", "pooled", "cross_region"]
 
 
 def fetch(
@@ -52,6 +53,30 @@ def watch(
     return monthly_inventory(target.catalog.read())
 
 
+def poll(
+    spark: SparkSession,
+    endpoint: str,
+    store: str,
+    first: date,
+    last: date | None = None,
+    data_dir: str | None = None,
+    interval: str | None = None,
+    hours: int = 24 * LOOKBACK_DAYS,
+) -> DataFrame:
+    """Ask a feed, day after day, for the ten days before, and store the new events. A rerun asks only for what is due.
+
+    Without a last date it polls up to today, and with an interval it goes on as days pass.
+    """
+    target = Store.at(spark, store, data_dir)
+    return poll_endpoint(endpoint, first, last, target, interval=interval, hours_per_request=hours)
+
+
+def export_database(spark: SparkSession, store: str, data_dir: str | None = None) -> DataFrame:
+    """Write the stored catalog as files that PostgreSQL's COPY loads into the table of a PostGIS installation."""
+    target = Store.at(spark, store, data_dir)
+    return catalog.export_for_database(target.catalog.read(), target)
+
+
 def import_database(
     spark: SparkSession, url: str, store: str, user: str | None = None, connections: int = 8
 ) -> DataFrame:
@@ -71,7 +96,7 @@ def forecast(
     magnitude_csv: str,
     count_csv: str,
     store: str,
-    learner: Literal["per_series", "pooled"] = "per_series",
+    learner: Learner = "per_series",
     n_trials: int = N_TRIALS,
     refit: bool = False,
     horizon: int = 1,
@@ -82,11 +107,16 @@ def forecast(
 
 
 def refresh(
-    spark: SparkSession, region_file: str, store: str, data_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    region_file: str,
+    store: str,
+    data_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    learner: Learner = "per_series",
 ) -> DataFrame:
     """Export the stored catalog's panels, run the model, and publish and export its predictions."""
-    target = Store.at(spark, store, data_dir)
-    return model_jobs.refresh(target.catalog.read(), read_region_file(spark, region_file), target, n_trials)
+    target, lines = Store.at(spark, store, data_dir), read_region_file(spark, region_file)
+    return model_jobs.refresh(target.catalog.read(), lines, target, n_trials, learner=LEARNERS[learner])
 
 
 def publish(spark: SparkSession, source: str, store: str, data_dir: str | None = None) -> DataFrame:

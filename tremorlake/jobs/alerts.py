@@ -3,26 +3,38 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.operators.alerts import (
     answer_requests,
     attach_events,
+    attach_known_events,
     attach_listings,
     event_listings,
     forecasts_for_homes,
     shown_events,
     user_homes,
+    verdicts_when_asked,
 )
+from tremorlake.operators.catalog import located
 from tremorlake.operators.nearby import as_queries, distinct_positions, nearest_events_in_metres
 from tremorlake.operators.published import ServedForecasts
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import probe
-from tremorlake.operators.users import inhabited_places
+from tremorlake.operators.users import inhabited_places, places_when_asked
 from tremorlake.sources.stored import commit
 from tremorlake.sources.tables import PLACE
+from tremorlake.spatial.boxes import BoxGrid
 from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
+# An event counts as known from when it was fetched. One that was imported or revised has only its own time.
+_INDEXED = [
+    *("event_id", "lon", "lat", "event_time"),
+    "coalesce(fetched_at, event_time) AS known_at",
+    "poll_id IS NOT NULL AS polled",
+]
+
 
 def deliver_alerts(
     users: DataFrame,
@@ -69,3 +81,42 @@ def deliver_answers(
     delivered = attach_listings(answers, event_listings(shown)).select("json")
     commit(store.spark, delivered.write.format("text"), store.path("full_answers"))
     return attach_events(answers, shown)
+
+
+def index_catalog(store: Store) -> None:
+    """Bring the event index level with the catalog. After the first time, only the catalog's new commits are read."""
+    catalog, index = store.catalog, store.event_index
+    version, indexed = catalog.version(), index.through()
+    if indexed is None:
+        index.add(located(catalog.read(version)).selectExpr(*_INDEXED), version)
+    elif version > indexed:
+        changes = located(catalog.read_changes(indexed, version)).selectExpr(*_INDEXED, "change")
+        changes = materialize(changes.groupBy(*changes.columns[:-1]).agg(F.expr("sum(change) AS change")))
+        came, went = (changes.where(f"change {sign} 0").drop("change") for sign in "><")
+        if went.isEmpty():
+            index.add(came, version)
+        else:
+            index.revise(came, went, version)
+
+
+def answer_as_of_then(
+    requests: DataFrame,
+    users: DataFrame,
+    changes: DataFrame,
+    hits: DataFrame,
+    grid: BoxGrid,
+    forecasts: ServedForecasts,
+    store: Store,
+) -> None:
+    """Add to ``timely_answers`` the alert requests that it lacks, each answered from what was known when it was made.
+
+    The events come from the stored index, so a few requests read a few of its files and none of the catalog.
+    """
+    asked = requests.where("route = 'alert'").select("request_id", "user_id", "requested_at").distinct()
+
+    def judge() -> DataFrame:
+        placed = places_when_asked(materialize(asked), users, changes)
+        return materialize(verdicts_when_asked(placed, hits, grid, forecasts))
+
+    verdicts, _ = concurrently(store.spark, judge, lambda: index_catalog(store))
+    store.timely_answers.append_missing(attach_known_events(verdicts, store.event_index))

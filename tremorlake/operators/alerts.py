@@ -17,6 +17,7 @@ from tremorlake.operators.users import geocode
 from tremorlake.sources.tables import PLACE
 from tremorlake.spatial.boxes import BoxGrid
 from tremorlake.spatial.neighbours import QUERY, SEARCH
+from tremorlake.spatial.site_index import SiteIndex
 
 VERDICT = ["status", "region_id", "magnitude", "quake_count"]
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
@@ -58,6 +59,30 @@ def answer_requests(requests: DataFrame, homes: DataFrame, forecasts: ServedFore
     return _with_verdict(forecasts.attach(with_home, "day"), "request_id", "user_id", "lon", "lat")
 
 
+def verdicts_when_asked(placed: DataFrame, hits: DataFrame, grid: BoxGrid, forecasts: ServedForecasts) -> DataFrame:
+    """For the requests of ``places_when_asked``: that place's position, and its verdict on the request's UTC day."""
+    homes = grid.first_box(geocode(placed, hits).drop(*PLACE)).selectExpr("*", f"{utc_date('requested_at')} AS day")
+    kept = ["request_id", "user_id", "change_id", "requested_at", "lon", "lat"]
+    return _with_verdict(forecasts.attach(homes, "day"), *kept)
+
+
+def attach_known_events(verdicts: DataFrame, index: SiteIndex, k: int = N_NEAREST) -> DataFrame:
+    """Complete ``verdicts_when_asked`` with the nearest of the events that were known at ``requested_at``."""
+    asked, keys = as_queries(verdicts).withColumnRenamed("requested_at", "as_of"), [*QUERY, "as_of"]
+    newest_first = "sort_array(collect_list(struct(-unix_micros(event_time), nearness_rank, event_id))).event_id"
+    listings = (
+        index.nearest(asked.select(*keys).dropna().distinct(), k)
+        .groupBy(*SEARCH, "as_of")
+        .agg(*map(F.expr, [f"{newest_first} AS ids", "count_if(polled) AS n_polled", "max(distance) AS farthest_km"]))
+    )
+    return join_lookup(asked, listings, keys, growth=k).selectExpr(
+        *asked.drop(*keys).columns,
+        "if(query_lon IS NULL, NULL, coalesce(ids, array())) AS event_ids",
+        "if(query_lon IS NULL, NULL, coalesce(n_polled, 0)) AS n_polled",
+        "farthest_km",
+    )
+
+
 def shown_events(
     positions: DataFrame, events: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame] = nearest_events
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.dates import utc_date
+from tremorlake.functions.dates import LOOKBACK_DAYS, utc_date
 from tremorlake.functions.geo import haversine_km, is_located
 from tremorlake.operators.ordering import first_per_key, last_per_key
 from tremorlake.operators.skew import probe
@@ -38,12 +38,12 @@ def latest_revisions(features: DataFrame) -> DataFrame:
 
 
 def new_events(features: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The first sightings of ids that the catalog lacks. A revision may move an event in time, so all ids are read."""
+    """The first sightings of ids that the catalog lacks. A revision may move an event in time, so any id counts."""
     return probe(first_sightings(features), catalog.select("event_id"), ["event_id"], "left_anti")
 
 
 def earliest_sightings(features: DataFrame, catalog: DataFrame) -> DataFrame:
-    """New events, and sightings that were fetched before the one from which the catalog took its row.
+    """New events (``is_new``), and sightings that were fetched before the one from which the catalog took its row.
 
     Storing these makes the catalog independent of the order in which polls are loaded. ``catalog`` may also hold
     rows that have since been replaced.
@@ -52,7 +52,7 @@ def earliest_sightings(features: DataFrame, catalog: DataFrame) -> DataFrame:
     stored = catalog.selectExpr("event_id", f"{arrival} AS stored")
     sightings = first_per_key(probe(first_sightings(features), stored, ["event_id"], "left"), ["event_id"], ["stored"])
     # A row without a fetch time was imported or revised. Null sorts first, so nothing comes before it.
-    return sightings.where(f"stored IS NULL OR {arrival} < stored").drop("stored")
+    return sightings.selectExpr("*", "stored IS NULL AS is_new").where(f"is_new OR {arrival} < stored").drop("stored")
 
 
 def catalog_changes(features: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -112,6 +112,36 @@ def account_for_polls(polls: DataFrame, features: DataFrame, catalog: DataFrame)
     )
 
 
+def account_for_days(
+    responses: DataFrame, features: DataFrame, stored: DataFrame, before: DataFrame, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Per ``end_date`` of a daily poll: what became of its ``responses``, and the catalog's extent after it.
+
+    ``stored`` are the features that the polls added. ``before`` is one row: ``catalog_size`` and ``newest_time`` then.
+    """
+    faults = f"feature_no = {WHOLE_DOCUMENT} AS failed", "reason IS NOT NULL AND NOT failed AS invalid"
+    return (
+        responses.selectExpr("end_date", "poll_id AS response")
+        .unionByName(features.selectExpr("end_date", *faults, "reason IS NULL AS valid"), allowMissingColumns=True)
+        .unionByName(stored.select("end_date", "event_time"), allowMissingColumns=True)
+        .groupBy("end_date")
+        .agg(
+            F.expr("count(response) AS n_responses"),
+            *(F.expr(f"count_if({kind}) AS n_{kind}") for kind in ("failed", "invalid", "valid")),
+            F.expr("count(event_time) AS n_stored"),
+            F.expr("max(event_time) AS newest"),
+        )
+        .withColumn("before", before.select(F.struct("catalog_size", "newest_time")).scalar())
+        .selectExpr(
+            "end_date",
+            f"date_sub(end_date, {days}) AS start_date",
+            *("n_responses", "n_failed", "n_invalid", "n_valid - n_stored AS n_known", "n_stored"),
+            "before.catalog_size + sum(n_stored) OVER (ORDER BY end_date) AS catalog_size",
+            "greatest(before.newest_time, max(newest) OVER (ORDER BY end_date)) AS newest_time",
+        )
+    )
+
+
 def reporting_delays(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per network, how many new events were first seen so many whole days late, and the share seen by then."""
     late = "(unix_micros(fetched_at) - unix_micros(event_time))"

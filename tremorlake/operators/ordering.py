@@ -79,3 +79,27 @@ class Ranges:
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add each row's number from 1 in ``order``, without the single task that a global window would take."""
     return Ranges.of(rows, order).running_total(name).select(*rows.columns, name)
+
+
+def join_as_of(rows: DataFrame, moment: str, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of the last version of its ``key``, by ``order``, that held at its ``moment``.
+
+    The first column of ``order`` is the time from which a version holds; null means always. Rows and versions are
+    sorted together into ranges, and each range is told the last version before it. So a key that has a third of both
+    forms no pairs and fills many tasks.
+    """
+    fields = ", ".join([*order, *versions.drop(key, *order).columns])
+    both = rows.selectExpr(f"{key} AS _key", f"{moment} AS _time", "struct(*) AS _row").unionByName(
+        versions.dropna(subset=key).selectExpr(f"{key} AS _key", f"{order[0]} AS _time", f"struct({fields}) _version"),
+        allowMissingColumns=True,
+    )
+    ranged = materialize(both.repartitionByRange("_key", "_time", "_row").selectExpr("*", "spark_partition_id() _range"))
+    earlier = "max(_last) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier"
+    carried = ranged.groupBy("_range").agg(F.expr("max(struct(_key, _version)) FILTER (WHERE _row IS NULL) AS _last"))
+    own = "max(_version) OVER (PARTITION BY _range, _key ORDER BY _time)"
+    return (
+        ranged.join(F.broadcast(carried.selectExpr("_range", earlier)), "_range")
+        .selectExpr("_row", f"coalesce({own}, if(_earlier._key = _key, _earlier._version, NULL)) AS _held")
+        .where("_row IS NOT NULL")
+        .select("_row.*", "_held.*")
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import haversine_km
-from tremorlake.operators.ordering import last_per_key
+from tremorlake.operators.ordering import join_as_of, last_per_key
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import join_lookup, probe
 from tremorlake.sources.tables import ADDRESS, PLACE, USER_COLUMNS
+from tremorlake.workspace import materialize_counted
 
 # The registration form's rules; each must match the whole text.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
@@ -71,6 +72,19 @@ def edited_users(changes: DataFrame, users: DataFrame) -> DataFrame:
     return matched.where(f"applied < {stamp}").drop("applied")
 
 
+def places_when_asked(requests: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to each request its user's place at ``requested_at``, and the ``change_id`` of the edit that had set it.
+
+    ``users`` hold the addresses before any of the ``changes``. For an unknown user, ``is_user`` is null too.
+    """
+    askers = probe(requests.select("user_id").distinct(), users.select("user_id", *PLACE), ["user_id"], "inner")
+    askers, n_askers = materialize_counted(askers)
+    edits = changes.select("user_id", *EDIT_ORDER, *PLACE)
+    edits = join_lookup(edits, askers.select("user_id"), ["user_id"], "left_semi", n_lookup_rows=n_askers)
+    places = edits.unionByName(askers, allowMissingColumns=True).selectExpr("*", "true AS is_user")
+    return join_as_of(requests, "requested_at", places, "user_id", EDIT_ORDER).drop("changed_at")
+
+
 def orphan_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     """The edits for a null or unknown user, each once."""
     edits = changes.select("user_id", *EDIT_ORDER).distinct()

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.dates import LOOKBACK_DAYS, iso_time, utc_date
-from tremorlake.jobs.catalog import import_events, merge_revisions
+from tremorlake.jobs.catalog import export_for_database, import_events, merge_revisions
 from tremorlake.operators import feed
 from tremorlake.operators.catalog import lookback
+from tremorlake.operators.skew import spread
 from tremorlake.plans.common import polled_features
 from tremorlake.sources.tables import read_table
 from tremorlake.store import Store
@@ -56,6 +57,11 @@ def import_catalog(spark: SparkSession, data_dir: str, output: str | None = None
     return import_events(_events(spark, data_dir), Store.at(spark, output))
 
 
+def export_spatial_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the catalog as load files for the spatial database, with 2-D and 3-D points, and read them back."""
+    return export_for_database(spread(_events(spark, data_dir)), Store.at(spark, output))
+
+
 def recent_events(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 10), days: int = LOOKBACK_DAYS
 ) -> DataFrame:

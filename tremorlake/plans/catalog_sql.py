@@ -61,3 +61,19 @@ RECENT_EVENTS = f"""
 SELECT event_id, event_time, {utc_day("event_time")} AS fecha, epoch_us(event_time) // 1000 AS epoch_ms,
        strftime(make_timestamp(epoch_us(event_time)), '%Y-%m-%dT%H:%M:%S.%gZ') AS iso_time, magnitude, lon, lat
 FROM earthquakes WHERE fecha BETWEEN DATE '2024-12-31' AND DATE '2025-01-09'"""
+
+
+def _little_endian(number: str) -> str:
+    digits = f"lpad(hex({number}::BIT::UBIGINT), 16, '0')"
+    return " || ".join(f"{digits}[{at}:{at + 1}]" for at in range(15, 0, -2))
+
+
+EXPORT_SPATIAL_CATALOG = f"""
+SELECT event_id AS id, title AS titulo, event_time AS fecha, magnitude AS magnitud,
+       nullif(magnitude_type, '') AS tipomagnitud, nullif(alert_level, '') AS alerta, tsunami,
+       station_distance AS distanciaminepicentro, azimuthal_gap AS coberturaangular, significance AS significancia,
+       '01010000A0E6100000' || flat || {_little_endian("depth_km")} AS coordenadas,
+       '0101000020E6100000' || flat AS coordenadas2d,
+       CASE WHEN flat IS NOT NULL THEN lon END AS lon, CASE WHEN flat IS NOT NULL THEN lat END AS lat,
+       CASE WHEN flat IS NOT NULL THEN depth_km END AS depth_km
+FROM (SELECT *, {_little_endian("lon")} || {_little_endian("lat")} AS flat FROM earthquakes)"""

@@ -192,16 +192,19 @@ described AS (
     FROM windows JOIN fits USING (metric, region_id, fecha))"""
 
 
-JUDGED_REQUESTS = f"""
+SERVED_REQUESTS = f"""
 asked AS (
-    SELECT DISTINCT request_id, user_id, {utc_day("requested_at")} AS day FROM app_requests WHERE route = 'alert'),
+    SELECT DISTINCT request_id, user_id, requested_at, {utc_day("requested_at")} AS day
+    FROM app_requests WHERE route = 'alert'),
 served AS (
     SELECT day, metric, coalesce(max(fecha) FILTER (fecha = day), max(fecha)) AS fecha
     FROM (SELECT DISTINCT day FROM asked), (SELECT DISTINCT metric, fecha FROM dated) GROUP BY day, metric),
 served_values AS (
     SELECT day, region_id, max(val) FILTER (metric = 'magnitude') AS forecast_magnitude,
            max(val) FILTER (metric = 'count') AS forecast_count
-    FROM served JOIN dated USING (metric, fecha) GROUP BY ALL),
+    FROM served JOIN dated USING (metric, fecha) GROUP BY ALL)"""
+
+JUDGED_REQUESTS = f"""{SERVED_REQUESTS},
 judged AS (
     SELECT *, CASE
         WHEN homes.user_id IS NULL THEN 'no_user'

@@ -4,9 +4,12 @@ With the same ``output`` a stream resumes where it stopped and reads only the fi
 it keeps running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.forecasting.features import SAMPLE
+from tremorlake.jobs.alerts import index_catalog
 from tremorlake.jobs.panels import read_activity
 from tremorlake.operators.alerts import user_homes
 from tremorlake.operators.nearby import N_NEAREST, as_queries, distinct_positions
@@ -16,8 +19,9 @@ from tremorlake.operators.users import inhabited_places
 from tremorlake.sources.tables import ADDRESS, EVENT_COLUMNS, PLACE, read_table, read_tables, stream_table
 from tremorlake.spatial.neighbours import QUERY
 from tremorlake.store import Store
-from tremorlake.streaming.accounts import answer_alert_requests, maintain_addresses
-from tremorlake.streaming.events import ingest_polls, maintain_neighbours, maintain_panel
+from tremorlake.streaming.accounts import answer_alert_requests, answer_requests_in_time, maintain_addresses
+from tremorlake.streaming.events import maintain_neighbours, maintain_panel
+from tremorlake.streaming.polls import ingest_polls
 from tremorlake.streaming.series import maintain_windows, read_full_windows
 
 
@@ -81,3 +85,16 @@ def stream_alert_requests(
     homes, forecasts = user_homes(users, hits, region_grid(lines)), read_table(spark, data_dir, "published_forecasts")
     answer_alert_requests(stream_table(spark, data_dir, "app_requests"), homes, forecasts, store, interval)
     return store.answers.read()
+
+
+def point_in_time_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer each alert request from the user's address and the events that were known when it was made.
+
+    The catalog is indexed by position once, and polled events are added to that index. Run it again with the same
+    output as polls, edits and requests arrive: only the new ones are worked on, and no answer ever changes.
+    """
+    store = Store.at(spark, output, data_dir)
+    index_catalog(store)
+    ingest_polls(stream_table(spark, data_dir, "feed_polls"), store)
+    answer_requests_in_time(stream_table(spark, data_dir, "app_requests"), partial(read_table, spark, data_dir), store)
+    return store.timely_answers.read()

@@ -11,9 +11,12 @@ from tremorlake.plans.common_sql import (
     LOCATED,
     NEAREST,
     PLACE,
+    SERVED_REQUESTS,
     USER_POINTS,
     VERDICT,
     WINDOWS,
+    distance_km,
+    placed,
 )
 
 INGEST_FEED_STREAM = f"WITH {FEATURES} SELECT {EVENT_COLUMNS}, poll_id FROM new_events"
@@ -40,3 +43,37 @@ FROM latest_changes SEMI JOIN app_users USING (user_id)"""
 STREAM_ALERT_REQUESTS = f"""
 WITH {BOXES}, {USER_POINTS}, {DATED}, {JUDGED_REQUESTS}
 SELECT request_id, user_id, {VERDICT} FROM judged"""
+
+POINT_IN_TIME_ALERTS = f"""
+WITH {LOCATED}, {FEATURES}, {BOXES}, {USER_POINTS}, {DATED}, {SERVED_REQUESTS},
+addresses AS (
+    SELECT user_id, change_id, changed_at, {PLACE} FROM address_changes SEMI JOIN app_users USING (user_id)
+    UNION ALL SELECT user_id, NULL, NULL, {PLACE} FROM app_users),
+homes AS MATERIALIZED (
+    SELECT request_id, requested_at, change_id, lon, lat
+    FROM asked JOIN addresses USING (user_id) LEFT JOIN best_hits USING ({PLACE})
+    WHERE changed_at IS NULL OR changed_at <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+known AS MATERIALIZED (
+    SELECT event_id, event_time, lon, lat, event_time AS known_at, false AS polled FROM located
+    UNION ALL SELECT event_id, event_time, lon, lat, fetched_at, true FROM new_events),
+listings AS (
+    SELECT request_id, list(event_id ORDER BY event_time DESC, distance_km, event_id) AS event_ids,
+           count(*) FILTER (polled) AS n_polled, max(distance_km) AS farthest_km
+    FROM (SELECT request_id, e.*, {distance_km("h", "e")} AS distance_km
+          FROM homes h JOIN known e ON known_at <= requested_at WHERE h.lon IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY distance_km, event_id) <= 100)
+    GROUP BY request_id),
+judged AS (
+    SELECT *, CASE
+        WHEN home.request_id IS NULL THEN 'no_user'
+        WHEN lon IS NULL THEN 'no_address'
+        WHEN region_id IS NULL THEN 'no_region'
+        WHEN forecast_magnitude IS NULL THEN 'no_forecast'
+        ELSE 'ok' END AS status
+    FROM asked LEFT JOIN {placed("homes", "request_id")} home USING (request_id)
+    LEFT JOIN served_values USING (day, region_id))
+SELECT request_id, user_id, change_id, {VERDICT},
+       CASE WHEN lon IS NOT NULL THEN coalesce(event_ids, []) END AS event_ids,
+       CASE WHEN lon IS NOT NULL THEN coalesce(n_polled, 0) END AS n_polled, farthest_km
+FROM judged LEFT JOIN listings USING (request_id)"""

@@ -1,16 +1,49 @@
-"""A Spark data source that pulls a date range from a GeoJSON feed, one request per task."""
+"""Spark data sources for a GeoJSON feed: a date range as a table, and daily polls as a stream. Tasks make the requests.
 
-from collections.abc import Iterator
+An ``endpoint`` is an address in which ``{start}`` and ``{end}`` stand for a request's bounds. Without them, the
+``starttime`` and ``endtime`` parameters of an FDSN event service are appended. A response must fit a task, so a busy
+feed is asked for fewer ``hours_per_request``.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from hashlib import sha256
+from itertools import accumulate, groupby
 from urllib.request import urlopen
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
+
+from tremorlake.functions.dates import LOOKBACK_DAYS
+from tremorlake.sources.geojson import POLL_FILE
 from tremorlake.sources.tables import SCHEMAS
 
 TIMEOUT_SECONDS = 120
+SAVED_BYTES_PER_TASK = 16 * 2**20
+
+_DAY_TESTS = {
+    EqualTo: lambda day, value: day == value,
+    GreaterThan: lambda day, value: day > value,
+    GreaterThanOrEqual: lambda day, value: day >= value,
+    LessThan: lambda day, value: day < value,
+    LessThanOrEqual: lambda day, value: day <= value,
+    In: lambda day, values: day in values,
+}
 
 
 class FeedRequestError(OSError):
@@ -18,63 +51,162 @@ class FeedRequestError(OSError):
 
 
 @dataclass
-class _Period(InputPartition):
-    start: datetime
-    end: datetime
+class _Request(InputPartition):
+    """One request, made for a ``day``; or some of the ``saved`` files in the folder that its address names."""
 
+    day: date
+    address: str
+    saved: Sequence[tuple[str, datetime]] | None = None
 
-class FeedSource(DataSource):
-    """Polls from a feed. Options:
+    def responses(self) -> Iterator[tuple[int, datetime, str | None]]:
+        """``(poll_id, fetched_at, body)`` of each response. A body that is not UTF-8 is null."""
+        try:
+            if self.saved is None:
+                with urlopen(self.address, timeout=TIMEOUT_SECONDS) as response:
+                    yield _as_poll(f"{self.day} {self.address}", datetime.now(UTC), response.read())
+                return
+            files, _ = fs.FileSystem.from_uri(self.address)
+            for path, changed_at in self.saved:
+                with files.open_input_stream(path) as response:
+                    yield _as_poll(path, changed_at, response.read())
+        except OSError as error:
+            raise FeedRequestError(f"Request for {self.address} failed: {error}") from error
+
+
+def _as_poll(name: str, fetched_at: datetime, body: bytes) -> tuple[int, datetime, str | None]:
+    poll_id = int.from_bytes(sha256(name.encode()).digest()[:8]) >> 1
+    if stated := re.search(POLL_FILE, name):
+        poll_id, fetched_at = int(stated[1]), datetime.fromtimestamp(0, UTC) + timedelta(microseconds=int(stated[2]))
+    try:
+        return poll_id, fetched_at, body.decode()
+    except UnicodeDecodeError:
+        return poll_id, fetched_at, None
+
+
+def _addresses(options: dict[str, str], start: date, end: date) -> Iterator[tuple[date, str]]:
+    """The requests that cover the days from ``start`` up to ``end``, each with the day on which it begins."""
+    endpoint, step = options["endpoint"], timedelta(hours=int(options.get("hours_per_request", 24)))
+    if "{start}" not in endpoint and "{end}" not in endpoint:
+        endpoint += ("&" if "?" in endpoint else "?") + "starttime={start}&endtime={end}"
+    pattern = "%Y-%m-%dT%H:%M:%S" if step.seconds else "%Y-%m-%d"
+    start, end = datetime.combine(start, time()), datetime.combine(end, time())
+    for begin in (start + n * step for n in range(-((start - end) // step))):
+        bounded = endpoint.replace("{start}", begin.strftime(pattern))
+        yield begin.date(), bounded.replace("{end}", min(begin + step, end).strftime(pattern))
 
-    ``endpoint``: an address in which ``{start}`` and ``{end}`` stand for a request's bounds. Without them, the
-    ``starttime`` and ``endtime`` parameters of an FDSN event service are appended.
-    ``start``, ``end``: UTC dates; the end is left out.
-    ``hours_per_request``: 24 by default; less for a feed that limits the size of its answers.
-    """
+
+class FeedSource(DataSource):
+    """The responses for the UTC dates from ``start`` up to ``end``. A filter on their ``day`` spares the requests."""
 
     @classmethod
     def name(cls) -> str:
         return "geojson_feed"
 
     def schema(self) -> str:
-        return SCHEMAS["feed_polls"]
+        return f"day date, {SCHEMAS['feed_polls']}"
 
     def reader(self, schema) -> DataSourceReader:
-        return _FeedReader(dict(self.options))
+        return _RangeReader(dict(self.options))
 
 
-class _FeedReader(DataSourceReader):
+class _RangeReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.endpoint = options["endpoint"]
-        if "{start}" not in self.endpoint:
-            self.endpoint += ("&" if "?" in self.endpoint else "?") + "starttime={start}&endtime={end}"
-        self.start, self.end = (datetime.fromisoformat(options[name]).replace(tzinfo=UTC) for name in ("start", "end"))
-        self.step = timedelta(hours=int(options.get("hours_per_request", 24)))
+        bounds = (date.fromisoformat(options[name]) for name in ("start", "end"))
+        self.requests = [_Request(*request) for request in _addresses(options, *bounds)]
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for given in filters:
+            if (test := _DAY_TESTS.get(type(given))) and given.attribute == ("day",):
+                self.requests = [request for request in self.requests if test(request.day, given.value)]
+            else:
+                yield given
 
     def partitions(self) -> list[InputPartition]:
-        starts = (self.start + n * self.step for n in range(-((self.start - self.end) // self.step)))
-        return [_Period(start, min(start + self.step, self.end)) for start in starts]
-
-    def address(self, period: _Period) -> str:
-        pattern = "%Y-%m-%dT%H:%M:%S" if self.step.seconds else "%Y-%m-%d"
-        bounded = self.endpoint.replace("{start}", period.start.strftime(pattern))
-        return bounded.replace("{end}", period.end.strftime(pattern))
-
-    def read(self, period: _Period | None) -> Iterator[tuple]:
-        if period is None:
-            return
-        address = self.address(period)
-        try:
-            with urlopen(address, timeout=TIMEOUT_SECONDS) as response:
-                body = response.read().decode()
-        except (OSError, UnicodeDecodeError) as error:
-            raise FeedRequestError(f"Request for {address} failed: {error}") from error
-        yield int(period.start.timestamp()), datetime.now(UTC), body
+        return self.requests
+
+    def read(self, request: _Request | None) -> Iterator[tuple]:
+        if request:
+            yield from ((request.day, *response) for response in request.responses())
+
+
+class PollSource(DataSource):
+    """A stream of one poll for each UTC date from ``first`` to ``last``, or to today. Its offset is the date polled last.
+
+    A poll asks for the ten days before its ``end_date``. It gives a row without a ``poll_id``, to show that it was made,
+    and one per response. An endpoint that ends in ``/`` is a mirror on a file system: each request has a folder there,
+    whose files are its responses.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "geojson_polls"
+
+    def schema(self) -> str:
+        return f"end_date date, {SCHEMAS['feed_polls']}"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _PollReader(dict(self.options))
+
+
+class _PollReader(DataSourceStreamReader):
+    def __init__(self, options: dict[str, str]):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"polled": str(date.fromisoformat(self.options["first"]) - timedelta(days=1))}
+
+    def latestOffset(self) -> dict:
+        due = min(self.options.get("last", str(date.max)), str(utc_today()))
+        return {"polled": max(due, self.initialOffset()["polled"])}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        done, due = (date.fromisoformat(offset["polled"]) for offset in (start, end))
+        return [
+            request
+            for day in (done + timedelta(days=n + 1) for n in range((due - done).days))
+            for _, address in _addresses(self.options, day - timedelta(days=LOOKBACK_DAYS), day)
+            for request in (_saved_responses(day, address) if address.endswith("/") else [_Request(day, address)])
+        ]
+
+    def read(self, request: _Request) -> Iterator[tuple]:
+        yield request.day, None, None, None
+        yield from ((request.day, *response) for response in request.responses())
+
+
+def _saved_responses(day: date, address: str) -> list[_Request]:
+    """The files of a mirror's folder, in runs of a task's worth. A folder that is missing is a failed request."""
+    try:
+        files, folder = fs.FileSystem.from_uri(address)
+        found = sorted(files.get_file_info(fs.FileSelector(folder)), key=lambda file: file.path)
+    except OSError as error:
+        raise FeedRequestError(f"Request for {address} failed: {error}") from error
+    found = [file for file in found if file.is_file and not file.base_name.startswith((".", "_"))]
+    placed = zip(accumulate(file.size for file in found), found)
+    runs = (run for _, run in groupby(placed, key=lambda pair: pair[0] // SAVED_BYTES_PER_TASK))
+    saved = [[(file.path, file.mtime) for _, file in run] for run in runs]
+    return [_Request(day, address, run) for run in saved or [[]]]
+
+
+def utc_today() -> date:
+    """The last date whose ten days before have all passed."""
+    return datetime.now(UTC).date()
 
 
 def fetch_polls(spark: SparkSession, endpoint: str, start: date, end: date, hours_per_request: int = 24) -> DataFrame:
-    """The feed's responses for the days from ``start`` up to ``end``, as polls whose ids no other fetch repeats."""
+    """The feed's responses for each ``day`` from ``start`` up to ``end``, as polls whose ids no other fetch repeats."""
+    # Spark refuses a Python source that takes filters unless this is on.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(FeedSource)
     options = {"endpoint": endpoint, "start": str(start), "end": str(end), "hours_per_request": hours_per_request}
     responses = spark.read.format(FeedSource.name()).options(**options).load()
-    return responses.selectExpr("shiftrightunsigned(xxhash64(poll_id, fetched_at), 1) AS poll_id", "fetched_at", "body")
+    return responses.selectExpr("shiftrightunsigned(xxhash64(poll_id, fetched_at), 1) AS poll_id", "* EXCEPT (poll_id)")
+
+
+def stream_polls(
+    spark: SparkSession, endpoint: str, first: date, last: date | None, hours_per_request: int = 24 * LOOKBACK_DAYS
+) -> DataFrame:
+    """The rows of a ``PollSource``. A response has the same ``poll_id`` whenever its poll is repeated."""
+    spark.dataSource.register(PollSource)
+    dates = {"first": str(first), "last": str(last or date.max)}
+    reader = spark.readStream.format(PollSource.name())
+    return reader.options(endpoint=endpoint, hours_per_request=hours_per_request, **dates).load()

@@ -55,20 +55,24 @@ _FAULT = f"""CASE
     WHEN NOT {is_located()} THEN 'out_of_range'
 END"""
 
-_POLL_FILE = r"/poll-([0-9]+)-at-(-?[0-9]+)\.geojson$"
+POLL_FILE = r"/poll-([0-9]+)-at-(-?[0-9]+)\.geojson$"
+POLL_FILE_NAME = "concat('poll-', poll_id, '-at-', unix_micros(fetched_at), '.geojson')"
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
-    """One row per feature: ``poll_id``, ``fetched_at``, ``feature_no`` from 0, the event columns and ``reason``.
+    """One row per feature: its poll's other columns, ``feature_no`` from 0, the event columns and ``reason``.
 
     ``reason`` says why the feature cannot be stored and is null if it can. A body that is not complete JSON with a
     features array gives a single row with ``feature_no`` -1. Of a key that is repeated, the last value counts.
     """
     # A variant refuses an object that repeats a key. Such a document is read again, feature by feature, as structs.
-    one_by_one = F.transform(
-        _features_as("string"), lambda text: F.to_variant_object(F.from_json(text, FEATURE_SCHEMA, STRICT_JSON))
+    # As text, an object looks like a string that holds one; but without escaped quotes, only it still has quotes.
+    one_by_one = F.zip_with(
+        _features_as("string"),
+        _features_as("string", r"""replace(replace(body, r'\\', '_'), r'\"', '_')"""),
+        lambda text, bare: F.when(bare.contains('"'), F.to_variant_object(F.from_json(text, FEATURE_SCHEMA, STRICT_JSON))),
     )
-    poll = ["poll_id", "fetched_at"]
+    poll = polls.drop("body").columns
     typed = f"struct({', '.join(f'{value} AS {name}' for name, value in _TYPED_VALUES.items())})"
     # Each conversion is a one-row generator, so that later filters test its result instead of repeating it.
     return (
@@ -82,13 +86,13 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def _features_as(element_type: str) -> Column:
+def _features_as(element_type: str, text: str = "body") -> Column:
     """The features array of a ``body`` that is exactly one JSON value, else null.
 
     Spark stops reading after the first value. So the body is put in an array with a seal behind it, which is the second
     element only if nothing else follows. The seal is the body's hash, so the body cannot hold it too.
     """
-    sealed = F.expr("""concat('[', body, ',{"seal":', xxhash64(body), '}]')""")
+    sealed = F.expr(f"""concat('[', {text}, ',{{"seal":', xxhash64(body), '}}]')""")
     parsed = F.from_json(sealed, f"array<struct<features: array<{element_type}>, seal: bigint>>", STRICT_JSON)
 
     def if_sealed(values: Column) -> Column:
@@ -101,7 +105,7 @@ def write_poll_files(polls: DataFrame, folder: str) -> None:
     """Keep each poll as a GeoJSON file whose name records its id and time."""
     write_documents(
         polls.dropDuplicates(["poll_id"]).selectExpr(
-            "concat('poll-', poll_id, '-at-', unix_micros(fetched_at), '.geojson') AS name",
+            f"{POLL_FILE_NAME} AS name",
             "0 AS position",
             # Spark skips empty files, which would hide an empty response from the quarantine.
             r"concat(coalesce(body, ''), '\n') AS text",
@@ -131,7 +135,7 @@ def stream_poll_files(spark: SparkSession, path: str, files_per_batch: int | Non
 
 def _as_polls(documents: DataFrame) -> DataFrame:
     def from_name(group: int) -> str:
-        return f"try_cast(regexp_extract(path, r'{_POLL_FILE}', {group}) AS bigint)"
+        return f"try_cast(regexp_extract(path, r'{POLL_FILE}', {group}) AS bigint)"
 
     return documents.selectExpr(
         f"coalesce({from_name(1)}, shiftrightunsigned(xxhash64(path), 1)) AS poll_id",

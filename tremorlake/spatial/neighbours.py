@@ -10,7 +10,7 @@ few runs are broadcast. The others are shuffled joins, in which a run that very
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,7 +50,7 @@ QUERY = ["query_lon", "query_lat"]
 # Searches are partitioned by a hash of the position. Grouping their results by these columns needs no shuffle.
 SEARCH = ["query_hash", *QUERY]
 PER_SEARCH = f"PARTITION BY {', '.join(SEARCH)}"
-_QUERY_IN_SPACE = [*SEARCH, *(f"query_{axis}" for axis in AXES)]
+QUERY_IN_SPACE = [*SEARCH, *(f"query_{axis}" for axis in AXES)]
 
 
 @dataclass(frozen=True)
@@ -137,15 +137,16 @@ class SiteRuns:
     def with_children(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
         """Join each row to the summaries of one level that belong to its ``parent`` run."""
         children = self.summaries.where(f"level = {level}").selectExpr("*", f"run >> {FAN_OUT_BITS} AS parent")
-        return _open_runs(frontier, children, self.n_sites >> (RUN_BITS + level * FAN_OUT_BITS), how)
+        return open_runs(frontier, children, self.n_sites >> (RUN_BITS + level * FAN_OUT_BITS), how)
 
     def with_sites(self, frontier: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row to the sites of its ``parent``, a run of the finest level."""
         as_narrow_rows = self.n_sites + self.text_bytes // TEXT_BYTES_PER_ROW
-        return _open_runs(frontier, self.sites.withColumnRenamed("run", "parent"), as_narrow_rows, how)
+        return open_runs(frontier, self.sites.withColumnRenamed("run", "parent"), as_narrow_rows, how)
 
 
-def _open_runs(frontier: DataFrame, contents: DataFrame, n_contents: int, how: str) -> DataFrame:
+def open_runs(frontier: DataFrame, contents: DataFrame, n_contents: int, how: str = "inner") -> DataFrame:
+    """Join each row to the counted ``contents`` of its ``parent`` run."""
     if not few_enough(n_contents):
         # Counting the popular runs would otherwise repeat the whole descent so far.
         frontier = materialize(frontier)
@@ -191,11 +192,11 @@ def candidate_sites(
     if stretch > 1 or leeway_km:
         allowed = f"2 * sin(least({stretch} * asin(least(near / 2, 1)) + {leeway_km / EARTH_RADIUS_KM / 2}D, pi() / 2))"
     reach = "reach" if "reach" in queries.columns else "NULL"
-    frontier = _searches(queries, geometry).selectExpr(
-        *_QUERY_IN_SPACE, f"coalesce({reach} + {SLACK}, double('inf')) AS reach", f"{runs.roots} AS parent"
+    frontier = start_searches(queries, geometry).selectExpr(
+        *QUERY_IN_SPACE, f"coalesce({reach} + {SLACK}, double('inf')) AS reach", f"{runs.roots} AS parent"
     )
     for level in runs.levels:
-        frontier = _narrow(runs.with_children(frontier, level), k, allowed)
+        frontier = narrow(runs.with_children(frontier, level), k, allowed)
     return (
         runs.with_sites(frontier)
         .selectExpr(*SEARCH, *sites.columns, "reach", f"{point_distance('query_', '')} AS straight")
@@ -203,21 +204,24 @@ def candidate_sites(
     )
 
 
-def _searches(queries: DataFrame, geometry: Geometry) -> DataFrame:
-    placed = queries.selectExpr("*", f"xxhash64({', '.join(QUERY)}) AS query_hash", *geometry.coordinates("query_"))
+def start_searches(queries: DataFrame, geometry: Geometry, also: Sequence[str] = ()) -> DataFrame:
+    """Place the queries in space and deal them out, by their position and the columns that ``also`` tell them apart."""
+    query_hash = f"xxhash64({', '.join([*QUERY, *also])}) AS query_hash"
+    placed = queries.selectExpr("*", query_hash, *geometry.coordinates("query_"))
     return placed.repartition(n_tasks(queries), "query_hash")
 
 
-def _narrow(candidates: DataFrame, k: int, allowed: str) -> DataFrame:
+def narrow(candidates: DataFrame, k: int, allowed: str = "near", also: Sequence[str] = ()) -> DataFrame:
     """Shrink each query's reach to the distance within which k sites surely lie, and drop the runs it can do without.
 
     ``allowed`` is the distance that may be reported in place of a site at distance ``near``.
     """
-    before = f"sum(size) OVER ({PER_SEARCH} ORDER BY far, run ROWS UNBOUNDED PRECEDING) - size"
-    sure = f"min(if(n_before + size >= {k}, far + {SLACK}, NULL)) OVER ({PER_SEARCH})"
+    query, per_search = [*QUERY_IN_SPACE, *also], ", ".join([PER_SEARCH, *also])
+    before = f"sum(size) OVER ({per_search} ORDER BY far, run ROWS UNBOUNDED PRECEDING) - size"
+    sure = f"min(if(n_before + size >= {k}, far + {SLACK}, NULL)) OVER ({per_search})"
     return (
         candidates.selectExpr(
-            *_QUERY_IN_SPACE,
+            *query,
             "reach",
             "run",
             "size",
@@ -226,9 +230,9 @@ def _narrow(candidates: DataFrame, k: int, allowed: str) -> DataFrame:
         )
         .where("near <= reach")
         .selectExpr("*", f"{before} AS n_before")
-        .selectExpr(*_QUERY_IN_SPACE, "run", "near", "n_before", f"least(reach, {sure}) AS reach")
+        .selectExpr(*query, "run", "near", "n_before", f"least(reach, {sure}) AS reach")
         .where(f"n_before < {k} OR {allowed} <= reach")
-        .selectExpr(*_QUERY_IN_SPACE, "reach", "run AS parent")
+        .selectExpr(*query, "reach", "run AS parent")
     )
 
 
@@ -242,7 +246,7 @@ def summarise_within(
     """
     runs = SiteRuns.build(sites, site_id, SPHERE, maxima)
     radius = chord_length(radius_km)
-    frontier = _searches(queries, SPHERE).selectExpr(*_QUERY_IN_SPACE, "NULL AS settled", f"{runs.roots} AS parent")
+    frontier = start_searches(queries, SPHERE).selectExpr(*QUERY_IN_SPACE, "NULL AS settled", f"{runs.roots} AS parent")
     near, far = least_distance("query_", ""), greatest_distance("query_", "")
     inside = f"far < {radius - SLACK}D AND near > min(far) OVER ({PER_SEARCH}) + {SLACK}"
     summary = f"struct({', '.join(['size', *maxima])})"
@@ -253,8 +257,8 @@ def summarise_within(
             runs.with_children(frontier, level, "left")
             .selectExpr("*", f"{near} AS near", f"{far} AS far")
             .where(f"settled IS NOT NULL OR (run IS NOT NULL AND near <= {radius + SLACK}D)")
-            .selectExpr(*_QUERY_IN_SPACE, "run", f"coalesce(settled, if({inside}, {summary}, NULL)) AS settled")
-            .selectExpr(*_QUERY_IN_SPACE, "settled", f"{key} AS parent")
+            .selectExpr(*QUERY_IN_SPACE, "run", f"coalesce(settled, if({inside}, {summary}, NULL)) AS settled")
+            .selectExpr(*QUERY_IN_SPACE, "settled", f"{key} AS parent")
         )
     return (
         runs.with_sites(frontier, "left")

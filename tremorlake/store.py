@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.catalog import with_month
 from tremorlake.operators.published import dated
+from tremorlake.sources.id_table import IdTable
 from tremorlake.sources.stored import StoredTable
 from tremorlake.sources.tables import SCHEMAS, SERIES, read_table
 from tremorlake.spatial.neighbours import QUERY
+from tremorlake.spatial.site_index import SiteIndex
 from tremorlake.workspace import scratch_path
 
 
@@ -40,6 +42,27 @@ class Store:
         seed = self._seed("earthquakes", with_month)
         return StoredTable(self.spark, self.path("catalog"), schema, ["event_id"], seed, partition_by=["event_month"])
 
+    @property
+    def event_ids(self) -> IdTable:
+        """The catalog's ids in buckets, each with the sighting that its row was taken from."""
+        schema = "event_id string, fetched_at timestamp, poll_id bigint, feature_no int"
+        return IdTable(self.catalog, self.path("event_ids"), schema)
+
+    @property
+    def event_index(self) -> SiteIndex:
+        """The catalog's located events by position."""
+        schema = "event_id string, lon double, lat double, event_time timestamp, known_at timestamp, polled boolean"
+        return SiteIndex(self.spark, self.path("event_index"), schema, "event_id")
+
+    @property
+    def poll_log(self) -> StoredTable:
+        """An account of each day's poll of the endpoint, with its stream ``batch`` and the catalog commit after it."""
+        schema = (
+            "end_date date, start_date date, n_responses bigint, n_failed bigint, n_invalid bigint, n_known bigint, "
+            "n_stored bigint, catalog_size bigint, newest_time timestamp, batch bigint, through bigint"
+        )
+        return StoredTable(self.spark, self.path("poll_log"), schema, ["end_date"])
+
     @property
     def quarantine(self) -> StoredTable:
         """The feed documents and features that could not be stored."""
@@ -102,6 +125,15 @@ class Store:
         )
         return StoredTable(self.spark, self.path("answers"), schema, ["request_id"])
 
+    @property
+    def timely_answers(self) -> StoredTable:
+        """The full answers to alert requests, each from the address and the events of its own moment."""
+        schema = (
+            "request_id bigint, user_id bigint, change_id bigint, status string, region_id bigint, magnitude double, "
+            "quake_count bigint, event_ids array<string>, n_polled bigint, farthest_km double"
+        )
+        return StoredTable(self.spark, self.path("timely_answers"), schema, ["request_id"])
+
     def _panel(self, name: str) -> StoredTable:
         """A row's ``through`` is the last catalog commit, or batch of the stream, that has been added to it."""
         schema = (

@@ -1,6 +1,7 @@
 """Continuous versions of the batch jobs.
 
-Events count however late they come and ids are never forgotten, so there are no watermarks. State that would grow
-with every event or request is therefore kept in the stored table instead of Spark's state store: a micro-batch is
-reduced, joined to the stored rows it touches, and written as one commit. Replaying a batch changes nothing.
+Events count however late they come and ids are never forgotten, so no watermark follows the data's own times. State
+that would grow with every event or request is kept in the stored table: a micro-batch is reduced, joined to the stored
+rows it touches, and written as one commit. Spark's state store only remembers recent ids, to spare the catalog their
+repeats. Replaying a batch changes nothing.
 """

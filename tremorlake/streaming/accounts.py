@@ -1,10 +1,14 @@
 """Streams of address edits and alert requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tremorlake.jobs.accounts import apply_address_changes
+from tremorlake.jobs.alerts import answer_as_of_then
 from tremorlake.operators.alerts import answer_requests
 from tremorlake.operators.published import ServedForecasts
+from tremorlake.operators.regions import region_grid
 from tremorlake.store import Store
 from tremorlake.streaming.runner import stream_into
 from tremorlake.workspace import materialize
@@ -26,3 +30,20 @@ def answer_alert_requests(
 
     asked = requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id")
     stream_into(answers, asked, apply_batch, interval)
+
+
+def answer_requests_in_time(
+    requests: DataFrame, read: Callable[[str], DataFrame], store: Store, interval: str | None = None
+) -> None:
+    """Answer every alert request once and in full, from the address and the events of the moment it was made.
+
+    ``read`` gives an input table by name. Users, edits and geocoder hits are read anew for each batch, which also takes
+    in the events that the store's catalog has gained.
+    """
+    grid, served = region_grid(read("region_boxes")), ServedForecasts.of(read("published_forecasts"))
+
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        answer_as_of_then(batch, *map(read, ("app_users", "address_changes", "geocoder_hits")), grid, served, store)
+
+    asked = requests.where("route = 'alert'").select("request_id", "requested_at", "route", "user_id")
+    stream_into(store.timely_answers, asked, apply_batch, interval)

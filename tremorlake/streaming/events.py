@@ -1,36 +1,17 @@
-"""Streams of polls and events."""
+"""Streams of events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.jobs.panels import add_to_panel, added_through
-from tremorlake.operators import feed
-from tremorlake.operators.catalog import with_month
 from tremorlake.operators.nearby import N_NEAREST, nearest_events
 from tremorlake.operators.panels import daily_totals
 from tremorlake.operators.regions import region_grid
-from tremorlake.operators.skew import spread
-from tremorlake.sources.geojson import parse_polls
 from tremorlake.spatial.neighbours import QUERY, SEARCH
 from tremorlake.store import Store
 from tremorlake.streaming.runner import stream_into
-from tremorlake.workspace import concurrently, materialize
-
-
-def ingest_polls(polls: DataFrame, store: Store, interval: str | None = None) -> None:
-    """Store each new event once, as its earliest poll has it, in whatever order the polls arrive."""
-    catalog, quarantine = store.catalog, store.quarantine
-
-    def apply_batch(batch: DataFrame, _number: int) -> None:
-        features = materialize(parse_polls(spread(batch)))
-        concurrently(
-            catalog.spark,
-            lambda: quarantine.append_missing(feed.rejects(features).distinct()),
-            lambda: catalog.upsert(with_month(feed.earliest_sightings(features, catalog.read_versions()))),
-        )
-
-    stream_into(catalog, polls, apply_batch, interval)
+from tremorlake.workspace import materialize
 
 
 def maintain_panel(events: DataFrame, lines: DataFrame, store: Store, interval: str | None = None) -> None:

@@ -8,7 +8,11 @@ from tremorlake.sources.stored import StoredTable
 
 
 def stream_into(
-    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], interval: str | None
+    table: StoredTable,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
+    mode: str = "append",
 ) -> None:
     """Resume ``stream`` and pass on each batch with its number. A batch may come again after a stop.
 
@@ -22,5 +26,5 @@ def stream_into(
         table.merge_small_commits()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
     writer.start(checkpointLocation=f"{table.location}/_progress").awaitTermination()
