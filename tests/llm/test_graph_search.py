@@ -51,8 +51,8 @@ def test_the_descent_finds_most_true_neighbours(graph):
 
 def test_a_narrow_beam_is_widened_until_outside_queries_reach_the_recall(spark, graph):
     queries = list(enumerate(np.random.default_rng(5).normal(size=(60, 10)).tolist(), start=10_000))
-    result = search_graph(graph, vectors(spark, queries), 10, beam=11, target_recall=0.96)
-    assert 11 < result.beam < 100 and result.recall >= 0.96
+    result = search_graph(graph, vectors(spark, queries), 10, beam=11, target_recall=0.98)
+    assert 11 < result.beam < 100 and result.recall >= 0.98
     assert checked_recall(result.neighbours, queries, ITEMS, 10) == pytest.approx(result.recall, abs=0.02)
 
 

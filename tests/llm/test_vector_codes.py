@@ -32,7 +32,8 @@ def plain_codes(rows, n_parts, n_entries, n_rounds):
             members = [part for part, entry in zip(own, chosen) if entry == number]
             book[number] = [sum(column) // len(members) for column in zip(*members)]
     found = zip(*([nearest(part, book) for part in own] for own, book in zip(parts, books)))
-    return books, [(row[0], bytes(n for _, n in own), min(sum(d for d, _ in own), 2**63 - 1)) for row, own in zip(rows, found)]
+    coded = ((bytes(n for _, n in own), min(sum(distance for distance, _ in own), 2**63 - 1)) for own in found)
+    return books, [(vec_id, *code) for (vec_id, _), code in zip(rows, coded)]
 
 
 def clustered(n_rows, width):

@@ -4,12 +4,12 @@ Operators read ``doc_id`` and ``text`` and set all other columns aside first, so
 Inside them a document is known by its id *and* a hash of its text. Null and reused ids thus never mix up two texts.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import few_enough, sift
 from tremorlake.sources.tables import table_path
-from tremorlake.workspace import estimated_bytes, hadoop_path, scratch_path
+from tremorlake.workspace import FIXED_PLANS, estimated_bytes, hadoop_path, scratch_path
 
 DOC = "struct<doc_id: bigint, text_hash: bigint>"
 BYTES_PER_FILE = 8 * 2**20
@@ -21,11 +21,12 @@ _SCRATCH_FORMAT = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Session settings for a loop of queries. Spark drops the shuffle files of each as soon as it ends.
+LOOP_SETTINGS = FIXED_PLANS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a data folder's ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` or ``conversations``."""
+    """Scan one of a data folder's corpus tables, such as ``documents`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -59,37 +60,20 @@ def _write_scratch(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
 
 
 class Iterations:
-    """The states of a loop, each stored in place of the one before, so that its disk does not grow with its length.
+    """The states of a loop, each stored in place of the one before, so that its disk does not grow with its length."""
 
-    Within the ``with`` block Spark also drops a query's shuffle files as soon as it ends.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._name, self._last = spark, name, None
-
-    def __enter__(self) -> "Iterations":
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        return self
-
-    def __exit__(self, *_error) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+    def __init__(self, name: str):
+        self._name, self._last = name, None
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The one before it can no longer be read."""
         state, path = _write_scratch(rows, self._name)
         if self._last:
-            files, folder = hadoop_path(self._spark, self._last)
+            files, folder = hadoop_path(rows.sparkSession, self._last)
             files.delete(folder, True)
         self._last = path
         return state
 
-    def keep_summing(self, rows: DataFrame, column: str) -> tuple[DataFrame, int]:
-        """Like ``keep``, but one column is summed on the way instead of being stored."""
-        observation = Observation()
-        state = self.keep(rows.observe(observation, F.sum(column).alias("total")).drop(column))
-        return state, observation.get["total"] or 0
-
 
 def stored_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Store and count a table that is much smaller than the corpus.

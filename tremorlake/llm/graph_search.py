@@ -15,22 +15,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import binary_column, flat_bytes, opens_run, runs, tables_of, unroll
-from tremorlake.llm.frames import Iterations, stored
-from tremorlake.llm.neighbour_graph import (
-    Links,
-    NeighbourGraph,
-    among,
-    as_bytes,
-    in_blocks,
-    matrix_of,
-    meet,
-    usable_vectors,
-)
+from tremorlake.llm.arrays import binary_column, flat_bytes, runs, tables_of, unroll
+from tremorlake.llm.frames import LOOP_SETTINGS, Iterations, stored
+from tremorlake.llm.neighbour_graph import Links, NeighbourGraph, among, as_bytes, matrix_of, meet, usable_vectors
 from tremorlake.operators.skew import hot_keys, join_lookup, n_tasks, salt
+from tremorlake.workspace import session_settings
 
 BEAM = 256
 TARGET_RECALL = 0.93
@@ -39,9 +31,11 @@ SAMPLED_QUERIES = 256
 FIRST_OPENED, MOST_OPENED = 16, 256
 VISITS_PER_TASK = 20_000
 
-_BEAM_ENTRIES_PER_GROUP = 2**17
+_BEAM_ENTRIES_PER_GROUP = 2**15
 _PRODUCTS_AT_ONCE = 2**17
 _SCORED = "query bigint, nodes array<bigint>, scores array<double>"
+_LISTS = [("nodes", "bigint"), ("scores", "double"), ("opened", "boolean")]
+_VISITS = "query bigint, vector binary, bar double, target bigint, slots binary"
 _BEAMS = f"{_SCORED}, opened array<boolean>, frontier array<bigint>, vector binary"
 
 
@@ -68,7 +62,8 @@ def search_graph(
     Queries that the graph would not take as nodes give no rows, and neither does an empty graph. Rows with one id are
     one query, for which a member scores the best of their products.
     """
-    packed = usable_vectors(queries).distinct().withColumn("vector", as_bytes(graph.width, "float64")("vector"))
+    answerable = usable_vectors(queries).where(F.lit(graph.n_nodes > 0)).distinct()
+    packed = answerable.withColumn("vector", as_bytes(graph.width, "float64")("vector"))
     asked = stored(packed.withColumn("query", F.monotonically_increasing_id()), "queries")
     sample = asked.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
     bars, n_queries = _exact_bars(graph, sample, k + 1), asked.count()
@@ -88,34 +83,34 @@ def _walk(graph: NeighbourGraph, asked: DataFrame, n_queries: int, beam: int, ea
     """
     steps, n_nodes = _Hop(graph.width, graph.dtype, graph.block_size, beam), max(graph.n_nodes, 1)
     n_groups = max(math.ceil(n_queries * beam / _BEAM_ENTRIES_PER_GROUP), min(n_tasks(asked), n_queries // 16), 1)
+    by_group, hops = f"pmod(xxhash64(query), {n_groups})", Iterations("visits")
 
-    def by_group(rows: DataFrame) -> GroupedData:
-        return in_blocks(rows, f"pmod(xxhash64(query), {n_groups})")
-
-    def offers(wanted: DataFrame) -> DataFrame:
-        visits = wanted.mapInArrow(steps.route, "query bigint, vector binary, bar double, target bigint, slots binary")
-        nodes, keys = graph.nodes.selectExpr("*", f"node DIV {graph.block_size} AS target"), ["target"]
+    def offers(beams: DataFrame, reached: DataFrame) -> DataFrame:
+        asking = beams.selectExpr("query", "vector", f"get(scores, {beam - 1}) AS bar")
+        visits, block = meet(steps.route, _VISITS, by_group, asking, reached), "target"
+        nodes = graph.nodes.selectExpr("*", f"node DIV {graph.block_size} AS target")
         if n_queries > VISITS_PER_TASK:
-            visits, keys = hops.keep(visits), ["target", "_salt"]
+            # The pieces of a crowded block get numbers beyond all blocks', which lead to consecutive tasks.
+            visits, block = hops.keep(visits), f"target + _salt * {n_tasks(asked) * 2**31 + 1}"
             visits, nodes = salt(visits, nodes, ["target"], hot_keys(visits, ["target"], VISITS_PER_TASK))
-        return meet(in_blocks(nodes, *keys), in_blocks(visits, *keys), steps.score, _SCORED)
+        return meet(steps.score, _SCORED, block, nodes, visits)
 
     entry = f"(pmod(xxhash64(vec_id), {n_nodes}) + n) % {n_nodes}"
     entries = f"concat(nodes, transform(sequence(1, {min(beam, n_nodes)}), n -> {entry}))"
     starts = asked.join(earlier, "query") if earlier else asked.selectExpr("*", "array() AS nodes")
-    wanted = starts.selectExpr("query", "vector", "double(NULL) AS bar", f"{entries} AS wanted")
-    beams, finished = asked.where(F.lit(graph.n_nodes > 0)).select("query", "vector"), []
-    with Iterations(asked.sparkSession, "visits") as hops:
+    reached, finished = starts.selectExpr("query", f"{entries} AS circle"), []
+    beams = asked.selectExpr("query", "vector", *(f"cast(array() AS array<{of}>) AS {name}" for name, of in _LISTS))
+    with session_settings(asked.sparkSession, LOOP_SETTINGS):
         while True:
-            advance = partial(steps.advance, min(FIRST_OPENED << len(finished), MOST_OPENED))
-            beams = stored(meet(by_group(beams), by_group(offers(wanted)), advance, _BEAMS), "beams")
+            advance, opening = partial(steps.advance, min(FIRST_OPENED << len(finished), MOST_OPENED)), Observation()
+            beams = meet(advance, _BEAMS, by_group, beams, offers(beams, reached))
+            beams = stored(beams.observe(opening, F.expr("sum(size(frontier)) AS n_nodes")), "beams")
             finished.append(beams.where("size(frontier) = 0").select("query", "nodes", "scores"))
-            if (beams := beams.where("size(frontier) > 0")).isEmpty():
+            if not opening.get["n_nodes"]:
                 return reduce(DataFrame.union, finished)
+            beams = beams.where("size(frontier) > 0")
             frontier = beams.selectExpr("query", "explode(frontier) AS node")
-            reached = join_lookup(frontier, graph.links, ["node"], "inner")
-            reached = reached.groupBy("query").agg(F.flatten(F.collect_list("circle")).alias("wanted"))
-            wanted = reached.join(beams.selectExpr("query", "vector", f"get(scores, {beam - 1}) AS bar"), "query")
+            reached = join_lookup(frontier, graph.links.hint("merge"), ["node"], "inner").drop("node")
 
 
 @dataclass(frozen=True)
@@ -127,22 +122,20 @@ class _Hop:
     block_size: int
     beam: int
 
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A visit for every query and block of nodes that it wants scored, with those nodes' slots in the block."""
-        for table in tables_of(batches, 64):
-            wanted = table["wanted"].combine_chunks()
-            links = Links(np.arange(len(table)).repeat(wanted.value_lengths()), wanted.flatten().to_numpy(), None)
-            once = np.argsort(links.keys)
-            once = once[opens_run(links.keys[once])]
-            row, (target, slot) = links.row[once], np.divmod(links.node[once], self.block_size)
-            first, _ = runs(row, target)
-            slots = binary_column(slot.astype(np.uint16), 2 * np.append(first, len(slot)))
-            visits = table.select(["query", "vector", "bar"]).take(row[first])
-            yield from visits.append_column("target", [target[first]]).append_column("slots", slots).to_batches()
+    def route(self, beams: pa.Table, reached: pa.Table) -> dict:
+        """A visit for every query and block of nodes that it has reached, with those nodes' slots in the block."""
+        beams, circles = beams.sort_by("query"), reached["circle"].combine_chunks()
+        rows = np.searchsorted(beams["query"].to_numpy(), reached["query"].to_numpy())
+        row, node = Links(rows.repeat(circles.value_lengths()), circles.flatten().to_numpy(), None).distinct_ends()
+        target, slot = np.divmod(node, self.block_size)
+        first, _ = runs(row, target)
+        return {name: beams[name].take(row[first]) for name in ("query", "vector", "bar")} | {
+            "target": target[first],
+            "slots": binary_column(slot.astype(np.uint16), 2 * np.append(first, len(slot))),
+        }
 
     def score(self, block: pa.Table, visits: pa.Table) -> dict:
         """The visited nodes of a block that beat the worst of their query's beam."""
-        visits = visits if len(block) else visits[:0]
         vectors = matrix_of(block.sort_by("node")["vector"], self.width, self.dtype).astype(float)
         queries = matrix_of(visits["vector"], self.width, "float64")
         data, bounds = flat_bytes(visits["slots"].combine_chunks())
@@ -159,10 +152,8 @@ class _Hop:
         beams = beams.sort_by("query")
         names = beams["query"].to_numpy()
         offered = Links.of(offers, np.searchsorted(names, offers["query"].to_numpy()))
-        before = opened = offered.take(slice(0))
-        if "nodes" in beams.column_names:
-            before = Links.of(beams, np.arange(len(names)))
-            opened = before.take(beams["opened"].combine_chunks().flatten().to_numpy(zero_copy_only=False))
+        before = Links.of(beams, np.arange(len(names)))
+        opened = before.take(beams["opened"].combine_chunks().flatten().to_numpy(zero_copy_only=False))
         after = Links.united(before, offered).best(self.beam)
         is_open = among(after.keys, opened.keys)
         waiting = np.flatnonzero(~is_open)

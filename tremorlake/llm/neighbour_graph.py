@@ -12,19 +12,21 @@ only the proposals that beat a node's present neighbours.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorlake.llm.arrays import binary_column, flat_bytes, mix, opens_run, padded_matrix, runs, unroll
-from tremorlake.llm.frames import Iterations, stored
+from tremorlake.llm.arrays import binary_column, flat_bytes, mix, opens_run, padded_matrix, runs, tables_of, unroll
+from tremorlake.llm.frames import LOOP_SETTINGS, Iterations, stored
 from tremorlake.operators.ordering import number_rows
 from tremorlake.operators.skew import join_lookup, n_tasks
+from tremorlake.workspace import session_settings
 
 N_NEIGHBOURS = 32
 MAX_ROUNDS = 12
@@ -61,6 +63,11 @@ class Links(NamedTuple):
         """A number for every link's two ends."""
         return self.row << _NODE_BITS | self.node
 
+    def distinct_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and nodes of the different links, in order."""
+        keys = np.sort(self.keys)
+        return np.divmod(keys[opens_run(keys)], 2**_NODE_BITS)
+
     def take(self, chosen: np.ndarray) -> "Links":
         """Some of the links."""
         return Links(*(values[chosen] for values in self))
@@ -88,8 +95,8 @@ class Links(NamedTuple):
 class NeighbourGraph:
     """Every distinct vector is one of the ``nodes(node, vector)``, which are numbered from 0.
 
-    ``members(node, vec_id)`` are the rows that have it, and ``links(node, circle)`` lead to the nodes around it. Vectors
-    are the bytes of ``width`` numbers of type ``dtype``.
+    ``members(node, vec_id)`` are the rows that have it, and ``links(node, circle)`` lead to the nodes around it.
+    Vectors are the bytes of ``width`` numbers of type ``dtype``.
     """
 
     nodes: DataFrame
@@ -129,16 +136,20 @@ def matrix_of(column: pa.ChunkedArray, width: int, dtype: str) -> np.ndarray:
     return np.frombuffer(flat_bytes(column.combine_chunks())[0], dtype).reshape(-1, width)
 
 
-def meet(left: GroupedData, right: GroupedData, work: Callable[[pa.Table, pa.Table], dict], columns: str) -> DataFrame:
-    """Apply ``work``, which returns ``columns`` as arrays by name, to the two groups of every key."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    return left.cogroup(right).applyInArrow(lambda ours, theirs: pa.table(work(ours, theirs), schema), columns)
+def meet(work: Callable[..., dict | pa.Table], columns: str, block: str, *inputs: DataFrame) -> DataFrame:
+    """In one shuffle, give ``work`` the rows of each input that have the same ``block``. It returns ``columns``."""
+    schema, n_inputs = to_arrow_schema(StructType.fromDDL(columns)), len(inputs)
 
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table(work(*(table.filter(table["side"].to_numpy() == side) for side in range(n_inputs))), schema)
 
-def in_blocks(rows: DataFrame, block: str, *more: str) -> GroupedData:
-    """Rows grouped by the value of ``block``, on all tasks even if they are few."""
-    keyed = rows.withColumn("block", F.expr(block))
-    return keyed.repartition(n_tasks(rows), "block", *more).groupBy("block", *more)
+    sides = (rows.selectExpr("*", f"{block} AS block", f"{side} AS side") for side, rows in enumerate(inputs))
+    united = reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), sides)
+    # Spark hands a long run of null lists to Arrow in quadratic time, and empty ones in linear time.
+    lists = [name for name, kind in united.dtypes if kind.startswith("array")]
+    united = united.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    dealt = united.selectExpr("*", f"int(block % {n_tasks(united)}) AS task").repartitionById(n_tasks(united), "task")
+    return dealt.groupBy("task", "block").applyInArrow(run, columns)
 
 
 def build_graph(
@@ -169,24 +180,20 @@ def build_graph(
 
 def _descend(nodes: DataFrame, steps: "_Descent", max_rounds: int) -> DataFrame:
     """Every node's final circle. Its neighbours are ``nodes`` with ``scores``, and ``fresh`` marks newcomers."""
-
-    def by_block(rows: DataFrame) -> GroupedData:
-        return in_blocks(rows, f"node DIV {steps.block_size}")
-
-    lists = "node bigint, nodes array<bigint>, scores array<double>"
-    choices, circles = (f"{lists}, circle array<bigint>, {last}" for last in ("n_new bigint", "fresh array<boolean>"))
-    with Iterations(nodes.sparkSession, "descent") as rounds:
+    lists, by_node = "node bigint, nodes array<bigint>, scores array<double>", f"node DIV {steps.block_size}"
+    choices = f"{lists}, circle array<bigint>, n_new bigint"
+    circles, rounds = f"{choices}, fresh array<boolean>", Iterations("descent")
+    with session_settings(nodes.sparkSession, LOOP_SETTINGS):
         state = rounds.keep(nodes.select("node").mapInArrow(steps.start, circles))
         for _ in range(max_rounds):
-            blocks = by_block(state.select("node", "circle", "fresh"))
-            wanted = blocks.applyInArrow(lambda block: steps.ask(block), "node bigint, asker bigint")
+            wanted = state.select("node", "circle").mapInArrow(steps.ask, "node bigint, asker bigint")
             bars = state.selectExpr("node", f"get(scores, {steps.n_neighbours - 1}) AS bar")
-            sent = in_blocks(join_lookup(wanted, nodes.join(bars, "node"), ["node"], "inner"), "asker")
-            proposals = by_block(meet(blocks, sent, steps.propose, lists))
-            chosen, n_new = rounds.keep_summing(meet(by_block(state), proposals, steps.choose, choices), "n_new")
-            admirers = by_block(by_block(chosen).applyInArrow(lambda block: steps.reverse(block), lists))
-            state = rounds.keep(meet(by_block(chosen), admirers, steps.encircle, circles))
-            if n_new <= SETTLED * steps.n_nodes * steps.n_neighbours:
+            sent = wanted.join(nodes.hint("merge"), "node").join(bars.hint("merge"), "node")
+            asking = state.selectExpr(f"{by_node} AS asker", "circle", "fresh")
+            proposals, replaced = meet(steps.propose, lists, "asker", asking, sent), Observation()
+            chosen = meet(steps.choose, choices, by_node, state.drop("fresh"), proposals)
+            state = rounds.keep(meet(steps.encircle, circles, by_node, chosen).observe(replaced, F.sum("n_new")))
+            if (replaced.get["sum(n_new)"] or 0) <= SETTLED * steps.n_nodes * steps.n_neighbours:
                 break
     return state.select("node", "circle")
 
@@ -216,14 +223,18 @@ class _Descent:
                     "nodes": pa.ListArray.from_arrays(nothing, circles.node[:0]),
                     "scores": pa.ListArray.from_arrays(nothing, circles.score[:0]),
                     "circle": circles.listed(circles.node),
+                    "n_new": np.zeros_like(own),
                     "fresh": circles.listed(np.ones(len(circles.node), bool)),
                 }
             )
 
-    def ask(self, block: pa.Table) -> pa.Table:
-        """The members of a block's circles, each once."""
-        wanted = block["circle"].combine_chunks().flatten().unique()
-        return pa.table({"node": wanted, "asker": np.full(len(wanted), block["node"][0].as_py() // self.block_size)})
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The members of the circles, once for each block that needs them. The rows of a block lie together."""
+        for table in tables_of(batches, self.block_size):
+            circles, askers = table["circle"].combine_chunks(), table["node"].to_numpy() // self.block_size
+            for first, size in zip(*runs(askers)):
+                wanted = circles[first : first + size].flatten().unique()
+                yield pa.record_batch({"node": wanted, "asker": np.full(len(wanted), askers[first])})
 
     def propose(self, block: pa.Table, sent: pa.Table) -> dict:
         """The local join: members of one circle, at least one of them fresh, that beat each other's worst neighbour."""
@@ -256,36 +267,37 @@ class _Descent:
                 found = [Links.united(*found).best(self.n_neighbours)]
         return Links.united(*found).best(self.n_neighbours).as_columns("node", names)
 
-    def choose(self, block: pa.Table, proposals: pa.Table) -> dict:
-        """Every node's best of its neighbours and its proposals, and how many of them are new."""
+    def choose(self, block: pa.Table, proposals: pa.Table) -> pa.Table:
+        """Every node's best of its neighbours and its proposals, and how many of them are new.
+
+        Further rows, without that count, tell each chosen node the best of those in this block that chose it.
+        """
         block = block.sort_by("node")
         before, offered = (self._links(table) for table in (block, proposals))
         after = Links.united(before, offered).best(self.n_neighbours)
         bounds = np.searchsorted(after.row, np.arange(len(block) + 1))
-        return {
+        choices = {
             "node": block["node"],
             "nodes": pa.ListArray.from_arrays(bounds, after.node),
             "scores": pa.ListArray.from_arrays(bounds, after.score),
             "circle": block["circle"],
             "n_new": np.bincount(after.row[~among(after.keys, before.keys)], minlength=len(block)),
         }
+        names, rows = np.unique(after.node, return_inverse=True)
+        admirers = Links(rows, block["node"].to_numpy()[after.row], after.score).best(self.n_neighbours - 1)
+        return pa.concat_tables(map(pa.table, [choices, admirers.as_columns("node", names)]), promote_options="default")
 
-    def reverse(self, block: pa.Table) -> pa.Table:
-        """For every node that a block has chosen, the best of those that chose it."""
-        links = Links.of(block, block["node"].to_numpy())
-        names, rows = np.unique(links.node, return_inverse=True)
-        return pa.table(Links(rows, links.row, links.score).best(self.n_neighbours - 1).as_columns("node", names))
-
-    def encircle(self, block: pa.Table, admirers: pa.Table) -> dict:
+    def encircle(self, chosen: pa.Table) -> dict:
         """The next circles."""
-        block = block.sort_by("node")
+        block = chosen.filter(chosen["n_new"].is_valid()).sort_by("node")
+        admirers = chosen.filter(chosen["n_new"].is_null())
         rows, old = np.arange(len(block)), block["circle"].combine_chunks()
         selves = Links(rows, block["node"].to_numpy(), np.full(len(rows), np.inf))
         circles = Links.united(selves, self._links(block), self._links(admirers).best(self.n_neighbours - 1))
         circles = circles.best(2 * self.n_neighbours)
         known = Links(rows.repeat(old.value_lengths()), old.flatten().to_numpy(), None)
         return {
-            **{name: block[name] for name in ("node", "nodes", "scores")},
+            **{name: block[name] for name in ("node", "nodes", "scores", "n_new")},
             "circle": circles.listed(circles.node),
             "fresh": circles.listed(~among(circles.keys, known.keys)),
         }

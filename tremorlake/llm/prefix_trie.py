@@ -4,9 +4,9 @@ Conversations are reduced to the digests of their turns, sorted by those, and cu
 indexes every ``(position, turn)`` to the bitset of its conversations that have it. Depth first, a node's bitset is
 intersected with the postings of the next position, which gives its children, their popcounts and who ends there.
 
-In sorted order, a node can reach beyond its shard only if the shard's first or last conversation is a member. Just these
-*border* nodes are merged across shards. So an opening that a third of all conversations share fills many shards, each
-of which sends one row for it.
+In sorted order, a node can reach beyond its shard only if the shard's first or last conversation is a member. Just
+these *border* nodes are merged across shards. So an opening that a third of all conversations share fills many shards,
+each of which sends one row for it.
 """
 
 from collections import defaultdict
@@ -55,8 +55,8 @@ class PrefixTrie:
 def gather_turns(rows: DataFrame, by: Sequence[str] = ("conv_id",)) -> DataFrame:
     """From ``rows(conv_id, turn, role, text)``, one row per conversation with its ``turns`` as ``(role, text)``.
 
-    A null role or text is empty. Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row is
-    a repeated turn. A conversation must fit a task, as a document must.
+    A null role or text is empty. Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row
+    is a repeated turn. A conversation must fit a task, as a document must.
     """
     turn = "struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     turns = f"transform(sort_array(collect_list({turn})), said -> struct(said.role, said.text)) AS turns"
@@ -66,8 +66,8 @@ def gather_turns(rows: DataFrame, by: Sequence[str] = ("conv_id",)) -> DataFrame
 def prefix_trie(conversations: DataFrame, conversations_per_shard: int = CONVERSATIONS_PER_SHARD) -> PrefixTrie:
     """The trie of ``conversations(conv_id, turns)``, from the textless root at depth 0.
 
-    A conversation with no or null turns ends at the root, and a null turn, role or text is empty. Rows without an id are
-    left out, and a repeated row is a member as often as it occurs. Texts of any length are read once, for a 128-bit
+    A conversation with no or null turns ends at the root, and a null turn, role or text is empty. Rows without an id
+    are left out, and a repeated row is a member as often as it occurs. Texts of any length are read once, for a 128-bit
     digest and a word count, and are not shuffled. An empty table has no nodes, not even a root.
     """
     paths = stored(_paths(conversations), "paths")
@@ -76,8 +76,8 @@ def prefix_trie(conversations: DataFrame, conversations_per_shard: int = CONVERS
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_turns = np.maximum(byte_lengths(batch["path"]) // DIGEST_BYTES, TURNS_PER_SHARD // conversations_per_shard)
-            for rows in slices_within(n_turns, TURNS_PER_SHARD):
+            n_turns = byte_lengths(batch["path"]) // DIGEST_BYTES
+            for rows in slices_within(np.maximum(n_turns, TURNS_PER_SHARD // conversations_per_shard), TURNS_PER_SHARD):
                 yield pa.RecordBatch.from_pylist([vars(node) for node in mine_shard(batch[rows])], schema)
 
     mined = stored(ordered.withColumn("row", F.monotonically_increasing_id()).mapInArrow(mine, _MINED), "nodes")
@@ -92,7 +92,8 @@ def prefix_trie(conversations: DataFrame, conversations_per_shard: int = CONVERS
     nodes = mined.where("sides = 0").select(*_NODE, "parent_prefix")
     nodes = nodes.unionByName(border.drop("prefix"), allowMissingColumns=True)
     ends = mined.where("n_ends > 0").selectExpr("conv_id", "depth", "shard AS piece", "ends AS members", "prefix")
-    return PrefixTrie(with_merged_id(nodes, "parent_prefix", "parent_conv_id"), with_merged_id(ends, "prefix", "conv_id"))
+    nodes, ends = with_merged_id(nodes, "parent_prefix", "parent_conv_id"), with_merged_id(ends, "prefix", "conv_id")
+    return PrefixTrie(nodes, ends)
 
 
 def _paths(conversations: DataFrame) -> DataFrame:

@@ -228,4 +228,5 @@ def _encode(segments: DataFrame, books: np.ndarray) -> DataFrame:
             yield pa.record_batch({"kept": kept, "code": code, "error": errors})
 
     schema = StructType().add("kept", segments.schema["kept"].dataType.elementType)
-    return segments.mapInArrow(encode, schema.add("code", "binary").add("error", "long")).select("kept.*", "code", "error")
+    encoded = segments.mapInArrow(encode, schema.add("code", "binary").add("error", "long"))
+    return encoded.select("kept.*", "code", "error")
