@@ -112,7 +112,7 @@ def test_an_ensemble_depends_neither_on_the_blocks_nor_on_its_group(untidy):
 
 
 def test_blocks_of_sources_give_the_trees_of_a_single_block(spark, monkeypatch):
-    series = {(metric, n): noise(n, 80) for metric, n_regions in (("count", 8), ("magnitude", 3)) for n in range(n_regions)}
+    series = {(metric, n): noise(n, 80) for metric, size in (("count", 8), ("magnitude", 3)) for n in range(size)}
     data = ModelData.of(history_of(spark, series).where("pmod(hash(metric, region_id, fecha), 10) > 0"))
     settings = {"count": Boosting(5), "magnitude": Boosting(2, subsample=0.8, colsample=0.7)}
     whole = cross_region.fit(data.samples, data.last, settings)

@@ -143,8 +143,8 @@ def test_fetching_gives_each_event_of_the_range_once_and_keeps_the_responses(spa
 
 
 def test_a_filter_on_the_day_spares_the_other_requests(spark, endpoint):
-    polls = fetch_polls(spark, endpoint, day(-50), day(50))
-    assert rows_of(polls.where(f"day > '{day(0)}' AND day <= '{day(2)}' AND body != ''"), "day") == [(day(1),), (day(2),)]
+    polls = fetch_polls(spark, endpoint, day(-50), day(50)).where(f"day > '{day(0)}' AND day <= '{day(2)}'")
+    assert rows_of(polls.where("body != ''"), "day") == [(day(1),), (day(2),)]
 
 
 def test_a_failed_or_unreadable_response_is_an_error_and_not_a_quiet_day(spark, endpoint, tmp_path):

@@ -94,8 +94,9 @@ def test_points_are_read_exactly_from_well_known_binary(spark, geometry, expecte
 
 def test_points_are_written_bit_for_bit_and_read_back(spark):
     drawn = np.random.default_rng(1).integers(2**64, size=300, dtype=np.uint64).view(float)
-    edges = [math.nextafter(2.0**power, towards) for power in (-1074, -1022, -1, 0, 29, 1023) for towards in (0, math.inf)]
-    numbers = [0.0, -0.0, 1.0, -180.0, 2.0**29, 5e-324, 1.7976931348623157e308, *edges, *drawn[np.isfinite(drawn)].tolist()]
+    edges = [math.nextafter(2.0**power, end) for power in (-1074, -1022, -1, 0, 29, 1023) for end in (0, math.inf)]
+    edges += [0.0, -0.0, 1.0, -180.0, 2.0**29, 5e-324, 1.7976931348623157e308]
+    numbers = edges + drawn[np.isfinite(drawn)].tolist()
     rows = small_table(spark, [(x,) for x in [*numbers, -math.inf, None]], "x double")
     written = rows.selectExpr("x", f"{geo.point('x', '-7.25', 'x')} AS place").selectExpr(
         "x", f"{point_geometry('place')} AS flat", f"{point_geometry('place', with_depth=True)} AS deep"

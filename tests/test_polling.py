@@ -98,7 +98,7 @@ def numbered_events(spark, *bounds: int):
     return spark.range(*bounds).selectExpr("concat('e', id) AS event_id", "id AS poll_id", "'2024-01' AS event_month")
 
 
-def test_a_small_poll_reads_a_sliver_of_the_ids_and_a_large_one_shuffles_none(spark, store, many_partitions, monkeypatch):
+def test_a_small_poll_reads_few_ids_and_a_large_one_shuffles_none(spark, store, many_partitions, monkeypatch):
     monkeypatch.setattr(id_table, "ROW_GROUP_BYTES", 2**14)
     store.catalog.replace(numbered_events(spark, 200_000))
     store.event_ids.build()

@@ -20,7 +20,7 @@ def sites() -> np.ndarray:
     """Rows of id, longitude, latitude and the day it became known: a thin spread, a swarm and a pile on one spot."""
     random = np.random.default_rng(7)
     heaps = [random.uniform([-180, -90], [180, 90], (3000, 2)), random.normal([-31, 0], 0.08, (2000, 2)), [PILE] * 1000]
-    return np.column_stack([np.arange(6000), random.permutation(np.concatenate(heaps)), random.integers(100, size=6000)])
+    return np.column_stack([np.arange(6000), random.permutation(np.vstack(heaps)), random.integers(100, size=6000)])
 
 
 @pytest.fixture

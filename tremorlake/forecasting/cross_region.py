@@ -39,7 +39,7 @@ from tremorlake.workspace import FIXED_PLANS, materialize, materialize_measured,
 
 VALUES_PER_BLOCK = 2**22
 RESIDUALS_PER_GROUP = 2**17
-LEVELS_PER_CHECKPOINT = 10
+LEVELS_PER_CHECKPOINT = 3
 MAX_TASKS_PER_CORE = 16
 
 _TILE = ["metric", "fold", "tile"]

@@ -93,7 +93,7 @@ def join_as_of(rows: DataFrame, moment: str, versions: DataFrame, key: str, orde
         versions.dropna(subset=key).selectExpr(f"{key} AS _key", f"{order[0]} AS _time", f"struct({fields}) _version"),
         allowMissingColumns=True,
     )
-    ranged = materialize(both.repartitionByRange("_key", "_time", "_row").selectExpr("*", "spark_partition_id() _range"))
+    ranged = Ranges.of(both, ["_key", "_time", "_row"]).rows
     earlier = "max(_last) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier"
     carried = ranged.groupBy("_range").agg(F.expr("max(struct(_key, _version)) FILTER (WHERE _row IS NULL) AS _last"))
     own = "max(_version) OVER (PARTITION BY _range, _key ORDER BY _time)"

@@ -130,11 +130,11 @@ class _RangeReader(DataSourceReader):
 
 
 class PollSource(DataSource):
-    """A stream of one poll for each UTC date from ``first`` to ``last``, or to today. Its offset is the date polled last.
+    """A stream of one poll for each UTC date from ``first`` to ``last``, or to today.
 
-    A poll asks for the ten days before its ``end_date``. It gives a row without a ``poll_id``, to show that it was made,
-    and one per response. An endpoint that ends in ``/`` is a mirror on a file system: each request has a folder there,
-    whose files are its responses.
+    Its offset is the date polled last. A poll asks for the ten days before its ``end_date``. It gives a row without a
+    ``poll_id``, to show that it was made, and one per response. An endpoint that ends in ``/`` is a mirror on a file
+    system: each request has a folder there, whose files are its responses.
     """
 
     @classmethod

@@ -54,6 +54,7 @@ _FAULT = f"""CASE
     WHEN lon IS NULL OR lat IS NULL THEN 'no_position'
     WHEN NOT {is_located()} THEN 'out_of_range'
 END"""
+_WITHOUT_ESCAPED_QUOTES = r"""replace(replace(body, r'\\', '_'), r'\"', '_')"""
 
 POLL_FILE = r"/poll-([0-9]+)-at-(-?[0-9]+)\.geojson$"
 POLL_FILE_NAME = "concat('poll-', poll_id, '-at-', unix_micros(fetched_at), '.geojson')"
@@ -66,12 +67,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     features array gives a single row with ``feature_no`` -1. Of a key that is repeated, the last value counts.
     """
     # A variant refuses an object that repeats a key. Such a document is read again, feature by feature, as structs.
-    # As text, an object looks like a string that holds one; but without escaped quotes, only it still has quotes.
-    one_by_one = F.zip_with(
-        _features_as("string"),
-        _features_as("string", r"""replace(replace(body, r'\\', '_'), r'\"', '_')"""),
-        lambda text, bare: F.when(bare.contains('"'), F.to_variant_object(F.from_json(text, FEATURE_SCHEMA, STRICT_JSON))),
-    )
+    one_by_one = F.zip_with(_features_as("string"), _features_as("string", _WITHOUT_ESCAPED_QUOTES), _if_object)
     poll = polls.drop("body").columns
     typed = f"struct({', '.join(f'{value} AS {name}' for name, value in _TYPED_VALUES.items())})"
     # Each conversion is a one-row generator, so that later filters test its result instead of repeating it.
@@ -86,6 +82,11 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def _if_object(text: Column, bare: Column) -> Column:
+    """As text, an object looks like a string that holds one. But only an object still has quotes when ``bare``."""
+    return F.when(bare.contains('"'), F.to_variant_object(F.from_json(text, FEATURE_SCHEMA, STRICT_JSON)))
+
+
 def _features_as(element_type: str, text: str = "body") -> Column:
     """The features array of a ``body`` that is exactly one JSON value, else null.
 

@@ -5,8 +5,8 @@ sorted along the curve into files, beside which lie the summaries of their runs.
 A search descends through that table, then through the summaries of the files that some query can still need, and
 reads the sites only of those in which a run is left.
 
-A site has a time from which it is ``known_at``. A summary says when its first, second, fourth site and so on were known,
-which tells a query how many of them it can count on at its own moment.
+A site has a time from which it is ``known_at``. A summary says when its first, second, fourth site and so on were
+known, which tells a query how many of them it can count on at its own moment.
 """
 
 import math
@@ -89,7 +89,7 @@ class SiteIndex:
             self._replace(merged, self._read("sites", merged)[0], through)
 
     def revise(self, sites: DataFrame, gone: DataFrame, through: int) -> None:
-        """Take out the sites whose ids are ``gone`` and add ``sites``. Only the files that held the former are redone."""
+        """Take out the sites whose ids are ``gone`` and add ``sites``. Only the files that lose one are redone."""
         ids, files = gone.select(self.site_id), self.files.read()
         holders = probe(ids, self._read("sites", files)[0].select(self.site_id, "file"), [self.site_id], "inner")
         touched = materialize(files.join(holders, "file", "left_semi"))
