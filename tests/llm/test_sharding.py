@@ -65,6 +65,11 @@ def test_batches_fill_the_gaps_between_heavy_groups(spark, as_if_vast, n_copies)
     assert loads[-1] - loads[0] < 0.003 * loads[0]
 
 
+def test_the_remainders_of_many_batches_are_evened_out(spark):
+    texts = spark.range(24_000).selectExpr("id AS doc_id", "lpad(id, 6, '0') AS text")
+    assert shard_bytes(assign_shards(texts, 24, 200).collect()) == [14 * 1000] * 24
+
+
 def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(spark, many_partitions):
     manifest = assign_shards(documents(spark, [(None, "the same")] * 2000), 2)
     slots, tasks = zip(*manifest.selectExpr("slot", "spark_partition_id()").collect())

@@ -4,12 +4,13 @@ Every group of equal texts starts as a partial partition that has one filled par
 largest spread are combined, the fullest part of one with the emptiest of the other, until one is left.
 
 A task does this for a bounded batch of groups. Groups that are too heavy to be evened out within a batch are placed
-first, in the same way, and each batch then has its share of their loads as one more partial partition. So the light
-groups fill the gaps between the heavy ones, however many batches there are.
+first, in the same way. The batches follow in ever smaller waves, and each has its share of all that was placed before
+as one more partial partition. The last is a single batch, which thus differences the totals of all the others.
 """
 
 import heapq
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ GROUPS_PER_TASK = 20_000
 # Every text is stored behind a length of this many bytes.
 HEADER_BYTES = 8
 
+_WAVE_RATIO = 64
 # The last key tells equal rows apart, so that any number of them can be cut into ranges.
 _SLOT_ORDER = ["doc_id", "size", "text_crc32", "copy"]
 
@@ -33,7 +35,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 24, groups_per_task: int = GR
 
     ``size`` is the text's UTF-8 bytes and a header. Slots count from 0 in each shard, by id. A null text is empty, and
     repeated rows are equal texts with slots of their own. Ids may be null. Ties between groups go by a digest of their
-    text, so the result does not depend on how the input is partitioned.
+    text, so the result does not depend on how the input is partitioned. A very long text is read once, for its digest,
+    and an empty table gives no rows.
     """
     sharded = _with_shards(stored(_records(docs).drop("row"), "records"), n_shards, groups_per_task)
     numbered = Ranges.of(sharded, _SLOT_ORDER, by=["shard"]).running_total("number")
@@ -102,20 +105,30 @@ def _place(groups: DataFrame, n_shards: int, groups_per_task: int) -> DataFrame:
     """Give every ``(digest, load)`` its ``shard``."""
     n_groups, total, heaviest = groups.agg(F.count("*"), F.sum("load"), F.max("load")).first()
     n_batches = max(math.ceil(n_groups / groups_per_task), 1)
-    filled, heavy = np.zeros(n_shards), None
+    filled, placed = np.zeros(n_shards), []
+
+    def settle(rows: DataFrame) -> None:
+        placed.append(stored_counted(rows, "wave")[0])
+        for shard, load in placed[-1].groupBy("shard").sum("load").collect():
+            filled[shard] += load
+
     if n_batches > 1 and heaviest > (limit := total / n_batches / n_shards / 2):
-        heavy, _ = stored_counted(_place(groups.where(F.col("load") > limit), n_shards, groups_per_task), "heavy")
-        for shard, load in heavy.groupBy("shard").sum("load").collect():
-            filled[shard] = load / n_batches
+        settle(_place(groups.where(F.col("load") > limit), n_shards, groups_per_task))
         groups = groups.where(F.col("load") <= limit)
+    waiting = groups.withColumn("batch", F.expr(f"pmod(xxhash64(digest), {n_batches})"))
+    while n_batches > 1:
+        n_later = math.ceil(n_batches / _WAVE_RATIO)
+        settle(_place_batches(waiting.where(F.col("batch") >= n_later), filled / n_batches))
+        waiting, n_batches = waiting.where(F.col("batch") < n_later), n_later
+    return reduce(DataFrame.unionByName, placed, _place_batches(waiting, filled))
+
 
+def _place_batches(groups: DataFrame, filled: np.ndarray) -> DataFrame:
     def place(key: tuple, batch: pa.Table) -> pa.Table:
         # Every batch breaks ties from another shard on, so that the small remainders do not pile up.
-        turn, batch = key[0].as_py() % n_shards, batch.select(["digest", "load"]).sort_by("digest")
-        shards = (largest_differencing(batch["load"].to_numpy(), np.roll(filled, -turn)) + turn) % n_shards
+        turn, batch = key[0].as_py() % len(filled), batch.select(["digest", "load"]).sort_by("digest")
+        shards = (largest_differencing(batch["load"].to_numpy(), np.roll(filled, -turn)) + turn) % len(filled)
         return batch.append_column("shard", pa.array(shards, pa.int32()))
 
-    batches = groups.withColumn("batch", F.expr(f"pmod(xxhash64(digest), {n_batches})"))
-    batches = batches.repartition(n_tasks(groups), "batch").groupBy("batch")
-    placed = batches.applyInArrow(place, "digest binary, load bigint, shard int")
-    return placed if heavy is None else placed.unionByName(heavy)
+    batches = groups.repartition(n_tasks(groups), "batch").groupBy("batch")
+    return batches.applyInArrow(place, "digest binary, load bigint, shard int")
