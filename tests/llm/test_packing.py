@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
-from tremorlake.llm import packing
 from tremorlake.llm.packing import RoundRobin, assemble_sequences, pack_documents
 from tremorlake.llm.tokenizing import Encoder, read_vocabulary
 
@@ -76,10 +75,10 @@ def test_any_round_starts_from_the_deficits_of_a_single_pass():
 
 
 @pytest.mark.parametrize("mixture", [None, {"b": 0.9, None: 0, "absent": 0.05}])
-def test_pieces_rebuild_the_documents_and_fill_the_sequences(spark, tokenizer, as_if_vast, monkeypatch, mixture):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 3)
+def test_pieces_rebuild_the_documents_and_fill_the_sequences(spark, tokenizer, as_if_vast, mixture):
     rows = with_odd_rows([prose(number, 5 * number) for number in range(40)])
     rows = [(doc_id, text, [None, *"abcde"][(doc_id or 0) % 6]) for doc_id, text in rows]
+    rows += [(number, prose(number, 3), f"one of more than fit {number}") for number in range(100, 400)]
     pieces = pack_documents(documents(spark, rows), 256, mixture).collect()
     expected = Counter()
     for doc_id, text, _ in rows:
@@ -105,6 +104,16 @@ def test_every_sequence_holds_the_mixture(spark):
     assert all(abs(held[source] - targets[source]) < 3 for held in sequences[: totals["c"] // 64] for source in "abc")
 
 
+@pytest.mark.parametrize("n_sources", [100, 1000])
+def test_none_of_many_sources_is_ever_more_than_one_turn_from_its_share(spark, n_sources):
+    rows = [(number, "the " * (20_000 // n_sources), f"source {number}") for number in range(n_sources)]
+    *full, _ = tokens_by_source(pack_documents(documents(spark, rows), 2048).collect())
+    so_far, turn = Counter(), 2048 / n_sources
+    for number, held in enumerate(full, 1):
+        so_far += held
+        assert all(abs(so_far[source] - number * turn) <= turn + 1 for _, _, source in rows)
+
+
 @pytest.mark.parametrize(("n_documents", "last"), [(12, [1] * 4), (11, [1, 1, 1, 0, 0, 0, 0, 0])])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_documents, last):
     pieces = pack_documents(documents(spark, [(number, "") for number in range(n_documents)]), 8)
@@ -114,3 +123,8 @@ def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_docume
 
 def test_no_documents(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_a_table_without_sources_is_one_source(spark):
+    (piece,) = pack_documents(documents(spark, [(1, "")]).drop("source")).collect()
+    assert (piece.source, piece.length) == (None, 1)

@@ -22,8 +22,6 @@ from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import broadcast_if_few
 from tremorlake.sources.tables import small_table
 
-MAX_QUEUES = 64
-
 # Credit is counted in whole numbers of this part of a token, so that every task computes the same deficits.
 _TOKEN = 2**24
 _CHUNK_BYTES = 6 * 2**20
@@ -42,14 +40,16 @@ def pack_documents(
     id lies in exactly one piece, and all sequences but the last are full.
 
     ``mixture`` gives some sources a target share of each sequence. The others divide what is left by their tokens, so
-    without it every sequence mirrors the corpus. When a queue runs dry, the rest take over its share. Sources that are
-    neither named nor among the ``MAX_QUEUES`` largest wait in one common queue.
+    without it every sequence mirrors the corpus. When a queue runs dry, the rest take over its share. There are as many
+    queues for the largest unnamed sources as a sequence has tokens. Any further ones are due less than a token of each
+    sequence, and take turns by whole documents in one common queue.
 
-    A null text is empty and gives ``end_id`` alone. Null is a source like any other, and ids may be null. A repeated
-    row is packed as often as it occurs.
+    A null text is empty and gives ``end_id`` alone. Null is a source like any other, and the only one of a table
+    without that column. Ids may be null. A repeated row is packed as often as it occurs. A very long text is tokenized
+    whole in one task, and an empty table gives no pieces.
     """
     tokenized = stored(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
-    queued, lengths, shares = _queues(tokenized.drop("ids"), mixture or {})
+    queued, lengths, shares = _queues(tokenized.drop("ids"), mixture or {}, sequence_length)
     schedule = RoundRobin.of(lengths, shares, sequence_length)
 
     # Within a queue, documents wait in the order of a hash, which breaks up runs of related ids.
@@ -141,13 +141,16 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), end_id.to_bytes(ID_BYTES, "little"), b"")
             yield chunk.drop_columns("text").append_column("ids", ids)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
+    source = F.col("source") if "source" in docs.columns else F.lit(None)
+    texts = docs.select(F.col("doc_id").cast("bigint"), source.cast("string").alias("source"), "text")
     return texts.mapInArrow(tokenize, "doc_id bigint, source string, ids binary").selectExpr(
         "*", f"length(ids) DIV {ID_BYTES} AS doc_tokens", "monotonically_increasing_id() AS row"
     )
 
 
-def _queues(docs: DataFrame, mixture: Mapping[str | None, float]) -> tuple[DataFrame, list[int], list[float]]:
+def _queues(
+    docs: DataFrame, mixture: Mapping[str | None, float], n_unnamed: int
+) -> tuple[DataFrame, list[int], list[float]]:
     """The documents with their ``queue``, and every queue's tokens and share. The common queue is the last."""
     if any(share < 0 for share in mixture.values()):
         raise ValueError("A source's share cannot be negative.")
@@ -155,7 +158,7 @@ def _queues(docs: DataFrame, mixture: Mapping[str | None, float]) -> tuple[DataF
     by_source = docs.rollup("source").agg(F.grouping_id().alias("is_total"), F.sum("doc_tokens").alias("n_tokens"))
     ranked = by_source.orderBy(
         F.desc("is_total"), F.coalesce(named, F.lit(None in mixture)).desc(), F.desc("n_tokens"), "source"
-    ).take(1 + max(MAX_QUEUES, len(mixture)))
+    ).take(1 + len(mixture) + n_unnamed)
     own = {row.source: row.n_tokens for row in ranked[1:]}
     lengths = [*own.values(), sum(row.n_tokens for row in ranked[:1]) - sum(own.values())]
 
