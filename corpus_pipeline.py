@@ -34,9 +34,10 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark, and count the characters of the marked texts anew."""
+    """Replace credentials by a mark, and count the ``n_chars`` of the marked texts anew if there is such a column."""
     n_chars = F.when(F.col("text").contains(MARK), F.length("text")).otherwise(F.col("n_chars"))
-    return redact_secrets(spread(docs)).withColumn("n_chars", n_chars)
+    redacted = redact_secrets(spread(docs))
+    return redacted.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

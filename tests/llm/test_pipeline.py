@@ -66,3 +66,8 @@ def test_a_stage_takes_odd_rows_and_removes_only_its_own_cases(spark, data_dir,
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir_with(spark, tmp_path, [])).collect() == []
+
+
+def test_secrets_are_masked_in_a_table_without_a_character_count(spark):
+    docs = documents(spark, [(1, "nothing to hide")]).select("doc_id", "text")
+    assert corpus_pipeline.mask_secrets(spark, docs, "").collect() == docs.collect()
