@@ -37,7 +37,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
     ``hit_spans`` are the maximal ``(start, end)`` runs of words inside exact occurrences of benchmark windows, and
     ``item_ids`` their items, each once and sorted as strings. ``near_item_ids`` also has the items whose windows occur
     with up to ``slop`` words put in. A null or empty text has no words. Ids may be null, and repeated rows get the
-    same answer.
+    same answer. A very long text is indexed whole by one task, and an empty table gives no rows.
     """
     index = stored(build_positional_index(docs), "index")
     matches = benchmark_matches(index, benchmark, window_words, slop)

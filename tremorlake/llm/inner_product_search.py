@@ -42,6 +42,7 @@ def top_inner_products(
     Both tables are ``(vec_id, vector)`` with integer components. An item with the query's own id is no candidate. Ties
     go to the smaller id, and a repeated row counts once. A shorter vector is filled up with zeros, and a score beyond
     the range of a long becomes its nearest end. Rows with a null id, vector or component take no part.
+    If either table is empty, there are no rows.
     """
 
     def usable(rows: DataFrame, is_query: bool) -> DataFrame:

@@ -43,7 +43,8 @@ def stupid_backoff_scores(
 
     The counts are those of all of ``corpus``. Without one, each row is scored by the counts of all *other* rows of
     ``docs``, since it would otherwise vouch for its own n-grams; a repeated row is such another row. A null or wordless
-    text has score 0 and a null perplexity. Ids are only passed through and may be null.
+    text has score 0 and a null perplexity. Ids are only passed through and may be null. A very long text is scored
+    whole by one task, and an empty table gives no rows.
     """
     blocks, n_bytes = _blocks(docs)
     training, n_training_bytes = (None, 0) if corpus is None else _blocks(corpus)

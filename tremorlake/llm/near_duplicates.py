@@ -43,7 +43,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Texts are linked if the weighted Jaccard similarity of their shingle counts reaches the threshold, ignoring case and
     punctuation; a class is all that links join. A text shorter than a shingle is one shingle. Texts without words are
     linked only if they are equal, and null is empty. Repeated rows get the same answer. A null id stands for its class
-    only if there is no other.
+    only if there is no other. A very long text is shingled whole by one task, and an empty table gives no rows.
     """
     return _classified(docs, likeness).selectExpr(
         "doc.doc_id", "representative.doc_id AS class_id", "class_size", "doc = representative AS is_representative"

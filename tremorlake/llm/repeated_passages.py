@@ -36,6 +36,7 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFram
     A UTF-8 byte goes if it lies in a string of ``min_length`` bytes that also starts anywhere else, in the same
     document too; no copy is spared. ``kept`` is binary, since a run may end inside a character. A null text is empty,
     and a text shorter than ``min_length`` stays whole. A repeated row is a copy like any other, and ids may be null.
+    A very long text must fit one task, though its pieces are sorted by many. An empty table gives no rows.
     """
     spans, n_spans = stored_counted(repeated_spans(docs, min_length), "removed")
     removed = spans.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))

@@ -63,6 +63,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 
     Each rule finds its leftmost matches that do not overlap. Spans are sorted by start and then in the order of the
     rules. A null or empty text has none. Ids may be null or repeated, and every row is judged by its own text.
+    A very long text is scanned whole by one task, and an empty table gives no rows.
     ``index`` is a stored trigram index of ``docs``, if there is one.
     """
     return _scanned(docs, rules, index).selectExpr(

@@ -33,6 +33,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     The host follows the first ``://`` and has A to Z in lower case; the path ends before any query or fragment. Both
     are empty for a null URL or one without ``://``. Of equally long rules, one that blocks wins. Where none fits,
     ``rule`` is null and the verdict is ``default``. Ids are only passed through, and repeated rows stay repeated.
+    A very long URL is read whole, and an empty table gives no rows.
     """
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
