@@ -9,7 +9,7 @@ from tests.support import assert_rows, day, frame, history_of, mse, rows_of
 from tremorlake.forecasting import cross_region, per_series
 from tremorlake.forecasting.cross_region import forecast_with_context
 from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows
-from tremorlake.forecasting.folds import held_out
+from tremorlake.forecasting.folds import held_out, whole_history
 from tremorlake.forecasting.level_search import Block, Growth, Splits
 from tremorlake.forecasting.trees import Boosting
 from tremorlake.forecasting.tuning import draw_trials
@@ -142,6 +142,14 @@ def test_the_tuned_model_is_published_and_a_rerun_after_a_stop_fits_nothing(spar
     assert [val for *_, val in exported] == table.predicted.dropna().tolist()
 
 
+def test_a_history_without_folds_publishes_nothing_but_can_be_fitted_whole(spark, store):
+    history = history_of(spark, {("count", 1): [2.0] * 11})
+    assert jobs.publish_across_regions(history, store).isEmpty()
+    samples = ModelData.of(history).samples
+    forecaster = cross_region.fit(samples, whole_history(samples), {"count": Boosting()})
+    assert rows_of(forecaster.predict(samples), "predicted") == [(2.0,)] * 3
+
+
 def test_explanations_name_the_source_and_add_up(spark, store):
     series = {("count", n): noise(n, 128) for n in range(2, 8)}
     series |= {("count", 8): trailing_means(series["count", 5]), ("count", 9): [1.0] * 128, ("count", 1): noise(1, 50)}

@@ -3,12 +3,26 @@
 import numpy as np
 import pytest
 
-from tests.support import distances_km, document, events_at, feature, instant, place, rows_of, table
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    distances_km,
+    document,
+    events_at,
+    feature,
+    instant,
+    place,
+    rows_of,
+    table,
+)
+from tremorlake.jobs.alerts import index_catalog
 from tremorlake.operators.ordering import join_as_of
+from tremorlake.plans import alerts, alerts_sql
 from tremorlake.plans.streams import point_in_time_alerts
 from tremorlake.sources.tables import small_table
-from tremorlake.spatial import site_index
+from tremorlake.spatial import neighbours, site_index
 from tremorlake.spatial.site_index import SiteIndex
+from tremorlake.store import Store
 
 SITES = "site int, lon double, lat double, known_at timestamp"
 PILE = (-31.0, 0.01)
@@ -87,6 +101,15 @@ def test_small_segments_are_merged_and_revised_sites_move(spark, index, sites, m
     checked_search(index, np.vstack([moved, sites[1:1400]]), 20, [*PLACES, tuple(sites[0, 1:3] + 1e-6)])
 
 
+def test_requests_are_answered_from_a_stored_index_without_sorting_the_catalog(spark, tmp_path, monkeypatch):
+    data_dir = data_folder("sf0.001")
+    index_catalog(Store.at(spark, tmp_path, data_dir))
+    for module in (neighbours, site_index):
+        monkeypatch.delattr(module, "z_order")
+    answers = alerts.answer_alert_requests(spark, data_dir, str(tmp_path))
+    assert_matches_sql(answers, alerts_sql.ANSWER_ALERT_REQUESTS, data_dir)
+
+
 def test_versions_of_a_hot_key_are_carried_across_ranges(spark, many_partitions):
     random = np.random.default_rng(2)
     keys = [1] * 150 + [2, 3, 3, None]

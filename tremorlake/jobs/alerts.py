@@ -17,7 +17,7 @@ from tremorlake.operators.alerts import (
     verdicts_when_asked,
 )
 from tremorlake.operators.catalog import located
-from tremorlake.operators.nearby import as_queries, distinct_positions, nearest_events_in_metres
+from tremorlake.operators.nearby import as_queries, distinct_positions, nearest_events_in_metres, nearest_indexed_events
 from tremorlake.operators.published import ServedForecasts
 from tremorlake.operators.regions import region_grid
 from tremorlake.operators.skew import probe
@@ -25,6 +25,7 @@ from tremorlake.operators.users import inhabited_places, places_when_asked
 from tremorlake.sources.stored import commit
 from tremorlake.sources.tables import PLACE
 from tremorlake.spatial.boxes import BoxGrid
+from tremorlake.spatial.site_index import SiteIndex
 from tremorlake.store import Store
 from tremorlake.workspace import concurrently, materialize
 
@@ -65,11 +66,17 @@ def deliver_answers(
     lines: DataFrame,
     forecasts: DataFrame,
     store: Store,
+    index: SiteIndex | None = None,
 ) -> DataFrame:
     """Write one JSON line per alert request to ``full_answers`` and return a row per request and event.
 
     Only the users who asked are located, and each of their positions is searched once however often they asked.
+    A stored ``index`` of the events spares the search their sorting.
     """
+
+    def search(positions: DataFrame, sites: DataFrame) -> DataFrame:
+        return nearest_indexed_events(positions, index) if index else nearest_events_in_metres(positions, sites)
+
     askers = probe(requests.where("route = 'alert'").select("user_id").distinct(), users, ["user_id"], "inner")
     homes, served = concurrently(
         store.spark,
@@ -77,7 +84,7 @@ def deliver_answers(
         lambda: ServedForecasts.of(forecasts),
     )
     answers = materialize(answer_requests(requests, homes, served))
-    shown = materialize(shown_events(distinct_positions(as_queries(answers)), events, nearest_events_in_metres))
+    shown = materialize(shown_events(distinct_positions(as_queries(answers)), events, search))
     delivered = attach_listings(answers, event_listings(shown)).select("json")
     commit(store.spark, delivered.write.format("text"), store.path("full_answers"))
     return attach_events(answers, shown)
@@ -115,7 +122,7 @@ def answer_as_of_then(
     asked = requests.where("route = 'alert'").select("request_id", "user_id", "requested_at").distinct()
 
     def judge() -> DataFrame:
-        placed = places_when_asked(materialize(asked), users, changes)
+        placed = materialize(places_when_asked(materialize(asked), users, changes))
         return materialize(verdicts_when_asked(placed, hits, grid, forecasts))
 
     verdicts, _ = concurrently(store.spark, judge, lambda: index_catalog(store))

@@ -18,6 +18,7 @@ from tremorlake.sources.tables import PLACE
 from tremorlake.spatial.boxes import BoxGrid
 from tremorlake.spatial.neighbours import QUERY, SEARCH
 from tremorlake.spatial.site_index import SiteIndex
+from tremorlake.workspace import materialize
 
 VERDICT = ["status", "region_id", "magnitude", "quake_count"]
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
@@ -61,7 +62,8 @@ def answer_requests(requests: DataFrame, homes: DataFrame, forecasts: ServedFore
 
 def verdicts_when_asked(placed: DataFrame, hits: DataFrame, grid: BoxGrid, forecasts: ServedForecasts) -> DataFrame:
     """For the requests of ``places_when_asked``: that place's position, and its verdict on the request's UTC day."""
-    homes = grid.first_box(geocode(placed, hits).drop(*PLACE)).selectExpr("*", f"{utc_date('requested_at')} AS day")
+    positions = geocode(placed, probe(placed.select(*PLACE).distinct(), hits, PLACE, "inner")).drop(*PLACE)
+    homes = materialize(grid.first_box(positions).selectExpr("*", f"{utc_date('requested_at')} AS day"))
     kept = ["request_id", "user_id", "change_id", "requested_at", "lon", "lat"]
     return _with_verdict(forecasts.attach(homes, "day"), *kept)
 

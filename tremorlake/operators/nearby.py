@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tremorlake.functions.dates import LAST_MILLISECOND
 from tremorlake.functions.geo import haversine_km
 from tremorlake.operators.catalog import located
 from tremorlake.operators.skew import join_lookup
 from tremorlake.spatial.neighbours import PER_SEARCH, QUERY, SPHERE_IN_METRES, nearest_sites, summarise_within
+from tremorlake.spatial.site_index import SiteIndex
 
 N_NEAREST = 100
 APPROXIMATE_STRETCH = 1.1
@@ -34,6 +36,13 @@ def nearest_events_in_metres(queries: DataFrame, events: DataFrame, k: int = N_N
     return _with_recency_rank(found.withColumnRenamed("distance", "distance_m"), PER_SEARCH)
 
 
+def nearest_indexed_events(queries: DataFrame, index: SiteIndex, k: int = N_NEAREST) -> DataFrame:
+    """Like ``nearest_events_in_metres``, among all the events of a stored index, which need not be sorted again."""
+    at_the_end = queries.selectExpr(*QUERY, f"timestamp_millis({LAST_MILLISECOND + 1}) AS as_of")
+    found = index.nearest(at_the_end, k, SPHERE_IN_METRES).drop("as_of")
+    return _with_recency_rank(found.withColumnRenamed("distance", "distance_m"), PER_SEARCH)
+
+
 def nearly_nearest_events(queries: DataFrame, events: DataFrame, k: int = N_NEAREST) -> DataFrame:
     """Like ``nearest_events``, but each rank may be 1.1 times as far as the exact one, plus half a kilometre.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.jobs.alerts import deliver_alerts, deliver_answers
+from tremorlake.jobs.alerts import deliver_alerts, deliver_answers, index_catalog
 from tremorlake.operators import nearby
 from tremorlake.operators.alerts import exposure
 from tremorlake.operators.catalog import lookback
@@ -25,8 +25,16 @@ def user_alerts(spark: SparkSession, data_dir: str, output: str | None = None, t
 
 
 def answer_alert_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer every alert request in full: that day's forecast for the user's region and the 100 nearest earthquakes."""
-    return deliver_answers(*read_tables(spark, data_dir, "app_requests", *_ALERT_TABLES), Store.at(spark, output))
+    """Answer every alert request in full: that day's forecast for the user's region and the 100 nearest earthquakes.
+
+    With an output, that store's catalog is indexed there by position once, and later runs search the index.
+    """
+    store = Store.at(spark, output, data_dir)
+    requests, users, hits, events, *rest = read_tables(spark, data_dir, "app_requests", *_ALERT_TABLES)
+    if output is None:
+        return deliver_answers(requests, users, hits, events, *rest, store)
+    index_catalog(store)
+    return deliver_answers(requests, users, hits, store.catalog.read(), *rest, store, store.event_index)
 
 
 def region_exposure(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -33,6 +33,7 @@ from tremorlake.spatial.neighbours import (
     SEARCH,
     SPHERE,
     TOP_BITS,
+    Geometry,
     narrow,
     open_runs,
     start_searches,
@@ -96,11 +97,11 @@ class SiteIndex:
         kept = self._read("sites", touched)[0].join(ids, self.site_id, "left_anti")
         self._replace(touched, kept.unionByName(sites, allowMissingColumns=True), through)
 
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+    def nearest(self, queries: DataFrame, k: int, unit: Geometry = SPHERE) -> DataFrame:
         """For distinct ``queries(query_lon, query_lat, as_of)``, the ``k`` nearest of the sites known by then.
 
-        Returns the ``SEARCH`` columns, ``as_of``, the site's columns, ``distance`` in kilometres and ``nearness_rank``
-        from 1, ties by ``site_id``.
+        Returns the ``SEARCH`` columns, ``as_of``, the site's columns, ``distance`` on the sphere that ``unit`` measures
+        and ``nearness_rank`` from 1, ties by ``site_id``.
         """
 
         def descend(frontier: DataFrame, runs: DataFrame, parent: str, n_runs: int) -> DataFrame:
@@ -135,7 +136,7 @@ class SiteIndex:
         return (
             open_runs(frontier, sites.selectExpr(*self._columns, *SPHERE.coordinates(), "run AS parent"), 2 * n_sites)
             .where(f"known_at <= as_of AND {point_distance('query_', '')} <= reach")
-            .selectExpr(*SEARCH, "as_of", *self._columns, f"{SPHERE.distance(*QUERY, 'lon', 'lat')} AS distance")
+            .selectExpr(*SEARCH, "as_of", *self._columns, f"{unit.distance(*QUERY, 'lon', 'lat')} AS distance")
             .selectExpr("*", f"{rank} AS nearness_rank")
             .where(f"nearness_rank <= {k}")
         )
