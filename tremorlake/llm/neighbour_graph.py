@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tremorlake.llm.arrays import binary_column, flat_bytes, mix, opens_run, padded_matrix, runs, tables_of, unroll
 from tremorlake.llm.frames import LOOP_SETTINGS, Iterations, stored
 from tremorlake.operators.ordering import number_rows
-from tremorlake.operators.skew import join_lookup, n_tasks
+from tremorlake.operators.skew import join_lookup, n_tasks, parallelism
 from tremorlake.workspace import session_settings
 
 N_NEIGHBOURS = 32
@@ -173,7 +173,9 @@ def build_graph(
     members = stored(join_lookup(rows, numbered, ["vector"], "inner").select("node", "vec_id").distinct(), "members")
 
     most = min(max(components_per_block // (2 * n_neighbours * width), 1), 2**16)
-    block_size = min(max(math.ceil(n_nodes / n_tasks(rows)), LEAST_BLOCK), most)
+    # Every block gets its own copy of the vectors that it needs, so a small graph is not cut finer than need be.
+    n_blocks = max(parallelism(rows), n_tasks(rows) // 2)
+    block_size = min(max(math.ceil(n_nodes / n_blocks), LEAST_BLOCK), most)
     steps = _Descent(n_nodes, n_neighbours, width, dtype, block_size)
     return NeighbourGraph(nodes, members, _descend(nodes, steps, max_rounds), n_nodes, width, dtype, block_size)
 
