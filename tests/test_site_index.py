@@ -1,5 +1,7 @@
 """The stored spatial index against brute force, and the alerts that are answered from it. All users are made up."""
 
+import json
+
 import numpy as np
 import pytest
 
@@ -12,13 +14,17 @@ from tests.support import (
     feature,
     instant,
     place,
+    ring_text,
     rows_of,
     table,
 )
+from tremorlake import commands
 from tremorlake.jobs.alerts import index_catalog
+from tremorlake.operators.catalog import with_month
 from tremorlake.operators.ordering import join_as_of
 from tremorlake.plans import alerts, alerts_sql
 from tremorlake.plans.streams import point_in_time_alerts
+from tremorlake.sources.stored import latest_folder
 from tremorlake.sources.tables import small_table
 from tremorlake.spatial import neighbours, site_index
 from tremorlake.spatial.site_index import SiteIndex
@@ -110,6 +116,30 @@ def test_requests_are_answered_from_a_stored_index_without_sorting_the_catalog(s
     assert_matches_sql(answers, alerts_sql.ANSWER_ALERT_REQUESTS, data_dir)
 
 
+def test_an_answer_shows_revised_titles_without_opening_the_catalog(spark, store, tmp_path):
+    events = with_month(events_at(spark, [(1.0, 1.0), (2.0, 2.0)])).drop("title", "magnitude")
+    store.catalog.append(events.selectExpr("*", "'First' AS title", "1D AS magnitude"))
+    index_catalog(store)
+    store.catalog.upsert(events.where("lon = 2").selectExpr("*", "'Revised' AS title"))
+    index_catalog(store)
+    # The catalog's files are deliberately corrupted for the test, so that reading any would fail.
+    for file in (tmp_path / "store" / "catalog").rglob("*.parquet"):
+        file.write_bytes(b"not a table")
+
+    requests, regions, hits = (tmp_path / name for name in ("requests", "regions.csv", "hits"))
+    request = {"request_id": 1, "requested_at": instant(3), "route": "alert", "user_id": 1}
+    table(spark, "app_requests", [request]).write.parquet(str(requests))
+    regions.write_text(f'new_cluster_id,coordinates\n4,"{ring_text(0, 0, 2, 2)}"\n')
+    table(spark, "geocoder_hits", [{**place("Town"), "hit_rank": 0, "lon": 1.0, "lat": 1.0}]).write.parquet(str(hits))
+    store.users.replace(table(spark, "app_users", [{"user_id": 1, **place("Town")}]))
+
+    answers = commands.answer(spark, str(requests), str(regions), str(hits), store.folder)
+    shown = rows_of(answers, "recency_rank", "nearness_rank", "region_id", "title", "event_magnitude")
+    assert shown == [(1, 2, 4, "Revised", None), (2, 1, 4, "First", 1.0)]
+    delivered = json.loads(spark.read.text(latest_folder(spark, store.path("full_answers"))).first().value)
+    assert [event["title"] for event in delivered["events"]] == ["Revised", "First"]
+
+
 def test_versions_of_a_hot_key_are_carried_across_ranges(spark, many_partitions):
     random = np.random.default_rng(2)
     keys = [1] * 150 + [2, 3, 3, None]

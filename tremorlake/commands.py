@@ -15,7 +15,7 @@ from tremorlake.forecasting.tuning import N_TRIALS
 from tremorlake.functions.dates import LOOKBACK_DAYS
 from tremorlake.jobs import catalog
 from tremorlake.jobs import forecast as model_jobs
-from tremorlake.jobs.alerts import deliver_alerts
+from tremorlake.jobs.alerts import deliver_alerts, deliver_answers, index_catalog
 from tremorlake.jobs.publishing import export_map_layers, publish_files
 from tremorlake.jobs.regions import check_region_file
 from tremorlake.operators.catalog import monthly_inventory
@@ -134,6 +134,21 @@ def alerts(
     return deliver_alerts(users, hits, events, read_region_file(spark, region_file), forecasts, today, target)
 
 
+def answer(
+    spark: SparkSession, requests: str, region_file: str, geocoder_hits: str, store: str, data_dir: str | None = None
+) -> DataFrame:
+    """Answer a Parquet table of alert requests in full, from the stored users, forecasts and index of events.
+
+    The first run builds the index. Later ones read only the catalog's new commits and the files near those who ask.
+    """
+    target = Store.at(spark, store, data_dir)
+    asked = spark.read.schema(SCHEMAS["app_requests"]).parquet(requests)
+    hits = spark.read.schema(SCHEMAS["geocoder_hits"]).parquet(geocoder_hits)
+    users, lines, forecasts = target.users.read(), read_region_file(spark, region_file), target.published.read()
+    index_catalog(target)
+    return deliver_answers(asked, users, hits, target.event_index, lines, forecasts, target)
+
+
 def map_layers(
     spark: SparkSession, region_file: str, plate_file: str, store: str, data_dir: str | None = None
 ) -> DataFrame:

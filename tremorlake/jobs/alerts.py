@@ -31,7 +31,7 @@ from tremorlake.workspace import concurrently, materialize
 
 # An event counts as known from when it was fetched. One that was imported or revised has only its own time.
 _INDEXED = [
-    *("event_id", "lon", "lat", "event_time"),
+    *("event_id", "lon", "lat", "event_time", "title", "magnitude"),
     "coalesce(fetched_at, event_time) AS known_at",
     "poll_id IS NOT NULL AS polled",
 ]
@@ -62,20 +62,21 @@ def deliver_answers(
     requests: DataFrame,
     users: DataFrame,
     hits: DataFrame,
-    events: DataFrame,
+    events: DataFrame | SiteIndex,
     lines: DataFrame,
     forecasts: DataFrame,
     store: Store,
-    index: SiteIndex | None = None,
 ) -> DataFrame:
     """Write one JSON line per alert request to ``full_answers`` and return a row per request and event.
 
     Only the users who asked are located, and each of their positions is searched once however often they asked.
-    A stored ``index`` of the events spares the search their sorting.
+    A table of ``events`` is sorted for the search. Of a stored index, only the files around those positions are read.
     """
 
-    def search(positions: DataFrame, sites: DataFrame) -> DataFrame:
-        return nearest_indexed_events(positions, index) if index else nearest_events_in_metres(positions, sites)
+    def search(positions: DataFrame) -> DataFrame:
+        if isinstance(events, SiteIndex):
+            return nearest_indexed_events(positions, events)
+        return shown_events(positions, events, nearest_events_in_metres)
 
     askers = probe(requests.where("route = 'alert'").select("user_id").distinct(), users, ["user_id"], "inner")
     homes, served = concurrently(
@@ -84,7 +85,7 @@ def deliver_answers(
         lambda: ServedForecasts.of(forecasts),
     )
     answers = materialize(answer_requests(requests, homes, served))
-    shown = materialize(shown_events(distinct_positions(as_queries(answers)), events, search))
+    shown = materialize(search(distinct_positions(as_queries(answers))))
     delivered = attach_listings(answers, event_listings(shown)).select("json")
     commit(store.spark, delivered.write.format("text"), store.path("full_answers"))
     return attach_events(answers, shown)

@@ -37,9 +37,9 @@ def nearest_events_in_metres(queries: DataFrame, events: DataFrame, k: int = N_N
 
 
 def nearest_indexed_events(queries: DataFrame, index: SiteIndex, k: int = N_NEAREST) -> DataFrame:
-    """Like ``nearest_events_in_metres``, among all the events of a stored index, which need not be sorted again."""
+    """Like ``nearest_events_in_metres``, among all the events of a stored index, and with the details it holds."""
     at_the_end = queries.selectExpr(*QUERY, f"timestamp_millis({LAST_MILLISECOND + 1}) AS as_of")
-    found = index.nearest(at_the_end, k, SPHERE_IN_METRES).drop("as_of")
+    found = index.nearest(at_the_end, k, SPHERE_IN_METRES, detailed=True).drop("as_of")
     return _with_recency_rank(found.withColumnRenamed("distance", "distance_m"), PER_SEARCH)
 
 

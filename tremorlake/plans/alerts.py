@@ -34,7 +34,7 @@ def answer_alert_requests(spark: SparkSession, data_dir: str, output: str | None
     if output is None:
         return deliver_answers(requests, users, hits, events, *rest, store)
     index_catalog(store)
-    return deliver_answers(requests, users, hits, store.catalog.read(), *rest, store, store.event_index)
+    return deliver_answers(requests, users, hits, store.event_index, *rest, store)
 
 
 def region_exposure(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

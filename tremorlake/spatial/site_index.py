@@ -12,6 +12,7 @@ known, which tells a query how many of them it can count on at its own moment.
 import math
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +63,15 @@ class SiteIndex:
 
     A segment counts once ``files`` lists it, so a change that was stopped midway leaves the index as it was. Every
     change records a number, such as the commit of the table that the index has caught up with.
+
+    ``details`` names the columns that are only shown, such as titles. They are fetched after the ranking.
     """
 
     spark: SparkSession
     location: str
     schema: str
     site_id: str
+    details: Sequence[str] = ()
 
     @property
     def files(self) -> StoredTable:
@@ -97,11 +101,11 @@ class SiteIndex:
         kept = self._read("sites", touched)[0].join(ids, self.site_id, "left_anti")
         self._replace(touched, kept.unionByName(sites, allowMissingColumns=True), through)
 
-    def nearest(self, queries: DataFrame, k: int, unit: Geometry = SPHERE) -> DataFrame:
+    def nearest(self, queries: DataFrame, k: int, unit: Geometry = SPHERE, detailed: bool = False) -> DataFrame:
         """For distinct ``queries(query_lon, query_lat, as_of)``, the ``k`` nearest of the sites known by then.
 
         Returns the ``SEARCH`` columns, ``as_of``, the site's columns, ``distance`` on the sphere that ``unit`` measures
-        and ``nearness_rank`` from 1, ties by ``site_id``.
+        and ``nearness_rank`` from 1, ties by ``site_id``. Only a ``detailed`` result has the ``details``.
         """
 
         def descend(frontier: DataFrame, runs: DataFrame, parent: str, n_runs: int) -> DataFrame:
@@ -133,13 +137,15 @@ class SiteIndex:
 
         frontier, sites, n_sites = read_for(frontier, "sites", f"parent >> {ROW_BITS - RUN_BITS}")
         rank = f"row_number() OVER ({PER_SEARCH}, as_of ORDER BY distance, {self.site_id})"
-        return (
-            open_runs(frontier, sites.selectExpr(*self._columns, *SPHERE.coordinates(), "run AS parent"), 2 * n_sites)
+        ranked = [name for name in self._columns if name not in self.details]
+        found = (
+            open_runs(frontier, sites.selectExpr(*ranked, *SPHERE.coordinates(), "run AS parent"), 2 * n_sites)
             .where(f"known_at <= as_of AND {point_distance('query_', '')} <= reach")
-            .selectExpr(*SEARCH, "as_of", *self._columns, f"{unit.distance(*QUERY, 'lon', 'lat')} AS distance")
+            .selectExpr(*SEARCH, "as_of", *ranked, f"{unit.distance(*QUERY, 'lon', 'lat')} AS distance")
             .selectExpr("*", f"{rank} AS nearness_rank")
             .where(f"nearness_rank <= {k}")
         )
+        return probe(found, sites.select(self.site_id, *self.details), [self.site_id], "inner") if detailed else found
 
     @property
     def _columns(self) -> list[str]:

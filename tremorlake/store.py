@@ -50,9 +50,12 @@ class Store:
 
     @property
     def event_index(self) -> SiteIndex:
-        """The catalog's located events by position."""
-        schema = "event_id string, lon double, lat double, event_time timestamp, known_at timestamp, polled boolean"
-        return SiteIndex(self.spark, self.path("event_index"), schema, "event_id")
+        """The catalog's located events by position, with all that an alert shows of them."""
+        schema = (
+            "event_id string, lon double, lat double, event_time timestamp, known_at timestamp, polled boolean, "
+            "title string, magnitude double"
+        )
+        return SiteIndex(self.spark, self.path("event_index"), schema, "event_id", details=["title", "magnitude"])
 
     @property
     def poll_log(self) -> StoredTable:
