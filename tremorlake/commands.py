@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.forecasting import cross_region, per_series, pooled
 from tremorlake.forecasting.tuning import N_TRIALS
 from tremorlake.functions.dates import LOOKBACK_DAYS
-from tremorlake.jobs import catalog
+from tremorlake.jobs import catalog, retention
 from tremorlake.jobs import forecast as model_jobs
 from tremorlake.jobs.alerts import deliver_alerts, deliver_answers, index_catalog
 from tremorlake.jobs.publishing import export_map_layers, publish_files
@@ -168,3 +168,8 @@ def compact(
     stored = getattr(Store.at(spark, store, data_dir), table)
     stored.compact()
     return stored.read()
+
+
+def spent_folders(spark: SparkSession, store: str) -> DataFrame:
+    """List the commit folders that no job will read again, with their sizes, for a retention policy to remove."""
+    return retention.spent_folders(Store.at(spark, store))

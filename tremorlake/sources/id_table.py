@@ -71,6 +71,11 @@ class IdTable:
         if not parts:
             self._add_part(parts, loose)
 
+    def through(self) -> int | None:
+        """The last commit whose keys are in a part; none while no part counts."""
+        parts, _, _ = self._contents()
+        return parts[-1].last if parts else None
+
     def _contents(self) -> tuple[list[_Part], DataFrame, int]:
         """The parts that count, oldest first; the rows that none of them holds; and how many commits those are."""
         commits = finished_commits(self.table.spark, self.table.location)

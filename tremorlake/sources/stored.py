@@ -97,7 +97,7 @@ class StoredTable:
 
     def read(self, through: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was after commit ``through``. Later writes do not alter the result."""
-        base, later = self._current(through)
+        base, later = self.live_commits(through)
         rows = self._with_seed(base + [done for done in later if done.kind == APPEND])
         if overwriting := [done for done in later if done.kind != APPEND]:
             kept = rows.join(self._scan(overwriting).select(*self.key), list(self.key), "left_anti")
@@ -106,7 +106,7 @@ class StoredTable:
 
     def read_versions(self) -> DataFrame:
         """The table's rows together with some that they have replaced. Unlike ``read``, this is a plain scan."""
-        base, later = self._current()
+        base, later = self.live_commits()
         return self._with_seed(base + later)
 
     def read_written(self, commits: list[Commit]) -> DataFrame:
@@ -152,7 +152,7 @@ class StoredTable:
 
     def merge_small_commits(self, allowed: int = MAX_SMALL_COMMITS) -> None:
         """Fold the appends and upserts into one commit if there are too many. The bulk of the table stays as it is."""
-        _, later = self._current()
+        _, later = self.live_commits()
         if len(later) > allowed:
             self._write(self._newest_rows(later), MERGED)
 
@@ -164,7 +164,7 @@ class StoredTable:
         """The number of the last finished commit, or 0."""
         return max((done.number for done in finished_commits(self.spark, self.location)), default=0)
 
-    def _current(self, through: float = math.inf) -> tuple[list[Commit], list[Commit]]:
+    def live_commits(self, through: float = math.inf) -> tuple[list[Commit], list[Commit]]:
         """The commits that still count: the full and bulk ones, and the small ones."""
         base, later = [], []
         for done in finished_commits(self.spark, self.location):

@@ -35,6 +35,11 @@ class Store:
         """The location of a table, report or export."""
         return f"{self.folder}/{name}"
 
+    def tables(self) -> dict[str, StoredTable]:
+        """The maintained tables by name."""
+        members = {name: getattr(self, name) for name, member in vars(Store).items() if isinstance(member, property)}
+        return {name: member for name, member in members.items() if isinstance(member, StoredTable)}
+
     @property
     def catalog(self) -> StoredTable:
         """The events, split by month. One that came from the feed records the poll and feature it was taken from."""

@@ -44,6 +44,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return files, files.makeQualified(named)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    files, folder = hadoop_path(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size, which comes from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
