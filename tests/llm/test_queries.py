@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import in_any_order, words_of
 from tests.llm.test_graph_search import checked_recall
 from tests.llm.test_near_duplicates import classes_of
-from tests.llm.test_repeated_passages import repeated_runs
+from tests.llm.test_repeated_passages import with_leftovers
 from tests.llm.test_sharding import shard_bytes
 from tests.support import assert_matches_sql, data_folder
 from tremorlake.llm import queries, queries_sql
@@ -104,8 +104,8 @@ def test_benchmark_overlap(spark, data_dir, texts):
 
 def test_repeated_bytes(spark, data_dir, texts):
     expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(runs), sha256(kept).hexdigest())
-        for doc_id, (n_bytes, runs, kept) in zip(texts, repeated_runs(texts.values(), 400))
+        (doc_id, n_bytes, n_bytes - len(kept), len(runs), sha256(kept).hexdigest(), sum(b - a for a, b in runs + left))
+        for doc_id, (n_bytes, runs, kept, left) in zip(texts, with_leftovers(texts.values()))
     ]
     assert in_any_order(queries.repeated_bytes(spark, data_dir)) == in_any_order(expected)
 

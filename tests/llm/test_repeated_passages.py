@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, first_arguments, in_any_order, prose, with_odd_rows
 from tremorlake.llm import repeated_passages
-from tremorlake.llm.repeated_passages import remove_repeated_passages, repeated_spans
+from tremorlake.llm.repeated_passages import remove_and_report, remove_repeated_passages, repeated_spans
 from tremorlake.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 
 
@@ -25,6 +25,25 @@ def repeated_runs(texts, length):
         yield len(text), [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
+def with_leftovers(texts):
+    """What removal at 400 bytes does to each text, and its runs of over 50 words that still repeat at 200."""
+    removals, texts = list(repeated_runs(texts, 400)), [(text or "").encode() for text in texts]
+
+    def windows(text, removed):
+        edges = [0, *(edge for run in removed for edge in run), len(text)]
+        return [at for start, end in zip(edges[::2], edges[1::2]) for at in range(start, end - 199)]
+
+    starts = [windows(text, removed) for text, (_, removed, _) in zip(texts, removals)]
+    counts = Counter(text[at : at + 200] for text, own in zip(texts, starts) for at in own)
+    for text, own, removal in zip(texts, starts, removals):
+        covered = bytearray(len(text))
+        for at in own:
+            if counts[text[at : at + 200]] > 1:
+                covered[at : at + 200] = b"x" * 200
+        runs = (run.span() for run in re.finditer(b"x+", covered))
+        yield *removal, [(start, end) for start, end in runs if len(text[start:end].split()) > 50]
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -68,6 +87,20 @@ def test_removal_equals_brute_force(spark, request, plan):
     assert in_any_order(remove_repeated_passages(documents(spark, rows))) == in_any_order(expected)
 
 
+def test_passages_too_short_to_remove_are_reported_by_their_words(spark, as_if_vast):
+    enough, too_few = (" ".join(f"{mark}{n:03}" for n in range(size)) for mark, size in (("é", 51), ("w", 50)))
+    article = prose(1, 200)
+    texts = [f"<{enough}>{too_few}<", f"{article}[{enough}]{too_few}[", article, f"({too_few})", enough[:199]]
+    rows = with_odd_rows(texts)
+    expected = [(doc_id, *found) for (doc_id, _), found in zip(rows, with_leftovers([text for _, text in rows]))]
+    assert [len(row[4]) for row in expected[:5]] == [1, 1, 0, 0, 0] and expected[0][4] == [(1, 306)]
+    assert in_any_order(remove_and_report(documents(spark, rows))) == in_any_order(expected)
+
+
+def test_nothing_to_report(spark):
+    assert remove_and_report(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("length", [3, 50, 400])
 def test_crowded_anchors_are_split_without_loss(spark, as_if_vast, monkeypatch, length):
     passes = first_arguments(monkeypatch, repeated_passages, "_sort_blocks")

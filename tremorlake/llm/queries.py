@@ -14,7 +14,7 @@ from tremorlake.llm.near_duplicates import near_duplicate_classes
 from tremorlake.llm.neighbour_graph import build_graph
 from tremorlake.llm.packing import pack_documents
 from tremorlake.llm.quality import fit_quality_model, quality_score
-from tremorlake.llm.repeated_passages import remove_repeated_passages
+from tremorlake.llm.repeated_passages import remove_and_report
 from tremorlake.llm.secret_scan import BASE_RULES, find_secrets
 from tremorlake.llm.sharding import assign_shards
 from tremorlake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -84,13 +84,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from every document, and a digest of what it leaves."""
-    return remove_repeated_passages(_documents(spark, data_dir), 400).selectExpr(
+    """What removing all repeated strings of 400 bytes takes from every document, and a digest of what it leaves.
+
+    ``n_repeated`` counts the removed bytes together with those of the passages of over 50 words, and at least 200
+    bytes, that still repeat afterwards.
+    """
+    return remove_and_report(_documents(spark, data_dir), 400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(concat(removed, leftover), 0L, (total, run) -> total + run.end - run.start) AS n_repeated",
     )
 
 

@@ -14,7 +14,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import GOLDEN, flat_bytes, group_chunks, opens_run, row_chunks, runs, unroll
@@ -39,15 +39,43 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFram
     A very long text must fit one task, though its pieces are sorted by many. An empty table gives no rows.
     """
     spans, n_spans = stored_counted(repeated_spans(docs, min_length), "removed")
-    removed = spans.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
+    return _cut_out(_with_runs(docs, n_spans, removed=spans))
+
+
+def remove_and_report(
+    docs: DataFrame, min_length: int = 400, short_length: int = 200, min_words: int = 51
+) -> DataFrame:
+    """Like ``remove_repeated_passages``, with the ``leftover`` passages that were too short to go and still repeat.
+
+    The stretches between the removed runs are sorted once more, to a depth of ``short_length`` bytes. A leftover
+    is a maximal run that their repeated strings cover, if it has ``min_words`` words between ASCII white space. Its
+    ``(start, end)`` count the bytes of the input. Nothing is reported for a passage whose other copies have all gone.
+    """
+    spans, n_spans = stored_counted(repeated_spans(docs, min_length), "removed")
+    starts, ends = "array_prepend(removed.end, 0L)", "array_append(removed.start, bigint(length(bytes)))"
+    stretch = "struct(start AS origin, substring(bytes, start + 1, end - start) AS bytes)"
+    stretches = F.expr(f"inline(zip_with({starts}, {ends}, (start, end) -> {stretch}))")
+    rest = _with_runs(docs, n_spans, removed=spans).select("doc", stretches)
+    shorter, n_shorter = stored_counted(_repeats(rest, short_length, MAX_PIECES_PER_ANCHOR), "leftover")
+
+    passage = "decode(substring(bytes, run.start + 1, run.end - run.start), 'ISO-8859-1')"
+    wordy = F.expr(rf"filter(leftover, run -> regexp_count({passage}, r'\S+') >= {min_words}) AS leftover")
+    return _cut_out(_with_runs(docs, n_spans + n_shorter, removed=spans, leftover=shorter), wordy)
+
+
+def _with_runs(docs: DataFrame, n_spans: int, **kinds: DataFrame) -> DataFrame:
+    """Every row's ``doc`` and ``bytes``, and a sorted list of its spans of each kind."""
+    spans = reduce(DataFrame.union, (own.withColumn("kind", F.lit(kind)) for kind, own in kinds.items()))
+    lists = (f"sort_array(collect_list(struct(start, end)) FILTER (WHERE kind = '{kind}')) AS {kind}" for kind in kinds)
     texts = keyed_texts(docs).selectExpr("doc", "cast(text AS binary) AS bytes")
-    cut = F.arrow_udf(_without_spans, "binary")(F.expr("if(removed IS NULL, NULL, bytes)"), "removed")
-    return join_findings(texts, texts["doc"], removed, n_spans, "left").select(
-        "doc.doc_id",
-        F.expr("bigint(length(bytes)) AS n_bytes"),
-        F.expr("coalesce(removed, array()) AS removed"),
-        F.coalesce(cut, "bytes").alias("kept"),
-    )
+    marked = join_findings(texts, texts["doc"], spans.groupBy("doc").agg(*map(F.expr, lists)), n_spans, "left")
+    return marked.withColumns({kind: F.coalesce(kind, F.array()) for kind in kinds})
+
+
+def _cut_out(marked: DataFrame, *more: Column) -> DataFrame:
+    cut = F.arrow_udf(_without_spans, "binary")(F.expr("if(size(removed) = 0, NULL, bytes)"), "removed")
+    n_bytes = F.expr("bigint(length(bytes)) AS n_bytes")
+    return marked.select("doc.doc_id", n_bytes, "removed", F.coalesce(cut, "bytes").alias("kept"), *more)
 
 
 def repeated_spans(docs: DataFrame, min_length: int, max_pieces: int = MAX_PIECES_PER_ANCHOR) -> DataFrame:
@@ -57,9 +85,14 @@ def repeated_spans(docs: DataFrame, min_length: int, max_pieces: int = MAX_PIECE
     number of copies of a passage. Each of those passes on one of every different window. These are dealt again, by
     longer anchors and at last by the whole window, until no anchor is crowded.
     """
+    texts = keyed_texts(docs).selectExpr("doc", "0L AS origin", "cast(text AS binary) AS bytes")
+    return _repeats(texts, min_length, max_pieces)
+
+
+def _repeats(passages: DataFrame, min_length: int, max_pieces: int) -> DataFrame:
+    """``repeated_spans`` among ``passages(doc, origin, bytes)``, which start at byte ``origin`` of their texts."""
     if not 0 < min_length <= 2**_PLACE_BITS - _WINDOWS_PER_TILE or max_pieces < 2:
         raise ValueError(f"min_length {min_length} or max_pieces {max_pieces} is out of range.")
-    passages = keyed_texts(docs).selectExpr("doc", "0L AS origin", "cast(text AS binary) AS bytes")
     passages, spans = passages.where(F.length("bytes") >= min_length), []
     for anchor_length in chain([-(-min_length // 3), min_length - min_length // 25], repeat(min_length)):
         pieces = _shared_pieces(passages, min_length, anchor_length, max_pieces)
@@ -191,5 +224,5 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
         starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    kept = (rest(text.as_py(), spans.as_py()) if spans.is_valid else None for text, spans in zip(texts, removed))
+    kept = (rest(text.as_py(), spans.as_py()) if text.is_valid else None for text, spans in zip(texts, removed))
     return pa.array(kept, pa.binary(), size=len(texts))
