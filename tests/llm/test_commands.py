@@ -1,13 +1,16 @@
 """The corpus jobs from the command line, on made-up documents."""
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_any_order, prose
 from tests.llm.test_quality import junk, labels_of
 from tremorlake.cli import main
+from tremorlake.llm import neighbour_graph
 from tremorlake.llm.__main__ import PARSER
 from tremorlake.llm.tokenizing import read_vocabulary
+from tremorlake.llm.vector_codes import codebooks_as_table
 from tremorlake.sources.tables import small_table
 
 
@@ -73,3 +76,39 @@ def test_embeddings_are_compressed_with_the_codebooks_that_decode_them(spark, ru
     codes = run("compress", "--codebooks", tmp_path / "books", "--n-parts", 1, "--scale", 4, embeddings=embeddings)
     assert in_any_order(codes) == in_any_order([(1, b"\0", 0), (2, b"\1", 0)])
     assert in_any_order(spark.read.parquet(str(tmp_path / "books"))) == in_any_order([(0, 0, [2, 1]), (0, 1, [-4, 0])])
+
+
+def test_saved_codebooks_encode_and_decode_further_embeddings(spark, run):
+    random = np.random.default_rng(1)
+    books, parts = random.integers(-4, 5, (2, 6, 2)), random.integers(-6, 7, (200, 2, 2))
+    odd = [(200, None), (201, [1.0, None]), (202, [float("nan")]), (203, [0.0] * 5)]
+    rows = [*enumerate((parts.reshape(200, 4) / 4).tolist()), *odd]
+    embeddings = small_table(spark, rows, "vec_id bigint, embedding array<double>").coalesce(2)
+    saved = codebooks_as_table(spark, books.tolist()).coalesce(1)
+    codes = run("encode", "--scale", 4, embeddings=embeddings, codebooks=saved)
+
+    distances = np.square(parts[:, :, None] - books).sum(axis=3)
+    nearest, errors = distances.argmin(axis=2), distances.min(axis=2).sum(axis=1).tolist()
+    assert in_any_order(codes) == in_any_order(zip(range(200), map(bytes, nearest.tolist()), errors))
+    decoded = run("decode", "--scale", 4, codes=codes, codebooks=saved)
+    assert in_any_order(decoded) == in_any_order(enumerate((books[[0, 1], nearest].reshape(200, 4) / 4).tolist()))
+
+
+def test_a_saved_graph_is_searched_without_a_new_descent(spark, run, tmp_path, monkeypatch):
+    vectors = [(1, [1.0, 0.0]), (2, [0.5, 9.0]), (3, [2.0, 0.0]), (4, [2.0, 0.0]), (5, None)]
+    table = small_table(spark, vectors, "vec_id bigint, embedding array<float>").coalesce(1)
+    shape = run("index-embeddings", "--index", tmp_path / "graph", items=table)
+    assert in_any_order(shape.drop("block_size")) == in_any_order([(3, 2, "float32")])
+    monkeypatch.delattr(neighbour_graph, "_descend")
+    found = run("search-index", "--index", tmp_path / "graph", queries=table.where("vec_id = 1"))
+    assert in_any_order(found) == in_any_order([(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, 0.5)])
+
+
+def test_shared_openings_are_listed_with_their_texts(spark, run):
+    # The turns are made up for the test.
+    said = {1: ["Hi", None, "Bye"], 2: ["Hi", None, "Why?"], 3: ["Hi", "Yes?"], 4: ["Other"]}
+    rows = [(conv_id, n, ["user", None][n % 2], text) for conv_id in said for n, text in enumerate(said[conv_id])]
+    turns = small_table(spark, rows, "conv_id bigint, turn int, role string, text string").coalesce(1)
+    nodes = run("shared-prefixes", "--min-convs", 2, "--with-texts", conversations=turns)
+    expected = [(0, 4, None, None), (1, 3, "user", "Hi"), (2, 2, "", "")]
+    assert in_any_order(nodes.select("depth", "n_convs", "role", "text")) == in_any_order(expected)

@@ -7,22 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.decontamination import drop_contaminated
+from tremorlake.llm.graph_files import load_graph, save_graph
 from tremorlake.llm.graph_search import TARGET_RECALL, search_graph
 from tremorlake.llm.inner_product_search import quantize, top_inner_products
 from tremorlake.llm.language_model import stupid_backoff_scores
 from tremorlake.llm.near_duplicates import drop_near_duplicates
 from tremorlake.llm.neighbour_graph import build_graph
 from tremorlake.llm.packing import assemble_sequences, pack_documents
-from tremorlake.llm.prefix_trie import gather_turns, prefix_trie
+from tremorlake.llm.prefix_trie import gather_turns, prefix_trie, with_last_turns
 from tremorlake.llm.quality import MAX_TRAINING_ROWS, fit_quality_model, model_as_table, model_from_table, quality_score
 from tremorlake.llm.queries import GOOD_SCORE
 from tremorlake.llm.repeated_passages import remove_repeated_passages
 from tremorlake.llm.secret_scan import MARK, redact_secrets
 from tremorlake.llm.sharding import write_shards
 from tremorlake.llm.url_filter import ALLOW, MAX_RULES, UrlRule, judge_urls
-from tremorlake.llm.vector_codes import compress_vectors
+from tremorlake.llm.vector_codes import (
+    VectorCodes,
+    codebooks_as_table,
+    codebooks_from_table,
+    compress_vectors,
+    encode_vectors,
+)
 from tremorlake.operators.skew import spread
-from tremorlake.sources.tables import small_table
 
 
 def judge_pages(spark: SparkSession, pages: str, rules: str, default: Literal["allow", "block"] = ALLOW) -> DataFrame:
@@ -75,32 +81,58 @@ def perplexity(spark: SparkSession, documents: str, corpus: str | None = None, o
 
 def search(spark: SparkSession, queries: str, items: str, k: int = 10, scale: int = 1024) -> DataFrame:
     """Find every query's items of largest inner product. Both tables have a vec_id and an embedding."""
-    vector = quantize(F.col("embedding"), scale).alias("vector")
-    return top_inner_products(*(spark.read.parquet(path).select("vec_id", vector) for path in (queries, items)), k)
+    return top_inner_products(*(_integer_vectors(spark, path, scale) for path in (queries, items)), k)
 
 
 def search_nearby(
     spark: SparkSession, queries: str, items: str, k: int = 20, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Find most of every query's items of largest inner product, on a neighbour graph of the items' embeddings."""
-    asked, indexed = (spark.read.parquet(path).selectExpr("vec_id", "embedding AS vector") for path in (queries, items))
-    return search_graph(build_graph(indexed), asked, k, target_recall=target_recall).neighbours
+    graph = build_graph(_vectors(spark, items))
+    return search_graph(graph, _vectors(spark, queries), k, target_recall=target_recall).neighbours
+
+
+def index_embeddings(spark: SparkSession, items: str, index: str) -> DataFrame:
+    """Build the neighbour graph of the items' embeddings and write it to a new folder, for search-index."""
+    return save_graph(build_graph(_vectors(spark, items)), index)
+
+
+def search_index(
+    spark: SparkSession, queries: str, index: str, k: int = 20, target_recall: float = TARGET_RECALL
+) -> DataFrame:
+    """Like search-nearby, on a graph that index-embeddings has built."""
+    return search_graph(load_graph(spark, index), _vectors(spark, queries), k, target_recall=target_recall).neighbours
 
 
 def compress(
     spark: SparkSession, embeddings: str, codebooks: str, n_parts: int = 8, n_entries: int = 16, scale: int = 4096
 ) -> DataFrame:
     """Encode every embedding in a byte per part, and write the codebooks that decode it to a new folder."""
-    vectors = spark.read.parquet(embeddings).select("vec_id", quantize(F.col("embedding"), scale).alias("vector"))
-    compressed = compress_vectors(vectors, n_parts, n_entries)
-    entries = [(part, *entry) for part, book in enumerate(compressed.codebooks) for entry in enumerate(book)]
-    small_table(spark, entries, "part int, entry int, components array<bigint>").write.parquet(codebooks)
+    compressed = compress_vectors(_integer_vectors(spark, embeddings, scale), n_parts, n_entries)
+    codebooks_as_table(spark, compressed.codebooks).write.parquet(codebooks)
     return compressed.codes
 
 
-def shared_prefixes(spark: SparkSession, conversations: str) -> DataFrame:
-    """List the trie of the conversations' opening turns, with the words saved by processing each opening once."""
-    return prefix_trie(gather_turns(spark.read.parquet(conversations))).nodes
+def encode(spark: SparkSession, embeddings: str, codebooks: str, scale: int = 4096) -> DataFrame:
+    """Encode further embeddings by the codebooks that compress wrote. Give the scale that it was given."""
+    books = codebooks_from_table(spark.read.parquet(codebooks))
+    return encode_vectors(_integer_vectors(spark, embeddings, scale), books).codes
+
+
+def decode(spark: SparkSession, codes: str, codebooks: str, scale: int = 4096) -> DataFrame:
+    """Turn codes back into the embeddings that they stand for. Give the scale that compress was given."""
+    decoded = VectorCodes(codebooks_from_table(spark.read.parquet(codebooks)), spark.read.parquet(codes)).decoded()
+    return decoded.select("vec_id", F.transform("vector", lambda steps: steps / scale).alias("embedding"))
+
+
+def shared_prefixes(spark: SparkSession, conversations: str, min_convs: int = 1, with_texts: bool = False) -> DataFrame:
+    """List the trie of the conversations' opening turns, with the words saved by processing each opening once.
+
+    Only the openings of at least min_convs conversations are listed, on request with the text of their last turn.
+    """
+    gathered = gather_turns(spark.read.parquet(conversations))
+    nodes = prefix_trie(gathered).nodes.where(F.col("n_convs") >= min_convs)
+    return with_last_turns(nodes, gathered) if with_texts else nodes
 
 
 def shard(spark: SparkSession, documents: str, output: str, n_shards: int = 24) -> DataFrame:
@@ -121,3 +153,11 @@ def pack(
 
 def _read(spark: SparkSession, documents: str) -> DataFrame:
     return spread(spark.read.parquet(documents))
+
+
+def _vectors(spark: SparkSession, embeddings: str) -> DataFrame:
+    return spark.read.parquet(embeddings).selectExpr("vec_id", "embedding AS vector")
+
+
+def _integer_vectors(spark: SparkSession, embeddings: str, scale: int) -> DataFrame:
+    return _vectors(spark, embeddings).withColumn("vector", quantize(F.col("vector"), scale))

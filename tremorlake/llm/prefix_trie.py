@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tremorlake.llm.arrays import byte_lengths, slices_within
 from tremorlake.llm.frames import stored, stored_counted
-from tremorlake.operators.skew import join_lookup, n_tasks
+from tremorlake.operators.skew import join_lookup, n_tasks, probe
 
 CONVERSATIONS_PER_SHARD = 1024
 TURNS_PER_SHARD = 2**16
@@ -96,6 +96,22 @@ def prefix_trie(conversations: DataFrame, conversations_per_shard: int = CONVERS
     return PrefixTrie(nodes, ends)
 
 
+def with_last_turns(nodes: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Some of a trie's ``nodes`` with the ``role`` and ``text`` of their last turn, which are null for the root.
+
+    A node's turn is taken from its least member alone, so an opening travels once however many conversations share it.
+    If rows with one id differ in a turn, the least by role and text is shown.
+    """
+    node = ["conv_id", "depth"]
+    turns = conversations.selectExpr("bigint(conv_id) AS conv_id", "posexplode(turns) AS (position, said)").selectExpr(
+        "conv_id",
+        "position + 1L AS depth",
+        "struct(coalesce(said.role, '') AS role, coalesce(said.text, '') AS text) AS said",
+    )
+    wanted = probe(nodes.select(*node).distinct(), turns, node, "inner").groupBy(*node).agg(F.min("said").alias("said"))
+    return nodes.join(wanted, node, "left").select(*nodes.drop("role", "text").columns, "said.*")
+
+
 def _paths(conversations: DataFrame) -> DataFrame:
     """Every conversation's ``path``, the digests of its turns one after another, and the ``words`` in each turn."""
     role, text = "coalesce(said.role, '')", "coalesce(said.text, '')"

@@ -12,15 +12,17 @@ round moves one table of totals, the size of the codebooks, per task.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tremorlake.llm.arrays import binary_column, padded_matrix, tables_of
 from tremorlake.llm.frames import stored
+from tremorlake.sources.tables import small_table
 
 COMPONENTS_PER_SEGMENT = 2**20
 BLOCK_SIZE = 16
@@ -84,6 +86,38 @@ def compress_vectors(
     return VectorCodes(books.tolist(), stored(_encode(segments, books), "codes"))
 
 
+def encode_vectors(
+    vectors: DataFrame,
+    codebooks: list[list[list[int]]],
+    keep: Sequence[str] = ("vec_id",),
+    components_per_segment: int = COMPONENTS_PER_SEGMENT,
+) -> VectorCodes:
+    """Encode ``vectors`` by codebooks that were learned earlier, in one pass that neither stores nor shuffles them.
+
+    Rows are treated as in ``compress_vectors``. A vector with more components than the codebooks cover is left out
+    too, since no code could stand for it.
+    """
+    books = np.array(codebooks, np.int64)
+    if books.ndim != 3 or not books.size or books.shape[1] > 256 or {"code", "error"} & set(keep):
+        raise ValueError("Every part needs 1 to 256 entries, and no kept column may be called code or error.")
+    n_parts, _, part_width = books.shape
+    rows = vectors.select(F.struct(*keep).alias("kept"), F.col("vector").cast("array<bigint>"))
+    rows = rows.where(f"NOT exists(vector, x -> x IS NULL) AND size(vector) <= {n_parts * part_width}")
+    return VectorCodes(codebooks, _encode(_segments(rows, n_parts, part_width, components_per_segment), books))
+
+
+def codebooks_as_table(spark: SparkSession, codebooks: list[list[list[int]]]) -> DataFrame:
+    """``(part, entry, components)`` of every entry, to be read or saved."""
+    entries = [(part, *entry) for part, book in enumerate(codebooks) for entry in enumerate(book)]
+    return small_table(spark, entries, "part int, entry int, components array<bigint>")
+
+
+def codebooks_from_table(entries: DataFrame) -> list[list[list[int]]]:
+    """The reverse of ``codebooks_as_table``."""
+    in_order = sorted(entries.select("part", "entry", "components").collect())
+    return [[row.components for row in book] for _, book in groupby(in_order, lambda row: row.part)]
+
+
 def hilbert_keys(points: np.ndarray) -> np.ndarray:
     """The points' places on a Hilbert curve through their bounding box, by the transform of Skilling (2004)."""
     axes = points.T[:63].astype(float)
