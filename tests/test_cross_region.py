@@ -1,5 +1,6 @@
 """Ensembles that see all regions: what they can learn, what they may see, and how they are explained."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -17,6 +18,7 @@ from tremorlake.jobs import forecast as jobs
 from tremorlake.jobs.forecast import ModelData, explain_across_regions
 from tremorlake.sources.stored import read_report
 from tremorlake.sources.wide_csv import read_wide_csv
+from tremorlake.workspace import materialize_measured
 
 
 def noise(seed: int, n_days: int) -> list[float]:
@@ -122,6 +124,20 @@ def test_blocks_of_sources_give_the_trees_of_a_single_block(spark, monkeypatch):
     assert_rows(*(rows_of(own, *SAMPLE, "predicted") for own in tested))
 
 
+def test_a_level_shuffles_residuals_and_offers_but_no_inputs(spark, monkeypatch):
+    data, shuffled = ModelData.of(history_of(spark, {("count", n): noise(n, 60) for n in range(4)})), []
+
+    def watched(rows, **aggregates):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows.select("*")._jdf.queryExecution(), "formatted")
+        shuffled.append([set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput (.*)", plan)])
+        return materialize_measured(rows, **aggregates)
+
+    monkeypatch.setattr(cross_region, "VALUES_PER_BLOCK", 1500)
+    monkeypatch.setattr(cross_region, "materialize_measured", watched)
+    cross_region.fit(data.samples, data.last, {"count": Boosting(2)})
+    assert shuffled[-1] == [{"metric", "fold", "tile", "sender", "state", "offer"}] * cross_region.LEVELS_PER_CHECKPOINT
+
+
 def test_the_tuned_model_is_published_and_a_rerun_after_a_stop_fits_nothing(spark, store, monkeypatch):
     series = {("count", 1): noise(1, 80), ("count", 2): trailing_means(noise(1, 80)), ("too short", 1): noise(2, 12)}
     late = history_of(spark, {("count", 3): noise(3, 80)}).where(f"fecha > '{day(62)}'")

@@ -5,16 +5,18 @@ and is missing if there is none; a tree sends missing values left. With R region
 ensembles, so the search is quadratic by nature. It is spread over tiles of a group of targets and a block of sources,
 each of bounded size.
 
-Trees grow level by level. Every tile offers its block's best split for each open node of its group, the offers are
-reduced to each node's best, and the tile stores its residuals and open nodes for the next level. Nothing is fitted
-twice, so more blocks add one shuffle per level and no search; with a single block a tile goes through all levels at
-once. A fitted ensemble names the few inputs that it uses, and only those are joined to score it.
+Every input is sorted once and dealt to its tiles once. Then trees grow level by level. Every tile offers its block's
+best split for each open node of its group, the offers are reduced to each node's best, and the tile stores its
+residuals and open nodes for the next level. Nothing is fitted twice, so more blocks add no search, only one shuffle of
+residuals and offers per level; with a single block a tile goes through all levels at once. A fitted ensemble names the
+few inputs that it uses, and only those are joined to score it.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,8 @@ MAX_TASKS_PER_CORE = 16
 
 _TILE = ["metric", "fold", "tile"]
 _GROWN = "metric string, fold int, tile int, growing boolean, state binary, offer binary"
+_ARRAYS = {"x": np.float64, "order": np.int32, "cuts": np.bool_}
+_SORTED = "metric string, fold int, number bigint, region_id bigint, x binary, order binary, cuts binary"
 _NODES = (
     "region_id bigint, base double, number int, depth int, source_region_id bigint, feature_no int, threshold double, "
     "left int, value double, cover int"
@@ -208,6 +212,19 @@ def _with_source_features(rows: DataFrame, known: DataFrame) -> DataFrame:
     return join_lookup(rows, sources, ["metric", "source_region_id", "fecha"])
 
 
+class _Span(NamedTuple):
+    """The days of a fold, how many of the first are training days, and into how many bins those are sorted."""
+
+    days: np.ndarray
+    n_train_days: int
+    max_bins: int
+
+    @classmethod
+    def of(cls, fold: Fold, calendar: np.ndarray, max_bins: int) -> "_Span":
+        days = calendar[calendar <= (fold.test_end or fold.train_end)]
+        return cls(days, int((days <= fold.train_end).sum()), max_bins)
+
+
 @dataclass(frozen=True)
 class _Group:
     """The targets of a tile, their ``labels`` on the days of one fold, and their ensembles."""
@@ -263,23 +280,32 @@ def _grow(
     series = series.withColumn("fold", F.explode(F.array_compact(own_folds)))
     all_groups, all_blocks = (f"explode(sequence(0, {n - 1}))" for n in (n_groups, n_blocks))
     named, own_block = ("region_id", "rows.fecha AS days"), f"(number - 1) * {n_blocks} DIV {n_regions}"
-    sources = tiled(series, all_groups, own_block, *named, "flatten(rows.features) AS vals")
-    step = _tile_step({(fold.metric, fold.fold): fold for fold in folds}, calendars, trials, n_blocks, keep_nodes)
+    spans = {
+        (fold.metric, fold.fold): _Span.of(fold, calendars[fold.metric], trials[fold.metric][0].max_bins)
+        for fold in folds
+        if fold.metric in calendars
+    }
+    sources = series.selectExpr("metric", "fold", "number", *named, "flatten(rows.features) AS vals")
+    sources, step = _sorted_inputs(sources, spans), _tile_step(spans, trials, n_blocks, keep_nodes)
+
+    def dealt(tiles: DataFrame) -> DataFrame:
+        n_partitions = min(n_groups * n_blocks, MAX_TASKS_PER_CORE * n_cores)
+        return tiles.repartitionById(n_partitions, "tile").sortWithinPartitions(*_TILE)
 
     def next_level(groups: DataFrame) -> DataFrame:
-        tiles = groups.unionByName(sources, allowMissingColumns=True)
-        tiles = tiles.repartitionById(min(n_groups * n_blocks, MAX_TASKS_PER_CORE * n_cores), "tile")
-        return tiles.groupBy(*_TILE).applyInArrow(step, _GROWN)
+        return dealt(groups).groupBy(*_TILE).cogroup(blocks.groupBy(*_TILE)).applyInArrow(step, _GROWN)
 
-    grown = next_level(tiled(series, f"number % {n_groups}", all_blocks, *named, "rows.label AS labels"))
+    blocks, growing = dealt(tiled(sources, all_groups, own_block, "region_id", *_ARRAYS)), n_blocks > 1
     passed_on = ("tile AS sender", f"if(block = tile % {n_blocks}, state, NULL) AS state", "offer")
-    growing = n_blocks > 1
-    while growing:
-        for _ in range(LEVELS_PER_CHECKPOINT):
-            grown = next_level(tiled(grown, f"tile DIV {n_blocks}", all_blocks, *passed_on))
-        with session_settings(samples.sparkSession, FIXED_PLANS):
+    with session_settings(samples.sparkSession, FIXED_PLANS if growing else {}):
+        # Under a fixed plan a checkpoint remembers how its rows are dealt and sorted, so no level moves them again.
+        blocks = materialize(blocks) if growing else blocks
+        grown = next_level(tiled(series, f"number % {n_groups}", all_blocks, *named, "rows.label AS labels"))
+        while growing:
+            for _ in range(LEVELS_PER_CHECKPOINT):
+                grown = next_level(tiled(grown, f"tile DIV {n_blocks}", all_blocks, *passed_on))
             grown, measured = materialize_measured(grown, growing="bool_or(growing)")
-        growing = measured["growing"]
+            growing = measured["growing"]
 
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -293,34 +319,54 @@ def _grow(
     return grown.where(f"tile % {n_blocks} = 0").mapInArrow(reports, f"metric string, fold int, {columns}")
 
 
+def _sorted_inputs(sources: DataFrame, spans: Mapping[tuple[str, int], _Span]) -> DataFrame:
+    """Every source's inputs on the days of a fold, as the bytes of its rows in a ``Block``."""
+    schema = to_arrow_schema(StructType.fromDDL(_SORTED))
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source in (pa.table(batch[n : n + 1]) for batch in batches for n in range(len(batch))):
+            (key,) = source.drop_columns(["days", "vals"]).to_pylist()
+            days, n_train_days, max_bins = spans[key["metric"], key["fold"]]
+            block = Block.of(*_by_day(source, "vals", days, len(FEATURES), -np.inf), n_train_days, max_bins)
+            yield pa.RecordBatch.from_pylist([key | {name: getattr(block, name).tobytes() for name in _ARRAYS}], schema)
+
+    return sources.mapInArrow(sort, _SORTED)
+
+
+def _block_of(sources: pa.Table, span: _Span) -> Block:
+    """Rows of ``_sorted_inputs`` put together, by region."""
+    sources, n_features = sources.sort_by("region_id"), len(FEATURES)
+
+    def array(name: str) -> np.ndarray:
+        shape = len(sources) * n_features, len(span.days) if name == "x" else span.n_train_days
+        return np.frombuffer(b"".join(sources[name].to_pylist()), _ARRAYS[name]).reshape(shape)
+
+    names = sources["region_id"].to_numpy().repeat(n_features), np.tile(np.arange(n_features), len(sources))
+    return Block(*names, *map(array, _ARRAYS))
+
+
 def _tile_step(
-    folds: Mapping[tuple[str, int], Fold],
-    calendars: Mapping[str, np.ndarray],
-    trials: Mapping[str, Sequence[Boosting]],
-    n_blocks: int,
-    keep_nodes: bool,
-) -> Callable[[pa.Table], pa.Table]:
+    spans: Mapping[tuple[str, int], _Span], trials: Mapping[str, Sequence[Boosting]], n_blocks: int, keep_nodes: bool
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A tile's work: start its group or apply the best of the last level's offers, and search its own block."""
     schema = to_arrow_schema(StructType.fromDDL(_GROWN))
 
-    def step(tile: pa.Table) -> pa.Table:
-        key = {name: tile[name][0].as_py() for name in _TILE}
-        fold, own_trials, days = folds[key["metric"], key["fold"]], trials[key["metric"]], calendars[key["metric"]]
-        days, n_train_days = days[days <= (fold.test_end or fold.train_end)], int((days <= fold.train_end).sum())
-        sources, rest = tile.filter(tile["vals"].is_valid()), tile.filter(tile["vals"].is_null())
-        if not len(rest):
+    def step(sent: pa.Table, sources: pa.Table) -> pa.Table:
+        if not len(sent):
             return schema.empty_table()
-        if "labels" in rest.column_names:
-            regions, labels = _by_day(rest, "labels", days, 1, np.nan)
+        key = {name: sent[name][0].as_py() for name in _TILE}
+        span, own_trials = spans[key["metric"], key["fold"]], trials[key["metric"]]
+        if "labels" in sent.column_names:
+            regions, labels = _by_day(sent, "labels", span.days, 1, np.nan)
             labels = labels[..., 0]
-            group = _Group(regions, days, labels, Growth.start(labels, n_train_days, own_trials, keep_nodes))
+            group = _Group(regions, span.days, labels, Growth.start(labels, span.n_train_days, own_trials, keep_nodes))
         else:
-            group = _Group.from_bytes(rest["state"].drop_null()[0].as_py())
+            group = _Group.from_bytes(sent["state"].drop_null()[0].as_py())
             if group.growth.growing:
-                offers = rest.sort_by("sender")["offer"].to_pylist()
+                offers = sent.sort_by("sender")["offer"].to_pylist()
                 group.growth.advance(Splits.best_of([pickle.loads(offer) for offer in offers]))
 
-        block = Block.of(*_by_day(sources, "vals", days, len(FEATURES), -np.inf), n_train_days, own_trials[0].max_bins)
+        block = _block_of(sources, span)
         while n_blocks == 1 and group.growth.growing:
             group.growth.advance(group.growth.search(block))
         offer = pickle.dumps(tuple(group.growth.search(block))) if group.growth.growing else None
