@@ -60,6 +60,26 @@ def test_a_series_is_fitted_the_same_alone_and_among_others(samples):
     assert (together.predict(x, 1) == -1).all()
 
 
+def test_the_sums_handed_down_to_a_leaf_are_those_of_its_own_rows(samples):
+    x, labels = samples
+    owner, settings = np.repeat([0, 2, 3], [185, 100, 15]), Boosting(1, 1.0, max_depth=6, min_child_weight=3)
+    model = TrainingSet.of(x, labels, owner, np.zeros(4)).fit(settings)
+    leaf = model.roots[owner, 0]
+    for _ in range(settings.max_depth):
+        leaf = model.left[leaf] + (x[np.arange(len(x)), model.feature[leaf]] > model.threshold[leaf])
+    sizes = np.bincount(leaf)[leaf]
+    assert len(set(leaf)) > 30 and (model.cover[leaf] == sizes).all()
+    assert model.predict(x, owner) == pytest.approx(np.bincount(leaf, labels)[leaf] / sizes)
+
+
+def test_a_feature_that_sorts_like_an_earlier_one_serves_only_in_its_absence(samples):
+    x, labels = samples
+    training = one_series(np.column_stack([x[:, 0], np.exp(x[:, 0])]), labels)
+    both, either = training.fit(Boosting()), training.fit(Boosting(colsample=0.5))
+    assert not both.feature.any() and either.feature.any()
+    assert (both.predict(training.x) == either.predict(training.x)).all()
+
+
 def test_too_few_or_equal_labels_give_their_mean(samples):
     x, labels = samples
     assert one_series(x[:15], labels[:15]).fit(Boosting()).predict(x) == pytest.approx(labels[:15].mean())

@@ -6,6 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.flat[places]`` for places known to be in range. NumPy gathers twice as fast if it need not raise."""
+    return values.take(places, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Settings of squared-error boosted trees."""
@@ -43,11 +48,11 @@ class Ensembles:
 
     def staged_predictions(self, x: np.ndarray, owner: np.ndarray | int = 0) -> np.ndarray:
         """Every row's prediction by its ``owner`` ensemble after each tree."""
-        owner = np.broadcast_to(owner, len(x))
-        rows, node = np.arange(len(x))[:, None], self.roots[owner]
-        while (self.left[node] != node).any():
-            node = self.left[node] + (x[rows, self.feature[node]] > self.threshold[node])
-        return self.base[owner, None] + self.value[node].cumsum(axis=1)
+        owner, values = np.broadcast_to(owner, len(x)), x.ravel()
+        row_starts, node = np.arange(len(x)) * x.shape[1], self.roots.T.take(owner, axis=1)
+        while ((left := pick(self.left, node)) != node).any():
+            node = left + (pick(values, row_starts + pick(self.feature, node)) > pick(self.threshold, node))
+        return (self.base[owner] + pick(self.value, node).cumsum(axis=0)).T
 
     def predict(self, x: np.ndarray, owner: np.ndarray | int = 0) -> np.ndarray:
         """Every row's prediction by its ``owner`` ensemble."""
