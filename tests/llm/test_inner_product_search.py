@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order
 from tremorlake.llm import inner_product_search
-from tremorlake.llm.inner_product_search import quantize, top_inner_products
+from tremorlake.llm.inner_product_search import quantize, singular_axes, top_inner_products
 from tremorlake.sources.tables import small_table
 
 
@@ -39,11 +39,22 @@ def test_most_pairs_are_never_scored(monkeypatch):
     scored, scores = [], inner_product_search._scores
     monkeypatch.setattr(inner_product_search, "_scores", lambda *pairs: scored.append(len(pairs[1])) or scores(*pairs))
     ids = np.arange(20_000)
-    tile = pa.table({"vec_id": ids, "vector": uneven_vectors(len(ids)).tolist(), "is_query": ids < 100})
-    assert len(inner_product_search._search_tile(tile, 10)) == 1000
+    matrix, bars = uneven_vectors(len(ids)), pa.array(np.full(len(ids), -np.inf), mask=ids >= 100)
+    tile = pa.table({"vec_id": ids, "vector": matrix.tolist(), "bar": bars})
+    assert len(inner_product_search._search_tile(tile, singular_axes(matrix.astype(float)), 10)) == 1000
     assert sum(scored) < 0.01 * 100 * len(ids)
 
 
+def test_short_items_meet_no_query(spark, monkeypatch):
+    dealt, tiles = [], inner_product_search._tiles
+    monkeypatch.setattr(inner_product_search, "_tiles", lambda *plan: dealt.append(tiles(*plan)) or dealt[-1])
+    items = list(enumerate(uneven_vectors(2000).tolist()))
+    result = top_inner_products(vectors(spark, items[::20]), vectors(spark, items), 10, 50 * 16)
+    assert in_any_order(result) == in_any_order(best_of(items[::20], items, 10))
+    n_blocks, n_visits = dealt[0].union(dealt[1]).selectExpr("count(DISTINCT block)", "count(bar)").first()
+    assert n_blocks < 40 / 2 and n_visits < 100 * 40 / 5
+
+
 def test_odd_rows(spark):
     items = [(1, [0, 0]), (2, []), (3, [5]), (4, [-2, 7, 1]), (5, [2**62, 2**62]), (6, [-(2**62), 2**62 - 1]), (3, [5])]
     table = vectors(spark, [*items, (None, [9, 9]), (8, None), (9, [1, None])])

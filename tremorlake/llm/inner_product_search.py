@@ -1,30 +1,41 @@
 """Exact search for the largest inner products of integer vectors (Li, Chan, Yiu and Mamoulis, 2017).
 
-Blocks of queries meet blocks of items. A block's items are taken by descending length, and a query is finished as soon
-as their length cannot reach its k-th best score. Before that, products are summed in stages along the block's singular
-vectors, which put most of a product into its first terms, and a pair is given up once the Cauchy-Schwarz bound on the
-rest rules it out. Only the pairs that survive are scored, in integers.
+Items are sorted by descending length into blocks. All queries search the first block, which sets each a *bar*, its k-th
+best score. A query then travels only to the blocks whose items are long enough to reach its bar, and a block that
+nobody visits is not read again.
+
+Within a block, items are taken by descending length too, and a query is finished as soon as they are too short. Before
+that, products are summed in stages along the items' singular vectors, which put most of a product into its first terms,
+and a pair is given up once the Cauchy-Schwarz bound on the rest rules it out. Only the pairs that survive are scored,
+in integers.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import runs, unroll
+from tremorlake.llm.arrays import padded_matrix, runs, unroll
+from tremorlake.llm.frames import stored
 from tremorlake.operators.skew import n_tasks, parallelism
+from tremorlake.sources.tables import small_table
 
 COMPONENTS_PER_BLOCK = 2**20
 
 _QUERIES_AT_ONCE = 256
 _MOST_ITEMS_AT_ONCE = 1024
 _N_STAGES = 4
+_TIERS_PER_DOUBLING = 4
 # Bounds are widened by this share of the product of the lengths, which is far more than rounding can move them.
 _SLACK = 1e-9
 _LARGEST = 2**63 - 1
+_WIDTH = "greatest(max(size(vector)), 1)"
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -42,29 +53,87 @@ def top_inner_products(
     Both tables are ``(vec_id, vector)`` with integer components. An item with the query's own id is no candidate. Ties
     go to the smaller id, and a repeated row counts once. A shorter vector is filled up with zeros, and a score beyond
     the range of a long becomes its nearest end. Rows with a null id, vector or component take no part.
-    If either table is empty, there are no rows.
+    If either table is empty, there are no rows. The singular vectors are those of one block's worth of items, chosen by
+    a hash; they decide only how early a pair is given up.
     """
+    queries, items = stored(_usable(queries).distinct(), "queries"), stored(_usable(items), "items")
+    (n_queries, n_items), widths = zip(*(own.selectExpr("count(*)", _WIDTH).first() for own in (queries, items)))
+    block_size = max(components_per_block // max(*widths, k), 1)
+    sample = items.orderBy(F.xxhash64("vec_id")).limit(block_size).select("vector").toArrow()["vector"].combine_chunks()
+    axes = items.sparkSession.sparkContext.broadcast(singular_axes(padded_matrix(sample, max(widths), float)))
+    n_blocks = max(math.ceil(n_items / block_size), parallelism(items))
+    by_length = items.repartitionByRange(n_blocks, F.desc("length"), "vec_id")
+    items = stored(by_length.withColumn("block", F.spark_partition_id()), "blocks")
+
+    def search(asking: DataFrame, tiers: Sequence[_Tier], n_visitors: Sequence[int]) -> DataFrame:
+        tiles = _tiles(asking, items, tiers, [math.ceil(n / block_size) for n in n_visitors])
+        tiles = tiles.repartition(n_tasks(items), "block", "piece").groupBy("block", "piece")
+        return tiles.applyInArrow(lambda tile: _search_tile(tile, axes.value, k), _FOUND)
+
+    tiers = _tiers(items)
+    best = search(queries.withColumn("bar", F.lit(-math.inf)), tiers[:1], [n_queries])
+    if later := tiers[1:]:
+        best = stored(best, "first-block")
+        bars = _ranked(best, k).where(f"rank = {k} AND score > {-_LARGEST}").selectExpr("query_id AS vec_id", "score")
+        asking = queries.join(bars, "vec_id", "left").withColumn("bar", F.expr("coalesce(score, double('-inf'))"))
+        asking = stored(asking.drop("score"), "bars")
+        n_visitors = asking.select(*(F.count_if(_may_gain(F.lit(tier.longest))) for tier in later)).first()
+        best = best.union(search(asking, later, n_visitors))
+    return _ranked(best, k)
+
+
+def singular_axes(vectors: np.ndarray) -> np.ndarray:
+    """A rotation whose first columns are the directions in which the vectors reach furthest."""
+    return np.linalg.svd(vectors.T @ vectors, hermitian=True).U
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    rows = rows.selectExpr("bigint(vec_id) AS vec_id", "explode(array(cast(vector AS array<bigint>))) AS vector")
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").withColumn("length", length)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    def usable(rows: DataFrame, is_query: bool) -> DataFrame:
-        rows = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>)", f"{is_query} AS is_query")
-        return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
-    rows = usable(queries, True).unionByName(usable(items, False))
-    measures = rows.selectExpr("count_if(is_query)", "count_if(!is_query)", "max(size(vector))")
-    n_queries, n_items, width = measures.first()
-    rows_per_block = max(components_per_block // max(width or 0, k), 1)
-    n_query_blocks = max(math.ceil(n_queries / rows_per_block), 1)
-    n_item_blocks = max(math.ceil(n_items / rows_per_block), math.ceil(parallelism(rows) / n_query_blocks))
+class _Tier(NamedTuple):
+    """Consecutive blocks that queries visit or skip together, and the length of their longest item."""
 
-    def blocks(own: str, n_blocks: int) -> Column:
-        return F.expr(f"explode(if({own}, array(pmod(xxhash64(vec_id), {n_blocks})), sequence(0L, {n_blocks - 1})))")
+    first_block: int
+    last_block: int
+    longest: float
 
-    tiled = rows.withColumn("query_block", blocks("is_query", n_query_blocks))
-    tiled = tiled.withColumn("item_block", blocks("!is_query", n_item_blocks))
-    tiles = tiled.repartition(n_tasks(rows), "query_block", "item_block").groupBy("query_block", "item_block")
-    best = tiles.applyInArrow(lambda tile: _search_tile(tile, k), "query_id bigint, vec_id bigint, score bigint")
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+def _tier_of(block: str) -> Column:
+    return F.expr(f"int({_TIERS_PER_DOUBLING} * log2({block} + 1))").alias("tier")
+
+
+def _tiers(items: DataFrame) -> list[_Tier]:
+    """Tiers grow by a fixed ratio, so there are at most 125, and a query visits at most a fifth more than it must."""
+    by_tier = items.groupBy(_tier_of("block")).agg(F.min("block"), F.max("block"), F.max("length"))
+    return sorted(_Tier(*tier) for _, *tier in by_tier.collect())
+
+
+def _may_gain(longest: Column) -> Column:
+    return F.col("length") * longest * (1 + _SLACK) >= F.col("bar")
+
+
+def _tiles(queries: DataFrame, items: DataFrame, tiers: Sequence[_Tier], n_pieces: Sequence[int]) -> DataFrame:
+    """The rows of every tile: a ``block`` of items, and one ``piece`` of the queries that it may still improve."""
+    visited = [(*tier, n) for tier, n in zip(tiers, n_pieces) if n]
+    plan = small_table(items.sparkSession, visited, "first_block int, last_block int, longest double, n_pieces bigint")
+    plan = F.broadcast(plan.select("*", _tier_of("first_block")))
+    reached = F.array(*(F.when(_may_gain(F.lit(tier.longest)), _tier_of(str(tier.first_block))) for tier in tiers))
+    visitors = queries.withColumn("tier", F.explode(reached.cast("array<int>"))).join(plan, "tier")
+    visitors = visitors.selectExpr(
+        *("vec_id", "vector", "bar", "explode(sequence(first_block, last_block)) AS block"),
+        "pmod(xxhash64(vec_id), n_pieces) AS piece",
+    )
+    wanted = F.col("block").between(visited[0][0], visited[-1][1]) if visited else F.lit(False)
+    hosts = items.where(wanted).select("*", _tier_of("block")).join(plan, "tier")
+    return visitors.union(hosts.selectExpr("vec_id", "vector", "NULL", "block", "explode(sequence(0L, n_pieces - 1))"))
 
 
 @dataclass(frozen=True)
@@ -86,29 +155,26 @@ class _Vectors:
         return _Vectors(self.ids[rows], self.exact[rows], self.rotated[rows], self.rests[rows])
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    vectors, is_query = tile["vector"].combine_chunks(), tile["is_query"].to_numpy()
-    row, component = unroll(vectors.value_lengths().to_numpy())
-    width = component.max(initial=0) + 1
-    rows = np.zeros((len(tile), width + 1), np.int64)
-    rows[row, component], rows[:, width] = vectors.flatten().to_numpy(), tile["vec_id"].to_numpy()
-    queries, items = np.unique(rows[is_query], axis=0), np.unique(rows[~is_query], axis=0)
+def _search_tile(tile: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
+    """The best pairs that reach their query's bar. The rows with a ``bar`` are the queries."""
+    is_query, width = tile["bar"].is_valid().to_numpy(), len(axes)
+    rows = np.column_stack([padded_matrix(tile["vector"].combine_chunks(), width, np.int64), tile["vec_id"].to_numpy()])
+    (queries, once), items = np.unique(rows[is_query], axis=0, return_index=True), np.unique(rows[~is_query], axis=0)
 
     # Of equal vectors only the least ids can rank, one more than k since one may be the query itself.
     items = items[unroll(runs(*items[:, :width].T)[1])[1] <= k]
-    spread = items[:, :width].astype(float)
-    axes, stages = np.linalg.svd(spread.T @ spread, hermitian=True).U, np.arange(_N_STAGES + 1) * width // _N_STAGES
+    bars, stages = tile["bar"].to_numpy()[is_query][once], np.arange(_N_STAGES + 1) * width // _N_STAGES
     queries, items = _Vectors.of(queries, axes, stages), _Vectors.of(items, axes, stages)
     items = items[np.argsort(-items.rests[:, 0])]
     found = [np.zeros((3, 0), np.int64)]
-    for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
-        found.append(_scan(queries[first : first + _QUERIES_AT_ONCE], items, stages, k))
+    for some in (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(bars), _QUERIES_AT_ONCE)):
+        found.append(_scan(queries[some], bars[some], items, stages, k))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _scan(queries: _Vectors, items: _Vectors, stages: np.ndarray, k: int) -> np.ndarray:
-    """The query ids, item ids and scores of the best pairs. Runs of items start short, to set the bars early."""
-    best, bar = np.zeros((3, 0), np.int64), np.full(len(queries.ids), -np.inf)
+def _scan(queries: _Vectors, bar: np.ndarray, items: _Vectors, stages: np.ndarray, k: int) -> np.ndarray:
+    """The query ids, item ids and scores of the best pairs. Runs of items start short, to raise the bars early."""
+    best = np.zeros((3, 0), np.int64)
     first, n_items = 0, k + 1
     while first < len(items.ids):
         hopeful = np.flatnonzero(queries.rests[:, 0] * items.rests[first, 0] * (1 + _SLACK) >= bar)
@@ -121,7 +187,7 @@ def _scan(queries: _Vectors, items: _Vectors, stages: np.ndarray, k: int) -> np.
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         rank = unroll(runs(best[0])[1])[1]
         query, _, score = best[:, (rank == k - 1) & (best[2] > -_LARGEST)]
-        best, bar[query] = best[:, rank < k], score
+        best, bar[query] = best[:, rank < k], np.maximum(bar[query], score)
         first, n_items = first + n_items, min(2 * n_items, _MOST_ITEMS_AT_ONCE)
     return np.array([queries.ids[best[0]], best[1], best[2]])
 
