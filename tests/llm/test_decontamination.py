@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows, words_of
+from tremorlake.llm import decontamination
 from tremorlake.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tremorlake.llm.frames import stored
 from tremorlake.llm.positional_index import build_positional_index
@@ -40,17 +41,27 @@ def matches_in(text, items, window_words, slop):
     return found
 
 
-@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 10_000), (2, 150)])
-def test_matches_equal_brute_force(spark, slop, block_bytes):
+@pytest.mark.parametrize(("slop", "pass_bytes", "block_bytes"), [(0, 10_000, 10_000), (2, 150, 150), (1, 10_000, 20)])
+def test_matches_equal_brute_force(spark, slop, pass_bytes, block_bytes):
     draw = random.Random(slop)
     rows = [(number, " ".join(draw.choices("aaabbcde", k=draw.randint(0, 60)))) for number in range(60)]
     items = [(number, " ".join(draw.choices("aabcdef", k=draw.randint(0, 8)))) for number in range(20)]
     index = stored(build_positional_index(documents(spark, rows), segment_bytes=300), "index")
-    found = benchmark_matches(index, benchmark(spark, items), 4, slop, block_bytes).distinct()
+    found = benchmark_matches(index, benchmark(spark, items), 4, slop, pass_bytes, block_bytes).distinct()
     expected = [(doc_id, *match) for doc_id, text in rows for match in matches_in(text, items, 4, slop)]
     assert in_any_order(found.select("doc.doc_id", "item_id", "start", "end", "exact")) == in_any_order(expected)
 
 
+def test_many_blocks_of_items_take_one_scan_of_the_index(spark, monkeypatch):
+    scans, search = [], decontamination.search_phrases
+    monkeypatch.setattr(decontamination, "search_phrases", lambda *asked: scans.append(asked) or search(*asked))
+    index = stored(build_positional_index(documents(spark, list(enumerate(TEXTS))).coalesce(1), 100), "index")
+    found = benchmark_matches(index, benchmark(spark, ITEMS), block_bytes=1).distinct()
+    expected = [(doc_id, *match) for doc_id, text in enumerate(TEXTS) for match in matches_in(text, ITEMS, 10, 0)]
+    assert in_any_order(found.select("doc.doc_id", "item_id", "start", "end", "exact")) == in_any_order(expected)
+    assert len(scans) == 1
+
+
 def test_the_report_has_every_row(spark):
     def report(text):
         matches = matches_in(text, ITEMS, 10, 2)

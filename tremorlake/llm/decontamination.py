@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.frames import doc_key, join_findings, merge_spans, stored, stored_counted
-from tremorlake.llm.positional_index import build_positional_index, search_phrases
+from tremorlake.llm.positional_index import ITEM_BLOCK_BYTES, build_positional_index, search_phrases
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import join_lookup
 
-# A benchmark is broadcast in blocks of whole items that start within so many bytes. Each is one pass over the index.
-BENCHMARK_BLOCK_BYTES = 2 * 2**20
+# A benchmark is broadcast in parts of whole items that start within so many bytes. Each is one pass over the index.
+BYTES_PER_PASS = 64 * 2**20
 
 
 def benchmark_matches(
@@ -21,13 +21,14 @@ def benchmark_matches(
     benchmark: DataFrame,
     window_words: int = 10,
     slop: int = 0,
-    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    pass_bytes: int = BYTES_PER_PASS,
+    block_bytes: int = ITEM_BLOCK_BYTES,
 ) -> DataFrame:
     """All matches of the windows of ``benchmark(item_id, text)`` in a stored index, as ``search_phrases`` gives them.
 
     An item without words, or with a null text, matches nothing. Item ids become strings, and a null one is empty.
     """
-    passes = (search_phrases(index, items, window_words, slop) for items in _blocks(benchmark, block_bytes))
+    passes = (search_phrases(index, items, window_words, slop, block_bytes) for items in _parts(benchmark, pass_bytes))
     return reduce(DataFrame.union, (stored(matches, "matches") for matches in passes))
 
 
@@ -62,15 +63,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return join_findings(docs, doc_key(docs), hit, n_hit, "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark's items, one block at a time."""
+def _parts(benchmark: DataFrame, pass_bytes: int) -> Iterator[pa.Table]:
+    """The benchmark's items, one part at a time."""
     items = benchmark.where("text IS NOT NULL").selectExpr("coalesce(string(item_id), '') AS item_id", "text")
     size = "(octet_length(item_id) + octet_length(text) + 8)"
     n_bytes = items.selectExpr(f"sum({size})").first()[0] or 0
-    if n_bytes <= block_bytes:
+    if n_bytes <= pass_bytes:
         yield items.toArrow()
         return
     numbered = Ranges.of(items, ["item_id", "text"], size).running_total("through")
-    numbered = stored(numbered.selectExpr("item_id", "text", f"(through - {size}) DIV {block_bytes} AS block"), "items")
-    for block in range(-(-n_bytes // block_bytes)):
-        yield numbered.where(F.col("block") == block).drop("block").toArrow()
+    numbered = stored(numbered.selectExpr("item_id", "text", f"(through - {size}) DIV {pass_bytes} AS part"), "items")
+    for part in range(-(-n_bytes // pass_bytes)):
+        yield numbered.where(F.col("part") == part).drop("part").toArrow()

@@ -6,6 +6,8 @@ positions of each. So the postings of the commonest word are spread evenly, and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from tremorlake.llm.frames import DOC, keyed_texts
 from tremorlake.llm.words import Words
 
 SEGMENT_BYTES = 4 * 2**20
+ITEM_BLOCK_BYTES = 2 * 2**20
+_SEGMENTS_AT_ONCE = 16
 _CANDIDATES_AT_ONCE = 2**20
 
 
@@ -39,32 +43,26 @@ def build_positional_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES)
     return keyed_texts(docs).mapInArrow(invert, schema)
 
 
-def search_phrases(index: DataFrame, items: pa.Table, window_words: int, slop: int) -> DataFrame:
+def search_phrases(
+    index: DataFrame, items: pa.Table, window_words: int, slop: int, block_bytes: int = ITEM_BLOCK_BYTES
+) -> DataFrame:
     """``(doc, item_id, start, end, exact)`` for every match of a window of the ``items(item_id, text)``.
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter one. It matches from any
     occurrence of its first word if the others follow in order, with at most ``slop`` other words among them; with
     none, the match is exact. Positions count the document's words, and ends are exclusive.
+
+    A task unpacks a few segments at a time, each once, and searches them for the items in blocks of ``block_bytes``.
     """
     shipped = index.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, texts = (shipped.value[name].combine_chunks() for name in ("item_id", "text"))
-        windows = _Windows.of(texts, window_words)
-        for batch in batches:
-            for docs, n_words, terms, postings in zip(*batch.columns):
-                segment = _Segment(bounds_of(n_words.values.to_numpy()), np.cumsum(unpack_integers(postings.as_py())))
-                for window, start, end in segment.matches(windows.in_terms(terms.values), windows.lengths, slop):
-                    doc = np.searchsorted(segment.doc_bounds, start, "right") - 1
-                    yield pa.record_batch(
-                        {
-                            "doc": docs.values.take(doc),
-                            "item_id": item_ids.take(windows.item[window]),
-                            "start": start - segment.doc_bounds[doc],
-                            "end": end - segment.doc_bounds[doc],
-                            "exact": end - start == windows.lengths[window],
-                        }
-                    )
+        blocks = list(row_chunks(shipped.value.combine_chunks().to_batches(), "text", block_bytes))
+        windows_of = lru_cache(1)(lambda block: _Windows.of(blocks[block]["text"], window_words))
+        segments = (_Segment.of(*row) for batch in batches for row in zip(*batch.columns))
+        while held := list(islice(segments, min(len(blocks), _SEGMENTS_AT_ONCE))):
+            for block, segment in product(range(len(blocks)), held):
+                yield from segment.search(windows_of(block), blocks[block]["item_id"], slop)
 
     schema = f"doc {DOC}, item_id string, start bigint, end bigint, exact boolean"
     return index.select("docs", "n_words", "terms", "postings").mapInArrow(search, schema)
@@ -98,9 +96,30 @@ class _Windows:
 
 @dataclass(frozen=True)
 class _Segment:
+    docs: pa.Array
     doc_bounds: np.ndarray
+    terms: pa.Array
     postings: np.ndarray
 
+    @classmethod
+    def of(cls, docs: pa.Scalar, n_words: pa.Scalar, terms: pa.Scalar, postings: pa.Scalar) -> "_Segment":
+        positions = np.cumsum(unpack_integers(postings.as_py()))
+        return cls(docs.values, bounds_of(n_words.values.to_numpy()), terms.values, positions)
+
+    def search(self, windows: _Windows, item_ids: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
+        """The rows of ``search_phrases`` for this segment and one block of items."""
+        for window, start, end in self.matches(windows.in_terms(self.terms), windows.lengths, slop):
+            doc = np.searchsorted(self.doc_bounds, start, "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc": self.docs.take(doc),
+                    "item_id": item_ids.take(windows.item[window]),
+                    "start": start - self.doc_bounds[doc],
+                    "end": end - self.doc_bounds[doc],
+                    "exact": end - start == windows.lengths[window],
+                }
+            )
+
     def next_position(self, term: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Where a term next occurs from ``earliest`` on; beyond the segment if it does not."""
         base = term * len(self.postings)
