@@ -1,4 +1,6 @@
-"""The additive model on held-out rows, and the quality classifier on made-up prose and junk."""
+"""The additive model against plain loops and on held-out rows, and the quality classifier on made-up prose and junk."""
+
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,41 @@ def held_out_accuracy(rule, settings):
     return model, np.mean((model.probabilities(features[3000:]) > 0.5) == rule(features[3000:]))
 
 
+def plain_fit(features, labels, edges, settings):
+    """Every row's probability after trying each shallow tree on the rows themselves, without bins or tables."""
+    log_odds = np.full(len(labels), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+
+    def best_tree(trees):
+        chance, found = 1 / (1 + np.exp(-log_odds)), []
+        for leaf in trees:
+            gain, steps = 0, np.zeros(len(labels))
+            for rows in (leaf == number for number in set(leaf)):
+                residual, curvature = (labels - chance)[rows].sum(), (chance * (1 - chance))[rows].sum()
+                steps[rows] = residual / (curvature + settings.ridge)
+                gain += residual**2 / (curvature + settings.ridge)
+            found.append((gain, settings.learning_rate * steps))
+        return max(found, key=lambda tree: tree[0])
+
+    def two_cuts(first, second):
+        above = ([features[:, own] > edge for edge in [*edges[own], np.inf]] for own in (first, second))
+        return best_tree(2 * one + other for one, other in product(*above))
+
+    for feature in list(range(len(edges))) * settings.n_rounds:
+        log_odds += two_cuts(feature, feature)[1]
+    pairs = sorted(combinations(range(len(edges)), 2), key=lambda pair: -two_cuts(*pair)[0])
+    for pair in pairs[: settings.n_pairs] * settings.n_pair_rounds:
+        log_odds += two_cuts(*pair)[1]
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_the_tables_equal_trees_tried_one_by_one():
+    random, settings = np.random.default_rng(2), Cycling(n_bins=10, n_rounds=5, n_pairs=2, n_pair_rounds=3)
+    x = random.normal(size=(300, 3))
+    labels = (x[:, 0] ** 2 + 2 * x[:, 1] * x[:, 2] + random.normal(size=300) > 1).astype(int)
+    model = AdditiveModel.fit(x, labels, settings)
+    assert model.probabilities(x) == pytest.approx(plain_fit(x, labels, model.edges, settings))
+
+
 def test_single_tables_learn_curved_effects():
     _, accuracy = held_out_accuracy(lambda x: x[:, 0] ** 2 + x[:, 1] ** 2 < 0.6, Cycling(n_pairs=0))
     assert accuracy > 0.94
