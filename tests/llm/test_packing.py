@@ -104,6 +104,15 @@ def test_every_sequence_holds_the_mixture(spark):
     assert all(abs(held[source] - targets[source]) < 3 for held in sequences[: totals["c"] // 64] for source in "abc")
 
 
+def test_a_longer_window_holds_the_mixture_with_fewer_cuts(spark):
+    docs = documents(spark, [(number, "the " * 60, str(number % 8)) for number in range(160)])
+    pieces = pack_documents(docs, 128, window=16).collect()
+    assert len(pieces) < pack_documents(docs, 128).count() / 2
+    sequences = tokens_by_source(pieces)
+    for first in range(0, len(sequences) - 16, 16):
+        assert sum(sequences[first : first + 16], Counter()) == {str(source): 256 for source in range(8)}
+
+
 @pytest.mark.parametrize("n_sources", [100, 1000])
 def test_none_of_many_sources_is_ever_more_than_one_turn_from_its_share(spark, n_sources):
     rows = [(number, "the " * (20_000 // n_sources), f"source {number}") for number in range(n_sources)]

@@ -1,7 +1,7 @@
 """Packing of token ids into training sequences that each hold the target mixture of sources.
 
 Every source is a queue of tokens, and the queues are served by deficit round-robin (Shreedhar and Varghese, 1996): in
-each round a queue is credited its share of one sequence, sends the whole tokens that its credit covers, and carries the
+each round a queue is credited its share of one window, sends the whole tokens that its credit covers, and carries the
 rest into the next round. The credit before any round follows from the round's number, so each partition starts from
 exactly the deficits that a single pass over all queues would have brought there, and no ids are shuffled to find out.
 """
@@ -33,6 +33,7 @@ def pack_documents(
     mixture: Mapping[str | None, float] | None = None,
     vocabulary_path: str | None = None,
     end_id: int = 1,
+    window: int = 1,
 ) -> DataFrame:
     """The pieces ``(doc_id, source, start, length, ids, doc_tokens, sequence_id, offset)`` of all documents.
 
@@ -44,13 +45,18 @@ def pack_documents(
     queues for the largest unnamed sources as a sequence has tokens. Any further ones are due less than a token of each
     sequence, and take turns by whole documents in one common queue.
 
+    With a ``window`` of several sequences, such as a training batch, the shares hold over each window instead. A
+    queue's turns are then as many times longer, so fewer documents are cut.
+
     A null text is empty and gives ``end_id`` alone. Null is a source like any other, and the only one of a table
     without that column. Ids may be null. A repeated row is packed as often as it occurs. A very long text is tokenized
     whole in one task, and an empty table gives no pieces.
     """
+    if window < 1:
+        raise ValueError("A window holds at least one sequence.")
     tokenized = stored(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
     queued, lengths, shares = _queues(tokenized.drop("ids"), mixture or {}, sequence_length)
-    schedule = RoundRobin.of(lengths, shares, sequence_length)
+    schedule = RoundRobin.of(lengths, shares, window * sequence_length)
 
     # Within a queue, documents wait in the order of a hash, which breaks up runs of related ids.
     queued = queued.selectExpr("row", "queue", "doc_tokens", "xxhash64(doc_id, doc_tokens) AS ticket")
