@@ -1,5 +1,7 @@
 """The URL trie against a scan of all rules."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, in_any_order
 from tremorlake.llm import url_filter
 from tremorlake.llm.queries import URL_RULES
-from tremorlake.llm.url_filter import UrlRule, build_trie, fitting_rules, judge_urls
+from tremorlake.llm.url_filter import UrlRule, build_trie, fitting_rules, judge_urls, path_tries
 from tremorlake.sources.tables import small_table
 
 HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
@@ -26,7 +28,7 @@ def test_the_trie_finds_the_longest_rule(rules, host, path):
         for rule in rules
         if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
     ]
-    assert max(fitting_rules(build_trie(rules), host, path), default=None) == max(fitting, default=None)
+    assert max(fitting_rules(path_tries(build_trie(rules), host), path), default=None) == max(fitting, default=None)
 
 
 def test_urls_are_split_and_judged(spark):
@@ -54,6 +56,24 @@ def test_a_tie_blocks_and_the_default_is_a_choice(spark):
     assert in_any_order(judged.select("page_id", "verdict")) == in_any_order([(1, "block"), (2, "allow"), (3, "block")])
 
 
+def test_a_list_too_long_to_broadcast_gives_the_same_verdicts(spark, as_if_vast, monkeypatch):
+    draw = random.Random(3)
+
+    def address(n_labels: int) -> tuple[str, str]:
+        labels = draw.choices(["a", "B", "ab", "É"], k=draw.randint(1, n_labels))
+        return ".".join(labels), "".join(["/", *draw.choices("/x🙂", k=4)][: draw.randint(0, 5)])
+
+    rules = [UrlRule(draw.choice(["allow", "block"]), *address(3)) for _ in range(80)]
+    urls = ["x://" + "".join(address(4)) for _ in range(300)] + ["x://a/x"] * 150 + [None, "", "x://.a", "x://a..b/"]
+    table = pages(spark, [(None, "x://a/" + "x/" * 50_000), *enumerate(urls), (1, urls[1])])
+    expected = judge_urls(table, rules, "block").collect()
+    assert len({row.rule for row in expected}) > 20
+    monkeypatch.setattr(url_filter, "MAX_RULES", 2)
+    assert in_any_order(judge_urls(table, rules, "block")) == in_any_order(expected)
+    with pytest.raises(ValueError, match="1 of them"):
+        judge_urls(table, [*rules, UrlRule("block", None)])
+
+
 def test_no_pages(spark):
     assert judge_urls(pages(spark, []), URL_RULES).collect() == []
 

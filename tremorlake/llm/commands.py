@@ -20,7 +20,7 @@ from tremorlake.llm.queries import GOOD_SCORE
 from tremorlake.llm.repeated_passages import remove_repeated_passages
 from tremorlake.llm.secret_scan import MARK, redact_secrets
 from tremorlake.llm.sharding import write_shards
-from tremorlake.llm.url_filter import ALLOW, MAX_RULES, UrlRule, judge_urls
+from tremorlake.llm.url_filter import ALLOW, judge_urls
 from tremorlake.llm.vector_codes import (
     VectorCodes,
     codebooks_as_table,
@@ -34,11 +34,9 @@ from tremorlake.operators.skew import spread
 def judge_pages(spark: SparkSession, pages: str, rules: str, default: Literal["allow", "block"] = ALLOW) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL.
 
-    The rules are a CSV file with the columns verdict, host and path.
+    The rules are a CSV file of any length with the columns verdict, host and path.
     """
-    listed = spark.read.csv(rules, header=True).select(*UrlRule._fields).fillna("")
-    # One rule more than a trie may hold is enough for the list to be refused.
-    return judge_urls(spark.read.parquet(pages), [UrlRule(*rule) for rule in listed.take(MAX_RULES + 1)], default)
+    return judge_urls(spark.read.parquet(pages), spark.read.csv(rules, header=True), default)
 
 
 def train_quality(spark: SparkSession, documents: str, labels: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
@@ -141,13 +139,19 @@ def shard(spark: SparkSession, documents: str, output: str, n_shards: int = 24)
 
 
 def pack(
-    spark: SparkSession, documents: str, sequence_length: int = 2048, mixture: str = "{}", vocabulary: str | None = None
+    spark: SparkSession,
+    documents: str,
+    sequence_length: int = 2048,
+    mixture: str = "{}",
+    vocabulary: str | None = None,
+    window: int = 1,
 ) -> DataFrame:
     """Turn the documents into padded sequences of token ids.
 
-    The mixture is a JSON object of the shares that sources should have, such as {"books": 0.3}.
+    The mixture is a JSON object of the shares that sources should have, such as {"books": 0.3}. It holds within every
+    window of so many sequences, and a longer window cuts fewer documents.
     """
-    pieces = pack_documents(_read(spark, documents), sequence_length, json.loads(mixture), vocabulary)
+    pieces = pack_documents(_read(spark, documents), sequence_length, json.loads(mixture), vocabulary, window=window)
     return assemble_sequences(pieces, sequence_length)
 
 

@@ -5,18 +5,25 @@ import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm.frames import stored
+from tremorlake.operators.skew import join_lookup
+from tremorlake.sources.tables import small_table
+
 ALLOW, BLOCK = "allow", "block"
-# Every task holds the whole trie, at some hundred bytes a rule.
+# Every task holds the whole trie, at some hundred bytes a rule. A longer list is joined to the URLs instead.
 MAX_RULES = 500_000
+MAX_RULE_BYTES = 32 * 2**20
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _SEGMENT = re.compile("[^/]*/|[^/]+")
 # A node is a dictionary from the next label or segment to its node. These keys hold its other contents.
 _PATHS, _RULES = 0, 1
+_NO_RULE = 0, None, None
 
 
 class UrlRule(NamedTuple):
@@ -27,29 +34,72 @@ class UrlRule(NamedTuple):
     path: str = ""
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] | DataFrame, default: str = ALLOW) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row, by the longest rule that fits its ``url``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before any query or fragment. Both
     are empty for a null URL or one without ``://``. Of equally long rules, one that blocks wins. Where none fits,
     ``rule`` is null and the verdict is ``default``. Ids are only passed through, and repeated rows stay repeated.
     A very long URL is read whole, and an empty table gives no rows.
+
+    The rules may be a table ``(verdict, host, path)`` of any size, in which a null path is empty. A rule without a host
+    or a known verdict is refused.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    urls = pages.select("page_id", _lower_case(host).alias("host"), path.alias("path"))
+    if not isinstance(rules, DataFrame) and len(rules) > MAX_RULES:
+        rules = small_table(pages.sparkSession, rules, "verdict string, host string, path string")
+    judged = _by_table(urls, rules) if isinstance(rules, DataFrame) else _by_trie(urls, rules)
+    verdict = f"if(coalesce(found.blocks, {default == BLOCK}), '{BLOCK}', '{ALLOW}') AS verdict"
+    return judged.selectExpr("page_id", "host", "path", "found.rule", verdict)
+
+
+def _lower_case(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _by_trie(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add the rule ``found`` for each URL. A batch's hosts are walked once each, and paths only if they have rules."""
+    trie = urls.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     @F.arrow_udf("rule string, blocks boolean")
     def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        found = [max(fitting_rules(trie.value, host, path), default=(0, default == BLOCK, None)) for host, path in urls]
-        _, blocks, names = zip(*found)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(blocks)], ["rule", "blocks"])
+        hosts = hosts.dictionary_encode()
+        tries, host = [path_tries(trie.value, name) for name in hosts.dictionary.to_pylist()], hosts.indices.to_numpy()
+        ruled = np.array([bool(own) for own in tries])[host]
+        walks = (fitting_rules(tries[own], path) for own, path in zip(host[ruled], paths.filter(ruled).to_pylist()))
+        _, blocks, names = zip(_NO_RULE, *(max(walk, default=_NO_RULE) for walk in walks))
+        columns = pa.array(names, pa.string()), pa.array(blocks, pa.bool_())
+        return pa.StructArray.from_arrays(columns, ["rule", "blocks"]).take(ruled.cumsum() * ruled)
+
+    return urls.withColumn("found", longest_rule("host", "path"))
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    return parts.withColumn("found", longest_rule("host", "path")).selectExpr(
-        "page_id", "host", "path", "found.rule", f"if(found.blocks, '{BLOCK}', '{ALLOW}') AS verdict"
-    )
+
+def _by_table(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like ``_by_trie``, which it uses if the rules are few enough.
+
+    Otherwise the trie's two levels become two joins. Each suffix of a host finds the lengths of its rules' paths, and
+    the URL's path is looked up at those lengths.
+    """
+    rules = rules.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in UrlRule._fields))
+    unusable = f"count_if(host = '' OR verdict NOT IN ('{ALLOW}', '{BLOCK}'))"
+    measures = "count(*)", "coalesce(sum(octet_length(host || path)), 0)", "max(size(split(host, '[.]')))", unusable
+    n_rules, n_bytes, n_labels, n_unusable = rules.selectExpr(*measures).first()
+    if n_unusable:
+        raise ValueError(f"A rule needs a host and the verdict {ALLOW} or {BLOCK}, which {n_unusable} of them lack.")
+    if n_rules <= MAX_RULES and n_bytes <= MAX_RULE_BYTES:
+        return _by_trie(urls, [UrlRule(*rule) for rule in rules.collect()])
+
+    urls, url = stored(urls, "urls"), ["host", "path"]
+    rules = rules.select(_lower_case(F.col("host")), "path", "verdict").toDF("suffix", "prefix", "verdict")
+    rules = stored(rules.groupBy("suffix", "prefix").agg(F.expr(f"bool_or(verdict = '{BLOCK}') AS blocks")), "rules")
+    lengths = rules.groupBy("suffix").agg(F.expr("collect_set(length(prefix)) AS lengths"))
+    suffix = f"explode(array_distinct(transform(sequence(1, {n_labels}), n -> substring_index(host, '.', -n))))"
+    prefix = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n)))"
+    hosts = join_lookup(urls.select(url).distinct().selectExpr("*", f"{suffix} suffix"), lengths, ["suffix"], "inner")
+    fitting = join_lookup(hosts.selectExpr(*url, "suffix", f"{prefix} prefix"), rules, ["suffix", "prefix"], "inner")
+    longest = F.expr("max(struct(length(suffix || prefix), blocks, suffix || prefix AS rule)) AS found")
+    return join_lookup(urls, fitting.groupBy(url).agg(longest), url)
 
 
 def build_trie(rules: Sequence[UrlRule]) -> dict:
@@ -69,15 +119,22 @@ def build_trie(rules: Sequence[UrlRule]) -> dict:
     return root
 
 
-def fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple[int, bool, str]]:
-    """The length, whether it blocks, and the text of every rule that fits."""
-    segments = [*_SEGMENT.findall(path), ""]
+def path_tries(trie: dict, host: str) -> list[dict]:
+    """The tries of paths of a host and of the domains above it."""
+    found = []
     for label in reversed(host.split(".")):
         if (trie := trie.get(label)) is None:
-            return
-        node = trie.get(_PATHS)
+            break
+        if _PATHS in trie:
+            found.append(trie[_PATHS])
+    return found
+
+
+def fitting_rules(tries: Sequence[dict], path: str) -> Iterator[tuple[int, bool, str]]:
+    """The length, whether it blocks, and the text of every rule in a host's ``path_tries`` that fits."""
+    segments = [*_SEGMENT.findall(path), ""]
+    for node in tries:
         for segment in segments:
-            if node is None:
-                break
             yield from (entry for rest, entry in node.get(_RULES, {}).items() if segment.startswith(rest))
-            node = node.get(segment)
+            if (node := node.get(segment)) is None:
+                break
