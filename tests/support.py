@@ -159,3 +159,19 @@ def polls_of(spark: SparkSession, *bodies: str | None) -> DataFrame:
 def place(city: str | None) -> dict:
     """A made-up address that differs from others only by its city."""
     return {"postal_code": "01000", "city": city, "province": "P", "country": "C"}
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a query and count the rows that the shuffles of its plan wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

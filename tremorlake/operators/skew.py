@@ -61,7 +61,12 @@ def join_lookup(
     broadcast_limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(facts) * growth <= ONE_TASK_BYTES or estimated_bytes(lookup) <= broadcast_limit:
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how, max(ROWS_PER_SALT // growth, 1))
+    return salted_join(facts, lookup, keys, how, facts_per_salt(growth))
+
+
+def facts_per_salt(growth: int) -> int:
+    """How many facts may share a key if a join makes each of them ``growth`` times larger."""
+    return max(ROWS_PER_SALT // growth, 1)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:

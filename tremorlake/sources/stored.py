@@ -128,7 +128,9 @@ class StoredTable:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of a batch of ``rows``, which have distinct keys, whose keys the table lacks."""
-        self.append(probe(rows, self.read_versions().select(*self.key), self.key, "left_anti"))
+        if self.seed is not None or self.exists():
+            rows = probe(rows, self.read_versions().select(*self.key), self.key, "left_anti")
+        self.append(rows)
 
     def load_missing(self, rows: DataFrame) -> None:
         """Like ``append_missing``, for rows that may be as many as the table's own.

@@ -6,7 +6,8 @@ swarm that holds a third of all sites is no hotter than open ocean.
 
 A search joins its queries to the summaries from the coarsest level down. At each level a query keeps only the runs
 that can still matter to it, so it meets a few hundred rows per level however many sites there are. Levels with
-few runs are broadcast. The others are shuffled joins, in which a run that very many queries want is salted.
+few runs are broadcast. For the others, queries that lie together form a *party* of bounded size. A run is shuffled
+once to each party that wants it and only there paired with the queries, so the pairs themselves never travel.
 """
 
 import math
@@ -25,7 +26,7 @@ from tremorlake.functions.geo import (
     unit_vector,
     z_order,
 )
-from tremorlake.operators.skew import few_enough, join_lookup, n_tasks
+from tremorlake.operators.skew import facts_per_salt, few_enough, join_lookup, n_tasks, sift
 from tremorlake.spatial.extents import (
     AXES,
     EXTENT_OF_BOXES,
@@ -34,7 +35,7 @@ from tremorlake.spatial.extents import (
     least_distance,
     point_distance,
 )
-from tremorlake.workspace import materialize, materialize_measured
+from tremorlake.workspace import materialize, materialize_counted, materialize_measured
 
 RUN_BITS = 4
 FAN_OUT_BITS = 4
@@ -45,9 +46,12 @@ ROW_BITS = 33
 SLACK = 1e-12
 # So much text weighs on a broadcast like one more row of a few numbers.
 TEXT_BYTES_PER_ROW = 100
+# About the most rows that a search meets on one level, and as many such pairs as a task sorts in memory.
+PAIRS_PER_SEARCH = 500
+PAIRS_PER_TASK = 2_000_000
 
 QUERY = ["query_lon", "query_lat"]
-# Searches are partitioned by a hash of the position. Grouping their results by these columns needs no shuffle.
+# Searches are partitioned by a hash of their position or party. Grouping results by these columns needs no shuffle.
 SEARCH = ["query_hash", *QUERY]
 PER_SEARCH = f"PARTITION BY {', '.join(SEARCH)}"
 QUERY_IN_SPACE = [*SEARCH, *(f"query_{axis}" for axis in AXES)]
@@ -84,6 +88,7 @@ class SiteRuns:
     top: int
     n_sites: int
     text_bytes: int
+    geometry: Geometry
 
     @classmethod
     def build(
@@ -122,7 +127,7 @@ class SiteRuns:
             .groupBy("level", F.expr(f"run >> level * {FAN_OUT_BITS}").alias("run"))
             .agg(*map(F.expr, of_runs))
         )
-        return cls(in_runs, materialize(summaries), top, measured["n_sites"], measured["text_bytes"])
+        return cls(in_runs, materialize(summaries), top, measured["n_sites"], measured["text_bytes"], geometry)
 
     @property
     def levels(self) -> range:
@@ -134,6 +139,11 @@ class SiteRuns:
         """A generator of the few parents of the top level, where every search starts."""
         return f"explode(sequence(0L, {2 ** (TOP_BITS - FAN_OUT_BITS) - 1}L))"
 
+    @property
+    def as_narrow_rows(self) -> int:
+        """How many rows of a few numbers weigh as much as the sites."""
+        return self.n_sites + self.text_bytes // TEXT_BYTES_PER_ROW
+
     def with_children(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
         """Join each row to the summaries of one level that belong to its ``parent`` run."""
         children = self.summaries.where(f"level = {level}").selectExpr("*", f"run >> {FAN_OUT_BITS} AS parent")
@@ -141,16 +151,46 @@ class SiteRuns:
 
     def with_sites(self, frontier: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row to the sites of its ``parent``, a run of the finest level."""
-        as_narrow_rows = self.n_sites + self.text_bytes // TEXT_BYTES_PER_ROW
-        return open_runs(frontier, self.sites.withColumnRenamed("run", "parent"), as_narrow_rows, how)
+        sites = self.sites.drop(*AXES).withColumnRenamed("run", "parent")
+        return open_runs(frontier, sites, self.as_narrow_rows, how, self.geometry.coordinates())
 
 
-def open_runs(frontier: DataFrame, contents: DataFrame, n_contents: int, how: str = "inner") -> DataFrame:
-    """Join each row to the counted ``contents`` of its ``parent`` run."""
+def open_runs(
+    frontier: DataFrame, contents: DataFrame, n_contents: int, how: str = "inner", derived: Sequence[str] = ()
+) -> DataFrame:
+    """Join each row to the counted ``contents`` of its ``parent`` run and to the columns ``derived`` from those."""
     if not few_enough(n_contents):
-        # Counting the popular runs would otherwise repeat the whole descent so far.
-        frontier = materialize(frontier)
-    return join_lookup(frontier, contents, ["parent"], how, 2**FAN_OUT_BITS, n_contents)
+        # Finding the wanted runs would otherwise repeat the whole descent so far.
+        frontier, n_rows = materialize_counted(frontier)
+        if how == "inner":
+            return _bring_to_parties(frontier, contents, derived, n_rows << FAN_OUT_BITS)
+    return join_lookup(frontier, contents.selectExpr("*", *derived), ["parent"], how, 2**FAN_OUT_BITS, n_contents)
+
+
+def _bring_to_parties(frontier: DataFrame, contents: DataFrame, derived: Sequence[str], n_pairs: int) -> DataFrame:
+    """An inner join on ``parent`` whose rows are made where their party is. Runs that nobody wants are not moved."""
+    keys = ["query_hash", "parent"]
+    wanted = frontier.select(*keys).distinct()
+    needed, _ = sift(contents, F.xxhash64("parent"), frontier, F.xxhash64("parent"))
+    fetched = join_lookup(wanted, needed, ["parent"], "inner", 2**FAN_OUT_BITS)
+    searches, offers = (
+        rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
+        for rows, name in ((frontier, "_search"), (fetched, "_content"))
+    )
+    completed = F.struct(*contents.drop("parent").columns, *map(F.expr, derived))
+    return (
+        _dealt(searches.unionByName(offers, allowMissingColumns=True), n_pairs)
+        .select("*", "_content.*")
+        .withColumn("_content", F.when(F.col("_search").isNull(), completed))
+        .groupBy(*keys)
+        .agg(F.expr("collect_list(_search) AS _searches"), F.expr("collect_list(_content) AS _contents"))
+        .selectExpr(*keys, "_contents", "inline(_searches)")
+        .selectExpr(*frontier.columns, "inline(_contents)")
+    )
+
+
+def _dealt(searches: DataFrame, n_pairs: int = 0) -> DataFrame:
+    return searches.repartition(max(n_tasks(searches), math.ceil(n_pairs / PAIRS_PER_TASK)), "query_hash")
 
 
 def nearest_sites(
@@ -192,7 +232,7 @@ def candidate_sites(
     if stretch > 1 or leeway_km:
         allowed = f"2 * sin(least({stretch} * asin(least(near / 2, 1)) + {leeway_km / EARTH_RADIUS_KM / 2}D, pi() / 2))"
     reach = "reach" if "reach" in queries.columns else "NULL"
-    frontier = start_searches(queries, geometry).selectExpr(
+    frontier = start_searches(queries, geometry, n_sites=runs.as_narrow_rows).selectExpr(
         *QUERY_IN_SPACE, f"coalesce({reach} + {SLACK}, double('inf')) AS reach", f"{runs.roots} AS parent"
     )
     for level in runs.levels:
@@ -204,11 +244,25 @@ def candidate_sites(
     )
 
 
-def start_searches(queries: DataFrame, geometry: Geometry, also: Sequence[str] = ()) -> DataFrame:
-    """Place the queries in space and deal them out, by their position and the columns that ``also`` tell them apart."""
-    query_hash = f"xxhash64({', '.join([*QUERY, *also])}) AS query_hash"
-    placed = queries.selectExpr("*", query_hash, *geometry.coordinates("query_"))
-    return placed.repartition(n_tasks(queries), "query_hash")
+def start_searches(queries: DataFrame, geometry: Geometry, also: Sequence[str] = (), n_sites: int = 0) -> DataFrame:
+    """Place the queries in space and deal them out, by their position and the columns that ``also`` tell them apart.
+
+    If ``n_sites`` are too many to broadcast, the queries are sorted along the curve and dealt out in parties.
+    """
+    keys = [*QUERY, *also]
+    if few_enough(n_sites):
+        return resume_searches(queries.withColumn("query_hash", F.xxhash64(*keys)), geometry)
+    queries, n_queries = materialize_counted(queries.selectExpr("*", f"{z_order(*QUERY)} AS _curve"))
+    in_stretches = queries.repartitionByRange("_curve", *keys).selectExpr("*", "spark_partition_id() AS _stretch")
+    place = f"dense_rank() OVER (PARTITION BY _stretch ORDER BY _curve, {', '.join(keys)})"
+    party = f"xxhash64(_stretch, {place} DIV {facts_per_salt(PAIRS_PER_SEARCH)}) AS query_hash"
+    in_parties = materialize(in_stretches.selectExpr("* EXCEPT (_curve, _stretch)", party))
+    return resume_searches(in_parties, geometry, n_queries * PAIRS_PER_SEARCH)
+
+
+def resume_searches(searches: DataFrame, geometry: Geometry, n_pairs: int = 0) -> DataFrame:
+    """Deal rows out by their ``query_hash``, to tasks enough for the pairs they will make, and place them in space."""
+    return _dealt(searches, n_pairs).selectExpr("*", *geometry.coordinates("query_"))
 
 
 def narrow(candidates: DataFrame, k: int, allowed: str = "near", also: Sequence[str] = ()) -> DataFrame:

@@ -37,6 +37,7 @@ from tremorlake.spatial.neighbours import (
     Geometry,
     narrow,
     open_runs,
+    resume_searches,
     start_searches,
 )
 from tremorlake.workspace import materialize, materialize_counted
@@ -117,14 +118,15 @@ class SiteIndex:
             return narrow(opened.withColumn("size", size), k, also=["as_of"])
 
         def read_for(frontier: DataFrame, kind: str, file: str) -> tuple[DataFrame, DataFrame, int]:
-            frontier = materialize(frontier.select(*QUERY, "as_of", "reach", "parent"))
+            frontier, n_rows = materialize_counted(frontier.select(*SEARCH, "as_of", "reach", "parent"))
             wanted = files.join(frontier.selectExpr(f"{file} AS file").distinct(), "file", "left_semi")
-            return start_searches(frontier, SPHERE, ["as_of"]), *self._read(kind, wanted)
+            return resume_searches(frontier, SPHERE, n_rows << FAN_OUT_BITS), *self._read(kind, wanted)
 
         files, one_up = self.files.read(), f"run >> {FAN_OUT_BITS}"
-        n_files, last_file, largest = (n or 0 for n in files.selectExpr("count(*)", "max(file)", "max(size)").first())
+        totals = files.selectExpr("count(*)", "max(file)", "max(size)", "sum(size)").first()
+        n_files, last_file, largest, n_sites = (n or 0 for n in totals)
         roots = f"explode(sequence(0L, {2 ** (TOP_BITS - FAN_OUT_BITS) - 1}L)) AS parent"
-        searches = start_searches(queries, SPHERE, ["as_of"])
+        searches = start_searches(queries, SPHERE, ["as_of"], 2 * n_sites)
         frontier = searches.selectExpr(*QUERY_IN_SPACE, "as_of", "double('inf') AS reach", roots)
         for shift in reversed(range(0, max(last_file.bit_length() - TOP_BITS, 0) + FAN_OUT_BITS, FAN_OUT_BITS)):
             frontier = descend(frontier, _merged(files, f"file >> {shift} AS run"), one_up, n_files >> shift)
@@ -139,7 +141,7 @@ class SiteIndex:
         rank = f"row_number() OVER ({PER_SEARCH}, as_of ORDER BY distance, {self.site_id})"
         ranked = [name for name in self._columns if name not in self.details]
         found = (
-            open_runs(frontier, sites.selectExpr(*ranked, *SPHERE.coordinates(), "run AS parent"), 2 * n_sites)
+            open_runs(frontier, sites.selectExpr(*ranked, "run AS parent"), 2 * n_sites, derived=SPHERE.coordinates())
             .where(f"known_at <= as_of AND {point_distance('query_', '')} <= reach")
             .selectExpr(*SEARCH, "as_of", *ranked, f"{unit.distance(*QUERY, 'lon', 'lat')} AS distance")
             .selectExpr("*", f"{rank} AS nearness_rank")
