@@ -37,6 +37,11 @@ _INDEXED = [
 ]
 
 
+def _deliver(alerts: DataFrame, location: str) -> None:
+    """Write every alert's ``json`` as a line. Those who share a position share their events, which gzip stores once."""
+    commit(alerts.sparkSession, alerts.select("json").write.format("text").option("compression", "gzip"), location)
+
+
 def deliver_alerts(
     users: DataFrame,
     hits: DataFrame,
@@ -46,7 +51,7 @@ def deliver_alerts(
     today: date,
     store: Store,
 ) -> DataFrame:
-    """Write one JSON line per user to ``alerts`` and return the alerts as a table."""
+    """Write one JSON line per user to ``alerts``, gzipped, and return the alerts as a table."""
     spark, positions = users.sparkSession, distinct_positions(as_queries(inhabited_places(users, hits)))
     verdicts, listings = concurrently(
         spark,
@@ -54,7 +59,7 @@ def deliver_alerts(
         lambda: materialize(event_listings(shown_events(positions, events))),
     )
     alerts = attach_listings(verdicts, listings)
-    commit(spark, alerts.select("json").write.format("text"), store.path("alerts"))
+    _deliver(alerts, store.path("alerts"))
     return alerts.drop("json")
 
 
