@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import box_lines, day, events_at, place, table
+from tests.support import box_lines, day, events_at, instant, place, table
 from tremorlake.jobs import alerts
 from tremorlake.sources.stored import latest_folder
 from tremorlake.workspace import folder_bytes
@@ -35,3 +35,9 @@ def assert_whole_and_small(spark, location: str) -> None:
 def test_a_towns_alerts_take_a_fraction_of_their_text(spark, store, town):
     alerts.deliver_alerts(*town, day(0), store)
     assert_whole_and_small(spark, store.path("alerts"))
+
+
+def test_a_towns_answers_take_a_fraction_of_their_text(spark, store, town):
+    asked = [{"request_id": n, "user_id": n, "route": "alert", "requested_at": instant(0)} for n in range(N_USERS)]
+    alerts.deliver_answers(table(spark, "app_requests", asked), *town, store)
+    assert_whole_and_small(spark, store.path("full_answers"))

@@ -72,7 +72,7 @@ def deliver_answers(
     forecasts: DataFrame,
     store: Store,
 ) -> DataFrame:
-    """Write one JSON line per alert request to ``full_answers`` and return a row per request and event.
+    """Write one JSON line per alert request to ``full_answers``, gzipped, and return a row per request and event.
 
     Only the users who asked are located, and each of their positions is searched once however often they asked.
     A table of ``events`` is sorted for the search. Of a stored index, only the files around those positions are read.
@@ -91,8 +91,7 @@ def deliver_answers(
     )
     answers = materialize(answer_requests(requests, homes, served))
     shown = materialize(search(distinct_positions(as_queries(answers))))
-    delivered = attach_listings(answers, event_listings(shown)).select("json")
-    commit(store.spark, delivered.write.format("text"), store.path("full_answers"))
+    _deliver(attach_listings(answers, event_listings(shown)), store.path("full_answers"))
     return attach_events(answers, shown)
 
 
