@@ -36,6 +36,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
+def spanning_links(links: DataFrame, links_at_once: int = LINKS_PER_TASK // 4) -> DataFrame:
+    """Fewer ``links(a, b)`` with the same components. Without a shuffle, each batch is cut to one link per node."""
+
+    def stars(ends: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, least = local_components(np.hstack(ends))
+        return pa.record_batch([least[nodes != least], nodes[nodes != least]], names=["a", "b"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends, n_held = [], 0
+        for batch in batches:
+            ends.append(np.array([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            if (n_held := n_held + len(batch)) >= links_at_once:
+                yield stars(ends)
+                ends, n_held = [], 0
+        if n_held:
+            yield stars(ends)
+
+    return links.select("a", "b").mapInArrow(thin, "a bigint, b bigint")
+
+
 def local_components(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of a ``2 x n`` array of links, and for each the least node of its component."""
     nodes, roots = np.unique(links, return_inverse=True)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import chord_length, is_located
-from tremorlake.operators.components import connected_components
-from tremorlake.operators.skew import join_lookup, spread
+from tremorlake.operators.components import connected_components, spanning_links
+from tremorlake.operators.skew import broadcast_if_few, join_lookup, sift, spread
 from tremorlake.spatial.extents import AXES, EXTENT, EXTENT_OF_POINTS, box_gap, point_distance
 from tremorlake.spatial.neighbours import SPHERE
 from tremorlake.workspace import concurrently, materialize, materialize_counted
@@ -96,7 +96,8 @@ def _neighbours(sparse: DataFrame, others: DataFrame, radius: float) -> DataFram
 
 def _classify(points: DataFrame, dense: DataFrame, radius: float, min_events: int) -> DataFrame:
     """Every event with whether its cube ``is_dense`` and whether it ``is_core``."""
-    flagged = join_lookup(points, dense.selectExpr("cube", "true AS is_dense"), ["cube"])
+    flags = dense.selectExpr("cube", "true AS is_dense")
+    flagged = materialize(join_lookup(points, flags, ["cube"], n_lookup_rows=dense.count()))
     sparse = (
         _neighbours(flagged.where("is_dense IS NULL").select(*_POINT), points.drop("cube"), radius)
         .selectExpr(*(f"own_{name} AS {name}" for name in _POINT))
@@ -107,13 +108,16 @@ def _classify(points: DataFrame, dense: DataFrame, radius: float, min_events: in
 
 
 def _core_contacts(classified: DataFrame, radius: float) -> DataFrame:
-    """For sparse events, each ``cube`` with a core neighbour: per ``event_id``, or per ``own_cube`` for core events."""
-    return (
-        _neighbours(classified.where("NOT is_dense"), classified.where("is_core"), radius)
-        .where("NOT own_is_core OR is_dense OR own_cube < cube")
-        .selectExpr("if(own_is_core, NULL, own_event_id) AS event_id", "own_cube", "cube")
-        .distinct()
-    )
+    """Each ``cube`` with a core neighbour of an ``event_id`` that is not core itself.
+
+    Rows without an id link an ``own_cube`` to a ``cube``, enough of them to join all that sparse core events join.
+    """
+    sparse, cores = classified.where("NOT is_dense"), classified.where("is_core").select("cube", *AXES)
+    touching = _neighbours(sparse.where("is_core"), cores, radius)
+    # A null-safe comparison adds no filter to the cores, so both joins share one shuffle of them.
+    links = spanning_links(touching.where("NOT own_cube <=> cube").selectExpr("own_cube AS a", "cube AS b"))
+    borders = _neighbours(sparse.where("NOT is_core"), cores, radius).selectExpr("own_event_id AS event_id", "cube")
+    return borders.distinct().unionByName(links.toDF("own_cube", "cube"), allowMissingColumns=True)
 
 
 def _dense_links(points: DataFrame, dense: DataFrame, radius: float, side: float) -> DataFrame:
@@ -133,13 +137,15 @@ def _dense_links(points: DataFrame, dense: DataFrame, radius: float, side: float
         .where(f"a_cube < b_cube AND {possible}")
         .drop("block")
     )
-    links = parts.where(witnessed).select(*both)
+    links, unproved = parts.where(witnessed).select(*both), parts.where(f"NOT {witnessed}")
     for depth in range(MAX_SPLITS + 1):
-        doubtful, n_doubtful = materialize_counted(parts.join(parts.where(witnessed).select(*both), both, "left_anti"))
+        doubtful, n_doubtful = materialize_counted(unproved)
         if not n_doubtful:
-            return links.selectExpr("a_cube AS a", "b_cube AS b")
+            return spanning_links(links.selectExpr("a_cube AS a", "b_cube AS b"))
         parts = materialize(_split(points, doubtful, side, depth).where(possible))
-        links = links.unionByName(parts.where(witnessed).select(*both))
+        proved, n_proved = materialize_counted(parts.where(witnessed).select(*both).distinct())
+        links = links.unionByName(proved)
+        unproved = parts.where(f"NOT {witnessed}").join(broadcast_if_few(proved, n_proved), both, "left_anti")
     raise RuntimeError(f"{n_doubtful} pairs of dense cubes are still undecided after {MAX_SPLITS} splits")
 
 
@@ -151,6 +157,8 @@ def _split(points: DataFrame, pairs: DataFrame, side: float, depth: int) -> Data
 
     involved = pairs.selectExpr("explode(array(a, b)) AS shape").selectExpr(f"{part('shape.', depth)} AS parent")
     placed = points.selectExpr(*AXES, f"{part('', depth)} AS parent", f"{part('', depth + 1)} AS part")
+    # Most events lie in no part that is still in doubt, and are left where they are.
+    placed, _ = sift(placed, F.xxhash64("parent"), involved, F.xxhash64("parent"))
     children = (
         join_lookup(placed, involved, ["parent"], "left_semi")
         .groupBy("parent", "part")
