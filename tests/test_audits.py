@@ -23,6 +23,17 @@ def test_a_replay_sees_only_its_own_predictions_and_stops_with_the_series(spark)
     assert_rows([row[4:] for row in errors[:2]], [(4.5**2, 22.5 / 5), (5.0625**2, 31.5 / 4)])
 
 
+def test_the_model_sees_each_replay_once_and_never_the_window_means(spark):
+    data, seen = ModelData.of(history_of(spark, {("count", 1): range(14)})), []
+
+    def counting(rows):
+        seen.append(rows.count())
+        return rows.selectExpr("*", "0D AS predicted")
+
+    replay_errors(data.series, data.folds, data.fold_rows, counting, steps=2)
+    assert seen == [sum(fold.n_test for fold in data.folds)] * 2
+
+
 def test_a_perfect_description_of_a_day_misses_the_next(spark):
     data = ModelData.of(history_of(spark, {("count", 1): range(0, 26, 2)}), horizon=0)
     perfect = held_out(data.samples, data.folds).selectExpr("*", "label AS actual", "label AS predicted")

@@ -23,11 +23,12 @@ def replay_errors(
     mean is replayed in the same way. Days beyond the end of a series are left out.
     """
     starts = held_out(windows_with_sequels(series, steps), folds).drop("fecha")
-    starts = starts.selectExpr("*", "explode(array(true, false)) AS by_model")
 
-    def model_or_mean(rows: DataFrame) -> DataFrame:
-        return score(rows).withColumn("predicted", F.expr("if(by_model, predicted, mean)"))
+    def replay(predict: Callable[[DataFrame], DataFrame], by_model: bool) -> DataFrame:
+        return roll_forward(starts, predict, steps, ["fold", "sequel"]).withColumn("by_model", F.lit(by_model))
 
+    # In a replay of its own, the window mean needs neither the other features nor a model.
+    replays = replay(score, True).union(replay(lambda rows: rows.selectExpr("*", "mean AS predicted"), False))
     summary = [
         "count_if(by_model) AS n_forecasts",
         "avg(abs(actual - predicted)) FILTER (WHERE by_model) AS mae",
@@ -36,8 +37,7 @@ def replay_errors(
         "avg(pow(actual - train_mean, 2)) AS constant_mse",
     ]
     return (
-        roll_forward(starts, model_or_mean, steps, ["fold", "sequel", "by_model"])
-        .selectExpr("*", "get(sequel, step - 1) AS actual")
+        replays.selectExpr("*", "get(sequel, step - 1) AS actual")
         .where("actual IS NOT NULL")
         .join(F.broadcast(fold_rows), ["metric", "fold"])
         .groupBy("metric", "step")
