@@ -47,7 +47,8 @@ def test_drawn_edges_samples_and_features_still_find_the_signal(data, monkeypatc
     assert mse(tested) < 0.5 * tested.actual.var()
 
 
-def test_all_folds_share_one_job_per_level(spark, data):
+def test_all_folds_share_one_job_per_level(spark, data, monkeypatch):
+    monkeypatch.setattr(histograms, "SAMPLES_PER_BLOCK", 100)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "all folds")
     try:
         grown = histograms.boost(data.samples, data.folds, SHORT)
@@ -55,3 +56,9 @@ def test_all_folds_share_one_job_per_level(spark, data):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [[tree[0].sums[0] for tree in trees] for trees in grown] == [[fold.n_train] * 3 for fold in data.folds]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("all folds")) < 2 * 3 * 3
+
+
+def test_folds_of_one_block_take_no_job_per_level(data, predicted, monkeypatch):
+    monkeypatch.delattr(histograms, "_histograms")
+    tested = frame(pooled.backtest(data.samples, data.folds, SHORT))
+    assert tested.query("fold == 4").predicted.tolist() == predicted

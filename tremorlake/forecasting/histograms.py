@@ -2,9 +2,11 @@
 
 The trees follow the rules of MLlib's ``GBTRegressor``, which caches several objects for every sample and spends a job
 on each level of each model. Here a sample is binned once, to a byte per feature, and stored in a block of bounded size.
-One pass over the blocks sums the residuals by node and bin for the next level of every fold's tree.
+One pass over the blocks sums the residuals by node and bin for the next level of every fold's tree. If no fold has
+more than one block, there is nothing to add up, and a block's task goes through all levels at once.
 """
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -140,6 +142,8 @@ def boost(samples: DataFrame, folds: Sequence[Fold], settings: Mapping[str, Boos
     edges = _bin_edges(samples, folds, [settings[fold.metric].max_bins for fold in folds])
     fits = [_Fit(settings[fold.metric], fold.n_train, own) for fold, own in zip(folds, edges)]
     blocks, n_partitions = _blocks(samples, folds, fits)
+    if max(fold.n_train for fold in folds) <= SAMPLES_PER_BLOCK:
+        return _grown_in_place(blocks, fits)
     while growing := {number: fit for number, fit in enumerate(fits) if fit.opened}:
         sums = _histograms(blocks, growing)
         if n_partitions > MAX_COLLECTED_TASKS:
@@ -231,6 +235,20 @@ def _blocks(samples: DataFrame, folds: Sequence[Fold], fits: Sequence[_Fit]) ->
     return materialize(blocks.repartitionById(n_partitions, task).sortWithinPartitions("fit", "piece")), n_partitions
 
 
+def _grown_in_place(blocks: DataFrame, fits: Sequence[_Fit]) -> list[list[list[Node]]]:
+    """The trees of ``fits`` that have a single block each."""
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, piece, bins, labels in (block for batch in batches for block in zip(*batch.columns)):
+            fit = fits[number.as_py()]
+            while fit.opened:
+                fit.advance(fit.histograms(piece.as_py(), bins.as_buffer(), labels.as_buffer()))
+            yield pa.record_batch({"fit": [number.as_py()], "trees": [json.dumps(fit.trees)]})
+
+    grown = blocks.repartitionById(len(fits), "fit").mapInArrow(grow, "fit bigint, trees string")
+    return [[[Node(*node) for node in tree] for tree in json.loads(trees)] for _, trees in sorted(grown.collect())]
+
+
 def _histograms(blocks: DataFrame, fits: Mapping[int, _Fit]) -> DataFrame:
     """``(fit, sums)``: every task's histograms for each of the ``fits`` of which it holds blocks."""
 
