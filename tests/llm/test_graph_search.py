@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order
-from tremorlake.llm import graph_search
+from tremorlake.llm import graph_search, neighbour_graph
 from tremorlake.llm.graph_search import search_graph
 from tremorlake.llm.neighbour_graph import build_graph
 from tremorlake.sources.tables import small_table
@@ -64,6 +64,25 @@ def test_a_mass_of_copies_is_one_node_and_crowded_blocks_are_split(spark, as_if_
     assert checked_recall(search_graph(graph, vectors(spark, items[::5]), 4).neighbours, items[::5], items, 4) == 1
 
 
+def test_vectors_and_visits_are_shuffled_in_parcels_that_change_no_result(spark, monkeypatch):
+    items, meet, n_rows = ITEMS[:400], neighbour_graph.meet, []
+
+    def links_and_neighbours(**sizes):
+        graph = build_graph(vectors(spark, items), n_neighbours=8, max_rounds=2, **sizes)
+        result = search_graph(graph, vectors(spark, items[::10]), 4, beam=16, target_recall=0)
+        return sorted(graph.links.collect()), sorted(result.neighbours.collect())
+
+    def counted(work, columns, block, *inputs):
+        n_rows.append(inputs[-1].count())
+        return meet(work, columns, block, *inputs)
+
+    in_two_blocks = links_and_neighbours()
+    for module in (neighbour_graph, graph_search):
+        monkeypatch.setattr(module, "meet", counted)
+    assert links_and_neighbours(components_per_block=16 * 10 * 50) == in_two_blocks
+    assert max(n_rows) < 2 * len(items)
+
+
 def test_odd_rows(spark):
     items = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -2.0]), (4, [2.0**400, 2.0**400]), (5, [2.0**-400, 0.0])]
     unusable = [[0.0, -0.0], [], None, [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0]]

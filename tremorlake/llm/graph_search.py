@@ -3,6 +3,7 @@
 A query holds a *beam* of the best nodes that it has seen. At each hop its best unopened ones are joined to their links,
 the nodes behind those are scored where their vectors lie, and the better ones enter the beam. A query is finished when
 its whole beam has been opened. All queries hop together, and neither the graph nor the queries need fit one machine.
+Nodes lie in blocks and queries walk in *parties*, both of bounded size. A party's visits to a block share one row.
 
 How wide a beam must be depends on the data. So a bounded sample of the queries is also scored against every node, and
 the beam is doubled until that sample's recall is high enough.
@@ -18,10 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import binary_column, flat_bytes, runs, tables_of, unroll
+from tremorlake.llm.arrays import bounds_of, byte_lengths, opens_run, padded_matrix, runs, tables_of
 from tremorlake.llm.frames import LOOP_SETTINGS, Iterations, stored
-from tremorlake.llm.neighbour_graph import Links, NeighbourGraph, among, as_bytes, matrix_of, meet, usable_vectors
-from tremorlake.operators.skew import hot_keys, join_lookup, n_tasks, salt
+from tremorlake.llm.neighbour_graph import (
+    MOST_BLOCK,
+    NeighbourGraph,
+    as_bytes,
+    matrix_of,
+    meet,
+    parcel_column,
+    split_by,
+    unpacked,
+    usable_vectors,
+)
+from tremorlake.operators.skew import join_lookup, n_tasks, parallelism
 from tremorlake.workspace import session_settings
 
 BEAM = 256
@@ -29,14 +40,19 @@ TARGET_RECALL = 0.93
 SAMPLED_QUERIES = 256
 # A query opens this many nodes at its first hop, and twice as many at each later one up to the limit.
 FIRST_OPENED, MOST_OPENED = 16, 256
+# A task serves one block to at most so many queries. With few blocks a visit is long, and it serves fewer.
 VISITS_PER_TASK = 20_000
+QUERIES_PER_BLOCK = 2048
 
-_BEAM_ENTRIES_PER_GROUP = 2**15
-_PRODUCTS_AT_ONCE = 2**17
+_COMPONENTS_PER_BLOCK = 2**21
+_QUERIES_PER_PARTY = 256
+_BEAM_ENTRIES_PER_PARTY = 2**20
+_ENTRY = np.dtype([("node", "<i8"), ("score", "<f8"), ("opened", "?")])
+_BLOCKS = "target bigint, n_nodes bigint, vectors binary, circles binary"
 _SCORED = "query bigint, nodes array<bigint>, scores array<double>"
-_LISTS = [("nodes", "bigint"), ("scores", "double"), ("opened", "boolean")]
-_VISITS = "query bigint, vector binary, bar double, target bigint, slots binary"
-_BEAMS = f"{_SCORED}, opened array<boolean>, frontier array<bigint>, vector binary"
+# Each of the ``queries`` visits as many of the ``slots`` as its place in ``sizes`` says.
+_VISITS = "target bigint, party bigint, queries binary, sizes binary, slots binary"
+_BEAMS = "query bigint, party bigint, vector binary, bar double, entries binary, frontier array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -67,105 +83,194 @@ def search_graph(
     asked = stored(packed.withColumn("query", F.monotonically_increasing_id()), "queries")
     sample = asked.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
     bars, n_queries = _exact_bars(graph, sample, k + 1), asked.count()
+    steps = _Hop.over(graph)
+    blocks = stored(meet(steps.pack, _BLOCKS, f"node DIV {steps.block_size}", graph.nodes, graph.links), "blocks")
     beam, found = max(beam, k + 1), None
     while True:
-        found = _walk(graph, asked, n_queries, beam, found)
+        found = _walk(steps, blocks, asked, n_queries, beam, found)
         recall = _recall(found, bars, min(k + 1, graph.n_nodes))
         if recall >= target_recall or beam >= graph.n_nodes:
             return SearchResult(_ranked_members(graph, found.join(asked.drop("vector"), "query"), k), beam, recall)
         beam *= 2
 
 
-def _walk(graph: NeighbourGraph, asked: DataFrame, n_queries: int, beam: int, earlier: DataFrame | None) -> DataFrame:
+def _walk(
+    steps: "_Hop", blocks: DataFrame, asked: DataFrame, n_queries: int, beam: int, earlier: DataFrame | None
+) -> DataFrame:
     """Every query's final beam, as ``nodes`` by descending ``scores``.
 
     A walk starts from a run of nodes that a hash chooses, and from what a narrower beam found ``earlier``.
     """
-    steps, n_nodes = _Hop(graph.width, graph.dtype, graph.block_size, beam), max(graph.n_nodes, 1)
-    n_groups = max(math.ceil(n_queries * beam / _BEAM_ENTRIES_PER_GROUP), min(n_tasks(asked), n_queries // 16), 1)
-    by_group, hops = f"pmod(xxhash64(query), {n_groups})", Iterations("visits")
-
-    def offers(beams: DataFrame, reached: DataFrame) -> DataFrame:
-        asking = beams.selectExpr("query", "vector", f"get(scores, {beam - 1}) AS bar")
-        visits, block = meet(steps.route, _VISITS, by_group, asking, reached), "target"
-        nodes = graph.nodes.selectExpr("*", f"node DIV {graph.block_size} AS target")
-        if n_queries > VISITS_PER_TASK:
-            # The pieces of a crowded block get numbers beyond all blocks', which lead to consecutive tasks.
-            visits, block = hops.keep(visits), f"target + _salt * {n_tasks(asked) * 2**31 + 1}"
-            visits, nodes = salt(visits, nodes, ["target"], hot_keys(visits, ["target"], VISITS_PER_TASK))
-        return meet(steps.score, _SCORED, block, nodes, visits)
+    party_size, n_nodes = min(_BEAM_ENTRIES_PER_PARTY / beam, _QUERIES_PER_PARTY), max(steps.n_nodes, 1)
+    n_parties = max(math.ceil(n_queries / party_size), min(n_tasks(asked), n_queries // 16), 1)
+    per_task, states = min(VISITS_PER_TASK, QUERIES_PER_BLOCK * steps.n_blocks), Iterations("beams")
+
+    def offers(beams: DataFrame, n_walking: int, follow: bool) -> DataFrame:
+        n_copies = min(max(math.ceil(n_walking / per_task), 1), n_parties)
+        copies = blocks.selectExpr("*", f"explode(sequence(0L, {n_copies - 1})) AS party")
+        by_copy = f"party % {n_copies} * {steps.n_blocks} + target"
+        visits = beams.select("query", "party", "frontier").mapInArrow(steps.route, _VISITS)
+        if follow:
+            visits = meet(steps.follow, _VISITS, by_copy, copies.drop("vectors"), visits)
+        every_block = f"explode(sequence(0L, {steps.n_blocks - 1})) AS target"
+        asking = beams.selectExpr("query", "party", "vector", "bar", every_block)
+        return meet(steps.score, f"{_VISITS}, scores binary", by_copy, copies.drop("circles"), asking, visits)
 
     entry = f"(pmod(xxhash64(vec_id), {n_nodes}) + n) % {n_nodes}"
-    entries = f"concat(nodes, transform(sequence(1, {min(beam, n_nodes)}), n -> {entry}))"
+    frontier = f"concat(nodes, transform(sequence(1, {min(beam, n_nodes)}), n -> {entry})) AS frontier"
     starts = asked.join(earlier, "query") if earlier else asked.selectExpr("*", "array() AS nodes")
-    reached, finished = starts.selectExpr("query", f"{entries} AS circle"), []
-    beams = asked.selectExpr("query", "vector", *(f"cast(array() AS array<{of}>) AS {name}" for name, of in _LISTS))
+    starts = starts.selectExpr("*", f"pmod(xxhash64(query), {n_parties}) AS party").repartition(n_tasks(asked), "party")
+    beams = starts.sortWithinPartitions("party").selectExpr(
+        "query", "party", "vector", "double(NULL) AS bar", "X'' AS entries", frontier
+    )
+    n_walking, n_hops, finished = n_queries, 0, []
     with session_settings(asked.sparkSession, LOOP_SETTINGS):
         while True:
-            advance, opening = partial(steps.advance, min(FIRST_OPENED << len(finished), MOST_OPENED)), Observation()
-            beams = meet(advance, _BEAMS, by_group, beams, offers(beams, reached))
-            beams = stored(beams.observe(opening, F.expr("sum(size(frontier)) AS n_nodes")), "beams")
-            finished.append(beams.where("size(frontier) = 0").select("query", "nodes", "scores"))
-            if not opening.get["n_nodes"]:
+            advance, walking = partial(steps.advance, beam, min(FIRST_OPENED << n_hops, MOST_OPENED)), Observation()
+            beams = meet(advance, _BEAMS, "party", beams.drop("frontier"), offers(beams, n_walking, n_hops > 0))
+            beams = states.keep(beams.observe(walking, F.expr("count_if(size(frontier) > 0) AS n_queries")))
+            n_before, n_walking, n_hops = n_walking, walking.get["n_queries"], n_hops + 1
+            if n_walking < n_before or not n_walking:
+                arrived = beams.where("size(frontier) = 0").select("query", "entries")
+                finished.append(stored(arrived.mapInArrow(_listed, _SCORED), "found"))
+            if not n_walking:
                 return reduce(DataFrame.union, finished)
             beams = beams.where("size(frontier) > 0")
-            frontier = beams.selectExpr("query", "explode(frontier) AS node")
-            reached = join_lookup(frontier, graph.links.hint("merge"), ["node"], "inner").drop("node")
 
 
 @dataclass(frozen=True)
 class _Hop:
     """What tasks do in a hop."""
 
+    n_nodes: int
     width: int
     dtype: str
     block_size: int
-    beam: int
 
-    def route(self, beams: pa.Table, reached: pa.Table) -> dict:
-        """A visit for every query and block of nodes that it has reached, with those nodes' slots in the block."""
-        beams, circles = beams.sort_by("query"), reached["circle"].combine_chunks()
-        rows = np.searchsorted(beams["query"].to_numpy(), reached["query"].to_numpy())
-        row, node = Links(rows.repeat(circles.value_lengths()), circles.flatten().to_numpy(), None).distinct_ends()
-        target, slot = np.divmod(node, self.block_size)
-        first, _ = runs(row, target)
-        return {name: beams[name].take(row[first]) for name in ("query", "vector", "bar")} | {
-            "target": target[first],
-            "slots": binary_column(slot.astype(np.uint16), 2 * np.append(first, len(slot))),
+    @classmethod
+    def over(cls, graph: NeighbourGraph) -> "_Hop":
+        """Every block is sent the queries' vectors, so there are no more blocks than memory and the cores call for."""
+        most, n_cores = min(max(_COMPONENTS_PER_BLOCK // graph.width, 1), MOST_BLOCK), parallelism(graph.nodes)
+        n_blocks = n_cores * max(math.ceil(graph.n_nodes / most / n_cores), 1)
+        block_size = min(max(math.ceil(graph.n_nodes / n_blocks), graph.block_size), most)
+        return cls(graph.n_nodes, graph.width, graph.dtype, block_size)
+
+    @property
+    def n_blocks(self) -> int:
+        return max(math.ceil(self.n_nodes / self.block_size), 1)
+
+    def pack(self, nodes: pa.Table, links: pa.Table) -> Iterator[dict]:
+        """A block as one row of two matrices. A short circle is filled up with its first member."""
+        nodes, circles = nodes.sort_by("node"), links.sort_by("node")["circle"].combine_chunks()
+        sizes = circles.value_lengths().to_numpy()
+        members = padded_matrix(circles, sizes.max(), np.min_scalar_type(self.n_nodes))
+        yield {
+            "target": [nodes["node"][0].as_py() // self.block_size],
+            "n_nodes": [len(nodes)],
+            "vectors": [matrix_of(nodes["vector"], self.width, self.dtype).tobytes()],
+            "circles": [np.where(np.arange(sizes.max()) < sizes[:, None], members, members[:, :1]).tobytes()],
         }
 
-    def score(self, block: pa.Table, visits: pa.Table) -> dict:
-        """The visited nodes of a block that beat the worst of their query's beam."""
-        vectors = matrix_of(block.sort_by("node")["vector"], self.width, self.dtype).astype(float)
-        queries = matrix_of(visits["vector"], self.width, "float64")
-        data, bounds = flat_bytes(visits["slots"].combine_chunks())
-        slot, (row, _) = np.frombuffer(data, np.uint16), unroll(np.diff(bounds) // 2)
-        scores, step = np.empty(len(slot)), max(_PRODUCTS_AT_ONCE // self.width, 1)
-        for some in (slice(first, first + step) for first in range(0, len(slot), step)):
-            np.einsum("ij,ij->i", vectors.take(slot[some], 0), queries.take(row[some], 0), out=scores[some])
-        links = Links(row, visits["target"].to_numpy()[row] * self.block_size + slot, scores)
-        better = links.take(~(scores <= visits["bar"].to_numpy()[row]))
-        return better.best(self.beam).as_columns("query", visits["query"].to_numpy())
-
-    def advance(self, n_opened: int, beams: pa.Table, offers: pa.Table) -> dict:
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The visits to the nodes of every query's frontier."""
+        for party, own in (part for batch in batches for part in split_by(pa.table(batch), "party")):
+            frontier = own["frontier"].combine_chunks()
+            row = np.arange(len(own)).repeat(frontier.value_lengths())
+            yield pa.record_batch(self._visits(party, own["query"].to_numpy(), row, frontier.flatten().to_numpy()))
+
+    def follow(self, block: pa.Table, visits: pa.Table) -> Iterator[dict]:
+        """The visits to the nodes that those visited in a block link to."""
+        circles = unpacked(block["circles"], np.min_scalar_type(self.n_nodes)).reshape(block["n_nodes"][0].as_py(), -1)
+        for party, own in split_by(visits, "party"):
+            names, row, slot = _visited(own)
+            yield self._visits(party, names, row[:, None], circles.take(slot, 0))
+
+    def score(self, block: pa.Table, asking: pa.Table, visits: pa.Table) -> Iterator[dict]:
+        """The visited nodes of a block that beat the worst of their query's beam, as visits with ``scores``."""
+        vectors, asking = unpacked(block["vectors"], self.dtype).reshape(-1, self.width), asking.sort_by("query")
+        everyone, bars = asking["query"].to_numpy(), asking["bar"].to_numpy()
+        queries = matrix_of(asking["vector"], self.width, "float64")
+        for party, own in split_by(visits, "party"):
+            names, row, slot = _visited(own)
+            at, (first, sizes), scores = np.searchsorted(everyone, names), runs(row), np.empty(len(slot))
+            for query, some in zip(queries[at], map(slice, first.tolist(), (first + sizes).tolist())):
+                np.einsum("ij,j->i", vectors.take(slot[some], 0).astype(float, copy=False), query, out=scores[some])
+            better = np.flatnonzero(~(scores <= bars[at].repeat(sizes)))
+            yield {
+                "target": block["target"],
+                "party": [party],
+                "queries": [names.tobytes()],
+                "sizes": [np.diff(np.searchsorted(better, bounds_of(sizes))).astype(np.int32).tobytes()],
+                "slots": [slot[better].tobytes()],
+                "scores": [scores[better].tobytes()],
+            }
+
+    def advance(self, beam: int, n_opened: int, beams: pa.Table, offers: pa.Table) -> Iterator[dict]:
         """The beams with the offers taken in, and their best ``n_opened`` unopened nodes as the next frontier."""
         beams = beams.sort_by("query")
-        names = beams["query"].to_numpy()
-        offered = Links.of(offers, np.searchsorted(names, offers["query"].to_numpy()))
-        before = Links.of(beams, np.arange(len(names)))
-        opened = before.take(beams["opened"].combine_chunks().flatten().to_numpy(zero_copy_only=False))
-        after = Links.united(before, offered).best(self.beam)
-        is_open = among(after.keys, opened.keys)
-        waiting = np.flatnonzero(~is_open)
-        chosen = waiting[unroll(runs(after.row[waiting])[1])[1] < n_opened]
-        is_open[chosen] = True
-        bounds = np.searchsorted(after.row[chosen], np.arange(len(names) + 1))
-        return after.as_columns("query", names) | {
-            "opened": after.listed(is_open),
-            "frontier": pa.ListArray.from_arrays(bounds, after.node[chosen]),
-            "vector": beams["vector"],
+        row = np.searchsorted(beams["query"].to_numpy(), unpacked(offers["queries"], np.int64))
+        row = row.astype(np.min_scalar_type(len(beams))).repeat(unpacked(offers["sizes"], np.int32))
+        target = offers["target"].to_numpy().repeat(byte_lengths(offers["slots"]) // 2)
+        offered = np.zeros(len(row), _ENTRY)
+        offered["node"] = target * self.block_size + unpacked(offers["slots"], np.uint16)
+        offered["score"] = unpacked(offers["scores"], float)
+        ends, kept, frontiers = np.bincount(row, minlength=len(beams)).cumsum(), [], []
+        for held, new in zip(beams["entries"], np.split(offered.take(row.argsort(kind="stable")), ends)):
+            entries = np.concatenate([unpacked([held], _ENTRY), new])
+            # Of two entries for one node the held one stays, which knows whether it has been opened.
+            node, place = np.divmod(np.sort(entries["node"] * len(entries) + np.arange(len(entries))), len(entries))
+            place = place[opens_run(node)]
+            entries = entries.take(place[np.argsort(-entries["score"][place])[:beam]])
+            chosen = np.flatnonzero(~entries["opened"])[:n_opened]
+            entries["opened"][chosen] = True
+            kept.append(entries)
+            frontiers.append(entries["node"][chosen])
+        yield {name: beams[name] for name in ("query", "party", "vector")} | {
+            "bar": np.array([entries["score"][-1] if len(entries) == beam else np.nan for entries in kept]),
+            "entries": [entries.tobytes() for entries in kept],
+            "frontier": pa.array(frontiers, pa.list_(pa.int64())),
         }
 
+    def _visits(self, party: int, names: np.ndarray, row: np.ndarray, node: np.ndarray) -> dict:
+        """A row for every block in which the queries ``names[row]`` reach a ``node``."""
+        kind = np.min_scalar_type(self.n_blocks * len(names) * MOST_BLOCK)
+        row, node = row.astype(kind, copy=False), node.astype(kind, copy=False)
+        target = node // self.block_size
+        visit, slot = _distinct(target * len(names) + row, node - target * self.block_size)
+        first, sizes = runs(visit)
+        target, row = np.divmod(visit[first].astype(np.int64), len(names))
+        starts, _ = runs(target)
+        return {
+            "target": target[starts],
+            "party": np.full(len(starts), party),
+            "queries": parcel_column(names[row], starts),
+            "sizes": parcel_column(sizes.astype(np.int32), starts),
+            "slots": parcel_column(slot, first[starts]),
+        }
+
+
+def _distinct(owner: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs in order. The type of ``owner`` has two bytes to spare."""
+    keys = np.sort(owner * MOST_BLOCK + slot, axis=None)
+    keys = keys.compress(opens_run(keys))
+    return keys // MOST_BLOCK, keys.astype(np.uint16)
+
+
+def _visited(visits: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The queries that visit a block, and every different pair of a place among them and a slot, in order."""
+    names, row = np.unique(unpacked(visits["queries"], np.int64), return_inverse=True)
+    row = row.astype(np.min_scalar_type(len(names) * MOST_BLOCK)).repeat(unpacked(visits["sizes"], np.int32))
+    return names, *_distinct(row, unpacked(visits["slots"], np.uint16))
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``entries`` of beams as lists of ``nodes`` and ``scores``."""
+    for batch in batches:
+        entries = unpacked(batch["entries"], _ENTRY)
+        bounds = bounds_of(byte_lengths(batch["entries"])) // _ENTRY.itemsize
+        nodes, scores = (pa.ListArray.from_arrays(bounds, entries[name].copy()) for name in ("node", "score"))
+        yield pa.record_batch({"query": batch["query"], "nodes": nodes, "scores": scores})
+
 
 def _exact_bars(graph: NeighbourGraph, sample: pa.Table, n: int) -> dict[int, float]:
     """By brute force, every sampled query's ``n``-th best score over all nodes. Each task sends its own best."""

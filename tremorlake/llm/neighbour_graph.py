@@ -4,13 +4,14 @@ A neighbour of a neighbour is likely to be a neighbour. Every node starts with a
 circles are joined to their members' vectors, the members of a circle are proposed to each other, and every node keeps
 its best proposals. Its next circle is itself, those neighbours, and the best of the nodes that chose it.
 
-A circle has a fixed size, so the work is linear in the nodes, also around a hub that everyone chooses. Circles meet
-their members in blocks of consecutive nodes: a vector travels once to each block that needs it, and a block sends back
-only the proposals that beat a node's present neighbours.
+A circle has a fixed size, so the work is linear in the nodes, also around a hub that everyone chooses. Nodes lie in
+blocks of consecutive numbers, and a run of consecutive circles is one *asker*: a vector travels once to each asker that
+needs it, which sends back only the proposals that beat a node's present neighbours. What goes the same way is packed
+into one binary *parcel*, because a row for every vector and asker costs far more than the products do.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorlake.llm.arrays import binary_column, flat_bytes, mix, opens_run, padded_matrix, runs, tables_of, unroll
+from tremorlake.llm.arrays import (
+    binary_column,
+    byte_lengths,
+    flat_bytes,
+    mix,
+    opens_run,
+    padded_matrix,
+    runs,
+    slices_within,
+    tables_of,
+    unroll,
+)
 from tremorlake.llm.frames import LOOP_SETTINGS, Iterations, stored
 from tremorlake.operators.ordering import number_rows
 from tremorlake.operators.skew import join_lookup, n_tasks, parallelism
@@ -34,10 +46,13 @@ MAX_ROUNDS = 12
 SETTLED = 0.1
 COMPONENTS_PER_BLOCK = 40 * 2**20
 LEAST_BLOCK = 256
+# A node's slot in its block takes two bytes.
+MOST_BLOCK = 2**16
 
 _PAIRS_AT_ONCE = 2**19
-_HELD_PROPOSALS = 2**21
+_HELD_PROPOSALS = 2**20
 _NODE_BITS = 40
+_LINK = np.dtype([("slot", "<u2"), ("node", "<i8"), ("score", "<f8")])
 
 
 class Links(NamedTuple):
@@ -53,6 +68,12 @@ class Links(NamedTuple):
         nodes, scores = (table[name].combine_chunks() for name in ("nodes", "scores"))
         return cls(rows.repeat(nodes.value_lengths()), nodes.flatten().to_numpy(), scores.flatten().to_numpy())
 
+    @classmethod
+    def of_parcels(cls, parcels: pa.ChunkedArray) -> "Links":
+        """The links in one block's parcels. Their rows are slots in that block."""
+        links = unpacked(parcels, _LINK)
+        return cls(links["slot"].astype(np.int64), links["node"].copy(), links["score"].copy())
+
     @classmethod
     def united(cls, *links: "Links") -> "Links":
         """All the links of several sets."""
@@ -63,11 +84,6 @@ class Links(NamedTuple):
         """A number for every link's two ends."""
         return self.row << _NODE_BITS | self.node
 
-    def distinct_ends(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and nodes of the different links, in order."""
-        keys = np.sort(self.keys)
-        return np.divmod(keys[opens_run(keys)], 2**_NODE_BITS)
-
     def take(self, chosen: np.ndarray) -> "Links":
         """Some of the links."""
         return Links(*(values[chosen] for values in self))
@@ -81,10 +97,12 @@ class Links(NamedTuple):
         ranked = by_score[np.sort(once.row[by_score] << 32 | np.arange(len(first))) % 2**32]
         return once.take(ranked[unroll(runs(once.row)[1])[1] < n])
 
-    def as_columns(self, key: str, names: np.ndarray) -> dict:
-        """Sorted links as lists per row, under that row's name in ``names``."""
-        first, _ = runs(self.row)
-        return {key: names[self.row[first]], "nodes": self.listed(self.node), "scores": self.listed(self.score)}
+    def as_parcels(self, names: np.ndarray, block_size: int) -> dict:
+        """Sorted links as a ``parcel`` for each block that the rising ``names`` of their rows lie in."""
+        owners, links = names[self.row], np.empty(len(self.row), _LINK)
+        links["slot"], links["node"], links["score"] = owners % block_size, self.node, self.score
+        first, _ = runs(owners // block_size)
+        return {"node": owners[first], "parcel": parcel_column(links, first)}
 
     def listed(self, values: np.ndarray) -> pa.Array:
         """A value for each of the sorted links, as a list per row."""
@@ -136,12 +154,34 @@ def matrix_of(column: pa.ChunkedArray, width: int, dtype: str) -> np.ndarray:
     return np.frombuffer(flat_bytes(column.combine_chunks())[0], dtype).reshape(-1, width)
 
 
-def meet(work: Callable[..., dict | pa.Table], columns: str, block: str, *inputs: DataFrame) -> DataFrame:
-    """In one shuffle, give ``work`` the rows of each input that have the same ``block``. It returns ``columns``."""
+def parcel_column(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """An array as a binary column, with a row from each of the places ``first`` to the next."""
+    return binary_column(values.view(np.uint8), np.append(first, len(values)) * values.itemsize)
+
+
+def unpacked(parcels: Iterable[pa.Scalar], dtype: np.dtype | type | str) -> np.ndarray:
+    """The reverse of ``parcel_column``."""
+    return np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels), dtype)
+
+
+def split_by(table: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
+    """Every value of a column with the rows that have it."""
+    table = table.sort_by(key)
+    values = table[key].to_numpy()
+    return ((int(values[first]), table[first : first + size]) for first, size in zip(*runs(values)))
+
+
+def meet(work: Callable[..., Iterator[dict]], columns: str, block: str, *inputs: DataFrame) -> DataFrame:
+    """In one shuffle, give ``work`` the rows of each input that have the same ``block``.
+
+    It yields ``columns`` by name, any number of times. Those that it leaves out are null.
+    """
     schema, n_inputs = to_arrow_schema(StructType.fromDDL(columns)), len(inputs)
 
-    def run(table: pa.Table) -> pa.Table:
-        return pa.table(work(*(table.filter(table["side"].to_numpy() == side) for side in range(n_inputs))), schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[batch.filter(batch["side"].to_numpy() == side) for side in range(n_inputs)] for batch in batches]
+        for made in map(pa.table, work(*map(pa.Table.from_batches, zip(*parts)))):
+            yield from pa.concat_tables([schema.empty_table(), made], promote_options="default").to_batches()
 
     sides = (rows.selectExpr("*", f"{block} AS block", f"{side} AS side") for side, rows in enumerate(inputs))
     united = reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), sides)
@@ -172,28 +212,32 @@ def build_graph(
     nodes = stored(numbered.select("node", as_bytes(width, dtype)("vector").alias("vector")), "vectors")
     members = stored(join_lookup(rows, numbered, ["vector"], "inner").select("node", "vec_id").distinct(), "members")
 
-    most = min(max(components_per_block // (2 * n_neighbours * width), 1), 2**16)
-    # Every block gets its own copy of the vectors that it needs, so a small graph is not cut finer than need be.
-    n_blocks = max(parallelism(rows), n_tasks(rows) // 2)
-    block_size = min(max(math.ceil(n_nodes / n_blocks), LEAST_BLOCK), most)
-    steps = _Descent(n_nodes, n_neighbours, width, dtype, block_size)
+    most = min(max(components_per_block // (2 * n_neighbours * width), 1), MOST_BLOCK)
+    n_cores = parallelism(rows)
+    block_size = min(max(math.ceil(n_nodes / max(n_cores, n_tasks(rows) // 2)), LEAST_BLOCK), most)
+    # Every asker gets its own copy of the vectors that it needs, so circles are not cut finer than memory demands.
+    n_askers = n_cores * max(math.ceil(n_nodes / MOST_BLOCK / n_cores), 1)
+    asker_size = math.ceil(n_nodes / n_askers)
+    if n_nodes * width > components_per_block:
+        asker_size = min(asker_size, most)
+    steps = _Descent(n_nodes, n_neighbours, width, dtype, block_size, max(asker_size, block_size))
     return NeighbourGraph(nodes, members, _descend(nodes, steps, max_rounds), n_nodes, width, dtype, block_size)
 
 
 def _descend(nodes: DataFrame, steps: "_Descent", max_rounds: int) -> DataFrame:
     """Every node's final circle. Its neighbours are ``nodes`` with ``scores``, and ``fresh`` marks newcomers."""
-    lists, by_node = "node bigint, nodes array<bigint>, scores array<double>", f"node DIV {steps.block_size}"
-    choices = f"{lists}, circle array<bigint>, n_new bigint"
+    parcels, by_node = "node bigint, parcel binary", f"node DIV {steps.block_size}"
+    choices = "node bigint, nodes array<bigint>, scores array<double>, circle array<bigint>, n_new bigint"
     circles, rounds = f"{choices}, fresh array<boolean>", Iterations("descent")
     with session_settings(nodes.sparkSession, LOOP_SETTINGS):
         state = rounds.keep(nodes.select("node").mapInArrow(steps.start, circles))
         for _ in range(max_rounds):
-            wanted = state.select("node", "circle").mapInArrow(steps.ask, "node bigint, asker bigint")
+            wanted = state.select("node", "circle").mapInArrow(steps.ask, f"{parcels}, asker bigint")
             bars = state.selectExpr("node", f"get(scores, {steps.n_neighbours - 1}) AS bar")
-            sent = wanted.join(nodes.hint("merge"), "node").join(bars.hint("merge"), "node")
-            asking = state.selectExpr(f"{by_node} AS asker", "circle", "fresh")
-            proposals, replaced = meet(steps.propose, lists, "asker", asking, sent), Observation()
-            chosen = meet(steps.choose, choices, by_node, state.drop("fresh"), proposals)
+            lent = meet(steps.lend, f"{parcels}, asker bigint", by_node, nodes, bars, wanted)
+            asking = state.selectExpr(f"node DIV {steps.asker_size} AS asker", "circle", "fresh")
+            proposals, replaced = meet(steps.propose, parcels, "asker", asking, lent), Observation()
+            chosen = meet(steps.choose, f"{choices}, parcel binary", by_node, state.drop("fresh"), proposals)
             state = rounds.keep(meet(steps.encircle, circles, by_node, chosen).observe(replaced, F.sum("n_new")))
             if (replaced.get["sum(n_new)"] or 0) <= SETTLED * steps.n_nodes * steps.n_neighbours:
                 break
@@ -209,6 +253,7 @@ class _Descent:
     width: int
     dtype: str
     block_size: int
+    asker_size: int
 
     def start(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """No neighbours yet, and a circle of nodes drawn by a hash."""
@@ -231,21 +276,32 @@ class _Descent:
             )
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The members of the circles, once for each block that needs them. The rows of a block lie together."""
+        """The members of an asker's circles, as a parcel of slots for each block that they lie in."""
         for table in tables_of(batches, self.block_size):
-            circles, askers = table["circle"].combine_chunks(), table["node"].to_numpy() // self.block_size
+            circles, askers = table["circle"].combine_chunks(), table["node"].to_numpy() // self.asker_size
             for first, size in zip(*runs(askers)):
-                wanted = circles[first : first + size].flatten().unique()
-                yield pa.record_batch({"node": wanted, "asker": np.full(len(wanted), askers[first])})
-
-    def propose(self, block: pa.Table, sent: pa.Table) -> dict:
-        """The local join: members of one circle, at least one of them fresh, that beat each other's worst neighbour."""
-        sent = sent.sort_by("node")
-        names, vectors = sent["node"].to_numpy(), matrix_of(sent["vector"], self.width, self.dtype)
+                wanted = np.sort(circles[first : first + size].flatten().to_numpy())
+                wanted = wanted[opens_run(wanted)]
+                starts, _ = runs(wanted // self.block_size)
+                slots, asker = (wanted % self.block_size).astype(np.uint16), np.full(len(starts), askers[first])
+                yield pa.record_batch({"node": wanted[starts], "parcel": parcel_column(slots, starts), "asker": asker})
+
+    def lend(self, block: pa.Table, bars: pa.Table, wanted: pa.Table) -> Iterator[dict]:
+        """For every asker, a parcel of the block's vectors that it needs, each with the score of its worst link."""
+        block, loans = block.sort_by("node"), np.empty(len(block), self._loan)
+        vectors = matrix_of(block["vector"], self.width, self.dtype)
         # Products are taken of vectors scaled by powers of two, which loses nothing and keeps them within floats.
         exponents = np.frexp(np.abs(vectors).max(axis=1))[1]
-        vectors, sizes = np.ldexp(vectors, -exponents[:, None]).astype(np.float32), np.ldexp(1.0, exponents)
-        bars = sent["bar"].to_numpy() / sizes
+        loans["vector"], loans["size"] = np.ldexp(vectors, -exponents[:, None]), np.ldexp(1.0, exponents)
+        loans["node"], loans["bar"] = block["node"].to_numpy(), bars.sort_by("node")["bar"].to_numpy() / loans["size"]
+        for asker, own in split_by(wanted, "asker"):
+            slots = np.flatnonzero(np.bincount(unpacked(own["parcel"], np.uint16)))
+            yield {"node": block["node"][:1], "parcel": parcel_column(loans.take(slots), [0]), "asker": [asker]}
+
+    def propose(self, block: pa.Table, lent: pa.Table) -> Iterator[dict]:
+        """The local join: members of one circle, at least one of them fresh, that beat each other's worst neighbour."""
+        loans = unpacked((lent["parcel"][at] for at in lent["node"].to_numpy().argsort()), self._loan)
+        names = loans["node"].copy()
         size, circles = 2 * self.n_neighbours, block["circle"].combine_chunks()
         members = np.searchsorted(names, padded_matrix(circles, size, np.int64))
         absent = np.arange(size) >= circles.value_lengths().to_numpy()[:, None]
@@ -254,31 +310,33 @@ class _Descent:
         found, step = [], max(_PAIRS_AT_ONCE // size**2, 1)
         for some in (slice(first, first + step) for first in range(0, len(members), step)):
             own = members[some]
-            scores = (matrix := vectors[own]) @ matrix.transpose(0, 2, 1).copy()
+            met = loans.take(own)
+            scores, sizes = met["vector"] @ met["vector"].transpose(0, 2, 1).copy(), met["size"].copy()
             scores[:, np.arange(size), np.arange(size)] = np.nan
-            scores = scores * np.where(absent[some], np.nan, sizes[own])[:, None]
-            limits = np.where(absent[some], np.inf, bars[own])
+            scores = scores * np.where(absent[some], np.nan, sizes)[:, None]
+            limits = np.where(absent[some], np.inf, met["bar"])
             if (unfilled := np.isnan(limits)).any():
                 # A node that still lacks neighbours would take everything, and gets the best of each circle.
                 limits[unfilled] = np.nextafter(np.fmax.reduce(scores, axis=2), -np.inf)[unfilled]
             passed = np.flatnonzero(scores > limits[..., None])
-            one, other = passed // size, passed // size**2 * size + passed % size
-            links = Links(own.flat[one], names[own.flat[other]], scores.ravel()[passed] * sizes[own.flat[one]])
-            found.append(links.take(fresh[some].flat[one] | fresh[some].flat[other]))
-            if sum(len(links.row) for links in found[1:]) > max(_HELD_PROPOSALS, len(found[0].row)):
-                found = [Links.united(*found).best(self.n_neighbours)]
-        return Links.united(*found).best(self.n_neighbours).as_columns("node", names)
-
-    def choose(self, block: pa.Table, proposals: pa.Table) -> pa.Table:
+            one = passed // size
+            other = passed - (one - one // size) * size
+            links = Links(own.take(one), met["node"].take(other), scores.take(passed) * sizes.take(one))
+            found.append(links.take(fresh[some].take(one) | fresh[some].take(other)))
+            if some.stop >= len(members) or sum(len(links.row) for links in found) > _HELD_PROPOSALS:
+                yield Links.united(*found).best(self.n_neighbours).as_parcels(names, self.block_size)
+                found = []
+
+    def choose(self, block: pa.Table, proposals: pa.Table) -> Iterator[dict]:
         """Every node's best of its neighbours and its proposals, and how many of them are new.
 
-        Further rows, without that count, tell each chosen node the best of those in this block that chose it.
+        Parcels, without that count, tell each chosen node the best of those in this block that chose it.
         """
         block = block.sort_by("node")
-        before, offered = (self._links(table) for table in (block, proposals))
-        after = Links.united(before, offered).best(self.n_neighbours)
+        before = self._links(block)
+        after = self._best(before, proposals, self.n_neighbours)
         bounds = np.searchsorted(after.row, np.arange(len(block) + 1))
-        choices = {
+        yield {
             "node": block["node"],
             "nodes": pa.ListArray.from_arrays(bounds, after.node),
             "scores": pa.ListArray.from_arrays(bounds, after.score),
@@ -287,23 +345,34 @@ class _Descent:
         }
         names, rows = np.unique(after.node, return_inverse=True)
         admirers = Links(rows, block["node"].to_numpy()[after.row], after.score).best(self.n_neighbours - 1)
-        return pa.concat_tables(map(pa.table, [choices, admirers.as_columns("node", names)]), promote_options="default")
+        yield admirers.as_parcels(names, self.block_size)
 
-    def encircle(self, chosen: pa.Table) -> dict:
+    def encircle(self, chosen: pa.Table) -> Iterator[dict]:
         """The next circles."""
         block = chosen.filter(chosen["n_new"].is_valid()).sort_by("node")
-        admirers = chosen.filter(chosen["n_new"].is_null())
         rows, old = np.arange(len(block)), block["circle"].combine_chunks()
         selves = Links(rows, block["node"].to_numpy(), np.full(len(rows), np.inf))
-        circles = Links.united(selves, self._links(block), self._links(admirers).best(self.n_neighbours - 1))
-        circles = circles.best(2 * self.n_neighbours)
+        admirers = self._best(selves.take(rows[:0]), chosen.filter(chosen["n_new"].is_null()), self.n_neighbours - 1)
+        circles = Links.united(selves, self._links(block), admirers).best(2 * self.n_neighbours)
         known = Links(rows.repeat(old.value_lengths()), old.flatten().to_numpy(), None)
-        return {
+        yield {
             **{name: block[name] for name in ("node", "nodes", "scores", "n_new")},
             "circle": circles.listed(circles.node),
             "fresh": circles.listed(~among(circles.keys, known.keys)),
         }
 
+    @property
+    def _loan(self) -> np.dtype:
+        return np.dtype([("node", "<i8"), ("size", "<f8"), ("bar", "<f8"), ("vector", "<f4", (self.width,))])
+
+    @staticmethod
+    def _best(links: Links, sent: pa.Table, n: int) -> Links:
+        """Every row's best of its ``links`` and those in parcels, which are merged a few at a time in a fixed order."""
+        parcels = sent["parcel"].sort()
+        for some in slices_within(byte_lengths(parcels), _HELD_PROPOSALS * _LINK.itemsize):
+            links = Links.united(links, Links.of_parcels(parcels[some])).best(n)
+        return links
+
     def _links(self, table: pa.Table) -> Links:
         return Links.of(table, table["node"].to_numpy() % self.block_size)
 
