@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, day, frame, history_of, mse, rows_of
+from tremorlake import workspace
 from tremorlake.forecasting import cross_region, per_series
 from tremorlake.forecasting.cross_region import forecast_with_context
 from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows
@@ -18,7 +19,7 @@ from tremorlake.jobs import forecast as jobs
 from tremorlake.jobs.forecast import ModelData, explain_across_regions
 from tremorlake.sources.stored import read_report
 from tremorlake.sources.wide_csv import read_wide_csv
-from tremorlake.workspace import materialize_measured
+from tremorlake.workspace import hadoop_path, materialize, materialize_measured
 
 
 def noise(seed: int, n_days: int) -> list[float]:
@@ -138,6 +139,48 @@ def test_a_level_shuffles_residuals_and_offers_but_no_inputs(spark, monkeypatch)
     assert shuffled[-1] == [{"metric", "fold", "tile", "sender", "state", "offer"}] * cross_region.LEVELS_PER_CHECKPOINT
 
 
+@pytest.mark.parametrize("values_per_block", [2**22, 8000], ids=["one block", "two blocks"])
+def test_more_groups_take_no_more_copies_of_the_inputs_and_give_the_same_trees(spark, monkeypatch, values_per_block):
+    data = ModelData.of(history_of(spark, {("count", n): noise(n, 160) for n in range(5)}))
+    monkeypatch.setattr(cross_region, "parallelism", lambda rows: 2)
+    monkeypatch.setattr(cross_region, "VALUES_PER_BLOCK", values_per_block)
+
+    def predictions():
+        return rows_of(cross_region.backtest(data.samples, data.last, {"count": Boosting(2)}), *SAMPLE, "predicted")
+
+    def counted(rows):
+        stored = materialize(rows)
+        n_copies.extend([stored.count() / 5] if "cuts" in rows.columns else [])
+        return stored
+
+    in_one_wave, n_copies = predictions(), []
+    monkeypatch.setattr(cross_region, "RESIDUALS_PER_GROUP", 1)
+    monkeypatch.setattr(cross_region, "materialize", counted)
+    assert predictions() == in_one_wave
+    assert n_copies == [2 if values_per_block == 2**22 else 1]
+
+
+def test_a_stored_level_is_removed_once_it_is_spent(spark, monkeypatch):
+    data, levels, n_stored = ModelData.of(history_of(spark, {("count", n): noise(n, 60) for n in range(4)})), [], []
+
+    def still_stored() -> int:
+        folders = (level._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get() for level in levels)
+        return sum(files.exists(folder) for files, folder in (hadoop_path(spark, path) for path in folders))
+
+    def watched(rows, **aggregates):
+        stored, measured = materialize_measured(rows, **aggregates)
+        levels.extend([stored] if "growing" in aggregates else [])
+        n_stored.append(still_stored())
+        return stored, measured
+
+    monkeypatch.setattr(workspace, "RUNAWAY_ESTIMATE", float("inf"))
+    monkeypatch.setattr(cross_region, "VALUES_PER_BLOCK", 1500)
+    monkeypatch.setattr(cross_region, "LEVELS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(cross_region, "materialize_measured", watched)
+    assert cross_region.fit(data.samples, data.last, {"count": Boosting(2)}).models.count() == 4
+    assert len(levels) > 2 and max(n_stored) == 2 and still_stored() == 0
+
+
 def test_the_tuned_model_is_published_and_a_rerun_after_a_stop_fits_nothing(spark, store, monkeypatch):
     series = {("count", 1): noise(1, 80), ("count", 2): trailing_means(noise(1, 80)), ("too short", 1): noise(2, 12)}
     late = history_of(spark, {("count", 3): noise(3, 80)}).where(f"fecha > '{day(62)}'")
