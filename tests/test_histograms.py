@@ -1,6 +1,9 @@
 """The pooled learner's histogram fit, against MLlib's own and in many blocks."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -62,3 +65,20 @@ def test_folds_of_one_block_take_no_job_per_level(data, predicted, monkeypatch):
     monkeypatch.delattr(histograms, "_histograms")
     tested = frame(pooled.backtest(data.samples, data.folds, SHORT))
     assert tested.query("fold == 4").predicted.tolist() == predicted
+
+
+def test_a_level_counts_each_feature_once_and_its_sums_are_exact(monkeypatch):
+    random = np.random.default_rng(3)
+    bins, labels = random.integers(0, 16, (3, 500), np.uint8), random.normal(size=500)
+    fit = histograms._Fit(Boosting(max_bins=16), 500, [np.arange(15.0)] * 3)
+    block = 0, pa.py_buffer(bins.tobytes()), pa.py_buffer(labels.tobytes())
+    fit.advance(fit.histograms(*block))
+    root = fit.trees[0][0]
+    goes_right = bins[root.feature] > root.last_bin
+    expected = [
+        [[np.bincount(own[side], terms[side], 16) for own in bins] for side in (~goes_right, goes_right)]
+        for terms in (np.ones(500), labels, labels * labels)
+    ]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    assert np.array_equal(fit.histograms(*block), expected)
+    assert np.bincount.call_count == len(bins)

@@ -92,12 +92,15 @@ class _Fit:
         if self.settings.subsample < 1:
             draws = np.random.default_rng([self.settings.seed, len(grown), piece]).random(len(targets))
             bins, targets, starts = (of[..., draws < self.settings.subsample] for of in (bins, targets, starts))
-        sums, terms = np.empty((3, len(tree), len(bins), width)), (None, targets, targets * targets)
-        for feature, own in enumerate(bins):
-            cells = starts + own
-            for total, weights in zip(sums, terms):
-                total[:, feature] = np.bincount(cells, weights, len(tree) * width).reshape(-1, width)
-        return sums[:, self.opened]
+        # As the two parts of a complex number, a target and its square are added up in one pass.
+        terms, cells = np.empty(len(targets), complex), np.empty_like(starts)
+        terms.real, terms.imag = targets, targets * targets
+        counts, totals = (np.zeros((len(bins), len(tree) * width), kind) for kind in (float, complex))
+        for own, count, total in zip(bins, counts, totals):
+            np.add.at(total, np.add(starts, own, out=cells), terms)
+            count += np.bincount(cells, minlength=len(count))
+        sums = np.array([counts, totals.real, totals.imag]).reshape(3, len(bins), len(tree), width)
+        return sums.swapaxes(1, 2)[:, self.opened]
 
     def advance(self, sums: np.ndarray) -> None:
         """Split the opened nodes by the histograms of all blocks, and open the next level or the next tree."""
@@ -158,12 +161,23 @@ def boost(samples: DataFrame, folds: Sequence[Fold], settings: Mapping[str, Boos
 
 def _leaves(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
     """The node at which each sample ends. Comparing whole rows of bytes is far cheaper than gathering per sample."""
-    reached = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
-    for number, node in enumerate(tree):
-        if node.left >= 0:
-            step = (bins[node.feature] > node.last_bin).view(np.uint8) + reached.dtype.type(node.left - number)
-            reached += step * (reached == number).view(np.uint8)
-    return reached
+    kind = np.min_scalar_type(len(tree)).type
+
+    def below(number: int) -> np.ndarray:
+        node = tree[number]
+        if node.left < 0:
+            return kind(number)
+        left, right = below(node.left), below(node.left + 1)
+        goes_right = (bins[node.feature] > node.last_bin).view(np.uint8)
+        if tree[node.left].left < 0 and tree[node.left + 1].left < 0:
+            return goes_right + left
+        # Unsigned differences wrap around, and so does their sum.
+        reached = np.subtract(right, left)
+        reached *= goes_right
+        reached += left
+        return reached
+
+    return np.broadcast_to(below(0), bins.shape[1])
 
 
 def _columns(table: pa.Table) -> np.ndarray:
