@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -60,17 +62,27 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise keep that of every earlier job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, least: int = 0) -> Iterator[pa.Array]:
     """Cut a column into chunks of whole texts, so that working memory does not depend on Spark's batch size.
 
-    A text counts as its bytes, or as ``least`` if that is more.
+    A text counts as its bytes, or as ``least`` if that is more. Freed memory is released afterwards.
     """
-    return (texts[rows] for rows in slices_within(np.maximum(byte_lengths(texts), least), limit))
+    yield from (texts[rows] for rows in slices_within(np.maximum(byte_lengths(texts), least), limit))
+    release_memory()
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks of whole rows by the bytes in one column."""
-    return (batch[rows] for batch in batches for rows in slices_within(byte_lengths(batch[column]), limit))
+    """Cut batches into chunks of whole rows by the bytes in one column. Freed memory is released before and after."""
+    release_memory()
+    yield from (batch[rows] for batch in batches for rows in slices_within(byte_lengths(batch[column]), limit))
+    release_memory()
 
 
 def group_chunks(batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int) -> Iterator[pa.RecordBatch]:

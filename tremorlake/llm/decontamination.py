@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import doc_key, join_findings, merge_spans, stored, stored_counted
+from tremorlake.llm.frames import doc_key, join_findings, merge_spans, stored, stored_counted, stored_from_texts
 from tremorlake.llm.positional_index import ITEM_BLOCK_BYTES, build_positional_index, search_phrases
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import join_lookup
@@ -29,7 +29,7 @@ def benchmark_matches(
     An item without words, or with a null text, matches nothing. Item ids become strings, and a null one is empty.
     """
     passes = (search_phrases(index, items, window_words, slop, block_bytes) for items in _parts(benchmark, pass_bytes))
-    return reduce(DataFrame.union, (stored(matches, "matches") for matches in passes))
+    return reduce(DataFrame.union, (stored_from_texts(matches, "matches") for matches in passes))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 2) -> DataFrame:
@@ -40,7 +40,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
     with up to ``slop`` words put in. A null or empty text has no words. Ids may be null, and repeated rows get the
     same answer. A very long text is indexed whole by one task, and an empty table gives no rows.
     """
-    index = stored(build_positional_index(docs), "index")
+    index = stored_from_texts(build_positional_index(docs), "index")
     matches = benchmark_matches(index, benchmark, window_words, slop)
     spans = merge_spans(matches.where("exact")).groupBy("doc").agg(F.expr("collect_list(struct(start, end)) AS spans"))
     items = matches.groupBy("doc").agg(
@@ -58,7 +58,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows, with all of their columns, in which no benchmark window occurs. Null and empty texts stay."""
-    matches = benchmark_matches(stored(build_positional_index(docs), "index"), benchmark, window_words, slop)
+    index = stored_from_texts(build_positional_index(docs), "index")
+    matches = benchmark_matches(index, benchmark, window_words, slop)
     hit, n_hit = stored_counted(matches.select("doc").distinct(), "contaminated")
     return join_findings(docs, doc_key(docs), hit, n_hit, "left_anti")
 

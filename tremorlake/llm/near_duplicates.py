@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import CHUNK_BYTES, bounds_of, group_chunks, mix, row_chunks, runs, text_chunks
 from tremorlake.llm.dart_minhash import WeightedSets, signatures
-from tremorlake.llm.frames import doc_key, join_findings, keyed_texts, stored, stored_counted
+from tremorlake.llm.frames import doc_key, join_findings, keyed_texts, stored_counted, stored_from_texts
 from tremorlake.operators.components import connected_components, local_components
 from tremorlake.operators.skew import broadcast_if_few, join_lookup, n_tasks, probe, spread
 
@@ -81,7 +81,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sketch("text").alias("sketch"),
         F.monotonically_increasing_id().alias("node"),
     )
-    rows = stored(rows, "signatures")
+    rows = stored_from_texts(rows, "signatures")
     nodes = rows.groupBy("digest").agg(
         F.expr("min(struct(doc.doc_id IS NULL AS nameless, doc)) AS first"),
         F.count("*").alias("n_rows"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import binary_column, bounds_of, flat_bytes, opens_run, row_chunks, unroll
-from tremorlake.llm.frames import stored, stored_counted
+from tremorlake.llm.frames import stored_counted, stored_from_texts
 from tremorlake.llm.tokenizing import ID_BYTES, Encoder, read_vocabulary
 from tremorlake.operators.ordering import Ranges
 from tremorlake.operators.skew import broadcast_if_few
@@ -54,7 +54,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("A window holds at least one sequence.")
-    tokenized = stored(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
+    tokenized = stored_from_texts(_tokenized(docs, read_vocabulary(vocabulary_path), end_id), "tokens")
     queued, lengths, shares = _queues(tokenized.drop("ids"), mixture or {}, sequence_length)
     schedule = RoundRobin.of(lengths, shares, window * sequence_length)
 
