@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_rows, day, frame, history_of, mse, rows_of
 from tremorlake import workspace
-from tremorlake.forecasting import cross_region, per_series
+from tremorlake.forecasting import cross_region, level_search, per_series
 from tremorlake.forecasting.cross_region import forecast_with_context
 from tremorlake.forecasting.features import FEATURES, SAMPLE, latest_windows
 from tremorlake.forecasting.folds import held_out, whole_history
@@ -225,3 +225,12 @@ def test_explanations_name_the_source_and_add_up(spark, store):
 
     for row in read_report(spark, store.path("cross_region_attributions")).collect():
         assert row.base_value + sum(own.attribution for own in row.attributions) == pytest.approx(row.predicted)
+
+
+def test_explanations_name_a_source_that_only_the_screen_has_seen(spark, store):
+    series = {("count", n): noise(n, 128) for n in range(1, 80)}
+    series["count", 0] = trailing_means(series["count", 79])
+    assert 78 * (len(FEATURES) - 1) > level_search.INPUTS_FOR_THE_BAR
+    ranked = frame(explain_across_regions(history_of(spark, series), store))
+    first = ranked.query("region_id == 0 and importance_rank == 1").iloc[0]
+    assert (first.source_region_id, first.feature, len(ranked)) == (79, "mean", 800)
